@@ -8,7 +8,9 @@ under the session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reconcile.operators.ordering import change_flags
 from reconcile.operators.tables import key_count_diffs, key_counts, union_all
 from reconcile.plans.feeds import SEND_KEY, STAGING_LOAD_COLUMNS, sent_comparison, sent_tables
 from reconcile.session import run_folder
@@ -163,3 +165,49 @@ def diff_counts(spark: SparkSession, folder: str) -> DataFrame:
 def presence_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row of reconciliation totals (rows, pairs, one-sided, changed)."""
     return sent_comparison(spark, folder).summary_totals()
+
+
+def realigned_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Per send key and column, sorted origin and staging values paired by position."""
+    return sent_comparison(spark, folder).realigned()
+
+
+def double_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences per column that survive realigning each key's values."""
+    return sent_comparison(spark, folder).realigned_counts()
+
+
+def duplicate_key_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise difference counts beside the counts that survive realignment."""
+    comp = sent_comparison(spark, folder)
+    pair = comp.diff_counts()
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c + "_diff").alias("pair_diffs")) for c in comp.columns])
+    pairs_long = pair.select(F.inline(cells))
+    realigned = comp.realigned_counts_by_column().withColumnRenamed("diff_count", "realigned_diffs")
+    return (
+        realigned.join(pairs_long, "column_name")
+        .orderBy("_order")
+        .select("column_name", F.col("pair_diffs").cast("bigint"), F.col("realigned_diffs").cast("bigint"))
+    )
+
+
+def lag_match_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair, whether staging fails to match the origin value one pair earlier."""
+    return sent_comparison(spark, folder).lag_match_flags(1)
+
+
+def lag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Shifted-load check: per column, pairs failing the one-pair-back match."""
+    return sent_comparison(spark, folder).lag_match_counts(1)
+
+
+def shift_offset_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Row offsets 1 to 5: which best explains the differences as a shift."""
+    return sent_comparison(spark, folder).shift_search((1, 2, 3, 4, 5))
+
+
+def origin_lag_change_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Within origin, flag values that differ from the previous row's."""
+    origin, _ = sent_tables(spark, folder)
+    others = [c for c in origin.columns if c not in SEND_KEY]
+    return change_flags(origin, SEND_KEY, others, 1)

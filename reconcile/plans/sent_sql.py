@@ -215,3 +215,88 @@ SELECT b.SubscriberKey, b.BatchID, b.JobID, count(*) AS bounce_rows FROM bounce_
 WHERE NOT EXISTS (SELECT 1 FROM sent_origin s WHERE s.SubscriberKey = b.SubscriberKey AND s.BatchID = b.BatchID AND s.JobID = b.JobID)
 GROUP BY ALL
 """
+
+
+def _long_side(table: str) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT SubscriberKey, BatchID, JobID, '{c}' AS column_name, {c} AS value FROM {table} WHERE {_KEY_PRESENT}"
+        for c in COMPARED
+    )
+
+
+_REALIGNED = f"""
+WITH lo AS (SELECT *, row_number() OVER (PARTITION BY SubscriberKey, BatchID, JobID, column_name ORDER BY value ASC NULLS LAST) AS position
+            FROM ({_long_side('sent_origin')})),
+     ro AS (SELECT *, row_number() OVER (PARTITION BY SubscriberKey, BatchID, JobID, column_name ORDER BY value ASC NULLS LAST) AS position
+            FROM ({_long_side('sent_staging')}))
+SELECT lo.SubscriberKey, lo.BatchID, lo.JobID, lo.column_name, CAST(lo.position AS INTEGER) AS position,
+       lo.value AS left_value, ro.value AS right_value,
+       CASE WHEN lo.value IS NOT DISTINCT FROM ro.value THEN 0 ELSE 1 END AS is_diff
+FROM lo JOIN ro ON lo.SubscriberKey = ro.SubscriberKey AND lo.BatchID = ro.BatchID AND lo.JobID = ro.JobID
+  AND lo.column_name = ro.column_name AND lo.position = ro.position
+"""
+
+SENT_REALIGNED_COMPARE = _REALIGNED
+
+SENT_DOUBLE_CHECK = (
+    f"WITH r AS ({_REALIGNED}) SELECT "
+    + ", ".join(f"CAST(coalesce(sum(CASE WHEN column_name = '{c}' THEN is_diff END), 0) AS BIGINT) AS {c}_diff" for c in COMPARED)
+    + " FROM r"
+)
+
+SENT_DUPLICATE_KEY_EFFECT = (
+    f"WITH r AS ({_REALIGNED}), rc AS (SELECT column_name, sum(is_diff) AS d FROM r GROUP BY 1), pc AS ("
+    + "\nUNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {j} AS ord, sum(CASE WHEN o.{c} IS DISTINCT FROM s.{c} THEN 1 ELSE 0 END) AS d {_PAIRS}"
+        for j, c in enumerate(COMPARED)
+    )
+    + ") SELECT pc.column_name, CAST(coalesce(pc.d, 0) AS BIGINT) AS pair_diffs, CAST(coalesce(rc.d, 0) AS BIGINT) AS realigned_diffs "
+    "FROM pc LEFT JOIN rc ON pc.column_name = rc.column_name"
+)
+
+_PAIR_ORDER = ", ".join(
+    [f"o.{k} ASC NULLS FIRST" for k in KEY]
+    + [f"o.{c} ASC NULLS FIRST" for c in COMPARED]
+    + [f"s.{c} ASC NULLS FIRST" for c in COMPARED]
+)
+
+
+def _lag_flag(c: str, n: int = 1) -> str:
+    return (
+        f"CASE WHEN coalesce(s.{c} = lag(o.{c}, {n}) OVER (ORDER BY {_PAIR_ORDER}), false) "
+        f"OR (o.{c} IS NULL AND s.{c} IS NULL) THEN 0 ELSE 1 END"
+    )
+
+
+SENT_LAG_MATCH_FLAGS = f"SELECT {_KEYS_O}, " + ", ".join(f"{_lag_flag(c)} AS {c}_lag_diff" for c in COMPARED) + f" {_PAIRS}"
+
+SENT_LAG_AUDIT = (
+    f"WITH f AS ({SENT_LAG_MATCH_FLAGS}) SELECT "
+    + ", ".join(f"CAST(coalesce(sum({c}_lag_diff), 0) AS BIGINT) AS {c}_lag_diff" for c in COMPARED)
+    + " FROM f"
+)
+
+SENT_SHIFT_OFFSET_SEARCH = (
+    "WITH f AS (SELECT "
+    + ", ".join(f"{_lag_flag(c, n)} AS {c}_{n}" for c in COMPARED for n in range(1, 6))
+    + f" {_PAIRS}), m AS ("
+    + "\nUNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {n} AS \"offset\", CAST(coalesce(sum({c}_{n}), 0) AS BIGINT) AS mismatches FROM f"
+        for c in COMPARED
+        for n in range(1, 6)
+    )
+    + ") SELECT column_name, CAST(\"offset\" AS INTEGER) AS \"offset\", mismatches, "
+    "row_number() OVER (PARTITION BY column_name ORDER BY mismatches, \"offset\") = 1 AS is_best FROM m"
+)
+
+_ORIGIN_OTHERS = [c for c in ORIGIN_COLUMNS if c not in KEY]
+_ORIGIN_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in KEY + _ORIGIN_OTHERS)
+
+SENT_ORIGIN_LAG_CHANGE_FLAGS = (
+    "SELECT SubscriberKey, BatchID, JobID, "
+    + ", ".join(
+        f"CASE WHEN coalesce({c} = lag({c}) OVER (ORDER BY {_ORIGIN_ORDER}), false) OR {c} IS NULL THEN 0 ELSE 1 END AS {c}_changed"
+        for c in _ORIGIN_OTHERS
+    )
+    + " FROM sent_origin"
+)

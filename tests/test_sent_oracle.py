@@ -37,3 +37,22 @@ def test_sent_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     names, rows = duck(folder, sql)
     assert_same(job(spark, folder), names, rows)
+
+
+ORDER_CASES = [
+    (sent.realigned_compare, sent_sql.SENT_REALIGNED_COMPARE),
+    (sent.double_check, sent_sql.SENT_DOUBLE_CHECK),
+    (sent.duplicate_key_effect, sent_sql.SENT_DUPLICATE_KEY_EFFECT),
+    (sent.lag_match_flags, sent_sql.SENT_LAG_MATCH_FLAGS),
+    (sent.lag_audit, sent_sql.SENT_LAG_AUDIT),
+    (sent.shift_offset_search, sent_sql.SENT_SHIFT_OFFSET_SEARCH),
+    (sent.origin_lag_change_flags, sent_sql.SENT_ORIGIN_LAG_CHANGE_FLAGS),
+]
+
+
+@pytest.mark.parametrize("job,sql", ORDER_CASES, ids=[c[0].__name__ for c in ORDER_CASES])
+@pytest.mark.parametrize("which", ["folder", "odd_folder"])
+def test_sent_order_job_matches_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    names, rows = duck(folder, sql)
+    assert_same(job(spark, folder), names, rows)

@@ -174,10 +174,13 @@ FROM (SELECT SubscriberKey, BatchID, JobID, count(*) AS row_count FROM sent_orig
 QUALIFY key_rank <= 20
 """
 
+# Unicode white space (the White_Space property), as a regular expression class.
+_WHITE = "[\\t\\n\\x{000B}\\f\\r \\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
 SENT_KEY_QUALITY = "\nUNION ALL ".join(
     f"SELECT '{side}' AS side, '{k}' AS column_name, count(*) AS total_rows, "
     f"CAST(sum(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_rows, "
-    f"CAST(sum(CASE WHEN {k} IS NOT NULL AND regexp_matches({k}, '^[\\s\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{0085}}]*$') THEN 1 ELSE 0 END) AS BIGINT) AS blank_rows "
+    f"CAST(sum(CASE WHEN {k} IS NOT NULL AND regexp_full_match({k}, '" + _WHITE + "*') THEN 1 ELSE 0 END) AS BIGINT) AS blank_rows "
     f"FROM {table}"
     for side, table in (("left", "sent_origin"), ("right", "sent_staging"))
     for k in KEY
@@ -300,3 +303,12 @@ SENT_ORIGIN_LAG_CHANGE_FLAGS = (
     )
     + " FROM sent_origin"
 )
+
+SENT_DIFF_EXAMPLES = f"""
+WITH d AS ({SENT_DIFF_EXPORT})
+SELECT column_name,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY SubscriberKey ASC NULLS FIRST, BatchID ASC NULLS FIRST,
+            JobID ASC NULLS FIRST, left_value ASC NULLS FIRST, right_value ASC NULLS FIRST) AS INTEGER) AS example_rank,
+       SubscriberKey, BatchID, JobID, left_value, right_value
+FROM d QUALIFY example_rank <= 5
+"""

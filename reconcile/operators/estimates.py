@@ -15,39 +15,39 @@ from pyspark.sql import functions as F
 from reconcile.functions.columns import all_present, col
 from reconcile.operators.tables import rows_per_key
 
-# Relative standard deviation of the distinct-count sketches (2^18 registers).
-SKETCH_RSD = 0.0025
+# Theta sketches keep 2^16 hashes: exact up to 65,536 distinct keys, and a
+# relative standard error of about 0.4% beyond that.
+THETA_LG_ENTRIES = 16
 
 
-def key_struct(keys: Sequence[str]) -> Column:
-    return F.struct(*[col(k) for k in keys])
+def key_text(keys: Sequence[str]) -> Column:
+    """The key parts as one unambiguous text value (a JSON object)."""
+    return F.to_json(F.struct(*[col(k) for k in keys]))
 
 
-def approx_distinct_keys(df: DataFrame, keys: Sequence[str], rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_distinct_keys(df: DataFrame, keys: Sequence[str], lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """One row: estimated number of distinct keys with no null part."""
-    return df.where(all_present(keys)).agg(
-        F.approx_count_distinct(key_struct(keys), rsd).cast("double").alias("distinct_keys_estimate")
-    )
+    sketch = F.theta_sketch_agg(key_text(keys), lg_entries)
+    return df.where(all_present(keys)).agg(F.theta_sketch_estimate(sketch).cast("double").alias("distinct_keys_estimate"))
 
 
-def approx_one_sided_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_one_sided_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """Estimated distinct keys found on one side only, from sketches alone.
 
-    Three sketches in one pass over both tables (left, right and their
-    union) give left-only = |L u R| - |R| and right-only = |L u R| - |L|,
-    with no join and no shuffle of keys.
+    One pass over both tables builds a theta sketch per side; set
+    differences of the sketches estimate the one-sided keys, with no join
+    and no shuffle of keys.
     """
-    tagged = left.where(all_present(keys)).select(key_struct(keys).alias("_k"), F.lit(0).alias("_s")).unionByName(
-        right.where(all_present(keys)).select(key_struct(keys).alias("_k"), F.lit(1).alias("_s"))
+    tagged = left.where(all_present(keys)).select(key_text(keys).alias("_k"), F.lit(0).alias("_s")).unionByName(
+        right.where(all_present(keys)).select(key_text(keys).alias("_k"), F.lit(1).alias("_s"))
     )
-    est = tagged.agg(
-        F.approx_count_distinct("_k", rsd).alias("_u"),
-        F.approx_count_distinct(F.when(F.col("_s") == 0, F.col("_k")), rsd).alias("_l"),
-        F.approx_count_distinct(F.when(F.col("_s") == 1, F.col("_k")), rsd).alias("_r"),
+    sk = tagged.agg(
+        F.theta_sketch_agg(F.when(F.col("_s") == 0, F.col("_k")), lg_entries).alias("_l"),
+        F.theta_sketch_agg(F.when(F.col("_s") == 1, F.col("_k")), lg_entries).alias("_r"),
     )
-    return est.select(
-        F.greatest(F.lit(0), F.col("_u") - F.col("_r")).cast("double").alias("left_only_keys_estimate"),
-        F.greatest(F.lit(0), F.col("_u") - F.col("_l")).cast("double").alias("right_only_keys_estimate"),
+    return sk.select(
+        F.theta_sketch_estimate(F.theta_difference("_l", "_r")).cast("double").alias("left_only_keys_estimate"),
+        F.theta_sketch_estimate(F.theta_difference("_r", "_l")).cast("double").alias("right_only_keys_estimate"),
     )
 
 

@@ -200,19 +200,20 @@ class Comparison:
 
     # ------------------------------------------------------------- counting
 
-    def key_stats(self, left_groups: dict[str, Column] | None = None) -> DataFrame:
+    def key_stats(self, left_groups: dict[str, Column] | None = None, by: Sequence[str] | None = None) -> DataFrame:
         """Per shared key: ``pairs``, ``<c>_diff`` per column and ``any_diff``.
 
         Built without materialising the pairs of heavy keys; see
-        :mod:`reconcile.operators.pairstats`.
+        :mod:`reconcile.operators.pairstats`.  ``by`` aggregates to a subset
+        of the key columns instead (``[]`` for grand totals).
         """
         return pairstats.pair_stats(
-            self.left, self.right, self.keys, self.columns, left_groups=left_groups, strategy=self.strategy
+            self.left, self.right, self.keys, self.columns, left_groups=left_groups, by=by, strategy=self.strategy
         )
 
     def diff_counts(self) -> DataFrame:
         """One row: ``<c>_diff`` = number of pairs differing in c (0 when none)."""
-        s = self.key_stats()
+        s = self.key_stats(by=[])
         return s.agg(
             *[F.coalesce(F.sum(col(c + "_diff")), F.lit(0)).cast("bigint").alias(c + "_diff") for c in self.columns]
         )
@@ -356,7 +357,7 @@ class Comparison:
         counts pairs.  Section ``diffs``: one metric per compared column with
         its number of differing pairs, zeros included.
         """
-        return report_from(self.left_input, self.right_input, self.key_stats(), self.columns)
+        return report_from(self.left_input, self.right_input, self.key_stats(by=[]), self.columns)
 
     def summary_totals(self) -> DataFrame:
         """One row of totals for scorecards.

@@ -61,6 +61,7 @@ def pair_stats(
     columns: Sequence[str],
     *,
     left_groups: Mapping[str, Column] | None = None,
+    by: Sequence[str] | None = None,
     strategy: str = "auto",
     light_limit: int = LIGHT_LIMIT,
     hot_limit: int = HOT_LIMIT,
@@ -73,6 +74,10 @@ def pair_stats(
     compared column (pairs differing null-safely in it) and ``any_diff``
     (pairs differing in at least one compared column), all bigint.
 
+    ``by`` names a subset of the key columns to aggregate to instead of the
+    full key (``[]`` gives grand totals); the row-to-row route then sums
+    pairs straight into those groups with no per-key step.
+
     ``strategy``: ``"join"`` pairs rows directly, ``"hybrid"`` routes keys by
     multiplicity as described in the module, ``"auto"`` runs one cheap pass
     over the key columns and uses ``"join"`` when no key exceeds
@@ -97,18 +102,23 @@ def pair_stats(
     ).where(all_present(K))
     text_types = [ltypes[c] for c in columns]
 
+    B = K if by is None else [K[keys.index(b)] for b in by]
     if strategy == "auto":
         strategy = "join" if _max_multiplicity(L, R, K) <= light_limit else "hybrid"
     if strategy == "join":
-        out = _light(L, R, K, C, G)
+        out = _light(L, R, K, C, G, B)
     elif strategy == "hybrid":
         out = _hybrid(L, R, K, C, G, text_types, light_limit, hot_limit)
+        if B != K:
+            out = out.groupBy(*B, *G).agg(
+                *[F.sum(n).cast("bigint").alias(n) for n in ["pairs", *[f"_d{j}" for j in range(len(C))], "any_diff"]]
+            )
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
 
     renames = dict(zip(K, keys)) | dict(zip(G, groups)) | {f"_d{j}": f"{c}_diff" for j, c in enumerate(columns)}
     return out.select(
-        *[F.col(k).alias(v) for k, v in renames.items() if k in K + G],
+        *[F.col(k).alias(v) for k, v in renames.items() if k in B + G],
         "pairs",
         *[F.col(f"_d{j}").alias(renames[f"_d{j}"]) for j in range(len(columns))],
         "any_diff",
@@ -116,21 +126,24 @@ def pair_stats(
 
 
 def _max_multiplicity(L: DataFrame, R: DataFrame, K: list[str]) -> int:
-    """Largest row count of a shared key on either side (0 with no shared key)."""
-    lk = L.groupBy(*K).agg(F.count(F.lit(1)).alias("_m"))
-    rk = R.groupBy(*K).agg(F.count(F.lit(1)).alias("_n"))
-    row = lk.join(rk, K).agg(F.max(F.greatest("_m", "_n")).alias("mx")).first()
-    return int(row["mx"] or 0)
+    """Largest row count of any key on either side, in one pass.
+
+    Both sides aggregate with map-side combining, so a hot key costs one
+    partial row per task; no join is needed for this bound.
+    """
+    lk = L.groupBy(*K).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c").alias("mx"))
+    rk = R.groupBy(*K).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c").alias("mx"))
+    return max([int(r["mx"] or 0) for r in lk.unionByName(rk).collect()] + [0])
 
 
-def _light(L: DataFrame, R: DataFrame, K, C, G) -> DataFrame:
-    """Row-to-row pairing, then one aggregate per key (no extra shuffle)."""
+def _light(L: DataFrame, R: DataFrame, K, C, G, B=None) -> DataFrame:
+    """Row-to-row pairing, then one aggregate per group of ``B`` (the key by default)."""
     lsel = L.select(*K, *G, *[F.col(c).alias("l" + c) for c in C])
     rsel = R.select(*K, *[F.col(c).alias("r" + c) for c in C])
     flags = [differs(F.col("l" + c), F.col("r" + c)) for c in C]
     pairs = lsel.join(rsel, K).select(*K, *G, *[f.alias(f"_f{j}") for j, f in enumerate(flags)])
     fcols = [F.col(f"_f{j}") for j in range(len(C))]
-    return pairs.groupBy(*K, *G).agg(
+    return pairs.groupBy(*(K if B is None else B), *G).agg(
         F.count(F.lit(1)).alias("pairs"),
         *[F.sum(fc).cast("bigint").alias(f"_d{j}") for j, fc in enumerate(fcols)],
         F.sum(_any(fcols)).cast("bigint").alias("any_diff"),

@@ -51,6 +51,11 @@ def double_check(spark: SparkSession, folder: str) -> DataFrame:
     return bounce_comparison(spark, folder).realigned_counts()
 
 
+def realigned_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Per send key, column and position: sorted origin and staging values and is_diff."""
+    return bounce_comparison(spark, folder).realigned()
+
+
 def diff_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export per-column differences as delimited files, read back.
 
@@ -130,3 +135,4 @@ BOUNCE_UNMATCHED_KEYS = _BOUNCE.unmatched_keys()
 BOUNCE_KEY_COUNT_AUDIT = _BOUNCE.key_count_audit()
 BOUNCE_DOUBLE_CHECK = _BOUNCE.double_check()
 BOUNCE_DIFF_EXPORT = _BOUNCE.diff_export()
+BOUNCE_REALIGNED_COMPARE = _BOUNCE.realigned()

@@ -102,6 +102,21 @@ class PairSQL:
             f"SELECT {k}, '{c}' AS column_name, {c} AS value FROM {rel} WHERE {self.key_present}" for c in self.compared
         )
 
+    def realigned(self) -> str:
+        part = ", ".join(self.key + ["column_name"])
+        on = " AND ".join(f"lo.{x} = ro.{x}" for x in self.key + ["column_name", "position"])
+        keys = ", ".join(f"lo.{x}" for x in self.key)
+        return (
+            f"{self.with_}, lo AS (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY value ASC NULLS LAST) AS position "
+            f"FROM ({self._long('o0')})), ro AS (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY value ASC NULLS LAST) AS position "
+            f"FROM ({self._long('s0')})) SELECT {keys}, lo.column_name, CAST(lo.position AS INTEGER) AS position, "
+            "lo.value AS left_value, ro.value AS right_value, "
+            f"CASE WHEN lo.value IS NOT DISTINCT FROM ro.value THEN 0 ELSE 1 END AS is_diff FROM lo JOIN ro ON {on}"
+        )
+
+    def totals(self) -> str:
+        return f"{self.with_} SELECT {self.scorecard_totals()}"
+
     def double_check(self) -> str:
         part = ", ".join(self.key + ["column_name"])
         on = " AND ".join(f"lo.{x} = ro.{x}" for x in self.key + ["column_name", "position"])

@@ -162,7 +162,7 @@ def diff_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sent_comparison(spark, folder).diff_counts()
 
 
-def presence_totals(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row of reconciliation totals (rows, pairs, one-sided, changed)."""
     return sent_comparison(spark, folder).summary_totals()
 

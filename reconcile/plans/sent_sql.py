@@ -312,3 +312,13 @@ SELECT column_name,
        SubscriberKey, BatchID, JobID, left_value, right_value
 FROM d QUALIFY example_rank <= 5
 """
+
+
+def _sent_pair():
+    from reconcile.plans.comparison_sql import PairSQL
+
+    return PairSQL("sent_origin", "(SELECT * EXCLUDE (FileYear, FileMonth) FROM sent_staging)", KEY, COMPARED, [])
+
+
+SENT_DIFF_COUNTS = _sent_pair().diff_counts()
+SENT_RECONCILE_TOTALS = _sent_pair().totals()

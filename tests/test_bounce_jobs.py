@@ -17,6 +17,7 @@ CASES = [
     (bounce.key_count_audit, bounce.BOUNCE_KEY_COUNT_AUDIT),
     (bounce.double_check, bounce.BOUNCE_DOUBLE_CHECK),
     (bounce.diff_export, bounce.BOUNCE_DIFF_EXPORT),
+    (bounce.realigned_compare, bounce.BOUNCE_REALIGNED_COMPARE),
     (jobs.reconcile_report, jobs.JOB_RECONCILE_REPORT),
     (jobs.diff_counts, jobs.JOB_DIFF_COUNTS),
     (jobs.unmatched_keys, jobs.JOB_UNMATCHED_KEYS),

@@ -28,6 +28,8 @@ CASES = [
     (sent.key_count_audit, sent_sql.SENT_KEY_COUNT_AUDIT),
     (sent.copies_union, sent_sql.SENT_COPIES_UNION),
     (sent.diff_export, sent_sql.SENT_DIFF_EXPORT),
+    (sent.diff_counts, sent_sql.SENT_DIFF_COUNTS),
+    (sent.reconcile_totals, sent_sql.SENT_RECONCILE_TOTALS),
 ]
 
 

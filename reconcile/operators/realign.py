@@ -16,9 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reconcile.functions.columns import all_present, as_text, col, differs
+from reconcile.operators.prefix import segmented_prefix
 
 
 def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -34,16 +34,20 @@ def realigned_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
 
     Output: key columns, column_name, position (from 1), left_value,
     right_value, is_diff.  Positions run up to the smaller side's count.
+    Values are numbered within (key, column) by a range-partitioned running
+    count, so a key with very many rows is numbered by many tasks; the
+    pairing join then meets unique (key, column, position) rows.
     """
     keys = list(keys)
-    w = Window.partitionBy(*[col(k) for k in keys], F.col("column_name")).orderBy(F.col("value").asc_nulls_last())
-    lp = _long(left, keys, columns).withColumn("position", F.row_number().over(w)).withColumnRenamed("value", "left_value")
-    rp = _long(right, keys, columns).withColumn("position", F.row_number().over(w)).withColumnRenamed("value", "right_value")
-    joined = lp.join(rp, keys + ["column_name", "position"])
+    group = keys + ["column_name"]
+    order = [F.col("value").asc_nulls_last()]
+    lp = segmented_prefix(_long(left, keys, columns), group, order).withColumnRenamed("value", "left_value")
+    rp = segmented_prefix(_long(right, keys, columns), group, order).withColumnRenamed("value", "right_value")
+    joined = lp.join(rp, [*keys, "column_name", "_before"])
     return joined.select(
         *[col(k) for k in keys],
         "column_name",
-        F.col("position").cast("int"),
+        (F.col("_before") + 1).cast("int").alias("position"),
         "left_value",
         "right_value",
         differs(F.col("left_value"), F.col("right_value")).alias("is_diff"),
@@ -53,13 +57,16 @@ def realigned_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
 def realigned_counts_by_column(
     left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Per column: differing positions after realignment (column_name, diff_count).
+    """Per column: differing positions after realignment (column_name, diff_count, _order).
 
     Works on value counts instead of rows: each side is folded to
     (key, column, value, count) with map-side combining, so repeated values
     never travel one by one.  In sorted order each value occupies a run of
-    positions on each side; the positions where both runs overlap (up to
-    the smaller side's count) are equal, all other paired positions differ.
+    positions on each side; the runs of one value overlap only below both
+    sides' counts, so the equal positions of a (key, column) are the summed
+    overlaps, and the differing ones are min(m, n) minus those.  Both sums
+    are plain aggregations; the running sums come from a range-partitioned
+    prefix sum, so no (key, column) is ever handled by a single task.
     """
     keys = list(keys)
     kc = [col(k) for k in keys]
@@ -69,36 +76,29 @@ def realigned_counts_by_column(
     for k in keys + ["column_name"]:
         cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
     cond = cond & F.col("a.value").eqNullSafe(F.col("b.value"))
-    both = lf.alias("a").join(rf.alias("b"), cond, "full")
-    runs = both.select(
+    runs = lf.alias("a").join(rf.alias("b"), cond, "full").select(
         *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in keys],
         F.coalesce(F.col("a.column_name"), F.col("b.column_name")).alias("column_name"),
         F.when(F.col("a._l").isNotNull(), F.col("a.value")).otherwise(F.col("b.value")).alias("value"),
         F.coalesce(F.col("a._l"), F.lit(0)).alias("_l"),
         F.coalesce(F.col("b._r"), F.lit(0)).alias("_r"),
     )
-    group = Window.partitionBy(*kc, F.col("column_name"))
-    before = group.orderBy(F.col("value").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(
-        "*",
-        F.coalesce(F.sum("_l").over(before), F.lit(0)).alias("_a"),
-        F.coalesce(F.sum("_r").over(before), F.lit(0)).alias("_b"),
-        F.sum("_l").over(group).alias("_m"),
-        F.sum("_r").over(group).alias("_n"),
-    ).where((F.col("_m") > 0) & (F.col("_n") > 0))
-    p = F.least("_m", "_n")
-    overlap = F.greatest(
-        F.lit(0), F.least(F.col("_a") + F.col("_l"), F.col("_b") + F.col("_r"), p) - F.greatest("_a", "_b")
-    )
-    per_group = runs.groupBy(*kc, "column_name").agg(
-        F.first(p).alias("_p"), F.sum(overlap).alias("_eq")
-    )
-    totals = per_group.groupBy("column_name").agg(F.sum(F.col("_p") - F.col("_eq")).cast("bigint").alias("diff_count"))
+    runs = segmented_prefix(runs, keys + ["column_name"], [F.col("value").asc_nulls_last()], ["_l", "_r"])
+    a, b = F.col("_before__l"), F.col("_before__r")
+    overlap = F.greatest(F.lit(0), F.least(a + F.col("_l"), b + F.col("_r")) - F.greatest(a, b))
+    equal = runs.groupBy("column_name").agg(F.sum(overlap).alias("_eq"))
+    sizes = runs.groupBy(*kc, "column_name").agg(F.sum("_l").alias("_m"), F.sum("_r").alias("_n"))
+    paired = sizes.groupBy("column_name").agg(F.sum(F.least("_m", "_n")).alias("_p"))
     names = left.sparkSession.createDataFrame([(c, j) for j, c in enumerate(columns)], "column_name string, _order int")
     return (
         F.broadcast(names)
-        .join(totals, "column_name", "left")
-        .select("column_name", F.coalesce("diff_count", F.lit(0)).cast("bigint").alias("diff_count"), "_order")
+        .join(paired, "column_name", "left")
+        .join(equal, "column_name", "left")
+        .select(
+            "column_name",
+            (F.coalesce("_p", F.lit(0)) - F.coalesce("_eq", F.lit(0))).cast("bigint").alias("diff_count"),
+            "_order",
+        )
     )
 
 

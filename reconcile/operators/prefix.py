@@ -13,8 +13,10 @@ with a third of all rows spans many partitions:
 3. a chunk's offset is the sum of the same group's chunks in earlier
    partitions, added to the local running sums.
 
-All consumers read one range exchange, so every row keeps its partition
-even when a stage is retried.
+The partition of every row is fixed once: the range-partitioned rows are
+checkpointed to the shared checkpoint folder before the three steps read
+them.  Otherwise each step could plan its own range exchange, sample its
+own bounds and place a row differently, and a retried stage could too.
 """
 
 from __future__ import annotations
@@ -51,7 +53,11 @@ def segmented_prefix(
     wexprs = [F.col(w) for w in weights] or [F.lit(1)]
     outs = [f"_before_{w}" for w in weights] or ["_before"]
 
-    ranged = df.repartitionByRange(n, *[col(g) for g in group], *order).withColumn("_pid", F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(n, *[col(g) for g in group], *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     earlier = Window.partitionBy("_pid", *[col(g) for g in group]).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*", *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"_l{i}") for i, w in enumerate(wexprs)]

@@ -40,6 +40,7 @@ def segmented_prefix(
     order: Sequence[Column],
     weights: Sequence[str] = (),
     partitions: int | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add ``_before_<w>`` per weight column (``_before`` with no weights).
 
@@ -47,12 +48,22 @@ def segmented_prefix(
     earlier in ``order``; with no weights it counts those rows, which gives
     a 0-based row number.  Rows tied in ``order`` are numbered in an
     arbitrary but fixed sequence.  Group columns must be non-null.
+
+    ``small_groups=True`` states that no group exceeds what one task may
+    sort (the caller has checked a bound); a plain window is used then.
     """
     group = list(group)
     n = partitions or _partitions(df)
     wexprs = [F.col(w) for w in weights] or [F.lit(1)]
     outs = [f"_before_{w}" for w in weights] or ["_before"]
 
+    if small_groups:
+        w = Window.partitionBy(*[col(g) for g in group]).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(
+            *[col(c) for c in df.columns],
+            *[F.coalesce(F.sum(x).over(w), F.lit(0)).cast("bigint").alias(o) for x, o in zip(wexprs, outs)],
+        )
+
     ranged = (
         df.repartitionByRange(n, *[col(g) for g in group], *order)
         .withColumn("_pid", F.spark_partition_id())

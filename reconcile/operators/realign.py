@@ -19,6 +19,15 @@ from pyspark.sql import functions as F
 
 from reconcile.functions.columns import all_present, as_text, col, differs
 from reconcile.operators.prefix import segmented_prefix
+from reconcile.operators.tables import max_rows_per_key
+
+# Rows of one key that a single task may sort; heavier keys take the
+# range-partitioned running sums.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def _small_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    return max_rows_per_key([left, right], keys) <= SINGLE_TASK_ROWS
 
 
 def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -34,15 +43,17 @@ def realigned_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
 
     Output: key columns, column_name, position (from 1), left_value,
     right_value, is_diff.  Positions run up to the smaller side's count.
-    Values are numbered within (key, column) by a range-partitioned running
-    count, so a key with very many rows is numbered by many tasks; the
-    pairing join then meets unique (key, column, position) rows.
+    Values are numbered within (key, column); when a key has more rows than
+    one task should sort, by a range-partitioned running count spread over
+    many tasks.  The pairing join then meets unique (key, column, position)
+    rows.
     """
     keys = list(keys)
     group = keys + ["column_name"]
     order = [F.col("value").asc_nulls_last()]
-    lp = segmented_prefix(_long(left, keys, columns), group, order).withColumnRenamed("value", "left_value")
-    rp = segmented_prefix(_long(right, keys, columns), group, order).withColumnRenamed("value", "right_value")
+    small = _small_groups(left, right, keys)
+    lp = segmented_prefix(_long(left, keys, columns), group, order, small_groups=small).withColumnRenamed("value", "left_value")
+    rp = segmented_prefix(_long(right, keys, columns), group, order, small_groups=small).withColumnRenamed("value", "right_value")
     joined = lp.join(rp, [*keys, "column_name", "_before"])
     return joined.select(
         *[col(k) for k in keys],
@@ -65,8 +76,9 @@ def realigned_counts_by_column(
     positions on each side; the runs of one value overlap only below both
     sides' counts, so the equal positions of a (key, column) are the summed
     overlaps, and the differing ones are min(m, n) minus those.  Both sums
-    are plain aggregations; the running sums come from a range-partitioned
-    prefix sum, so no (key, column) is ever handled by a single task.
+    are plain aggregations.  The running sums use a window per (key,
+    column) when a cheap pass shows that no key exceeds what one task may
+    sort, and a range-partitioned prefix sum otherwise.
     """
     keys = list(keys)
     kc = [col(k) for k in keys]
@@ -83,7 +95,10 @@ def realigned_counts_by_column(
         F.coalesce(F.col("a._l"), F.lit(0)).alias("_l"),
         F.coalesce(F.col("b._r"), F.lit(0)).alias("_r"),
     )
-    runs = segmented_prefix(runs, keys + ["column_name"], [F.col("value").asc_nulls_last()], ["_l", "_r"])
+    small = _small_groups(left, right, keys)
+    runs = segmented_prefix(
+        runs, keys + ["column_name"], [F.col("value").asc_nulls_last()], ["_l", "_r"], small_groups=small
+    )
     a, b = F.col("_before__l"), F.col("_before__r")
     overlap = F.greatest(F.lit(0), F.least(a + F.col("_l"), b + F.col("_r")) - F.greatest(a, b))
     equal = runs.groupBy("column_name").agg(F.sum(overlap).alias("_eq"))

@@ -28,6 +28,19 @@ def rows_per_key(df: DataFrame, keys: Sequence[str], name: str = "row_count") ->
     return df.where(all_present(keys)).groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias(name))
 
 
+def max_rows_per_key(tables: Sequence[DataFrame], keys: Sequence[str]) -> int:
+    """Largest number of rows any key (no null part) has in any of the tables.
+
+    One pass over the key columns with map-side combining; a hot key costs
+    one partial row per task.
+    """
+    parts = [
+        rows_per_key(t.select(*[col(k) for k in keys]), keys, "_c").agg(F.max("_c").alias("_mx")) for t in tables
+    ]
+    union = functools.reduce(DataFrame.unionByName, parts)
+    return max([int(r["_mx"] or 0) for r in union.collect()] + [0])
+
+
 def key_count_diffs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys on both sides whose row counts differ: key, left_count, right_count.
 

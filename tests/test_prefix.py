@@ -45,3 +45,23 @@ def test_realigned_counts_with_hot_key(spark):
         return out
 
     assert rows_of(realigned_counts(ldf, rdf, ["k"], ["v"])) == [(brute(left, right),)]
+
+
+def test_window_and_range_paths_agree(spark):
+    rows = [("hot", f"v{i % 97:03d}", i % 5) for i in range(2000)] + [(f"g{i % 40}", f"v{i % 11:03d}", 1) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, v string, w int")
+    order = [F.col("v").asc_nulls_last()]
+    a = segmented_prefix(df, ["g"], order, ["w"], partitions=9).groupBy("g", "v").agg(F.min("_before_w"))
+    b = segmented_prefix(df, ["g"], order, ["w"], small_groups=True).groupBy("g", "v").agg(F.min("_before_w"))
+    assert sorted(rows_of(a)) == sorted(rows_of(b))
+
+
+def test_realignment_through_range_path(spark, folder, monkeypatch):
+    from reconcile.operators import realign
+    from reconcile.plans import sent
+
+    want_counts = rows_of(sent.double_check(spark, folder))
+    want_pairs = sorted(rows_of(sent.realigned_compare(spark, folder)), key=repr)
+    monkeypatch.setattr(realign, "SINGLE_TASK_ROWS", 1)
+    assert rows_of(sent.double_check(spark, folder)) == want_counts
+    assert sorted(rows_of(sent.realigned_compare(spark, folder)), key=repr) == want_pairs

@@ -359,6 +359,40 @@ class Comparison:
         """
         return report_from(self.left_input, self.right_input, self.key_stats(by=[]), self.columns)
 
+    def presence_counts(self) -> DataFrame:
+        """One row: left_rows, right_rows, left_only_rows, right_only_rows, unmatched_keys.
+
+        Each side is first reduced to row counts per key (null parts group
+        as values), so repeated keys cost one row per key; a full outer join
+        of the two count tables, on plain equality so null parts never
+        match, yields every total in one aggregate.  Unmatched key tuples
+        without a null part are distinct by construction; those with a null
+        part can appear on both sides and are counted distinct.
+        """
+        kc = [col(k) for k in self.keys]
+        lk = self.left_input.groupBy(*kc).agg(F.count(F.lit(1)).alias("_m"))
+        rk = self.right_input.groupBy(*kc).agg(F.count(F.lit(1)).alias("_n"))
+        cond = F.lit(True)
+        for k in self.keys:
+            cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
+        j = lk.alias("a").join(rk.alias("b"), cond, "full")
+        has_l, has_r = F.col("a._m").isNotNull(), F.col("b._n").isNotNull()
+        one_sided = ~(has_l & has_r)
+        key = [F.when(has_l, F.col(f"a.{k}")).otherwise(F.col(f"b.{k}")) for k in self.keys]
+        has_null = F.lit(False)
+        for part in key:
+            has_null = has_null | part.isNull()
+        return j.agg(
+            F.coalesce(F.sum("a._m"), F.lit(0)).cast("bigint").alias("left_rows"),
+            F.coalesce(F.sum("b._n"), F.lit(0)).cast("bigint").alias("right_rows"),
+            F.coalesce(F.sum(F.when(~has_r, F.col("a._m"))), F.lit(0)).cast("bigint").alias("left_only_rows"),
+            F.coalesce(F.sum(F.when(~has_l, F.col("b._n"))), F.lit(0)).cast("bigint").alias("right_only_rows"),
+            (
+                count_true(one_sided & ~has_null)
+                + F.count_distinct(F.when(one_sided & has_null, F.struct(*key)))
+            ).cast("bigint").alias("unmatched_keys"),
+        )
+
     def summary_totals(self) -> DataFrame:
         """One row of totals for scorecards.
 
@@ -370,12 +404,7 @@ class Comparison:
             F.coalesce(F.sum("any_diff"), F.lit(0)).cast("bigint").alias("differing_pairs"),
             count_true(F.col("any_diff") > 0).alias("changed_keys"),
         )
-        lrows = self.left_input.agg(F.count(F.lit(1)).alias("left_rows"))
-        rrows = self.right_input.agg(F.count(F.lit(1)).alias("right_rows"))
-        lonly = self.left_only().agg(F.count(F.lit(1)).alias("left_only_rows"))
-        ronly = self.right_only().agg(F.count(F.lit(1)).alias("right_only_rows"))
-        ukeys = self.unmatched_keys().agg(F.count(F.lit(1)).alias("unmatched_keys"))
-        return _one_row(lrows, rrows, stats, lonly, ronly, ukeys).select(
+        return _one_row(self.presence_counts(), stats).select(
             "left_rows",
             "right_rows",
             "matched_pairs",

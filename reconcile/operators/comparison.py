@@ -193,10 +193,29 @@ class Comparison:
         ro = self.right_only().select(F.lit("right").alias("side"), *[col(c) for c in cols])
         return lo.unionByName(ro)
 
+    def _key_count_join(self) -> DataFrame:
+        """Per-key row counts of both sides, full-outer joined on plain equality.
+
+        Null key parts group as values within a side but never match across
+        sides, so every null-bearing key stays one-sided.
+        """
+        kc = [col(k) for k in self.keys]
+        lk = self.left_input.groupBy(*kc).agg(F.count(F.lit(1)).alias("_m"))
+        rk = self.right_input.groupBy(*kc).agg(F.count(F.lit(1)).alias("_n"))
+        cond = F.lit(True)
+        for k in self.keys:
+            cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
+        return lk.alias("a").join(rk.alias("b"), cond, "full")
+
     def unmatched_keys(self) -> DataFrame:
-        """Distinct keys of unpartnered rows; identical null-bearing keys collapse."""
-        k = [col(c) for c in self.keys]
-        return self.left_only().select(*k).unionByName(self.right_only().select(*k)).distinct()
+        """Distinct keys of unpartnered rows; identical null-bearing keys collapse.
+
+        Works on per-key counts, so repeated keys never travel row by row.
+        """
+        j = self._key_count_join()
+        has_l, has_r = F.col("a._m").isNotNull(), F.col("b._n").isNotNull()
+        key = [F.when(has_l, F.col(f"a.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in self.keys]
+        return j.where(~(has_l & has_r)).select(*key).distinct()
 
     # ------------------------------------------------------------- counting
 
@@ -369,13 +388,7 @@ class Comparison:
         without a null part are distinct by construction; those with a null
         part can appear on both sides and are counted distinct.
         """
-        kc = [col(k) for k in self.keys]
-        lk = self.left_input.groupBy(*kc).agg(F.count(F.lit(1)).alias("_m"))
-        rk = self.right_input.groupBy(*kc).agg(F.count(F.lit(1)).alias("_n"))
-        cond = F.lit(True)
-        for k in self.keys:
-            cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
-        j = lk.alias("a").join(rk.alias("b"), cond, "full")
+        j = self._key_count_join()
         has_l, has_r = F.col("a._m").isNotNull(), F.col("b._n").isNotNull()
         one_sided = ~(has_l & has_r)
         key = [F.when(has_l, F.col(f"a.{k}")).otherwise(F.col(f"b.{k}")) for k in self.keys]

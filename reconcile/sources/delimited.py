@@ -148,7 +148,7 @@ def ingest_delimited(
 
     Returns one row: rows_read, columns_read, lines_quarantined.
     """
-    header = spark.read.options(**read_options(delimiter, multi_line=multi_line)).csv(path).columns
+    header = csv_scan(spark, path, delimiter, multi_line=multi_line).columns
     missing = [c for c in expected_columns if c not in header]
     if missing:
         raise SchemaError("header lacks expected columns: " + ", ".join(missing))

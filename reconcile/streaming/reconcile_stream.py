@@ -9,6 +9,11 @@ micro-batch joins its rows to them (stream-static joins) and a streaming
 aggregate keeps the running totals in checkpointed state.  Rows may arrive
 in any order, split in any way, and late rows count whenever they arrive.
 
+The static side of a stream-static join is evaluated again for every
+micro-batch, so the origin folds are written once when a run starts (next
+to its checkpoint) and every micro-batch reads the written tables instead
+of aggregating the whole origin table again.
+
 Outputs are published per micro-batch by overwriting a table with the full
 current result, so replaying a batch after a restart writes the same rows
 again; appended row outputs use the exactly-once file sink.
@@ -60,13 +65,25 @@ def origin_folds(origin: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return per_key, per_value
 
 
-def running_totals(origin: DataFrame, stream: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a static table once per run and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def running_totals(
+    origin: DataFrame, stream: DataFrame, keys: Sequence[str], columns: Sequence[str], static_dir: str | None = None
+) -> DataFrame:
     """Streaming aggregate: one row per metric index with its running value.
 
     Index -2 counts staging rows, -1 counts pairs, j >= 0 counts pairs
-    differing in the j-th compared column.
+    differing in the j-th compared column.  With ``static_dir`` the origin
+    folds are written there first and read back as the static side.
     """
     per_key, per_value = origin_folds(origin, keys, columns)
+    if static_dir is not None:
+        per_key = _written(per_key, f"{static_dir}/per_key")
+        per_value = _written(per_value, f"{static_dir}/per_value")
     stypes = {f.name: f.dataType for f in stream.schema.fields}
     s = stream.select(*[col(k) for k in keys], *[col(c) for c in columns]).join(per_key, list(keys), "left")
     cells = F.array(
@@ -127,7 +144,7 @@ def run_totals_stream(
     replaces ``output`` after every micro-batch.  ``on_batch`` runs after
     each publication with the batch id.
     """
-    totals = running_totals(origin, stream, keys, columns)
+    totals = running_totals(origin, stream, keys, columns, static_dir=checkpoint + "_origin")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _publish(shape(batch), output)
@@ -213,10 +230,10 @@ def stream_diff_pairs(
     return stream.sparkSession.read.parquet(output)
 
 
-def _origin_keys(origin: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        origin.where(all_present(keys)).select(*[col(k) for k in keys]).distinct().withColumn("_known", F.lit(True))
-    )
+def _origin_keys(origin: DataFrame, keys: Sequence[str], static_dir: str) -> DataFrame:
+    """Distinct origin keys, written once per run and read back."""
+    known = origin.where(all_present(keys)).select(*[col(k) for k in keys]).distinct().withColumn("_known", F.lit(True))
+    return _written(known, f"{static_dir}/keys")
 
 
 def stream_right_only(
@@ -228,7 +245,7 @@ def stream_right_only(
     restarts.
     """
     cols = stream.columns
-    rows = stream.join(_origin_keys(origin, keys), list(keys), "left").where(F.col("_known").isNull()).select(
+    rows = stream.join(_origin_keys(origin, keys, checkpoint + "_origin"), list(keys), "left").where(F.col("_known").isNull()).select(
         *[col(c) for c in cols]
     )
     q = (
@@ -254,7 +271,7 @@ def stream_presence_by_group(
 ) -> DataFrame:
     """Per group value: staging rows arrived and those without an origin partner."""
     counts = (
-        stream.join(_origin_keys(origin, keys), list(keys), "left")
+        stream.join(_origin_keys(origin, keys, checkpoint + "_origin"), list(keys), "left")
         .groupBy(col(group))
         .agg(F.count(F.lit(1)).alias("right_rows"), count_true(F.col("_known").isNull()).alias("right_only_rows"))
     )

@@ -16,8 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reconcile.functions.columns import all_present, as_text, col, differs
+from reconcile.functions.columns import all_present, as_text, col, comparable, differs
 from reconcile.operators.prefix import segmented_prefix
 from reconcile.operators.tables import max_rows_per_key
 
@@ -26,14 +27,56 @@ from reconcile.operators.tables import max_rows_per_key
 SINGLE_TASK_ROWS = 1_000_000
 
 
+def _sortable(column, dtype):
+    """The value in a form whose natural order is the native order (-0.0 folds onto 0.0)."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(column == 0, F.lit(0.0).cast(dtype)).otherwise(column)
+    return comparable(column, dtype)
+
+
 def _small_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
     return max_rows_per_key([left, right], keys) <= SINGLE_TASK_ROWS
 
 
+def _sortable(column, dtype):
+    """The value in a form whose natural order is the native order."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(column == 0, F.lit(0.0).cast(dtype)).otherwise(column)
+    return comparable(column, dtype)
+
+
 def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Key, column_name, value (as text) and ``_order``, one row per cell.
+
+    ``_order`` sorts like the native values.  Text columns sort on the value
+    itself; with other types it is a struct of a null flag (nulls last) and
+    one field per distinct type, of which only the cell's own type is set,
+    so numbers sort as numbers even though ``value`` holds text.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
+    sortable = df.select(*[_sortable(col(c), types[c]).alias(f"_s{j}") for j, c in enumerate(columns)]).schema
+    stypes = [f.dataType for f in sortable.fields]
+    kinds = sorted({t.simpleString() for t in stypes})
+    by_kind = {t.simpleString(): t for t in stypes}
+
+    def order_of(j: int, c: str):
+        if kinds == ["string"]:
+            return col(c)
+        fields = [col(c).isNull().alias("_null")]
+        for i, kind in enumerate(kinds):
+            if stypes[j].simpleString() == kind:
+                fields.append(_sortable(col(c), types[c]).alias(f"_t{i}"))
+            else:
+                fields.append(F.lit(None).cast(by_kind[kind]).alias(f"_t{i}"))
+        return F.struct(*fields)
+
     cells = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), as_text(col(c), types[c]).alias("value")) for c in columns]
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"), as_text(col(c), types[c]).alias("value"), order_of(j, c).alias("_order")
+            )
+            for j, c in enumerate(columns)
+        ]
     )
     return df.where(all_present(keys)).select(*[col(k) for k in keys], F.inline(cells))
 
@@ -50,10 +93,12 @@ def realigned_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
     """
     keys = list(keys)
     group = keys + ["column_name"]
-    order = [F.col("value").asc_nulls_last()]
+    order = [F.col("_order").asc_nulls_last()]
     small = _small_groups(left, right, keys)
-    lp = segmented_prefix(_long(left, keys, columns), group, order, small_groups=small).withColumnRenamed("value", "left_value")
-    rp = segmented_prefix(_long(right, keys, columns), group, order, small_groups=small).withColumnRenamed("value", "right_value")
+    lp = segmented_prefix(_long(left, keys, columns), group, order, small_groups=small)
+    rp = segmented_prefix(_long(right, keys, columns), group, order, small_groups=small)
+    lp = lp.drop("_order").withColumnRenamed("value", "left_value")
+    rp = rp.drop("_order").withColumnRenamed("value", "right_value")
     joined = lp.join(rp, [*keys, "column_name", "_before"])
     return joined.select(
         *[col(k) for k in keys],
@@ -82,8 +127,12 @@ def realigned_counts_by_column(
     """
     keys = list(keys)
     kc = [col(k) for k in keys]
-    lf = _long(left, keys, columns).groupBy(*kc, "column_name", "value").agg(F.count(F.lit(1)).alias("_l"))
-    rf = _long(right, keys, columns).groupBy(*kc, "column_name", "value").agg(F.count(F.lit(1)).alias("_r"))
+    lf = _long(left, keys, columns).groupBy(*kc, "column_name", "value").agg(
+        F.first("_order").alias("_order"), F.count(F.lit(1)).alias("_l")
+    )
+    rf = _long(right, keys, columns).groupBy(*kc, "column_name", "value").agg(
+        F.first("_order").alias("_order"), F.count(F.lit(1)).alias("_r")
+    )
     cond = F.lit(True)
     for k in keys + ["column_name"]:
         cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
@@ -92,12 +141,13 @@ def realigned_counts_by_column(
         *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in keys],
         F.coalesce(F.col("a.column_name"), F.col("b.column_name")).alias("column_name"),
         F.when(F.col("a._l").isNotNull(), F.col("a.value")).otherwise(F.col("b.value")).alias("value"),
+        F.when(F.col("a._l").isNotNull(), F.col("a._order")).otherwise(F.col("b._order")).alias("_order"),
         F.coalesce(F.col("a._l"), F.lit(0)).alias("_l"),
         F.coalesce(F.col("b._r"), F.lit(0)).alias("_r"),
     )
     small = _small_groups(left, right, keys)
     runs = segmented_prefix(
-        runs, keys + ["column_name"], [F.col("value").asc_nulls_last()], ["_l", "_r"], small_groups=small
+        runs, keys + ["column_name"], [F.col("_order").asc_nulls_last()], ["_l", "_r"], small_groups=small
     )
     a, b = F.col("_before__l"), F.col("_before__r")
     overlap = F.greatest(F.lit(0), F.least(a + F.col("_l"), b + F.col("_r")) - F.greatest(a, b))

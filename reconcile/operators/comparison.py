@@ -94,8 +94,11 @@ class Comparison:
 
     def matched(self) -> DataFrame:
         """Every pair of rows sharing a key: key, left_<c>..., right_<c>..."""
+        return self._pairs(self.left, self.right)
+
+    def _pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         lp, rp = self.left_prefix, self.right_prefix
-        pairs = self._side(self.left, lp).join(self._side(self.right, rp), self.keys, "inner")
+        pairs = self._side(left, lp).join(self._side(right, rp), self.keys, "inner")
         return pairs.select(
             *[col(k) for k in self.keys],
             *[col(lp + c) for c in self.columns],
@@ -161,10 +164,7 @@ class Comparison:
         cond = F.lit(True)
         for k, v in values.items():
             cond = cond & (col(k) == F.lit(v))
-        narrowed = Comparison.__new__(Comparison)
-        narrowed.__dict__.update(self.__dict__)
-        narrowed.left, narrowed.right = self.left.where(cond), self.right.where(cond)
-        return narrowed.matched()
+        return self._pairs(self.left.where(cond), self.right.where(cond))
 
     # -------------------------------------------------------------- presence
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reconcile.functions.columns import col, equal_text
+from reconcile.session import shared_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -39,6 +40,7 @@ def _partitions(df: DataFrame) -> int:
 
 def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Add ``_pos``: the 0-based position of each row in the given order."""
+    shared_root(df.sparkSession)  # checkpoints go to the shared folder
     n = partitions or _partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ids = ranged.withColumn("_id", F.monotonically_increasing_id())

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reconcile.functions.columns import col
+from reconcile.session import shared_root
 
 
 def _partitions(df: DataFrame) -> int:
@@ -64,6 +65,7 @@ def segmented_prefix(
             *[F.coalesce(F.sum(x).over(w), F.lit(0)).cast("bigint").alias(o) for x, o in zip(wexprs, outs)],
         )
 
+    shared_root(df.sparkSession)  # checkpoints go to the shared folder
     ranged = (
         df.repartitionByRange(n, *[col(g) for g in group], *order)
         .withColumn("_pid", F.spark_partition_id())

@@ -17,9 +17,16 @@ def shared_root(spark: SparkSession) -> str:
     checkpoint directory; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local context (Spark Connect)
+        sc = None
     if root:
+        if sc is not None and not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
+    if sc is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -66,3 +66,37 @@ def test_many_batches_with_stops_equal_batch(spark, request, which):
     got = rs.stream_report(origin, stream, SEND_KEY, columns, f"{run}/out", f"{run}/ckpt")
     assert _sorted(got) == _sorted(sent.reconcile_report(spark, folder))
     assert max(seen) >= 2
+
+
+def test_right_only_rows_arrive_in_waves_exactly_once(spark, folder):
+    run = run_folder(spark, "stream-waves")
+    origin, staging = sent_tables(spark, folder)
+    # The test delivers the staging rows as two waves of files.
+    first, second = staging.randomSplit([0.5, 0.5], seed=3)
+    first.repartition(3).write.parquet(f"{run}/source")
+    stream = rs.staging_stream(spark, f"{run}/source", staging.schema, max_files_per_trigger=1)
+    rs.stream_right_only(origin, stream, SEND_KEY, f"{run}/out", f"{run}/ckpt")
+    second.repartition(3).write.mode("append").parquet(f"{run}/source")
+    for _ in range(2):
+        stream = rs.staging_stream(spark, f"{run}/source", staging.schema, max_files_per_trigger=1)
+        got = rs.stream_right_only(origin, stream, SEND_KEY, f"{run}/out", f"{run}/ckpt")
+    assert _sorted(got) == _sorted(sent.right_only_rows(spark, folder))
+
+
+def test_presence_by_job_across_waves(spark, folder):
+    from reconcile.plans import sent_insights
+
+    run = run_folder(spark, "stream-waves-jobs")
+    origin, staging = sent_tables(spark, folder)
+    # The test delivers the staging rows as two waves of files.
+    first, second = staging.randomSplit([0.6, 0.4], seed=5)
+    first.write.parquet(f"{run}/source")
+    rs.stream_presence_by_group(
+        origin, rs.staging_stream(spark, f"{run}/source", staging.schema), SEND_KEY, "JobID", f"{run}/out", f"{run}/ckpt"
+    )
+    second.write.mode("append").parquet(f"{run}/source")
+    got = rs.stream_presence_by_group(
+        origin, rs.staging_stream(spark, f"{run}/source", staging.schema), SEND_KEY, "JobID", f"{run}/out", f"{run}/ckpt"
+    )
+    batch = sent_insights.presence_by_job(spark, folder).where(F.col("right_rows") > 0)
+    assert _sorted(got) == _sorted(batch.select("JobID", "right_rows", "right_only_rows"))

@@ -1,21 +1,20 @@
 """Table profiling: which small column sets identify rows uniquely.
 
-Checking every candidate set exactly would need one shuffle per set.  The
-search instead runs level by level (one, two, then three columns):
+Checking every candidate set on every row would cost rows x candidates.
+The search instead uses two facts:
 
-1. candidates that contain an already confirmed key are skipped, because
-   they cannot be minimal;
-2. a set can only be a key if the product of its columns' distinct counts
-   reaches the row count; one aggregation pass estimates every column's
-   distinct count with a sketch (no shuffle of rows), and sets that fall
-   clearly short are dropped;
-3. the survivors are confirmed exactly in batches: every row emits one
-   (set, values) cell per surviving set, and a single group-by finds the
-   sets with a repeated value tuple.
+* a set of columns can repeat a value tuple only among rows whose values
+  repeat in each of its columns; so each candidate is checked only on the
+  "repeating rows" of its most selective column, usually a small subset;
+* a set is a key only if the product of its columns' distinct counts
+  reaches the row count, and a superset of a key is never minimal.
 
-The pruning margin (a factor of 1.5 over sketches with a 2% relative
-standard deviation) is far beyond the sketch error, so a true key is never
-pruned in practice; every reported key is confirmed exactly.
+Steps: whole-row repeats are dropped and rows numbered (checkpointed once);
+one exploded aggregation finds, per column, the rows whose value repeats,
+which also settles every single-column key exactly; then pairs and triples
+are pruned by estimated cardinalities (sketches with a 2% relative error
+against a margin of 1.5, far beyond their error) and confirmed exactly in
+batches, each batch on the repeating rows of one column.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from reconcile.functions.columns import as_text, col
 
 SKETCH_RSD = 0.02
 PRUNE_MARGIN = 1.5
-SETS_PER_PASS = 40
+SETS_PER_PASS = 150
 
 
 def _repeating(df: DataFrame, sets: Sequence[tuple[str, ...]]) -> set[int]:
@@ -56,30 +55,47 @@ def _repeating(df: DataFrame, sets: Sequence[tuple[str, ...]]) -> set[int]:
 def minimal_keys(df: DataFrame, max_size: int = 3) -> list[list[str]]:
     """Minimal column sets of up to ``max_size`` columns that are unique.
 
-    Whole-row repeats are dropped first; null equals null.  The distinct
-    rows are checkpointed once and shared by every check.
+    Whole-row repeats are dropped first; null equals null.
     """
     names = list(df.columns)
-    rows = df.distinct().checkpoint(eager=True)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    rows = df.distinct().withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     n = rows.count()
     if n <= 1:
         return [[c] for c in names]
+
+    cells = F.array(*[F.struct(F.lit(j).alias("_c"), as_text(col(c), types[c]).alias("_v")) for j, c in enumerate(names)])
+    long = rows.select("_rid", F.inline(cells))
+    repeated = long.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    cond = (F.col("a._c") == F.col("b._c")) & F.col("a._v").eqNullSafe(F.col("b._v"))
+    dups = long.alias("a").join(repeated.alias("b"), cond).select(F.col("a._c").alias("_c"), "a._rid").checkpoint(eager=True)
+    dup_rows = {r["_c"]: r["_k"] for r in dups.groupBy("_c").agg(F.count(F.lit(1)).alias("_k")).collect()}
+    dup_of = {c: dup_rows.get(j, 0) for j, c in enumerate(names)}
+
+    found: list[tuple[str, ...]] = [(c,) for c in names if dup_of[c] == 0]
+    if max_size < 2:
+        return [list(s) for s in found]
     est = rows.agg(*[F.approx_count_distinct(col(c), SKETCH_RSD).alias(f"e{j}") for j, c in enumerate(names)]).first()
     # Distinct non-null values plus one for null: an upper bound per column.
     card = {c: (est[f"e{j}"] or 0) + 1 for j, c in enumerate(names)}
-    found: list[tuple[str, ...]] = []
-    for size in range(1, max_size + 1):
-        survivors = []
+    for size in range(2, max_size + 1):
+        by_anchor: dict[str, list[tuple[str, ...]]] = {}
         for s in combinations(names, size):
             if any(set(k) <= set(s) for k in found):
                 continue
             bound = 1
             for c in s:
                 bound *= card[c]
-            if bound * PRUNE_MARGIN >= n:
-                survivors.append(s)
-        for i in range(0, len(survivors), SETS_PER_PASS):
-            chunk = survivors[i : i + SETS_PER_PASS]
-            bad = _repeating(rows, chunk)
-            found += [s for j, s in enumerate(chunk) if j not in bad]
+            if bound * PRUNE_MARGIN < n:
+                continue
+            anchor = min(s, key=lambda c: (dup_of[c], names.index(c)))
+            by_anchor.setdefault(anchor, []).append(s)
+        for anchor, sets in by_anchor.items():
+            # Cached: its inputs are checkpointed, so a lost block recomputes identically.
+            subset = rows.join(dups.where(F.col("_c") == names.index(anchor)).select("_rid"), "_rid").cache()
+            for i in range(0, len(sets), SETS_PER_PASS):
+                chunk = sets[i : i + SETS_PER_PASS]
+                bad = _repeating(subset, chunk)
+                found += [s for j, s in enumerate(chunk) if j not in bad]
+            subset.unpersist()
     return [list(s) for s in found]

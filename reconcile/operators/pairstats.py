@@ -150,7 +150,17 @@ def _light(L: DataFrame, R: DataFrame, K, C, G, B=None) -> DataFrame:
     )
 
 
-def _hybrid(L: DataFrame, R: DataFrame, K, C, G, text_types, light_limit: int, hot_limit: int) -> DataFrame:
+def route_by_multiplicity(
+    L: DataFrame, R: DataFrame, K: list[str], light_limit: int = LIGHT_LIMIT, hot_limit: int = HOT_LIMIT
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Split both sides into rows of light keys and rows of heavy keys.
+
+    Light: at most ``light_limit`` rows on each side.  The ``hot_limit``
+    heaviest keys are recognised through a broadcast list (a proven size
+    bound) and never reach the shuffle by key; the rest are routed by a join
+    with the per-key counts.  Returns (left light, left heavy, right light,
+    right heavy).
+    """
     lk = L.groupBy(*K).agg(F.count(F.lit(1)).alias("_m"))
     rk = R.groupBy(*K).agg(F.count(F.lit(1)).alias("_n"))
     kc = lk.join(rk, K)
@@ -170,11 +180,103 @@ def _hybrid(L: DataFrame, R: DataFrame, K, C, G, text_types, light_limit: int, h
 
     L_light, L_heavy = split(L)
     R_light, R_heavy = split(R)
+    return L_light, L_heavy, R_light, R_heavy
+
+
+def _hybrid(L: DataFrame, R: DataFrame, K, C, G, text_types, light_limit: int, hot_limit: int) -> DataFrame:
+    L_light, L_heavy, R_light, R_heavy = route_by_multiplicity(L, R, K, light_limit, hot_limit)
     light = _light(L_light, R_light, K, C, G)
     heavy = _fold(L_heavy, R_heavy, K, C, G, text_types)
     return light.unionByName(heavy)
 
 
+def equal_form_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    form,
+    *,
+    strategy: str = "auto",
+    light_limit: int = LIGHT_LIMIT,
+    hot_limit: int = HOT_LIMIT,
+) -> DataFrame:
+    """Per compared column: pairs whose values differ but share a normal form.
+
+    ``form`` maps a text column to its normal form (for example trimmed,
+    NFC, lower-cased).  Only pairs with both values non-null count.  Light
+    keys pair row to row and apply ``form`` to differing cells only; heavy
+    keys use value counts: pairs with equal forms are the sum over forms u
+    of L(u)*R(u), minus the pairs with equal values, the sum over values of
+    l(v)*r(v), so no pair of a heavy key is ever built.
+
+    Returns column_name and form_pairs (bigint), one row per column with at
+    least one such pair.
+    """
+    keys, columns = list(keys), list(columns)
+    K = [f"_k{i}" for i in range(len(keys))]
+    ltypes = {f.name: f.dataType for f in left.schema.fields}
+    rtypes = {f.name: f.dataType for f in right.schema.fields}
+    L = left.select(*[col(k).alias(K[i]) for i, k in enumerate(keys)], *[as_text(col(c), ltypes[c]).alias(c) for c in columns]).where(all_present(K))
+    R = right.select(*[col(k).alias(K[i]) for i, k in enumerate(keys)], *[as_text(col(c), rtypes[c]).alias(c) for c in columns]).where(all_present(K))
+    if strategy == "auto":
+        strategy = "join" if _max_multiplicity(L, R, K) <= light_limit else "hybrid"
+    if strategy == "join":
+        return _equal_form_light(L, R, K, columns, form)
+    L_light, L_heavy, R_light, R_heavy = route_by_multiplicity(L, R, K, light_limit, hot_limit)
+    light = _equal_form_light(L_light, R_light, K, columns, form)
+    heavy = _equal_form_fold(L_heavy, R_heavy, K, columns, form)
+    return light.unionByName(heavy).groupBy("column_name").agg(F.sum("form_pairs").cast("bigint").alias("form_pairs"))
+
+
+def _long_cells(df: DataFrame, K: list[str], columns: list[str]) -> DataFrame:
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("_v")) for c in columns])
+    return df.select(*K, F.inline(cells))
+
+
+def _equal_form_light(L: DataFrame, R: DataFrame, K, columns, form) -> DataFrame:
+    lsel = L.select(*K, *[col(c).alias("l_" + c) for c in columns])
+    rsel = R.select(*K, *[col(c).alias("r_" + c) for c in columns])
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col("l_" + c).alias("_a"), F.col("r_" + c).alias("_b")) for c in columns]
+    )
+    differing = (
+        lsel.join(rsel, K)
+        .select(F.inline(cells))
+        .where(F.col("_a").isNotNull() & F.col("_b").isNotNull() & (F.col("_a") != F.col("_b")))
+    )
+    same = differing.where(form(F.col("_a")) == form(F.col("_b")))
+    return same.groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("form_pairs"))
+
+
+def _equal_form_fold(L: DataFrame, R: DataFrame, K, columns, form) -> DataFrame:
+    def folded(df: DataFrame, name: str) -> DataFrame:
+        counts = (
+            _long_cells(df, K, columns).where(F.col("_v").isNotNull())
+            .groupBy(*K, "column_name", "_v")
+            .agg(F.count(F.lit(1)).alias(name))
+        )
+        # The normal form runs once per distinct value of a key, not per row.
+        return counts.withColumn("_u", form(F.col("_v")))
+
+    lf, rf = folded(L, "_l"), folded(R, "_r")
+    same_value = (
+        lf.join(rf.drop("_u"), [*K, "column_name", "_v"])
+        .groupBy("column_name")
+        .agg(F.sum(F.col("_l") * F.col("_r")).alias("_sv"))
+    )
+    lu = lf.groupBy(*K, "column_name", "_u").agg(F.sum("_l").alias("_lu"))
+    ru = rf.groupBy(*K, "column_name", "_u").agg(F.sum("_r").alias("_ru"))
+    same_form = (
+        lu.join(ru, [*K, "column_name", "_u"])
+        .groupBy("column_name")
+        .agg(F.sum(F.col("_lu") * F.col("_ru")).alias("_sf"))
+    )
+    return same_form.join(same_value, "column_name", "left").select(
+        "column_name", (F.col("_sf") - F.coalesce(F.col("_sv"), F.lit(0))).cast("bigint").alias("form_pairs")
+    )
+
+
 def _fold(L: DataFrame, R: DataFrame, K, C, G, text_types) -> DataFrame:
     """Pair counts from value counts: no row meets more than its own key's counts."""
     m_g = L.groupBy(*K, *G).agg(F.count(F.lit(1)).alias("_mg"))

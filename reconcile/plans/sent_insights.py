@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from reconcile.functions.columns import all_present, blank, col, count_true, event_time
 from reconcile.functions.text import cosmetic_form
-from reconcile.operators import estimates
+from reconcile.operators import estimates, pairstats
 from reconcile.operators.tables import counts_by_key_across, rows_per_key
 from reconcile.plans.feeds import (
     BOUNCE_ORIGIN,
@@ -149,26 +149,25 @@ def cosmetic_diff_split(spark: SparkSession, folder: str) -> DataFrame:
     """Per column: differing pairs split into cosmetic and substantive ones.
 
     Cosmetic: both values non-null and equal once outer white space is
-    removed, Unicode is NFC and text is lower-cased.  Only differing cells
-    reach the Python normaliser.
+    removed, Unicode is NFC and text is lower-cased.  Differing pairs come
+    from per-key pair statistics; cosmetic pairs from
+    :func:`reconcile.operators.pairstats.equal_form_pairs`, which applies the
+    normaliser to differing cells of light keys and to distinct values of
+    heavy keys only.
     """
     comp = sent_comparison(spark, folder)
-    diffs = comp.column_diffs()
-    cosmetic = (
-        F.col("left_value").isNotNull()
-        & F.col("right_value").isNotNull()
-        & (cosmetic_form(F.col("left_value")) == cosmetic_form(F.col("right_value")))
-    )
-    counts = diffs.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("diff_pairs"), count_true(cosmetic).alias("cosmetic_pairs")
-    )
+    diffs = comp.diff_counts()
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c + "_diff").alias("diff_pairs")) for c in comp.columns])
+    per_column = diffs.select(F.inline(cells))
+    cosmetic = pairstats.equal_form_pairs(comp.left, comp.right, comp.keys, comp.columns, cosmetic_form)
     return (
         _columns_grid(spark, comp.columns)
-        .join(counts, "column_name", "left")
+        .join(per_column, "column_name", "left")
+        .join(cosmetic, "column_name", "left")
         .select(
             "column_name",
             F.coalesce("diff_pairs", F.lit(0)).cast("bigint").alias("diff_pairs"),
-            F.coalesce("cosmetic_pairs", F.lit(0)).cast("bigint").alias("cosmetic_pairs"),
+            F.coalesce("form_pairs", F.lit(0)).cast("bigint").alias("cosmetic_pairs"),
         )
         .withColumn("substantive_pairs", F.col("diff_pairs") - F.col("cosmetic_pairs"))
     )

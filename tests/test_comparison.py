@@ -112,3 +112,16 @@ def test_typed_values_compare_natively(spark):
     comp = Comparison(left, right, ["k"])
     assert rows_of(comp.flags()) == [(1, 0, 0, 0)]
     assert rows_of(comp.diff_counts()) == [(0, 0, 0)]
+
+
+@pytest.mark.parametrize("strategy,light_limit", [("join", 32), ("hybrid", 0), ("hybrid", 1)])
+def test_equal_form_pairs_routes_agree(spark, odd_folder, strategy, light_limit):
+    from reconcile.functions.text import cosmetic_form
+
+    origin, staging = sent_tables(spark, odd_folder)
+    cols = [c for c in origin.columns if c not in SEND_KEY]
+    want = {r[0]: r[1] for r in rows_of(pairstats.equal_form_pairs(origin, staging, SEND_KEY, cols, cosmetic_form, strategy="join"))}
+    got = pairstats.equal_form_pairs(
+        origin, staging, SEND_KEY, cols, cosmetic_form, strategy=strategy, light_limit=light_limit, hot_limit=3
+    )
+    assert {r[0]: r[1] for r in rows_of(got) if r[1]} == want

@@ -334,3 +334,86 @@ def _fold(L: DataFrame, R: DataFrame, K, C, G, text_types) -> DataFrame:
         *[(F.col("pairs") - F.coalesce(F.col(f"_e{j}"), F.lit(0))).cast("bigint").alias(f"_d{j}") for j in range(len(C))],
         any_diff.cast("bigint").alias("any_diff"),
     )
+
+
+def sampled_pair_counts(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    fraction: float,
+    seed: int,
+    *,
+    strategy: str = "auto",
+    light_limit: int = LIGHT_LIMIT,
+    hot_limit: int = HOT_LIMIT,
+) -> DataFrame:
+    """Counts over a Bernoulli sample of pairs: one row, ``_n`` and ``_d<j>``.
+
+    Every pair enters the sample independently with probability
+    ``fraction``.  Pairs of light keys are built and sampled one by one.  For
+    a heavy key the sample is drawn from its exact pair statistics instead:
+    the number of sampled pairs S is Binomial(P, fraction) for its P pairs,
+    and for each column the sampled differing pairs are
+    Hypergeometric(P, d, S) for its d differing pairs, which is how many of
+    S uniformly chosen pairs differ.  No pair of a heavy key is built.
+    """
+    keys, columns = list(keys), list(columns)
+    K = [f"_k{i}" for i in range(len(keys))]
+    C = [f"_c{i}" for i in range(len(columns))]
+    ltypes = {f.name: f.dataType for f in left.schema.fields}
+    rtypes = {f.name: f.dataType for f in right.schema.fields}
+    L = left.select(
+        *[col(k).alias(K[i]) for i, k in enumerate(keys)],
+        *[comparable(col(c), ltypes[c]).alias(C[j]) for j, c in enumerate(columns)],
+    ).where(all_present(K))
+    R = right.select(
+        *[col(k).alias(K[i]) for i, k in enumerate(keys)],
+        *[comparable(col(c), rtypes[c]).alias(C[j]) for j, c in enumerate(columns)],
+    ).where(all_present(K))
+    if strategy == "auto":
+        strategy = "join" if _max_multiplicity(L, R, K) <= light_limit else "hybrid"
+    if strategy == "join":
+        return _sample_light(L, R, K, C, fraction, seed)
+    L_light, L_heavy, R_light, R_heavy = route_by_multiplicity(L, R, K, light_limit, hot_limit)
+    light = _sample_light(L_light, R_light, K, C, fraction, seed)
+    stats = _fold(L_heavy, R_heavy, K, C, [], [ltypes[c] for c in columns]).select("pairs", *[f"_d{j}" for j in range(len(C))])
+    heavy = stats.mapInPandas(_draw_samples(len(C), fraction, seed), schema=light.schema)
+    sums = light.unionByName(heavy)
+    return sums.agg(*[F.sum(c).cast("bigint").alias(c) for c in sums.columns])
+
+
+def _sample_light(L: DataFrame, R: DataFrame, K, C, fraction: float, seed: int) -> DataFrame:
+    lsel = L.select(*K, *[F.col(c).alias("l" + c) for c in C])
+    rsel = R.select(*K, *[F.col(c).alias("r" + c) for c in C])
+    pairs = lsel.join(rsel, K).where(F.rand(seed) < F.lit(fraction))
+    return pairs.agg(
+        F.count(F.lit(1)).cast("bigint").alias("_n"),
+        *[F.coalesce(F.sum(differs(F.col("l" + c), F.col("r" + c))), F.lit(0)).cast("bigint").alias(f"_d{j}") for j, c in enumerate(C)],
+    )
+
+
+def _draw_samples(ncols: int, fraction: float, seed: int):
+    def draw(batches):
+        import numpy as np
+        import pandas as pd
+
+        for i, pdf in enumerate(batches):
+            rng = np.random.default_rng([seed, i, len(pdf)])
+            pairs = pdf["pairs"].to_numpy(dtype=np.int64)
+            sampled = rng.binomial(pairs, fraction)
+            out = {"_n": [int(sampled.sum())]}
+            # numpy draws hypergeometric samples from populations below 10**9;
+            # larger ones use the normal approximation, rounded and clipped.
+            big = pairs >= 10**9
+            small_pairs = np.where(big, 1, pairs)
+            for j in range(ncols):
+                good = pdf[f"_d{j}"].to_numpy(dtype=np.int64)
+                exact = rng.hypergeometric(np.where(big, 0, good), small_pairs - np.where(big, 0, good), np.where(big, 0, sampled))
+                share = good / np.maximum(pairs, 1)
+                spread = np.sqrt(sampled * share * (1 - share) * (pairs - sampled) / np.maximum(pairs - 1, 1))
+                approx = np.clip(np.rint(sampled * share + spread * rng.standard_normal(len(pdf))), 0, np.minimum(good, sampled))
+                out[f"_d{j}"] = [int(np.where(big, approx, exact).sum())]
+            yield pd.DataFrame(out)
+
+    return draw

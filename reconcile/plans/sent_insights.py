@@ -232,12 +232,14 @@ def approx_unmatched_key_count(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_diff_rates(
     spark: SparkSession, folder: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Per column difference rate over a Bernoulli sample of matched pairs."""
+    """Per column difference rate over a Bernoulli sample of matched pairs.
+
+    Heavy keys draw their share of the sample from exact pair statistics,
+    so no pair of a heavy key is built; see
+    :func:`reconcile.operators.pairstats.sampled_pair_counts`.
+    """
     comp = sent_comparison(spark, folder)
-    sample = comp.flags().sample(withReplacement=False, fraction=fraction, seed=seed)
-    agg = sample.agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(col(c + "_diff")).alias(f"_d{j}") for j, c in enumerate(comp.columns)]
-    )
+    agg = pairstats.sampled_pair_counts(comp.left, comp.right, comp.keys, comp.columns, fraction, seed)
     cells = F.array(
         *[
             F.struct(

@@ -125,3 +125,21 @@ def test_equal_form_pairs_routes_agree(spark, odd_folder, strategy, light_limit)
         origin, staging, SEND_KEY, cols, cosmetic_form, strategy=strategy, light_limit=light_limit, hot_limit=3
     )
     assert {r[0]: r[1] for r in rows_of(got) if r[1]} == want
+
+
+@pytest.mark.parametrize("strategy,light_limit", [("join", 32), ("hybrid", 0), ("hybrid", 1)])
+def test_sampled_counts_within_bounds_on_every_route(spark, folder, strategy, light_limit):
+    import math
+
+    origin, staging = sent_tables(spark, folder)
+    cols = [c for c in origin.columns if c not in SEND_KEY]
+    exact = rows_of(pairstats.pair_stats(origin, staging, SEND_KEY, cols, by=[], strategy="join"))[0]
+    pairs, diffs = exact[0], exact[1:-1]
+    got = rows_of(
+        pairstats.sampled_pair_counts(origin, staging, SEND_KEY, cols, 0.1, 7, strategy=strategy, light_limit=light_limit)
+    )[0]
+    n = got[0]
+    assert abs(n - 0.1 * pairs) <= 4 * math.sqrt(0.09 * pairs) + 1
+    for d, s in zip(diffs, got[1:]):
+        p = d / pairs
+        assert abs(s / n - p) <= 4 * math.sqrt(p * (1 - p) / (0.1 * pairs)) + 0.01

@@ -174,13 +174,22 @@ class Comparison:
 
     def left_only(self) -> DataFrame:
         """Left input rows (all its columns) whose key has no right partner."""
-        rows = self.left_input.join(self._keys_of(self.right_input), self.keys, "left_anti")
-        return rows.select(*[col(c) for c in self.left_input.columns])
+        return self._one_sided(self.left_input, self.right_input)
 
     def right_only(self) -> DataFrame:
         """Right input rows (all its columns) whose key has no left partner."""
-        rows = self.right_input.join(self._keys_of(self.left_input), self.keys, "left_anti")
-        return rows.select(*[col(c) for c in self.right_input.columns])
+        return self._one_sided(self.right_input, self.left_input)
+
+    def _one_sided(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        """Rows of ``rows`` without a partner in ``other``, in ``rows``' column order.
+
+        Rows with a null key part never pair, so they skip the anti join
+        instead of all hashing to one shuffle partition.
+        """
+        cols = [col(c) for c in rows.columns]
+        present = all_present(self.keys)
+        keyed = rows.where(present).join(self._keys_of(other), self.keys, "left_anti").select(*cols)
+        return keyed.unionByName(rows.where(~present).select(*cols))
 
     def shared_columns(self) -> list[str]:
         rnames = set(self.right_input.columns)

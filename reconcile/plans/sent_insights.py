@@ -60,10 +60,14 @@ def presence_by_job(spark: SparkSession, folder: str) -> DataFrame:
     origin, staging = sent_tables(spark, folder)
 
     def marked(df: DataFrame, other: DataFrame, side: int) -> DataFrame:
+        # Rows with a null key part are lone without a join, so they never
+        # crowd into one shuffle partition.
         keys = other.where(all_present(SEND_KEY)).select(*SEND_KEY).distinct().withColumn("_hit", F.lit(True))
-        return df.select(*SEND_KEY).join(keys, SEND_KEY, "left").select(
+        keyed = df.where(all_present(SEND_KEY)).select(*SEND_KEY).join(keys, SEND_KEY, "left").select(
             "JobID", F.lit(side).alias("_side"), F.col("_hit").isNull().alias("_lone")
         )
+        loose = df.where(~all_present(SEND_KEY)).select("JobID", F.lit(side).alias("_side"), F.lit(True).alias("_lone"))
+        return keyed.unionByName(loose)
 
     both = marked(origin, staging, 0).unionByName(marked(staging, origin, 1))
     return both.groupBy("JobID").agg(

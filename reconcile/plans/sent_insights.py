@@ -201,7 +201,9 @@ def bounce_without_send(spark: SparkSession, folder: str) -> DataFrame:
     bounces = read_extract(spark, folder, BOUNCE_ORIGIN)
     sent_o, _ = sent_tables(spark, folder)
     sends = sent_o.where(all_present(SEND_KEY)).select(*SEND_KEY).distinct()
-    orphans = bounces.select(*SEND_KEY).join(sends, SEND_KEY, "left_anti")
+    # A bounce with a null key part is orphaned without a join.
+    keyed = bounces.where(all_present(SEND_KEY)).select(*SEND_KEY).join(sends, SEND_KEY, "left_anti")
+    orphans = keyed.unionByName(bounces.where(~all_present(SEND_KEY)).select(*SEND_KEY))
     return orphans.groupBy(*SEND_KEY).agg(F.count(F.lit(1)).alias("bounce_rows"))
 
 

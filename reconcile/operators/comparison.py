@@ -293,13 +293,39 @@ class Comparison:
         """Per key, column and position: sorted left and right values and is_diff."""
         return realign.realigned_pairs(self.left, self.right, self.keys, self.columns)
 
-    def realigned_counts(self) -> DataFrame:
-        """One row: differences per column that survive realignment."""
-        return realign.realigned_counts(self.left, self.right, self.keys, self.columns)
+    def realigned_counts(self, basis: str = "rows") -> DataFrame:
+        """One row: differences per column that survive realignment.
 
-    def realigned_counts_by_column(self) -> DataFrame:
+        ``basis="rows"`` sorts each key's input values; ``basis="pairs"``
+        sorts, per column, the two sides' values of the pairs that differ in
+        that column, which is the realignment of an existing difference list.
+        """
+        by_col = self.realigned_counts_by_column(basis)
+        return by_col.agg(
+            *[
+                F.coalesce(F.max(F.when(F.col("column_name") == c, F.col("diff_count"))), F.lit(0)).cast("bigint").alias(c + "_diff")
+                for c in self.columns
+            ]
+        )
+
+    def realigned_counts_by_column(self, basis: str = "rows") -> DataFrame:
         """Per column (column_name, diff_count, _order) after realignment."""
-        return realign.realigned_counts_by_column(self.left, self.right, self.keys, self.columns)
+        if basis == "rows":
+            return realign.realigned_counts_by_column(self.left, self.right, self.keys, self.columns)
+        if basis != "pairs":
+            raise ValueError(f"unknown basis {basis!r}")
+        m = self.matched()
+        parts = []
+        for c in self.columns:
+            hit = m.where(self._flag(c) == 1)
+            lside = hit.select(*[col(k) for k in self.keys], col(self.left_prefix + c).alias(c))
+            rside = hit.select(*[col(k) for k in self.keys], col(self.right_prefix + c).alias(c))
+            one = realign.realigned_counts_by_column(lside, rside, self.keys, [c])
+            parts.append(one.select("column_name", "diff_count", F.lit(len(parts)).alias("_order")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def _positioned_pairs(self) -> DataFrame:
         lp, rp = self.left_prefix, self.right_prefix

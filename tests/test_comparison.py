@@ -143,3 +143,9 @@ def test_sampled_counts_within_bounds_on_every_route(spark, folder, strategy, li
     for d, s in zip(diffs, got[1:]):
         p = d / pairs
         assert abs(s / n - p) <= 4 * math.sqrt(p * (1 - p) / (0.1 * pairs)) + 0.01
+
+
+def test_edge_realignment_over_differing_pairs(edge):
+    assert rows_of(edge.realigned_counts(basis="pairs")) == [(4,)]
+    with pytest.raises(ValueError):
+        edge.realigned_counts(basis="other")

@@ -86,3 +86,8 @@ def test_events_shifted_load(views):
     flags = change_flags(left, ["event_id"], ["event_type", "value"], 1)
     totals = flags.groupBy().sum("event_type_changed", "value_changed")
     assert rows_of(totals) == [(7979, 7976)]
+
+
+def test_lineitem_realigned_over_differing_pairs(views):
+    comp = Comparison(views.sql(LINES_LEFT), views.sql(LINES_RIGHT), ["l_orderkey", "l_linenumber"])
+    assert rows_of(comp.realigned_counts(basis="pairs")) == [(1289, 4291, 727)]

@@ -12,7 +12,10 @@ in any order, split in any way, and late rows count whenever they arrive.
 The static side of a stream-static join is evaluated again for every
 micro-batch, so the origin folds are written once when a run starts (next
 to its checkpoint) and every micro-batch reads the written tables instead
-of aggregating the whole origin table again.
+of aggregating the whole origin table again.  They are written as tables
+bucketed on exactly the join columns, so a micro-batch join shuffles only
+the micro-batch; values join on a non-null encoding (a null flag followed by
+the text) so that null matches null through plain equality.
 
 Outputs are published per micro-batch by overwriting a table with the full
 current result, so replaying a batch after a restart writes the same rows
@@ -21,6 +24,7 @@ again; appended row outputs use the exactly-once file sink.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,103 +55,131 @@ def staging_stream(
     return reader.load(folder)
 
 
+def value_key(text):
+    """A non-null, one-to-one encoding of a nullable text value: equal keys mean null-safe equal values."""
+    return F.concat(F.when(text.isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(text, F.lit("")))
+
+
 def origin_folds(origin: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(key -> _m) and (key, _ci, _v -> _l) over origin rows with a full key."""
+    """(key -> _m) and (key, _ci, _vk -> _l) over origin rows with a full key."""
     types = {f.name: f.dataType for f in origin.schema.fields}
     present = origin.where(all_present(keys))
     per_key = present.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_m"))
-    cells = F.array(*[F.struct(F.lit(j).alias("_ci"), as_text(col(c), types[c]).alias("_v")) for j, c in enumerate(columns)])
+    cells = F.array(
+        *[F.struct(F.lit(j).alias("_ci"), value_key(as_text(col(c), types[c])).alias("_vk")) for j, c in enumerate(columns)]
+    )
     per_value = (
         present.select(*[col(k) for k in keys], F.inline(cells))
-        .groupBy(*[col(k) for k in keys], "_ci", "_v")
+        .groupBy(*[col(k) for k in keys], "_ci", "_vk")
         .agg(F.count(F.lit(1)).alias("_l"))
     )
     return per_key, per_value
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write a static table once per run and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _bucketed(df: DataFrame, folder: str, on: Sequence[str], names: list[str]) -> DataFrame:
+    """Write a static table bucketed on ``on`` in a fresh folder and read it back.
+
+    The table is registered in the session catalog under a fresh name, so
+    joins on exactly ``on`` read it without a shuffle; the name is dropped
+    from the catalog when the run ends (the files stay in the run's folder).
+    """
+    spark = df.sparkSession
+    name = "reconcile_static_" + uuid.uuid4().hex[:16]
+    names.append(name)
+    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    df.write.bucketBy(buckets, *on).sortBy(*on).option("path", f"{folder}/{name}").saveAsTable(name)
+    return spark.table(name)
 
 
 def running_totals(
-    origin: DataFrame, stream: DataFrame, keys: Sequence[str], columns: Sequence[str], static_dir: str | None = None
+    origin: DataFrame,
+    stream: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    static_dir: str | None = None,
+    tables: list[str] | None = None,
 ) -> DataFrame:
     """Streaming aggregate: one row per metric index with its running value.
 
     Index -2 counts staging rows, -1 counts pairs, j >= 0 counts pairs
     differing in the j-th compared column.  With ``static_dir`` the origin
-    folds are written there first and read back as the static side.
+    folds are written there first, bucketed on their join columns, and read
+    back as the static side; their catalog names are added to ``tables``.
     """
+    keys = list(keys)
     per_key, per_value = origin_folds(origin, keys, columns)
     if static_dir is not None:
-        per_key = _written(per_key, f"{static_dir}/per_key")
-        per_value = _written(per_value, f"{static_dir}/per_value")
+        names = tables if tables is not None else []
+        per_key = _bucketed(per_key, static_dir, keys, names)
+        per_value = _bucketed(per_value, static_dir, [*keys, "_ci", "_vk"], names)
     stypes = {f.name: f.dataType for f in stream.schema.fields}
-    s = stream.select(*[col(k) for k in keys], *[col(c) for c in columns]).join(per_key, list(keys), "left")
+    s = stream.select(*[col(k) for k in keys], *[col(c) for c in columns]).join(per_key, keys, "left")
     cells = F.array(
-        F.struct(F.lit(_RIGHT_ROWS).alias("_ci"), F.lit(None).cast("string").alias("_v")),
-        F.struct(F.lit(_PAIRS).alias("_ci"), F.lit(None).cast("string").alias("_v")),
-        *[F.struct(F.lit(j).alias("_ci"), as_text(col(c), stypes[c]).alias("_v")) for j, c in enumerate(columns)],
+        F.struct(F.lit(_RIGHT_ROWS).alias("_ci"), F.lit(None).cast("string").alias("_vk")),
+        F.struct(F.lit(_PAIRS).alias("_ci"), F.lit(None).cast("string").alias("_vk")),
+        *[
+            F.struct(F.lit(j).alias("_ci"), value_key(as_text(col(c), stypes[c])).alias("_vk"))
+            for j, c in enumerate(columns)
+        ],
     )
     exploded = s.select(*[col(k) for k in keys], "_m", F.inline(cells))
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
-    cond = cond & (F.col("a._ci") == F.col("b._ci")) & F.col("a._v").eqNullSafe(F.col("b._v"))
-    joined = exploded.alias("a").join(per_value.alias("b"), cond, "left")
-    m = F.coalesce(F.col("a._m"), F.lit(0))
+    joined = exploded.join(per_value, [*keys, "_ci", "_vk"], "left")
+    m = F.coalesce(F.col("_m"), F.lit(0))
     contribution = (
-        F.when(F.col("a._ci") == _RIGHT_ROWS, F.lit(1))
-        .when(F.col("a._ci") == _PAIRS, m)
-        .otherwise(m - F.coalesce(F.col("b._l"), F.lit(0)))
-    )
-    return joined.groupBy(F.col("a._ci").alias("_ci")).agg(F.sum(contribution).cast("bigint").alias("_value"))
-
-
-def report_from_totals(totals: DataFrame, left_rows: int, columns: Sequence[str]) -> DataFrame:
-    """Report rows (position, section, metric, value) from running totals."""
-    spark = totals.sparkSession
-    layout = [(1, "rows", "left_rows", None), (2, "rows", "right_rows", _RIGHT_ROWS), (3, "rows", "matched_pairs", _PAIRS)]
-    layout += [(4 + j, "diffs", c, j) for j, c in enumerate(columns)]
-    grid = spark.createDataFrame(layout, "position int, section string, metric string, _ci int")
-    return (
-        F.broadcast(grid)
-        .join(totals, "_ci", "left")
-        .select(
-            "position",
-            "section",
-            "metric",
-            F.when(F.col("position") == 1, F.lit(left_rows)).otherwise(F.coalesce("_value", F.lit(0))).cast("bigint").alias("value"),
-        )
+        F.when(F.col("_ci") == _RIGHT_ROWS, F.lit(1))
+        .when(F.col("_ci") == _PAIRS, m)
+        .otherwise(m - F.coalesce(F.col("_l"), F.lit(0)))
     )
+    return joined.groupBy("_ci").agg(F.sum(contribution).cast("bigint").alias("_value"))
+
+
+def _report_shape(left_rows: int, columns: Sequence[str]) -> Callable[[SparkSession, dict], DataFrame]:
+    def shape(spark: SparkSession, totals: dict) -> DataFrame:
+        rows = [(1, "rows", "left_rows", left_rows), (2, "rows", "right_rows", totals.get(_RIGHT_ROWS, 0)),
+                (3, "rows", "matched_pairs", totals.get(_PAIRS, 0))]
+        rows += [(4 + j, "diffs", c, totals.get(j, 0)) for j, c in enumerate(columns)]
+        return spark.createDataFrame(rows, "position int, section string, metric string, value bigint")
+
+    return shape
 
 
 def _publish(batch: DataFrame, output: str) -> None:
     batch.write.mode("overwrite").parquet(output)
 
 
+def _finish(spark: SparkSession, query, tables: list[str]) -> None:
+    """Wait for the run to end, then drop the catalog names of its static tables."""
+    try:
+        query.awaitTermination()
+    finally:
+        for name in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def run_totals_stream(
     origin: DataFrame,
     stream: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
-    shape: Callable[[DataFrame], DataFrame],
+    shape: Callable[[SparkSession, dict], DataFrame],
     output: str,
     checkpoint: str,
     on_batch: BatchHook | None = None,
 ) -> None:
     """Run the running-totals stream until the available input is consumed.
 
-    ``shape`` turns the current totals into the published table, which
-    replaces ``output`` after every micro-batch.  ``on_batch`` runs after
-    each publication with the batch id.
+    After every micro-batch the current totals (one value per compared
+    column plus two, a bound set by the schema) are read in full and
+    ``shape`` turns them into the published table, which replaces
+    ``output``.  Reading them in full also makes every state partition
+    commit.  ``on_batch`` runs after each publication with the batch id.
     """
-    totals = running_totals(origin, stream, keys, columns, static_dir=checkpoint + "_origin")
+    tables: list[str] = []
+    totals = running_totals(origin, stream, keys, columns, static_dir=checkpoint + "_origin", tables=tables)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _publish(shape(batch), output)
+        values = {r["_ci"]: r["_value"] for r in batch.collect()}
+        _publish(shape(batch.sparkSession, values), output)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -158,7 +190,7 @@ def run_totals_stream(
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    _finish(stream.sparkSession, q, tables)
 
 
 def stream_report(
@@ -172,20 +204,14 @@ def stream_report(
 ) -> DataFrame:
     """Keep the summary report current while staging rows stream in."""
     left_rows = origin.count()
-    run_totals_stream(
-        origin, stream, keys, columns, lambda t: report_from_totals(t, left_rows, columns), output, checkpoint, on_batch
-    )
+    run_totals_stream(origin, stream, keys, columns, _report_shape(left_rows, columns), output, checkpoint, on_batch)
     return stream.sparkSession.read.parquet(output)
 
 
-def _diff_counts_shape(columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    def shape(totals: DataFrame) -> DataFrame:
-        return totals.agg(
-            *[
-                F.coalesce(F.max(F.when(F.col("_ci") == j, F.col("_value"))), F.lit(0)).cast("bigint").alias(c + "_diff")
-                for j, c in enumerate(columns)
-            ]
-        )
+def _diff_counts_shape(columns: Sequence[str]) -> Callable[[SparkSession, dict], DataFrame]:
+    def shape(spark: SparkSession, totals: dict) -> DataFrame:
+        schema = ", ".join(f"`{c}_diff` bigint" for c in columns)
+        return spark.createDataFrame([tuple(totals.get(j, 0) for j in range(len(columns)))], schema)
 
     return shape
 
@@ -204,14 +230,10 @@ def stream_diff_counts(
     return stream.sparkSession.read.parquet(output)
 
 
-def _diff_pairs_shape(columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    def shape(totals: DataFrame) -> DataFrame:
-        grid = totals.sparkSession.createDataFrame([(c, j) for j, c in enumerate(columns)], "column_name string, _ci int")
-        return (
-            F.broadcast(grid)
-            .join(totals, "_ci", "left")
-            .select("column_name", F.coalesce("_value", F.lit(0)).cast("bigint").alias("diff_pairs"))
-        )
+def _diff_pairs_shape(columns: Sequence[str]) -> Callable[[SparkSession, dict], DataFrame]:
+    def shape(spark: SparkSession, totals: dict) -> DataFrame:
+        rows = [(c, totals.get(j, 0)) for j, c in enumerate(columns)]
+        return spark.createDataFrame(rows, "column_name string, diff_pairs bigint")
 
     return shape
 
@@ -230,10 +252,10 @@ def stream_diff_pairs(
     return stream.sparkSession.read.parquet(output)
 
 
-def _origin_keys(origin: DataFrame, keys: Sequence[str], static_dir: str) -> DataFrame:
-    """Distinct origin keys, written once per run and read back."""
+def _origin_keys(origin: DataFrame, keys: Sequence[str], static_dir: str, tables: list[str]) -> DataFrame:
+    """Distinct origin keys, written once per run, bucketed on the key."""
     known = origin.where(all_present(keys)).select(*[col(k) for k in keys]).distinct().withColumn("_known", F.lit(True))
-    return _written(known, f"{static_dir}/keys")
+    return _bucketed(known, static_dir, list(keys), tables)
 
 
 def stream_right_only(
@@ -245,7 +267,8 @@ def stream_right_only(
     restarts.
     """
     cols = stream.columns
-    rows = stream.join(_origin_keys(origin, keys, checkpoint + "_origin"), list(keys), "left").where(F.col("_known").isNull()).select(
+    tables: list[str] = []
+    rows = stream.join(_origin_keys(origin, keys, checkpoint + "_origin", tables), list(keys), "left").where(F.col("_known").isNull()).select(
         *[col(c) for c in cols]
     )
     q = (
@@ -256,7 +279,7 @@ def stream_right_only(
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    _finish(stream.sparkSession, q, tables)
     return stream.sparkSession.read.parquet(output).select(*[col(c) for c in cols])
 
 
@@ -270,8 +293,9 @@ def stream_presence_by_group(
     on_batch: BatchHook | None = None,
 ) -> DataFrame:
     """Per group value: staging rows arrived and those without an origin partner."""
+    tables: list[str] = []
     counts = (
-        stream.join(_origin_keys(origin, keys, checkpoint + "_origin"), list(keys), "left")
+        stream.join(_origin_keys(origin, keys, checkpoint + "_origin", tables), list(keys), "left")
         .groupBy(col(group))
         .agg(F.count(F.lit(1)).alias("right_rows"), count_true(F.col("_known").isNull()).alias("right_only_rows"))
     )
@@ -288,5 +312,5 @@ def stream_presence_by_group(
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    _finish(stream.sparkSession, q, tables)
     return stream.sparkSession.read.parquet(output)

@@ -31,6 +31,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reconcile.functions.columns import all_present, as_text, col, comparable, differs
 
@@ -417,3 +418,75 @@ def _draw_samples(ncols: int, fraction: float, seed: int):
             yield pd.DataFrame(out)
 
     return draw
+
+
+def first_differing_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    per_column: int = 5,
+    *,
+    strategy: str = "auto",
+    light_limit: int = LIGHT_LIMIT,
+    hot_limit: int = HOT_LIMIT,
+) -> DataFrame:
+    """Per column, the first ``per_column`` differing pairs in key order.
+
+    Order: key columns, then left value, then right value (as text),
+    ascending with nulls first.  Output: column_name, example_rank, the key
+    columns, left_value, right_value.
+
+    Light keys pair row to row.  For a heavy key only its k+1 smallest
+    distinct values per side can reach the first k differing pairs: at most
+    one left value has no differing partner (when every right value equals
+    it), and each left value equals at most one right value.  Those values
+    (found with a per-task top-k before the shuffle) are combined, each
+    combination repeated as often as its pairs occur but at most k times.
+    """
+    keys, columns = list(keys), list(columns)
+    k = per_column
+    K = [f"_k{i}" for i in range(len(keys))]
+    ltypes = {f.name: f.dataType for f in left.schema.fields}
+    rtypes = {f.name: f.dataType for f in right.schema.fields}
+    L = left.select(*[col(x).alias(K[i]) for i, x in enumerate(keys)], *[as_text(col(c), ltypes[c]).alias(c) for c in columns]).where(all_present(K))
+    R = right.select(*[col(x).alias(K[i]) for i, x in enumerate(keys)], *[as_text(col(c), rtypes[c]).alias(c) for c in columns]).where(all_present(K))
+    if strategy == "auto":
+        strategy = "join" if _max_multiplicity(L, R, K) <= light_limit else "hybrid"
+    if strategy == "join":
+        candidates = _differing_cells(L, R, K, columns)
+    else:
+        L_light, L_heavy, R_light, R_heavy = route_by_multiplicity(L, R, K, light_limit, hot_limit)
+        candidates = _differing_cells(L_light, R_light, K, columns).unionByName(
+            _heavy_first_cells(L_heavy, R_heavy, K, columns, k)
+        )
+    order = [F.col(x).asc_nulls_first() for x in K] + [F.col("left_value").asc_nulls_first(), F.col("right_value").asc_nulls_first()]
+    ranked = candidates.withColumn("example_rank", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)))
+    return ranked.where(F.col("example_rank") <= k).select(
+        "column_name", "example_rank", *[F.col(x).alias(keys[i]) for i, x in enumerate(K)], "left_value", "right_value"
+    )
+
+
+def _differing_cells(L: DataFrame, R: DataFrame, K, columns) -> DataFrame:
+    lsel = L.select(*K, *[col(c).alias("l_" + c) for c in columns])
+    rsel = R.select(*K, *[col(c).alias("r_" + c) for c in columns])
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col("l_" + c).alias("left_value"), F.col("r_" + c).alias("right_value")) for c in columns]
+    )
+    return lsel.join(rsel, K).select(*K, F.inline(cells)).where(~F.col("left_value").eqNullSafe(F.col("right_value")))
+
+
+def _heavy_first_cells(L: DataFrame, R: DataFrame, K, columns, k: int) -> DataFrame:
+    def smallest(df: DataFrame, side: str) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("_v")) for c in columns])
+        counts = df.select(*K, F.inline(cells)).groupBy(*K, "column_name", "_v").agg(F.count(F.lit(1)).alias("_n"))
+        w = Window.partitionBy(*K, "column_name").orderBy(F.col("_v").asc_nulls_first())
+        top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
+        return top.select(*K, "column_name", F.col("_v").alias(side), F.col("_n").alias(side + "_n"))
+
+    combos = smallest(L, "left_value").join(smallest(R, "right_value"), [*K, "column_name"])
+    combos = combos.where(~F.col("left_value").eqNullSafe(F.col("right_value")))
+    copies = F.least(F.col("left_value_n") * F.col("right_value_n"), F.lit(k))
+    return combos.select(
+        *K, "column_name", "left_value", "right_value", F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("_copy")
+    ).drop("_copy")

@@ -139,14 +139,12 @@ def diff_examples(spark: SparkSession, folder: str, per_column: int = 5) -> Data
     """For each differing column, its first differing pairs in key order.
 
     Spark keeps only the first few rows per column in every task before
-    the shuffle, so no column's differences gather in one place.
+    the shuffle, so no column's differences gather in one place; heavy keys
+    contribute only the few value combinations that can come first (see
+    :func:`reconcile.operators.pairstats.first_differing_pairs`).
     """
-    diffs = sent_comparison(spark, folder).column_diffs()
-    order = [col(k).asc_nulls_first() for k in SEND_KEY]
-    order += [F.col("left_value").asc_nulls_first(), F.col("right_value").asc_nulls_first()]
-    w = Window.partitionBy("column_name").orderBy(*order)
-    ranked = diffs.withColumn("example_rank", F.row_number().over(w)).where(F.col("example_rank") <= per_column)
-    return ranked.select("column_name", "example_rank", *SEND_KEY, "left_value", "right_value")
+    comp = sent_comparison(spark, folder)
+    return pairstats.first_differing_pairs(comp.left, comp.right, comp.keys, comp.columns, per_column)
 
 
 def cosmetic_diff_split(spark: SparkSession, folder: str) -> DataFrame:

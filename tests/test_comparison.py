@@ -149,3 +149,24 @@ def test_edge_realignment_over_differing_pairs(edge):
     assert rows_of(edge.realigned_counts(basis="pairs")) == [(4,)]
     with pytest.raises(ValueError):
         edge.realigned_counts(basis="other")
+
+
+@pytest.mark.parametrize("light_limit,hot_limit", [(0, 10_000), (1, 2)])
+def test_first_differing_pairs_routes_agree(spark, odd_folder, light_limit, hot_limit):
+    origin, staging = sent_tables(spark, odd_folder)
+    cols = [c for c in origin.columns if c not in SEND_KEY]
+    want = rows_of(pairstats.first_differing_pairs(origin, staging, SEND_KEY, cols, 5, strategy="join"))
+    got = rows_of(
+        pairstats.first_differing_pairs(
+            origin, staging, SEND_KEY, cols, 5, strategy="hybrid", light_limit=light_limit, hot_limit=hot_limit
+        )
+    )
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_first_differing_pairs_of_a_hot_key(spark):
+    # Made-up hot key: many repeated values, one value present on both sides.
+    left = spark.createDataFrame([("h", str(i % 4)) for i in range(400)], "k string, v string")
+    right = spark.createDataFrame([("h", "0")] * 300 + [("h", "5")] * 2, "k string, v string")
+    got = rows_of(pairstats.first_differing_pairs(left, right, ["k"], ["v"], 5, strategy="hybrid", light_limit=1))
+    assert [(r[1], r[3], r[4]) for r in got] == [(1, "0", "5"), (2, "0", "5"), (3, "0", "5"), (4, "0", "5"), (5, "0", "5")]

@@ -175,11 +175,27 @@ def cosmetic_diff_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def eventdate_offset_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Time offsets (staging minus origin, seconds) behind EventDate differences."""
-    diffs = sent_comparison(spark, folder).labeled_diffs("EventDate")
-    offset = F.timestamp_diff("SECOND", event_time(col("left_EventDate")), event_time(col("right_EventDate")))
-    return diffs.groupBy(offset.cast("bigint").alias("offset_seconds")).agg(F.count(F.lit(1)).alias("pairs"))
+def eventdate_offset_profile(spark: SparkSession, folder: str, column: str = "EventDate") -> DataFrame:
+    """Time offsets (staging minus origin, seconds) behind EventDate differences.
+
+    Each side is first folded to (send key, EventDate) counts, so repeated
+    rows collapse; a combination of two differing values stands for the
+    product of its counts in pairs.
+    """
+    origin, staging = sent_tables(spark, folder)
+
+    def folded(df: DataFrame, name: str) -> DataFrame:
+        return (
+            df.where(all_present(SEND_KEY))
+            .groupBy(*SEND_KEY, col(column).alias(name))
+            .agg(F.count(F.lit(1)).alias(name + "_n"))
+        )
+
+    combos = folded(origin, "_l").join(folded(staging, "_r"), SEND_KEY).where(~F.col("_l").eqNullSafe(F.col("_r")))
+    offset = F.timestamp_diff("SECOND", event_time(F.col("_l")), event_time(F.col("_r")))
+    return combos.groupBy(offset.cast("bigint").alias("offset_seconds")).agg(
+        F.sum(F.col("_l_n") * F.col("_r_n")).cast("bigint").alias("pairs")
+    )
 
 
 def feed_key_counts_joined(spark: SparkSession, folder: str) -> DataFrame:

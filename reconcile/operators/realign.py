@@ -120,10 +120,10 @@ def realigned_counts_by_column(
     never travel one by one.  In sorted order each value occupies a run of
     positions on each side; the runs of one value overlap only below both
     sides' counts, so the equal positions of a (key, column) are the summed
-    overlaps, and the differing ones are min(m, n) minus those.  Both sums
-    are plain aggregations.  The running sums use a window per (key,
-    column) when a cheap pass shows that no key exceeds what one task may
-    sort, and a range-partitioned prefix sum otherwise.
+    overlaps, and the differing ones are min(m, n) minus those; one
+    aggregate per (key, column) carries both.  The running sums use a
+    window per (key, column) when a cheap pass shows that no key exceeds
+    what one task may sort, and a range-partitioned prefix sum otherwise.
     """
     keys = list(keys)
     kc = [col(k) for k in keys]
@@ -151,14 +151,16 @@ def realigned_counts_by_column(
     )
     a, b = F.col("_before__l"), F.col("_before__r")
     overlap = F.greatest(F.lit(0), F.least(a + F.col("_l"), b + F.col("_r")) - F.greatest(a, b))
-    equal = runs.groupBy("column_name").agg(F.sum(overlap).alias("_eq"))
-    sizes = runs.groupBy(*kc, "column_name").agg(F.sum("_l").alias("_m"), F.sum("_r").alias("_n"))
-    paired = sizes.groupBy("column_name").agg(F.sum(F.least("_m", "_n")).alias("_p"))
+    per_group = runs.groupBy(*kc, "column_name").agg(
+        F.sum("_l").alias("_m"), F.sum("_r").alias("_n"), F.sum(overlap).alias("_eq")
+    )
+    totals = per_group.groupBy("column_name").agg(
+        F.sum(F.least("_m", "_n")).alias("_p"), F.sum("_eq").alias("_eq")
+    )
     names = left.sparkSession.createDataFrame([(c, j) for j, c in enumerate(columns)], "column_name string, _order int")
     return (
         F.broadcast(names)
-        .join(paired, "column_name", "left")
-        .join(equal, "column_name", "left")
+        .join(totals, "column_name", "left")
         .select(
             "column_name",
             (F.coalesce("_p", F.lit(0)) - F.coalesce("_eq", F.lit(0))).cast("bigint").alias("diff_count"),

@@ -29,6 +29,7 @@ from reconcile.functions.columns import all_present, as_text, col, comparable, c
 from reconcile.operators import pairstats, realign
 from reconcile.operators.ordering import global_positions, lag_match_flag, lag_values
 from reconcile.operators.schema import SchemaError, check_comparable
+from reconcile.operators.tables import max_rows_per_key
 
 RESERVED = {"side", "position", "column_name", "left_value", "right_value", "is_diff", "pairs", "any_diff"}
 
@@ -83,6 +84,22 @@ class Comparison:
         rsrc = right.distinct() if distinct else right
         self.left = lsrc.select(*[col(c) for c in self.keys + self.columns])
         self.right = rsrc.select(*[col(c) for c in self.keys + self.columns])
+        self._max_rows: int | None = None
+
+    def max_rows_per_key(self) -> int:
+        """Largest row count of any key on either side (one cheap pass, cached)."""
+        if self._max_rows is None:
+            self._max_rows = max_rows_per_key([self.left, self.right], self.keys)
+        return self._max_rows
+
+    def route(self) -> str:
+        """The pairing route for counts: ``join`` when no key is heavy, else ``hybrid``."""
+        if self.strategy != "auto":
+            return self.strategy
+        return "join" if self.max_rows_per_key() <= pairstats.LIGHT_LIMIT else "hybrid"
+
+    def _small_groups(self) -> bool:
+        return self.max_rows_per_key() <= realign.SINGLE_TASK_ROWS
 
     # ------------------------------------------------------------------ pairs
 
@@ -236,7 +253,7 @@ class Comparison:
         of the key columns instead (``[]`` for grand totals).
         """
         return pairstats.pair_stats(
-            self.left, self.right, self.keys, self.columns, left_groups=left_groups, by=by, strategy=self.strategy
+            self.left, self.right, self.keys, self.columns, left_groups=left_groups, by=by, strategy=self.route()
         )
 
     def diff_counts(self) -> DataFrame:
@@ -291,7 +308,7 @@ class Comparison:
 
     def realigned(self) -> DataFrame:
         """Per key, column and position: sorted left and right values and is_diff."""
-        return realign.realigned_pairs(self.left, self.right, self.keys, self.columns)
+        return realign.realigned_pairs(self.left, self.right, self.keys, self.columns, self._small_groups())
 
     def realigned_counts(self, basis: str = "rows") -> DataFrame:
         """One row: differences per column that survive realignment.
@@ -311,16 +328,18 @@ class Comparison:
     def realigned_counts_by_column(self, basis: str = "rows") -> DataFrame:
         """Per column (column_name, diff_count, _order) after realignment."""
         if basis == "rows":
-            return realign.realigned_counts_by_column(self.left, self.right, self.keys, self.columns)
+            return realign.realigned_counts_by_column(self.left, self.right, self.keys, self.columns, self._small_groups())
         if basis != "pairs":
             raise ValueError(f"unknown basis {basis!r}")
         m = self.matched()
+        # A key's differing pairs number up to the square of its rows.
+        small = self.max_rows_per_key() ** 2 <= realign.SINGLE_TASK_ROWS
         parts = []
         for c in self.columns:
             hit = m.where(self._flag(c) == 1)
             lside = hit.select(*[col(k) for k in self.keys], col(self.left_prefix + c).alias(c))
             rside = hit.select(*[col(k) for k in self.keys], col(self.right_prefix + c).alias(c))
-            one = realign.realigned_counts_by_column(lside, rside, self.keys, [c])
+            one = realign.realigned_counts_by_column(lside, rside, self.keys, [c], small)
             parts.append(one.select("column_name", "diff_count", F.lit(len(parts)).alias("_order")))
         out = parts[0]
         for p in parts[1:]:

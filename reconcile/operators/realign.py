@@ -81,7 +81,9 @@ def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFra
     return df.where(all_present(keys)).select(*[col(k) for k in keys], F.inline(cells))
 
 
-def realigned_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def realigned_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], small_groups: bool | None = None
+) -> DataFrame:
     """Per key, column and position: both sorted values and ``is_diff``.
 
     Output: key columns, column_name, position (from 1), left_value,
@@ -94,7 +96,7 @@ def realigned_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
     keys = list(keys)
     group = keys + ["column_name"]
     order = [F.col("_order").asc_nulls_last()]
-    small = _small_groups(left, right, keys)
+    small = _small_groups(left, right, keys) if small_groups is None else small_groups
     lp = segmented_prefix(_long(left, keys, columns), group, order, small_groups=small)
     rp = segmented_prefix(_long(right, keys, columns), group, order, small_groups=small)
     lp = lp.drop("_order").withColumnRenamed("value", "left_value")
@@ -111,7 +113,7 @@ def realigned_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
 
 
 def realigned_counts_by_column(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], small_groups: bool | None = None
 ) -> DataFrame:
     """Per column: differing positions after realignment (column_name, diff_count, _order).
 
@@ -145,7 +147,7 @@ def realigned_counts_by_column(
         F.coalesce(F.col("a._l"), F.lit(0)).alias("_l"),
         F.coalesce(F.col("b._r"), F.lit(0)).alias("_r"),
     )
-    small = _small_groups(left, right, keys)
+    small = _small_groups(left, right, keys) if small_groups is None else small_groups
     runs = segmented_prefix(
         runs, keys + ["column_name"], [F.col("_order").asc_nulls_last()], ["_l", "_r"], small_groups=small
     )

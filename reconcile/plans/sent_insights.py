@@ -144,7 +144,7 @@ def diff_examples(spark: SparkSession, folder: str, per_column: int = 5) -> Data
     :func:`reconcile.operators.pairstats.first_differing_pairs`).
     """
     comp = sent_comparison(spark, folder)
-    return pairstats.first_differing_pairs(comp.left, comp.right, comp.keys, comp.columns, per_column)
+    return pairstats.first_differing_pairs(comp.left, comp.right, comp.keys, comp.columns, per_column, strategy=comp.route())
 
 
 def cosmetic_diff_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +161,7 @@ def cosmetic_diff_split(spark: SparkSession, folder: str) -> DataFrame:
     diffs = comp.diff_counts()
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c + "_diff").alias("diff_pairs")) for c in comp.columns])
     per_column = diffs.select(F.inline(cells))
-    cosmetic = pairstats.equal_form_pairs(comp.left, comp.right, comp.keys, comp.columns, cosmetic_form)
+    cosmetic = pairstats.equal_form_pairs(comp.left, comp.right, comp.keys, comp.columns, cosmetic_form, strategy=comp.route())
     return (
         _columns_grid(spark, comp.columns)
         .join(per_column, "column_name", "left")
@@ -259,7 +259,7 @@ def sampled_diff_rates(
     :func:`reconcile.operators.pairstats.sampled_pair_counts`.
     """
     comp = sent_comparison(spark, folder)
-    agg = pairstats.sampled_pair_counts(comp.left, comp.right, comp.keys, comp.columns, fraction, seed)
+    agg = pairstats.sampled_pair_counts(comp.left, comp.right, comp.keys, comp.columns, fraction, seed, strategy=comp.route())
     cells = F.array(
         *[
             F.struct(

@@ -258,6 +258,8 @@ class Comparison:
 
     def diff_counts(self) -> DataFrame:
         """One row: ``<c>_diff`` = number of pairs differing in c (0 when none)."""
+        if not self.columns:
+            return self.left.sparkSession.range(1).select()
         s = self.key_stats(by=[])
         return s.agg(
             *[F.coalesce(F.sum(col(c + "_diff")), F.lit(0)).cast("bigint").alias(c + "_diff") for c in self.columns]
@@ -270,6 +272,8 @@ class Comparison:
 
     def changed_columns(self) -> DataFrame:
         """Columns with at least one differing pair: column_name, diff_count."""
+        if not self.columns:
+            return self.left.sparkSession.createDataFrame([], "column_name string, diff_count bigint")
         counts = self.diff_counts()
         cells = F.array(
             *[F.struct(F.lit(c).alias("column_name"), col(c + "_diff").alias("diff_count")) for c in self.columns]

@@ -170,3 +170,45 @@ def test_first_differing_pairs_of_a_hot_key(spark):
     right = spark.createDataFrame([("h", "0")] * 300 + [("h", "5")] * 2, "k string, v string")
     got = rows_of(pairstats.first_differing_pairs(left, right, ["k"], ["v"], 5, strategy="hybrid", light_limit=1))
     assert [(r[1], r[3], r[4]) for r in got] == [(1, "0", "5"), (2, "0", "5"), (3, "0", "5"), (4, "0", "5"), (5, "0", "5")]
+
+
+def test_column_subset_and_numeric_widening(spark):
+    left = spark.createDataFrame([(1, 5, "a", "x"), (2, 6, "b", "y")], "k int, n int, s string, extra string")
+    right = spark.createDataFrame([(1, 5, "a"), (2, 7, "b")], "k int, n bigint, s string")
+    comp = Comparison(left, right, ["k"], columns=["n", "s"])
+    assert rows_of(comp.diff_counts()) == [(1, 0)]
+    assert comp.matched().columns == ["k", "left_n", "left_s", "right_n", "right_s"]
+
+
+def test_api_errors_name_the_problem(spark, edge):
+    with pytest.raises(SchemaError, match="nope"):
+        edge.labeled_diffs("nope")
+    with pytest.raises(SchemaError, match="v"):
+        edge.key_lookup(v="a")
+    left = spark.createDataFrame([(1, "a", "b")], "k int, v string, left_v string")
+    with pytest.raises(SchemaError, match="clash"):
+        Comparison(left, left, ["left_v"])
+    with pytest.raises(SchemaError, match="missing on the right"):
+        Comparison(left, left.drop("v"), ["k"])
+    assert Comparison(left, left, ["k"], left_prefix="a_", right_prefix="b_").matched().columns == [
+        "k", "a_v", "a_left_v", "b_v", "b_left_v"
+    ]
+
+
+def test_key_only_tables_give_zero_counts(spark):
+    left = spark.createDataFrame([(1,), (1,), (2,)], "k int")
+    right = spark.createDataFrame([(1,), (3,)], "k int")
+    comp = Comparison(left, right, ["k"])
+    report = {r[2]: r[3] for r in rows_of(comp.report())}
+    assert report == {"left_rows": 3, "right_rows": 2, "matched_pairs": 2}
+    assert rows_of(comp.changed_columns()) == []
+    assert sorted(rows_of(comp.unmatched_keys())) == [(2,), (3,)]
+
+
+def test_empty_sides(spark):
+    left = spark.createDataFrame([], "k int, v string")
+    right = spark.createDataFrame([(1, "a")], "k int, v string")
+    comp = Comparison(left, right, ["k"])
+    assert rows_of(comp.diff_counts()) == [(0,)]
+    assert {r[2]: r[3] for r in rows_of(comp.report())} == {"left_rows": 0, "right_rows": 1, "matched_pairs": 0, "v": 0}
+    assert rows_of(comp.realigned_counts()) == [(0,)]

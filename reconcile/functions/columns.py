@@ -78,6 +78,15 @@ def as_text(column: Column, dtype: T.DataType) -> Column:
     return column.cast("string")
 
 
+def value_key(text: Column) -> Column:
+    """A non-null, one-to-one encoding of nullable text: a null flag, then the text.
+
+    Equal keys mean null-safely equal values, so joins and groupings on the
+    key use plain equality and keep the partitioning of an earlier shuffle.
+    """
+    return F.concat(F.when(text.isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(text, F.lit("")))
+
+
 def count_true(condition: Column) -> Column:
     """Number of rows where ``condition`` holds, as a non-null bigint."""
     return F.coalesce(F.sum(F.when(condition, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")

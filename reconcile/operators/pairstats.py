@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reconcile.functions.columns import all_present, as_text, col, comparable, differs
+from reconcile.functions.columns import all_present, as_text, col, comparable, differs, value_key
 
 LIGHT_LIMIT = 32
 HOT_LIMIT = 10_000
@@ -289,22 +289,20 @@ def _fold(L: DataFrame, R: DataFrame, K, C, G, text_types) -> DataFrame:
         def explode(df: DataFrame, groups: list[str]) -> DataFrame:
             cells = F.array(
                 *[
-                    F.struct(F.lit(j).alias("_ci"), as_text(F.col(c), t).alias("_v"))
+                    F.struct(F.lit(j).alias("_ci"), value_key(as_text(F.col(c), t)).alias("_v"))
                     for j, (c, t) in enumerate(zip(C, text_types))
                 ]
             )
             return df.select(*K, *groups, F.inline(cells))
 
+        # Values travel as non-null encodings, so every join below is a plain
+        # equi-join on the columns its inputs were aggregated by.
         lf = explode(L, G).groupBy(*K, *G, "_ci", "_v").agg(F.count(F.lit(1)).alias("_l"))
         rf = explode(R, []).groupBy(*K, "_ci", "_v").agg(F.count(F.lit(1)).alias("_r"))
         eq = (
-            lf.alias("a")
-            .join(
-                rf.alias("b"),
-                _eq_all("a", "b", K + ["_ci"], null_safe=False) & F.col("a._v").eqNullSafe(F.col("b._v")),
-            )
-            .groupBy(*[F.col(f"a.{n}").alias(n) for n in K + G + ["_ci"]])
-            .agg(F.sum(F.col("a._l") * F.col("b._r")).alias("_eq"))
+            lf.join(rf, [*K, "_ci", "_v"])
+            .groupBy(*K, *G, "_ci")
+            .agg(F.sum(F.col("_l") * F.col("_r")).alias("_eq"))
         )
         eq_wide = eq.groupBy(*K, *G).agg(
             *[F.sum(F.when(F.col("_ci") == j, F.col("_eq"))).alias(f"_e{j}") for j in range(len(C))]
@@ -313,13 +311,14 @@ def _fold(L: DataFrame, R: DataFrame, K, C, G, text_types) -> DataFrame:
             eq_wide.alias("y"), _eq_all("x", "y", K, False) & _eq_all("x", "y", G, True), "left"
         ).select("x.*", *[F.col(f"y._e{j}") for j in range(len(C))])
 
-        lt = L.groupBy(*K, *G, *C).agg(F.count(F.lit(1)).alias("_l"))
-        rt = R.groupBy(*K, *C).agg(F.count(F.lit(1)).alias("_r"))
+        tuple_keys = [value_key(as_text(F.col(c), t)).alias(f"_t{j}") for j, (c, t) in enumerate(zip(C, text_types))]
+        T = [f"_t{j}" for j in range(len(C))]
+        lt = L.groupBy(*K, *G, *tuple_keys).agg(F.count(F.lit(1)).alias("_l"))
+        rt = R.groupBy(*K, *tuple_keys).agg(F.count(F.lit(1)).alias("_r"))
         eqa = (
-            lt.alias("a")
-            .join(rt.alias("b"), _eq_all("a", "b", K, False) & _eq_all("a", "b", C, True))
-            .groupBy(*[F.col(f"a.{n}").alias(n) for n in K + G])
-            .agg(F.sum(F.col("a._l") * F.col("b._r")).alias("_ea"))
+            lt.join(rt, [*K, *T])
+            .groupBy(*K, *G)
+            .agg(F.sum(F.col("_l") * F.col("_r")).alias("_ea"))
         )
         out = out.alias("x").join(
             eqa.alias("y"), _eq_all("x", "y", K, False) & _eq_all("x", "y", G, True), "left"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reconcile.functions.columns import all_present, as_text, col, comparable, differs
+from reconcile.functions.columns import all_present, as_text, col, comparable, differs, value_key
 from reconcile.operators.prefix import segmented_prefix
 from reconcile.operators.tables import max_rows_per_key
 
@@ -129,23 +129,19 @@ def realigned_counts_by_column(
     """
     keys = list(keys)
     kc = [col(k) for k in keys]
-    lf = _long(left, keys, columns).groupBy(*kc, "column_name", "value").agg(
-        F.first("_order").alias("_order"), F.count(F.lit(1)).alias("_l")
+    lf = _long(left, keys, columns).groupBy(*kc, "column_name", value_key(F.col("value")).alias("_vk")).agg(
+        F.first("_order").alias("_lo"), F.count(F.lit(1)).alias("_l")
     )
-    rf = _long(right, keys, columns).groupBy(*kc, "column_name", "value").agg(
-        F.first("_order").alias("_order"), F.count(F.lit(1)).alias("_r")
+    rf = _long(right, keys, columns).groupBy(*kc, "column_name", value_key(F.col("value")).alias("_vk")).agg(
+        F.first("_order").alias("_ro"), F.count(F.lit(1)).alias("_r")
     )
-    cond = F.lit(True)
-    for k in keys + ["column_name"]:
-        cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
-    cond = cond & F.col("a.value").eqNullSafe(F.col("b.value"))
-    runs = lf.alias("a").join(rf.alias("b"), cond, "full").select(
-        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in keys],
-        F.coalesce(F.col("a.column_name"), F.col("b.column_name")).alias("column_name"),
-        F.when(F.col("a._l").isNotNull(), F.col("a.value")).otherwise(F.col("b.value")).alias("value"),
-        F.when(F.col("a._l").isNotNull(), F.col("a._order")).otherwise(F.col("b._order")).alias("_order"),
-        F.coalesce(F.col("a._l"), F.lit(0)).alias("_l"),
-        F.coalesce(F.col("b._r"), F.lit(0)).alias("_r"),
+    # Plain equality on the encoded value keeps the aggregates' partitioning.
+    runs = lf.join(rf, [*keys, "column_name", "_vk"], "full").select(
+        *[col(k) for k in keys],
+        "column_name",
+        F.coalesce(F.col("_lo"), F.col("_ro")).alias("_order"),
+        F.coalesce(F.col("_l"), F.lit(0)).alias("_l"),
+        F.coalesce(F.col("_r"), F.lit(0)).alias("_r"),
     )
     small = _small_groups(left, right, keys) if small_groups is None else small_groups
     runs = segmented_prefix(

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reconcile.functions.columns import all_present, as_text, col, count_true
+from reconcile.functions.columns import all_present, as_text, col, count_true, value_key
 
 _RIGHT_ROWS = -2
 _PAIRS = -1
@@ -55,11 +55,6 @@ def staging_stream(
     return reader.load(folder)
 
 
-def value_key(text):
-    """A non-null, one-to-one encoding of a nullable text value: equal keys mean null-safe equal values."""
-    return F.concat(F.when(text.isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(text, F.lit("")))
-
-
 def origin_folds(origin: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(key -> _m) and (key, _ci, _vk -> _l) over origin rows with a full key."""
     types = {f.name: f.dataType for f in origin.schema.fields}

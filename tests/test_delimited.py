@@ -61,3 +61,20 @@ def test_export_round_trip_and_directories(spark):
     import os
 
     assert sorted(d for d in os.listdir(run) if d.startswith("column_name=")) == ["column_name=a", "column_name=b"]
+
+
+def test_report_text_layout(spark):
+    from reconcile.sources.report_text import BANNER, RULE, write_report_text
+
+    run = run_folder(spark, "report-text-test")
+    report = spark.createDataFrame(
+        [(1, "rows", "left_rows", 5), (2, "rows", "right_rows", 4), (3, "rows", "matched_pairs", 3),
+         (4, "diffs", "a", 0), (5, "diffs", "b", 2)],
+        "position int, section string, metric string, value bigint",
+    ).repartition(3)
+    write_report_text(report, run)
+    lines = [r[0] for r in spark.read.text(run).collect()]
+    assert lines == [BANNER, "Left rows: 5", "Right rows: 4", "Matched pairs: 3", RULE, "a: 0", "b: 2", RULE]
+    import os
+
+    assert len([f for f in os.listdir(run) if f.startswith("part-")]) == 1

@@ -56,3 +56,25 @@ def test_pair_statistics_and_realignment_equal_brute_force(spark, left, right):
     one_sided = Counter(rows_of(comp.left_only())) + Counter(rows_of(comp.right_only()))
     keyed = {r[0] for r in left if r[0] is not None} & {r[0] for r in right if r[0] is not None}
     assert one_sided == Counter([r for r in left + right if r[0] not in keyed])
+
+
+def test_results_do_not_depend_on_partition_count(spark, folder):
+    from pyspark.sql import functions as F
+
+    from reconcile.plans.feeds import SEND_KEY, sent_tables
+
+    origin, staging = sent_tables(spark, folder)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            comp = Comparison(origin.repartition(int(n)), staging, SEND_KEY)
+            results.append((rows_of(comp.report()), sorted(rows_of(comp.realigned_counts())), comp.unmatched_keys().count()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(results[0][0]) == sorted(results[1][0])
+    assert results[0][1:] == results[1][1:]
+    # A table realigned against a shuffled copy of itself has no differences.
+    shuffled = origin.orderBy(F.rand(11))
+    assert all(v == 0 for v in rows_of(Comparison(origin, shuffled, SEND_KEY).realigned_counts())[0])

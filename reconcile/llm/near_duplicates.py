@@ -112,7 +112,7 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     return banded_matches(a, b, missing - len(b), len(a) - missing) >= missing
 
 
-def _sketches(docs: DataFrame, size: int) -> DataFrame:
+def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, drawn: int = DRAWN) -> DataFrame:
     """Per document: two hashes of its words in order, and its draws; null without words."""
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -128,7 +128,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 place = mix(np.arange(len(values), dtype=np.uint64))
                 same = tuple(int((mix(values + np.uint64(s)) * (place | np.uint64(1))).sum().view(np.int64)) for s in (1, 2))
                 if same not in known:
-                    known[same] = order_minhash(values).view(np.int64)
+                    known[same] = order_minhash(values, draws, drawn).view(np.int64)
                 keys.append(known[same])
                 content.append(list(same))
         return pa.RecordBatch.from_arrays(
@@ -200,9 +200,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
     an id count as one document and are returned once.
     """
     docs = texts(docs)
-    sketches = materialized(_sketches(docs, shingle_words), "sketches")
+    sketched = materialized(sketches(docs, shingle_words), "sketches")
     copies = materialized(
-        sketches.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("class_id"), F.first("draws").alias("draws")),
+        sketched.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("class_id"), F.first("draws").alias("draws")),
         "copies",
     )
     draws = copies.select(F.col("class_id").alias("doc_id"), F.explode("draws").alias("draw"))
@@ -229,12 +229,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
         classes = connected(links)
     near = classes.select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("joined"))
     joined = (
-        sketches.where("doc_id is not null")
+        sketched.where("doc_id is not null")
         .join(copies.select("content", "class_id"), "content", "left")
         .join(near, "class_id", "left")
         .groupBy("doc_id")
         .agg(F.min(F.coalesce("joined", "class_id", "doc_id")).alias("class_id"))
     )
     sizes = joined.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    nameless = sketches.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
+    nameless = sketched.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
     return joined.join(sizes, "class_id").select("doc_id", "class_id", "class_size").unionByName(nameless)

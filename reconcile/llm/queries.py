@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reconcile.llm import repeated_text
+from reconcile.llm import near_duplicates as near
+from reconcile.llm import contamination, repeated_text, toxicity
 from reconcile.llm.frames import read
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from every document the 200-byte strings that occur anywhere else."""
     return repeated_text.digest(repeated_text.without_repeats(read(spark, folder, "documents")))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near.near_duplicates(read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with a model that never saw a fixed quarter of the labels."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = toxicity.fit(docs, labels.where(~toxicity.held_out(F.col("doc_id"))))
+    return toxicity.score(docs, model).select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every benchmark passage in the documents."""
+    return contamination.digest(contamination.hits(read(spark, folder, "documents"), read(spark, folder, "benchmark")))

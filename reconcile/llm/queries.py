@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconcile.llm import near_duplicates as near
-from reconcile.llm import contamination, repeated_text, toxicity
+from reconcile.llm import contamination, packing, repeated_text, secret_scan, token_count, toxicity
 from reconcile.llm.frames import read
 
 
@@ -30,3 +32,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Find every benchmark passage in the documents."""
     return contamination.digest(contamination.hits(read(spark, folder, "documents"), read(spark, folder, "benchmark")))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the secrets in every document."""
+    return secret_scan.digest(secret_scan.secrets(read(spark, folder, "documents")))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the byte-level tokens of every document and mark those over 1,024."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_count.count_tokens(read(spark, folder, "documents"), vocabulary).withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of at most 4,096 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(packing.pieces(read(spark, folder, "documents"), vocabulary))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconcile.llm import near_duplicates as near
-from reconcile.llm import contamination, packing, repeated_text, secret_scan, token_count, toxicity
+from reconcile.llm import contamination, conversations, packing, quality, repeated_text, secret_scan, token_count, toxicity
 from reconcile.llm.frames import read
 
 
@@ -49,3 +49,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4,096 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(packing.pieces(read(spark, folder, "documents"), vocabulary))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the quality of every document by repetition and distance from its language."""
+    return quality.judge(read(spark, folder, "documents"))
+
+
+
+def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Render every logged conversation that no longer one continues."""
+    return conversations.render(conversations.maximal(read(spark, folder, "conversations")))

@@ -17,8 +17,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconcile.llm.frames import map_batches, materialized, texts
@@ -167,6 +168,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUM
     """Learn from at most ``sample_documents`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has doc_id and toxic (0 or 1; rows without either are left out).
+    Labels of one kind teach nothing: every text then scores 0.
     """
     chosen = (
         labels.where("doc_id is not null and toxic in (0, 1)")
@@ -179,7 +181,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUM
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
-        return ToxicityModel({}, offset=math.log((n_toxic + PRIOR) / (n_clean + PRIOR)))
+        return ToxicityModel({}, offset=-60.0)
     counts = _token_counts(sample).collect()
     model = ToxicityModel({r["token"]: log_odds(r["toxic"], r["clean"], n_toxic, n_clean) for r in counts})
 
@@ -205,19 +207,21 @@ def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUM
     return model
 
 
-def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """doc_id, score (0 to 1) and predicted (1 from ``threshold`` on) of every document; a null text scores as an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def probability(text: Column, model: ToxicityModel) -> Column:
+    """The probability (0 to 1) that each text is toxic; a null text scores as an empty one."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known = shared.value
-        scores = np.array([known.probability(t) for t in batch.column("text").to_pylist()], dtype=np.float64)
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))], names=["doc_id", "score", "predicted"]
-        )
+    @F.pandas_udf("double")
+    def apply(batch: pd.Series) -> pd.Series:
+        return batch.map(shared.value.probability)
 
-    docs = texts(docs)
-    return map_batches(docs, apply, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, predicted int")
+    return apply(F.coalesce(text, F.lit("")))
+
+
+def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """doc_id, score (0 to 1) and predicted (1 from ``threshold`` on) of every document."""
+    scored = docs.select("doc_id", probability(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -41,7 +41,9 @@ def test_held_out_accuracy(spark):
 
 def test_odd_rows(spark):
     # Made-up texts; the second word stands for an insult.
-    docs = spark.createDataFrame([(i, ("fine words here " * 5) + ("nastyword " * 3 if i % 2 else ""), "x") for i in range(60)] + [(None, None, "y"), (77, "", "z")], "doc_id long, text string, toxic string")
+    rng = random.Random(1)
+    plain = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(30))
+    docs = spark.createDataFrame([(i, plain() + (" nastyword" * 3 if i % 2 else ""), "x") for i in range(60)] + [(None, None, "y"), (77, "", "z")], "doc_id long, text string, toxic string")
     labels = spark.range(60).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
     got = {r.doc_id: r for r in score(docs, fit(docs, labels)).collect()}
     assert got[1].predicted == 1 and got[2].predicted == 0 and got[77].predicted == 0 and got[None].predicted == 0

@@ -198,9 +198,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, in_place: int = REFINED_I
     """
     runs = materialized(_window_runs(docs, length), "window-runs")
     met_again = runs.groupBy("bucket").agg(F.sum(F.col("loops") + 1).alias("n")).where("n > 1").select("bucket")
+    runs = materialized(runs.join(met_again, "bucket", "left_semi"), "shared-runs")
     contexts = materialized(
-        runs.join(met_again, "bucket", "left_semi")
-        .groupBy("bucket", "context")
+        runs.groupBy("bucket", "context")
         .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows", "loops")).alias("one")),
         "window-contexts",
     )
@@ -256,8 +256,11 @@ def without_repeats(docs: DataFrame, length: int = 200, in_place: int = REFINED_
         )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    # Both joins of the texts see the same rows, so Spark shuffles the texts once.
+    named = docs.where("doc_id is not null").join(gathered, "doc_id", "left").select("doc_id", "text", "spans")
+    nameless = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast(gathered.schema["spans"].dataType).alias("spans"))
     return map_batches(
-        docs.join(gathered, "doc_id", "left").select("doc_id", "text", "spans"),
+        named.unionByName(nameless),
         cut,
         f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary",
     )

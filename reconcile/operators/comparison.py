@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 from reconcile.functions.columns import all_present, as_text, col, comparable, count_true, differs
 from reconcile.operators import pairstats, realign
 from reconcile.operators.ordering import global_positions, lag_match_flag, lag_values
-from reconcile.operators.schema import SchemaError, check_comparable
+from reconcile.operators.schema import SchemaError, check_comparable, with_common_types
 from reconcile.operators.tables import max_rows_per_key
 
 RESERVED = {"side", "position", "column_name", "left_value", "right_value", "is_diff", "pairs", "any_diff"}
@@ -76,14 +76,12 @@ class Comparison:
         self.left_input, self.right_input = left, right
         self.distinct = distinct
         self.strategy = strategy
-        lt = {f.name: f.dataType for f in left.schema.fields}
-        self._types = {c: lt[c] for c in self.columns}
         # Whole-row repeats go first, over all input columns (staging-only
         # columns included), then the sides narrow to key + compared columns.
         lsrc = left.distinct() if distinct else left
         rsrc = right.distinct() if distinct else right
-        self.left = lsrc.select(*[col(c) for c in self.keys + self.columns])
-        self.right = rsrc.select(*[col(c) for c in self.keys + self.columns])
+        self.left, self.right = with_common_types(lsrc, rsrc, self.keys + self.columns)
+        self._types = {c: self.left.schema[c].dataType for c in self.columns}
         self._max_rows: int | None = None
 
     def max_rows_per_key(self) -> int:
@@ -172,6 +170,7 @@ class Comparison:
     def key_lookup(self, **values) -> DataFrame:
         """Pairs whose key parts equal the given values; part of a key is enough.
 
+        A list, tuple or set stands for any of its values.
         The filter is applied to both inputs before the join, so it reaches
         both scans as a pushed-down predicate.
         """
@@ -180,7 +179,7 @@ class Comparison:
             raise SchemaError("not key columns: " + ", ".join(unknown))
         cond = F.lit(True)
         for k, v in values.items():
-            cond = cond & (col(k) == F.lit(v))
+            cond = cond & (col(k).isin(list(v)) if isinstance(v, (list, tuple, set)) else col(k) == F.lit(v))
         return self._pairs(self.left.where(cond), self.right.where(cond))
 
     # -------------------------------------------------------------- presence

@@ -397,9 +397,10 @@ def _draw_samples(ncols: int, fraction: float, seed: int):
     def draw(batches):
         import numpy as np
         import pandas as pd
+        from pyspark import TaskContext
 
         for i, pdf in enumerate(batches):
-            rng = np.random.default_rng([seed, i, len(pdf)])
+            rng = np.random.default_rng([seed, TaskContext.get().partitionId(), i])
             pairs = pdf["pairs"].to_numpy(dtype=np.int64)
             sampled = rng.binomial(pairs, fraction)
             out = {"_n": [int(sampled.sum())]}

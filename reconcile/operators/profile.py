@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconcile.functions.columns import as_text, col
+from reconcile.session import shared_root
 
 SKETCH_RSD = 0.02
 PRUNE_MARGIN = 1.5
@@ -57,6 +58,7 @@ def minimal_keys(df: DataFrame, max_size: int = 3) -> list[list[str]]:
 
     Whole-row repeats are dropped first; null equals null.
     """
+    shared_root(df.sparkSession)  # names the folder that checkpoints go to
     names = list(df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     rows = df.distinct().withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)

@@ -38,13 +38,6 @@ def _small_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> boo
     return max_rows_per_key([left, right], keys) <= SINGLE_TASK_ROWS
 
 
-def _sortable(column, dtype):
-    """The value in a form whose natural order is the native order."""
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return F.when(column == 0, F.lit(0.0).cast(dtype)).otherwise(column)
-    return comparable(column, dtype)
-
-
 def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Key, column_name, value (as text) and ``_order``, one row per cell.
 

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from reconcile.functions.columns import col
+
 
 class SchemaError(ValueError):
     """The two tables cannot be compared as asked."""
@@ -17,21 +19,18 @@ def align_schema(
     drop: Iterable[str] = (),
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Drop the named columns that exist and apply a rename mapping.
+    """Apply a rename mapping, then drop the named columns that exist.
 
-    Names to drop that the table lacks are ignored, so one drop list can
+    Columns to drop go by their new names.  Names to drop that the table lacks are ignored, so one drop list can
     serve both sides of a pair.  Renaming a missing column is an error.
     """
-    present = set(df.columns)
-    to_drop = [c for c in drop if c in present]
-    if to_drop:
-        df = df.drop(*to_drop)
     if rename:
         missing = [old for old in rename if old not in df.columns]
         if missing:
             raise SchemaError("cannot rename missing columns: " + ", ".join(missing))
         df = df.withColumnsRenamed(dict(rename))
-    return df
+    present = set(df.columns)
+    return df.drop(*[c for c in drop if c in present])
 
 
 def resolve_names(requested: Sequence[str], available: Sequence[str]) -> list[str]:
@@ -55,6 +54,13 @@ def resolve_names(requested: Sequence[str], available: Sequence[str]) -> list[st
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
+def with_common_types(left: DataFrame, right: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both tables narrowed to ``names``, numbers of different types cast to the type that holds both."""
+    sides = [df.select(*[col(c) for c in names]) for df in (left, right)]
+    common = sides[0].union(sides[1]).schema
+    return tuple(df.select(*[col(f.name).cast(f.dataType).alias(f.name) if df.schema[f.name].dataType != f.dataType else col(f.name) for f in common]) for df in sides)
+
+
 def check_comparable(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> None:
     """Fail early, naming the column, when a pair of columns cannot compare.
 

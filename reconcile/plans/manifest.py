@@ -9,6 +9,8 @@ dataset's comparison runs as its own distributed job.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -22,6 +24,7 @@ from reconcile.sources.report_text import write_report_text
 from reconcile.sources.tables import as_text_columns, table_path
 
 MANIFEST = "feed_manifest"
+REPORT_SCHEMA = "position int, section string, metric string, value bigint, dataset string"
 MANIFEST_COLUMNS = ["dataset", "origin_table", "staging_table", "key_columns", "origin_renames", "drop_columns"]
 
 
@@ -75,8 +78,8 @@ def _try_read(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
 def comparison_for(spark: SparkSession, folder: str, spec: DatasetSpec) -> Comparison:
     """Align a dataset's two tables and compare them on its key.
 
-    Renames apply to origin, drops to both tables where present, key names
-    resolve ignoring case.  An origin column missing from staging fails.
+    Renames apply to origin, then drops to both tables where present; key
+    names resolve ignoring case.  An origin column missing from staging fails.
     """
     origin = as_text_columns(spark.read.parquet(table_path(folder, spec.origin_table)))
     staging = as_text_columns(spark.read.parquet(table_path(folder, spec.staging_table)))
@@ -110,10 +113,10 @@ def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
         else:
             bad_renames = [a for a in spec.origin_renames if a not in origin.columns]
             results["renames_valid"] = (not bad_renames, ", ".join(bad_renames) or None)
-            bad_drops = [d for d in spec.drop_columns if d not in origin.columns and d not in staging.columns]
+            renamed = [spec.origin_renames.get(c, c) for c in origin.columns]
+            bad_drops = [d for d in spec.drop_columns if d not in renamed and d not in staging.columns]
             results["drops_valid"] = (not bad_drops, ", ".join(bad_drops) or None)
-            valid = {a: b for a, b in spec.origin_renames.items() if a in origin.columns}
-            o_cols = [valid.get(c, c) for c in origin.columns if c not in spec.drop_columns]
+            o_cols = [c for c in renamed if c not in spec.drop_columns]
             s_cols = [c for c in staging.columns if c not in spec.drop_columns]
             unresolved = [
                 k for k in spec.key_columns
@@ -122,6 +125,8 @@ def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
             results["keys_resolve"] = (not unresolved, ", ".join(unresolved) or None)
             if bad_renames:
                 results["columns_align"] = (False, "renames_valid")
+            elif bad_drops:
+                results["columns_align"] = (False, "drops_valid")
             else:
                 absent = [c for c in o_cols if c not in s_cols]
                 results["columns_align"] = (not absent, ", ".join(absent) or None)
@@ -131,9 +136,26 @@ def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, check_name string, passed boolean, detail string")
 
 
-def _dataset_report(spark: SparkSession, folder: str, spec: DatasetSpec) -> DataFrame:
-    report = comparison_for(spark, folder, spec).report()
-    return report.select(F.lit(spec.dataset).alias("dataset"), "*")
+def _comparisons(spark: SparkSession, folder: str, specs: list[DatasetSpec]) -> Iterator[tuple[DatasetSpec, Comparison]]:
+    """The datasets that can be compared; each of the others is named in a warning.
+
+    Fails only if no dataset can be compared.
+    """
+    failed = []
+    for spec in specs:
+        try:
+            comparison = comparison_for(spark, folder, spec)
+        except (SchemaError, AnalysisException) as error:
+            failed.append(spec.dataset)
+            warnings.warn(f"dataset {spec.dataset!r} is not reconciled: {error}", stacklevel=3)
+        else:
+            yield spec, comparison
+    if specs and len(failed) == len(specs):
+        raise SchemaError("no dataset can be reconciled: " + ", ".join(failed))
+
+
+def _dataset_report(spec: DatasetSpec, comparison: Comparison) -> DataFrame:
+    return comparison.report().select(F.lit(spec.dataset).alias("dataset"), "*")
 
 
 def reconcile_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,14 +164,14 @@ def reconcile_manifest(spark: SparkSession, folder: str) -> DataFrame:
     Also writes one report text file per dataset.  Returns the written table.
     """
     out = run_folder(spark, "manifest_reports")
-    specs = read_manifest(spark, folder)
-    reports = [_dataset_report(spark, folder, s) for s in specs]
+    found = list(_comparisons(spark, folder, read_manifest(spark, folder)))
+    reports = [_dataset_report(s, c) for s, c in found]
     combined = reports[0]
     for r in reports[1:]:
         combined = combined.unionByName(r)
     combined.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/table")
-    table = spark.read.parquet(f"{out}/table")
-    for s in specs:
+    table = spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/table")
+    for s, _ in found:
         write_report_text(table.where(F.col("dataset") == s.dataset), f"{out}/text/{s.dataset}")
     return table.select("dataset", "position", "section", "metric", "value")
 
@@ -173,16 +195,13 @@ def run_manifest_restartable(
     if existing is not None:
         finished = {r["dataset"] for r in existing.select("dataset").collect()}
     ran = 0
-    for spec in specs:
-        if spec.dataset in finished:
-            continue
+    for spec, comparison in _comparisons(spark, folder, [s for s in specs if s.dataset not in finished]):
         if stop_after is not None and ran >= stop_after:
             raise ManifestStop(f"stopped before {spec.dataset}")
-        report = comparison_for(spark, folder, spec).report()
-        report.write.mode("overwrite").parquet(f"{output}/reports/dataset={spec.dataset}")
+        comparison.report().write.mode("overwrite").parquet(f"{output}/reports/dataset={spec.dataset}")
         spark.createDataFrame([(spec.dataset,)], "dataset string").write.mode("append").parquet(done_path)
         ran += 1
-    table = spark.read.parquet(f"{output}/reports")
+    table = spark.read.schema(REPORT_SCHEMA).parquet(f"{output}/reports")
     return table.select("dataset", "position", "section", "metric", "value")
 
 
@@ -209,8 +228,8 @@ def reconcile_manifest_with_restart(spark: SparkSession, folder: str) -> DataFra
 def scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One row of reconciliation totals per manifest dataset."""
     frames = [
-        comparison_for(spark, folder, s).summary_totals().select(F.lit(s.dataset).alias("dataset"), "*")
-        for s in read_manifest(spark, folder)
+        c.summary_totals().select(F.lit(s.dataset).alias("dataset"), "*")
+        for s, c in _comparisons(spark, folder, read_manifest(spark, folder))
     ]
     out = frames[0]
     for f in frames[1:]:

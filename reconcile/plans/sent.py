@@ -135,24 +135,26 @@ def copies_union(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([origin, staging.drop(*STAGING_LOAD_COLUMNS)])
 
 
-def presence_audit(spark: SparkSession, folder: str) -> DataFrame:
+def presence_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every unpartnered sent row, labelled by side; written per side.
 
-    The rows are written to one directory per side and read back.
+    The rows are written to one directory per side of ``output`` (a fresh
+    folder by default), in place of earlier ones, and read back.
     """
-    out = run_folder(spark, "sent_presence")
+    out = output or run_folder(spark, "sent_presence")
     rows = sent_comparison(spark, folder).unmatched()
     rows.write.mode("overwrite").partitionBy("side").parquet(out)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(rows.schema).parquet(out)
     return back.select("side", *[c for c in rows.columns if c != "side"])
 
 
-def diff_export(spark: SparkSession, folder: str) -> DataFrame:
+def diff_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export every per-column difference, one delimited directory per column.
 
-    Returns the rows read back from the written files.
+    Replaces a previous export in ``output`` (a fresh folder by default) and
+    returns the rows read back from the written files.
     """
-    out = run_folder(spark, "sent_diffs")
+    out = output or run_folder(spark, "sent_diffs")
     export_diffs(sent_comparison(spark, folder).column_diffs(), out)
     return read_diffs(spark, out, SEND_KEY)
 

@@ -48,7 +48,7 @@ def diff_counts_by_job(spark: SparkSession, folder: str) -> DataFrame:
 def diff_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per origin event day (date part of EventDate): matched and differing pairs."""
     comp = sent_comparison(spark, folder)
-    stats = comp.key_stats(left_groups={"event_day": F.to_date(event_time(col("EventDate")))}, by=[])
+    stats = comp.key_stats(left_groups={"event_day": F.to_date(F.try_to_timestamp(F.substring(col("EventDate"), 1, 10), F.lit("MM/dd/yyyy")))}, by=[])
     return stats.groupBy("event_day").agg(
         F.sum("pairs").cast("bigint").alias("matched_pairs"),
         F.sum("any_diff").cast("bigint").alias("differing_pairs"),

@@ -2,8 +2,9 @@
 
 The staging table's files are read by a file stream source, so new files
 dropped next to it are picked up by the next run from the same checkpoint.
-Each job writes its output and checkpoint in a fresh folder under the
-session's shared checkpoint folder and returns the final written result.
+Each job takes the folders for its output and its checkpoint and returns the
+final written result; run again with the same two, it resumes.  By default
+both lie in a fresh folder below the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,37 +25,45 @@ def _sent_columns(origin: DataFrame) -> list[str]:
     return [c for c in origin.columns if c not in SEND_KEY]
 
 
-def sent_staging_stream_report(spark: SparkSession, folder: str) -> DataFrame:
+def sent_staging_stream_report(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Summary report of staging sent rows streamed against origin."""
     origin, staging = sent_tables(spark, folder)
     out = run_folder(spark, "sent_stream_report")
     stream = _stream_of(spark, folder, SENT_STAGING, staging.schema)
-    return rs.stream_report(origin, stream, SEND_KEY, _sent_columns(origin), f"{out}/report", f"{out}/checkpoint")
+    return rs.stream_report(origin, stream, SEND_KEY, _sent_columns(origin), output or f"{out}/report", checkpoint or f"{out}/checkpoint")
 
 
-def sent_staging_stream_right_only(spark: SparkSession, folder: str) -> DataFrame:
+def sent_staging_stream_right_only(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Staging sent rows with a send key unknown to origin, appended as they stream in."""
     origin, staging = sent_tables(spark, folder)
     out = run_folder(spark, "sent_stream_right_only")
     stream = _stream_of(spark, folder, SENT_STAGING, staging.schema)
-    return rs.stream_right_only(origin, stream, SEND_KEY, f"{out}/rows", f"{out}/checkpoint")
+    return rs.stream_right_only(origin, stream, SEND_KEY, output or f"{out}/rows", checkpoint or f"{out}/checkpoint")
 
 
-def sent_stream_presence_by_job(spark: SparkSession, folder: str) -> DataFrame:
+def sent_stream_presence_by_job(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Per send job: staging rows arrived and rows without an origin partner."""
     origin, staging = sent_tables(spark, folder)
     out = run_folder(spark, "sent_stream_presence")
     stream = _stream_of(spark, folder, SENT_STAGING, staging.schema)
-    return rs.stream_presence_by_group(origin, stream, SEND_KEY, "JobID", f"{out}/table", f"{out}/checkpoint")
+    return rs.stream_presence_by_group(origin, stream, SEND_KEY, "JobID", output or f"{out}/table", checkpoint or f"{out}/checkpoint")
 
 
-def bounce_staging_stream_diff_counts(spark: SparkSession, folder: str) -> DataFrame:
+def bounce_staging_stream_diff_counts(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Per-column differing bounce pairs, kept current as staging bounces stream in."""
     origin, staging = bounce_tables(spark, folder)
     out = run_folder(spark, "bounce_stream_diffs")
     stream = _stream_of(spark, folder, BOUNCE_STAGING, staging.schema)
     columns = [c for c in origin.columns if c not in SEND_KEY]
-    return rs.stream_diff_counts(origin, stream, SEND_KEY, columns, f"{out}/table", f"{out}/checkpoint")
+    return rs.stream_diff_counts(origin, stream, SEND_KEY, columns, output or f"{out}/table", checkpoint or f"{out}/checkpoint")
 
 
 def sent_stream_diff_pairs(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reconcile.functions.columns import col
 
@@ -30,8 +29,3 @@ def as_text_columns(df: DataFrame) -> DataFrame:
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a feed extract with all columns as text."""
     return as_text_columns(read_table(spark, folder, name))
-
-
-def with_source(df: DataFrame, name: str) -> DataFrame:
-    """Tag every row with the name of the table it came from."""
-    return df.withColumn("source_table", F.lit(name))

@@ -62,7 +62,7 @@ def test_check_reports_bad_entries(spark, folder, tmp_path):
     got = {(r[0], r[1]): (r[2], r[3]) for r in manifest.check_manifest(spark, str(tmp_path)).collect()}
     assert got[("sent", "keys_resolve")] == (False, "Nope")
     assert got[("sent", "drops_valid")] == (False, "Ghost")
-    assert got[("sent", "columns_align")] == (True, None)
+    assert got[("sent", "columns_align")] == (False, "drops_valid")
     assert got[("bounces", "tables_exist")] == (False, "bounce_staging")
     assert got[("bounces", "columns_align")] == (False, "tables_exist")
     assert got[("jobs", "renames_valid")] == (False, "Missing")

@@ -53,6 +53,21 @@ class WordTokenizer:
     def _encode(self, pieces: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def _learn(self, fresh: set[str]) -> None:
+        """Remember the ids of new words; a word of letters with full stops or commas after it is made from its parts."""
+        parts = {}
+        for word in fresh:
+            core = word.rstrip(".,")
+            if core.isalpha():
+                parts[word] = (core.lower() if core.isascii() else core, word[len(core) :])
+            else:
+                parts[word] = (word, "")
+        unknown = list({p for both in parts.values() for p in both if p}.difference(self.known))
+        made = dict(zip(unknown, self._encode(unknown), strict=True))
+        made[""] = b""
+        for word, both in parts.items():
+            self.known[word] = b"".join(made[p] if p in made else self.known[p] for p in both)
+
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
         if not _ODD_SPACE.isdisjoint(text):
@@ -60,9 +75,9 @@ class WordTokenizer:
         words = text.split()
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        fresh = list(set(words).difference(self.known))
+        fresh = set(words).difference(self.known)
         if fresh:
-            self.known.update(zip(fresh, self._encode(fresh), strict=True))
+            self._learn(fresh)
         return b"".join(map(self.known.__getitem__, words))
 
 

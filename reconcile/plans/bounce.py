@@ -15,6 +15,7 @@ from reconcile.operators.tables import key_count_diffs
 from reconcile.plans.comparison_sql import PairSQL
 from reconcile.plans.feeds import BOUNCE_ORIGIN, BOUNCE_RENAMES, BOUNCE_STAGING, SEND_KEY, bounce_comparison, bounce_tables
 from reconcile.plans.sent import publish_report
+from reconcile.plans.sent_insights import split_cosmetic
 from reconcile.session import run_folder
 from reconcile.sources.delimited import export_diffs, read_diffs
 from reconcile.sources.tables import read_extract
@@ -51,6 +52,11 @@ def double_check(spark: SparkSession, folder: str) -> DataFrame:
     return bounce_comparison(spark, folder).realigned_counts()
 
 
+def cosmetic_diff_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column: differing bounce pairs split into cosmetic and substantive ones."""
+    return split_cosmetic(spark, bounce_comparison(spark, folder))
+
+
 def realigned_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Per send key, column and position: sorted origin and staging values and is_diff."""
     return bounce_comparison(spark, folder).realigned()

@@ -41,6 +41,11 @@ def side_by_side(spark: SparkSession, folder: str) -> DataFrame:
     return job_comparison(spark, folder).side_by_side()
 
 
+def realigned_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job key, column and position: sorted origin and staging values and is_diff."""
+    return job_comparison(spark, folder).realigned()
+
+
 def unicode_only_diffs(spark: SparkSession, folder: str, column: str = "EmailSubject") -> DataFrame:
     """Pairs whose subjects differ byte by byte but match after NFC.
 

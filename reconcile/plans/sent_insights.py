@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from reconcile.functions.columns import all_present, blank, col, count_true, event_time
 from reconcile.functions.text import cosmetic_form
 from reconcile.operators import estimates, pairstats
+from reconcile.operators.comparison import Comparison
 from reconcile.operators.tables import counts_by_key_across, rows_per_key
 from reconcile.plans.feeds import (
     BOUNCE_ORIGIN,
@@ -45,6 +46,14 @@ def diff_counts_by_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def changed_columns_by_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per send job and compared column with differing pairs: how many differ."""
+    comp = sent_comparison(spark, folder)
+    per_job = comp.key_stats(by=["JobID"]).groupBy("JobID").agg(*[F.sum(c + "_diff").cast("bigint").alias(c) for c in comp.columns])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("diff_count")) for c in comp.columns])
+    return per_job.select("JobID", F.inline(cells)).where("diff_count > 0")
+
+
 def diff_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per origin event day (date part of EventDate): matched and differing pairs."""
     comp = sent_comparison(spark, folder)
@@ -148,7 +157,12 @@ def diff_examples(spark: SparkSession, folder: str, per_column: int = 5) -> Data
 
 
 def cosmetic_diff_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Per column: differing pairs split into cosmetic and substantive ones.
+    """Per column: differing sent pairs split into cosmetic and substantive ones."""
+    return split_cosmetic(spark, sent_comparison(spark, folder))
+
+
+def split_cosmetic(spark: SparkSession, comp: Comparison) -> DataFrame:
+    """Per column of a comparison: differing pairs split into cosmetic and substantive ones.
 
     Cosmetic: both values non-null and equal once outer white space is
     removed, Unicode is NFC and text is lower-cased.  Differing pairs come
@@ -157,7 +171,6 @@ def cosmetic_diff_split(spark: SparkSession, folder: str) -> DataFrame:
     normaliser to differing cells of light keys and to distinct values of
     heavy keys only.
     """
-    comp = sent_comparison(spark, folder)
     diffs = comp.diff_counts()
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c + "_diff").alias("diff_pairs")) for c in comp.columns])
     per_column = diffs.select(F.inline(cells))

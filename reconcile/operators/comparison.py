@@ -50,7 +50,6 @@ class Comparison:
         distinct: bool = False,
         left_prefix: str = "left_",
         right_prefix: str = "right_",
-        strategy: str = "auto",
     ):
         self.keys = list(keys)
         if not self.keys:
@@ -75,7 +74,6 @@ class Comparison:
             raise SchemaError("key names clash with output columns: " + ", ".join(sorted(clash)))
         self.left_input, self.right_input = left, right
         self.distinct = distinct
-        self.strategy = strategy
         # Whole-row repeats go first, over all input columns (staging-only
         # columns included), then the sides narrow to key + compared columns.
         lsrc = left.distinct() if distinct else left
@@ -90,12 +88,6 @@ class Comparison:
             self._max_rows = max_rows_per_key([self.left, self.right], self.keys)
         return self._max_rows
 
-    def route(self) -> str:
-        """The pairing route for counts: ``join`` when no key is heavy, else ``hybrid``."""
-        if self.strategy != "auto":
-            return self.strategy
-        return "join" if self.max_rows_per_key() <= pairstats.LIGHT_LIMIT else "hybrid"
-
     def _small_groups(self) -> bool:
         return self.max_rows_per_key() <= realign.SINGLE_TASK_ROWS
 
@@ -244,16 +236,13 @@ class Comparison:
 
     # ------------------------------------------------------------- counting
 
-    def key_stats(self, left_groups: dict[str, Column] | None = None, by: Sequence[str] | None = None) -> DataFrame:
+    def key_stats(self, by: Sequence[str] | None = None) -> DataFrame:
         """Per shared key: ``pairs``, ``<c>_diff`` per column and ``any_diff``.
 
-        Built without materialising the pairs of heavy keys; see
-        :mod:`reconcile.operators.pairstats`.  ``by`` aggregates to a subset
-        of the key columns instead (``[]`` for grand totals).
+        ``by`` aggregates to a subset of the key columns instead (``[]`` for
+        grand totals).  No pair is built; see :mod:`reconcile.operators.pairstats`.
         """
-        return pairstats.pair_stats(
-            self.left, self.right, self.keys, self.columns, left_groups=left_groups, by=by, strategy=self.route()
-        )
+        return pairstats.pair_stats(self.left, self.right, self.keys, self.columns, by=by)
 
     def diff_counts(self) -> DataFrame:
         """One row: ``<c>_diff`` = number of pairs differing in c (0 when none)."""

@@ -1,492 +1,224 @@
-"""Per-key statistics over matched pairs, without building m x n pairs for hot keys.
+"""Statistics over matched pairs, counted without building the pairs.
 
 Two rows pair when they share a key; a key with m rows on the left and n on
-the right forms m*n pairs.  Every count-type question ("how many pairs differ
-in column c", "how many pairs differ at all") is a sum over pairs, and the sum
-for one key has a closed form over value counts:
+the right forms m*n pairs.  How many of them differ in a column follows from
+value counts:
 
-    differing pairs in c  =  m*n - sum over values v of  l(v) * r(v)
+    differing pairs  =  m*n - sum over values v of  l(v) * r(v)
 
-where l(v) and r(v) count the rows holding v in c on each side (null counts as
-a value, because null equals null).  The same holds for whole tuples of
-compared values, which gives the pairs that differ in at least one column.
+where l(v) and r(v) count the key's rows that hold v on each side (null is a
+value here, because null equals null).  The same holds for whole rows.
 
-Keys therefore take one of two routes:
+Every key takes the same plan, however often it repeats:
 
-* light keys (at most ``light_limit`` rows on each side) join row to row; the
-  join output per key is bounded by ``light_limit**2`` pairs;
-* heavy keys are folded into (key, column, value) counts.  Every shuffle on
-  this route follows a map-side partial aggregation and is keyed by the value
-  as well, so one key holding a third of all rows still spreads over many
-  tasks and never multiplies.
+1. ``equal_rows`` folds both tables in one aggregate into one row per key and
+   distinct row content, with its count on each side;
+2. from these, one aggregate per key gives the pairs and how many differ;
+3. only keys with a difference are unfolded into single values
+   (``changed_values``).  Two copies of one table agree on most keys, so this
+   part is small.
 
-The hottest keys (at most ``hot_limit`` of them, so their list has a proven
-size bound) are recognised through a broadcast list and never go through a
-shuffle keyed by the key alone.
+All aggregates combine before they shuffle.  Steps 1 and 3 shuffle by content
+as well as key, so a key that holds a third of all rows spreads over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reconcile.functions.columns import all_present, as_text, col, comparable, differs, value_key
+from reconcile.functions.columns import all_present, as_text, col, comparable
 
-LIGHT_LIMIT = 32
-HOT_LIMIT = 10_000
+SAMPLING_BLOCK = 500_000_000
 
 
-def _eq_all(a: str, b: str, names: Sequence[str], null_safe: bool) -> Column:
-    cond = F.lit(True)
-    for n in names:
-        x, y = F.col(f"{a}.{n}"), F.col(f"{b}.{n}")
-        cond = cond & (x.eqNullSafe(y) if null_safe else x == y)
-    return cond
+def _names(prefix: str, columns: Sequence[str]) -> list[str]:
+    return [f"{prefix}{i}" for i in range(len(columns))]
 
 
-def _any(flags: list[Column]) -> Column:
-    if not flags:
-        return F.lit(0)
-    if len(flags) == 1:
-        return flags[0]
-    return F.greatest(*flags)
+def _total(column: Column) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
 
 
-def pair_stats(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    *,
-    left_groups: Mapping[str, Column] | None = None,
-    by: Sequence[str] | None = None,
-    strategy: str = "auto",
-    light_limit: int = LIGHT_LIMIT,
-    hot_limit: int = HOT_LIMIT,
-) -> DataFrame:
-    """Pair counts per key (and optional left-row groups).
-
-    Returns one row per key present on both sides (keys with a null part
-    never pair) and per value of ``left_groups`` among that key's left rows:
-    the key columns, the group columns, ``pairs``, ``<column>_diff`` for each
-    compared column (pairs differing null-safely in it) and ``any_diff``
-    (pairs differing in at least one compared column), all bigint.
-
-    ``by`` names a subset of the key columns to aggregate to instead of the
-    full key (``[]`` gives grand totals); the row-to-row route then sums
-    pairs straight into those groups with no per-key step.
-
-    ``strategy``: ``"join"`` pairs rows directly, ``"hybrid"`` routes keys by
-    multiplicity as described in the module, ``"auto"`` runs one cheap pass
-    over the key columns and uses ``"join"`` when no key exceeds
-    ``light_limit`` rows on a side, else ``"hybrid"``.
+def equal_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key and distinct content: ``_k<i>``, ``_c<j>`` and its rows on each side, ``_l`` and ``_r``.
+
+    Rows with a null key part never pair and are left out.
     """
-    keys, columns = list(keys), list(columns)
-    groups = dict(left_groups or {})
-    K = [f"_k{i}" for i in range(len(keys))]
-    C = [f"_c{i}" for i in range(len(columns))]
-    G = [f"_g{i}" for i in range(len(groups))]
-    ltypes = {f.name: f.dataType for f in left.schema.fields}
-    rtypes = {f.name: f.dataType for f in right.schema.fields}
-
-    L = left.select(
-        *[col(k).alias(K[i]) for i, k in enumerate(keys)],
-        *[comparable(col(c), ltypes[c]).alias(C[j]) for j, c in enumerate(columns)],
-        *[expr.alias(G[g]) for g, expr in enumerate(groups.values())],
-    ).where(all_present(K))
-    R = right.select(
-        *[col(k).alias(K[i]) for i, k in enumerate(keys)],
-        *[comparable(col(c), rtypes[c]).alias(C[j]) for j, c in enumerate(columns)],
-    ).where(all_present(K))
-    text_types = [ltypes[c] for c in columns]
 
-    B = K if by is None else [K[keys.index(b)] for b in by]
-    if strategy == "auto":
-        strategy = "join" if _max_multiplicity(L, R, K) <= light_limit else "hybrid"
-    if strategy == "join":
-        out = _light(L, R, K, C, G, B)
-    elif strategy == "hybrid":
-        out = _hybrid(L, R, K, C, G, text_types, light_limit, hot_limit)
-        if B != K:
-            out = out.groupBy(*B, *G).agg(
-                *[F.sum(n).cast("bigint").alias(n) for n in ["pairs", *[f"_d{j}" for j in range(len(C))], "any_diff"]]
-            )
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}")
-
-    renames = dict(zip(K, keys)) | dict(zip(G, groups)) | {f"_d{j}": f"{c}_diff" for j, c in enumerate(columns)}
-    return out.select(
-        *[F.col(k).alias(v) for k, v in renames.items() if k in B + G],
-        "pairs",
-        *[F.col(f"_d{j}").alias(renames[f"_d{j}"]) for j in range(len(columns))],
-        "any_diff",
-    )
+    def side(df: DataFrame, l: int, r: int) -> DataFrame:
+        return df.where(all_present(keys)).select(
+            *[col(k).alias(n) for k, n in zip(keys, _names("_k", keys))],
+            *[comparable(col(c), df.schema[c].dataType).alias(n) for c, n in zip(columns, _names("_c", columns))],
+            F.lit(l).cast("bigint").alias("_l"),
+            F.lit(r).cast("bigint").alias("_r"),
+        )
 
+    both = side(left, 1, 0).unionByName(side(right, 0, 1))
+    return both.groupBy(*_names("_k", keys), *_names("_c", columns)).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
 
-def _max_multiplicity(L: DataFrame, R: DataFrame, K: list[str]) -> int:
-    """Largest row count of any key on either side, in one pass.
 
-    Both sides aggregate with map-side combining, so a hot key costs one
-    partial row per task; no join is needed for this bound.
-    """
-    lk = L.groupBy(*K).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c").alias("mx"))
-    rk = R.groupBy(*K).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c").alias("mx"))
-    return max([int(r["mx"] or 0) for r in lk.unionByName(rk).collect()] + [0])
-
-
-def _light(L: DataFrame, R: DataFrame, K, C, G, B=None) -> DataFrame:
-    """Row-to-row pairing, then one aggregate per group of ``B`` (the key by default)."""
-    lsel = L.select(*K, *G, *[F.col(c).alias("l" + c) for c in C])
-    rsel = R.select(*K, *[F.col(c).alias("r" + c) for c in C])
-    flags = [differs(F.col("l" + c), F.col("r" + c)) for c in C]
-    pairs = lsel.join(rsel, K).select(*K, *G, *[f.alias(f"_f{j}") for j, f in enumerate(flags)])
-    fcols = [F.col(f"_f{j}") for j in range(len(C))]
-    return pairs.groupBy(*(K if B is None else B), *G).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        *[F.sum(fc).cast("bigint").alias(f"_d{j}") for j, fc in enumerate(fcols)],
-        F.sum(_any(fcols)).cast("bigint").alias("any_diff"),
+def _per_key(rows: DataFrame, K: Sequence[str]) -> DataFrame:
+    """Per key on both sides: ``pairs`` and ``any_diff``, the pairs that differ somewhere."""
+    sums = rows.groupBy(*K).agg(F.sum("_l").alias("_m"), F.sum("_r").alias("_n"), F.sum(F.col("_l") * F.col("_r")).alias("_same"))
+    pairs = F.col("_m") * F.col("_n")
+    return sums.where(pairs > 0).select(*K, pairs.alias("pairs"), (pairs - F.col("_same")).alias("any_diff"))
+
+
+def changed_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The values of keys with a difference: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``."""
+    K = _names("_k", keys)
+    changed = _per_key(rows, K).where("any_diff > 0").select(*K)
+    cells = F.array(
+        *[F.struct(F.lit(j).alias("_column"), as_text(F.col(c), rows.schema[c].dataType).alias("_value")) for j, c in enumerate(_names("_c", columns))]
     )
+    # An inner join: Catalyst would move a semi join below the fold of equal rows.
+    unfolded = rows.join(changed, K).select(*K, "_l", "_r", F.inline(cells))
+    return unfolded.groupBy(*K, "_column", "_value").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
 
 
-def route_by_multiplicity(
-    L: DataFrame, R: DataFrame, K: list[str], light_limit: int = LIGHT_LIMIT, hot_limit: int = HOT_LIMIT
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Split both sides into rows of light keys and rows of heavy keys.
+def _column_name(columns: Sequence[str]) -> Column:
+    return F.array(*[F.lit(c) for c in columns])[F.col("_column")].alias("column_name")
 
-    Light: at most ``light_limit`` rows on each side.  The ``hot_limit``
-    heaviest keys are recognised through a broadcast list (a proven size
-    bound) and never reach the shuffle by key; the rest are routed by a join
-    with the per-key counts.  Returns (left light, left heavy, right light,
-    right heavy).
-    """
-    lk = L.groupBy(*K).agg(F.count(F.lit(1)).alias("_m"))
-    rk = R.groupBy(*K).agg(F.count(F.lit(1)).alias("_n"))
-    kc = lk.join(rk, K)
-    big = F.greatest("_m", "_n")
-    # Deterministic order, so every use of the list sees the same keys.
-    hot = F.broadcast(
-        kc.where(big > light_limit).orderBy(big.desc(), *[F.col(k).asc() for k in K]).limit(hot_limit).select(*K)
-    )
-    light_cond = (F.col("_m") <= light_limit) & (F.col("_n") <= light_limit)
-
-    def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        cols = df.columns
-        routed = df.join(hot, K, "left_anti").join(kc, K)
-        light = routed.where(light_cond).select(*cols)
-        heavy = df.join(hot, K, "left_semi").unionByName(routed.where(~light_cond).select(*cols))
-        return light, heavy
-
-    L_light, L_heavy = split(L)
-    R_light, R_heavy = split(R)
-    return L_light, L_heavy, R_light, R_heavy
-
-
-def _hybrid(L: DataFrame, R: DataFrame, K, C, G, text_types, light_limit: int, hot_limit: int) -> DataFrame:
-    L_light, L_heavy, R_light, R_heavy = route_by_multiplicity(L, R, K, light_limit, hot_limit)
-    light = _light(L_light, R_light, K, C, G)
-    heavy = _fold(L_heavy, R_heavy, K, C, G, text_types)
-    return light.unionByName(heavy)
-
-
-def equal_form_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    form,
-    *,
-    strategy: str = "auto",
-    light_limit: int = LIGHT_LIMIT,
-    hot_limit: int = HOT_LIMIT,
-) -> DataFrame:
-    """Per compared column: pairs whose values differ but share a normal form.
 
-    ``form`` maps a text column to its normal form (for example trimmed,
-    NFC, lower-cased).  Only pairs with both values non-null count.  Light
-    keys pair row to row and apply ``form`` to differing cells only; heavy
-    keys use value counts: pairs with equal forms are the sum over forms u
-    of L(u)*R(u), minus the pairs with equal values, the sum over values of
-    l(v)*r(v), so no pair of a heavy key is ever built.
+def pair_stats(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], by: Sequence[str] | None = None
+) -> DataFrame:
+    """Pair counts per key, or per value of the key columns in ``by`` (``[]``: one row of totals).
 
-    Returns column_name and form_pairs (bigint), one row per column with at
-    least one such pair.
+    Columns: the key columns, ``pairs``, ``<column>_diff`` per compared
+    column (pairs that differ null-safely in it) and ``any_diff`` (pairs that
+    differ in at least one), all bigint.  Only keys on both sides count.
     """
-    keys, columns = list(keys), list(columns)
-    K = [f"_k{i}" for i in range(len(keys))]
-    ltypes = {f.name: f.dataType for f in left.schema.fields}
-    rtypes = {f.name: f.dataType for f in right.schema.fields}
-    L = left.select(*[col(k).alias(K[i]) for i, k in enumerate(keys)], *[as_text(col(c), ltypes[c]).alias(c) for c in columns]).where(all_present(K))
-    R = right.select(*[col(k).alias(K[i]) for i, k in enumerate(keys)], *[as_text(col(c), rtypes[c]).alias(c) for c in columns]).where(all_present(K))
-    if strategy == "auto":
-        strategy = "join" if _max_multiplicity(L, R, K) <= light_limit else "hybrid"
-    if strategy == "join":
-        return _equal_form_light(L, R, K, columns, form)
-    L_light, L_heavy, R_light, R_heavy = route_by_multiplicity(L, R, K, light_limit, hot_limit)
-    light = _equal_form_light(L_light, R_light, K, columns, form)
-    heavy = _equal_form_fold(L_heavy, R_heavy, K, columns, form)
-    return light.unionByName(heavy).groupBy("column_name").agg(F.sum("form_pairs").cast("bigint").alias("form_pairs"))
-
-
-def _long_cells(df: DataFrame, K: list[str], columns: list[str]) -> DataFrame:
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("_v")) for c in columns])
-    return df.select(*K, F.inline(cells))
-
-
-def _equal_form_light(L: DataFrame, R: DataFrame, K, columns, form) -> DataFrame:
-    lsel = L.select(*K, *[col(c).alias("l_" + c) for c in columns])
-    rsel = R.select(*K, *[col(c).alias("r_" + c) for c in columns])
-    cells = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col("l_" + c).alias("_a"), F.col("r_" + c).alias("_b")) for c in columns]
-    )
-    differing = (
-        lsel.join(rsel, K)
-        .select(F.inline(cells))
-        .where(F.col("_a").isNotNull() & F.col("_b").isNotNull() & (F.col("_a") != F.col("_b")))
-    )
-    same = differing.where(form(F.col("_a")) == form(F.col("_b")))
-    return same.groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("form_pairs"))
+    K, keys = _names("_k", keys), list(keys)
+    B = K if by is None else [K[keys.index(b)] for b in by]
+    rows = equal_rows(left, right, keys, columns)
+    zero = F.lit(0).cast("bigint")
+    changed_pairs = F.when(F.col("any_diff") > 0, F.col("pairs")).otherwise(zero)
+    parts = _per_key(rows, K).select(*B, "pairs", "any_diff", *[changed_pairs.alias(f"_d{j}") for j in range(len(columns))])
+    if columns:
+        # A column's equal pairs come off the pairs of the changed keys.
+        equal = F.col("_l") * F.col("_r")
+        parts = parts.unionByName(
+            changed_values(rows, keys, columns)
+            .where("_l > 0 and _r > 0")
+            .select(
+                *B,
+                zero.alias("pairs"),
+                zero.alias("any_diff"),
+                *[F.when(F.col("_column") == j, -equal).otherwise(zero).alias(f"_d{j}") for j in range(len(columns))],
+            )
+        )
+    return parts.groupBy(*B).agg(
+        _total(F.col("pairs")).alias("pairs"),
+        *[_total(F.col(f"_d{j}")).alias(f"{c}_diff") for j, c in enumerate(columns)],
+        _total(F.col("any_diff")).alias("any_diff"),
+    ).withColumnsRenamed(dict(zip(K, keys)))
 
 
-def _equal_form_fold(L: DataFrame, R: DataFrame, K, columns, form) -> DataFrame:
-    def folded(df: DataFrame, name: str) -> DataFrame:
-        counts = (
-            _long_cells(df, K, columns).where(F.col("_v").isNotNull())
-            .groupBy(*K, "column_name", "_v")
-            .agg(F.count(F.lit(1)).alias(name))
-        )
-        # The normal form runs once per distinct value of a key, not per row.
-        return counts.withColumn("_u", form(F.col("_v")))
-
-    lf, rf = folded(L, "_l"), folded(R, "_r")
-    same_value = (
-        lf.join(rf.drop("_u"), [*K, "column_name", "_v"])
-        .groupBy("column_name")
-        .agg(F.sum(F.col("_l") * F.col("_r")).alias("_sv"))
-    )
-    lu = lf.groupBy(*K, "column_name", "_u").agg(F.sum("_l").alias("_lu"))
-    ru = rf.groupBy(*K, "column_name", "_u").agg(F.sum("_r").alias("_ru"))
-    same_form = (
-        lu.join(ru, [*K, "column_name", "_u"])
-        .groupBy("column_name")
-        .agg(F.sum(F.col("_lu") * F.col("_ru")).alias("_sf"))
-    )
-    return same_form.join(same_value, "column_name", "left").select(
-        "column_name", (F.col("_sf") - F.coalesce(F.col("_sv"), F.lit(0))).cast("bigint").alias("form_pairs")
+def pair_counts_by_left_value(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], column: str, form: Callable[[Column], Column], name: str
+) -> DataFrame:
+    """Pairs per ``form`` of the left row's value in a compared column: ``name``, ``pairs``, ``any_diff``."""
+    K = _names("_k", keys)
+    rows = equal_rows(left, right, keys, columns)
+    value = F.when(F.col("_l") > 0, form(F.col(f"_c{list(columns).index(column)}")))
+    folded = rows.groupBy(*K, value.alias(name)).agg(
+        F.sum("_l").alias("_m"), F.sum("_r").alias("_n"), F.sum(F.col("_l") * F.col("_r")).alias("_same")
     )
+    pairs = F.col("_m") * F.sum("_n").over(Window.partitionBy(*K))
+    per_key = folded.select(name, "_same", pairs.alias("pairs")).where("pairs > 0")
+    return per_key.groupBy(name).agg(_total(F.col("pairs")).alias("pairs"), _total(F.col("pairs") - F.col("_same")).alias("any_diff"))
 
 
-def _fold(L: DataFrame, R: DataFrame, K, C, G, text_types) -> DataFrame:
-    """Pair counts from value counts: no row meets more than its own key's counts."""
-    m_g = L.groupBy(*K, *G).agg(F.count(F.lit(1)).alias("_mg"))
-    n_k = R.groupBy(*K).agg(F.count(F.lit(1)).alias("_nk"))
-    base = m_g.join(n_k, K).withColumn("pairs", F.col("_mg") * F.col("_nk"))
-
-    out = base
-    if C:
-        def explode(df: DataFrame, groups: list[str]) -> DataFrame:
-            cells = F.array(
-                *[
-                    F.struct(F.lit(j).alias("_ci"), value_key(as_text(F.col(c), t)).alias("_v"))
-                    for j, (c, t) in enumerate(zip(C, text_types))
-                ]
-            )
-            return df.select(*K, *groups, F.inline(cells))
-
-        # Values travel as non-null encodings, so every join below is a plain
-        # equi-join on the columns its inputs were aggregated by.
-        lf = explode(L, G).groupBy(*K, *G, "_ci", "_v").agg(F.count(F.lit(1)).alias("_l"))
-        rf = explode(R, []).groupBy(*K, "_ci", "_v").agg(F.count(F.lit(1)).alias("_r"))
-        eq = (
-            lf.join(rf, [*K, "_ci", "_v"])
-            .groupBy(*K, *G, "_ci")
-            .agg(F.sum(F.col("_l") * F.col("_r")).alias("_eq"))
-        )
-        eq_wide = eq.groupBy(*K, *G).agg(
-            *[F.sum(F.when(F.col("_ci") == j, F.col("_eq"))).alias(f"_e{j}") for j in range(len(C))]
-        )
-        out = out.alias("x").join(
-            eq_wide.alias("y"), _eq_all("x", "y", K, False) & _eq_all("x", "y", G, True), "left"
-        ).select("x.*", *[F.col(f"y._e{j}") for j in range(len(C))])
-
-        tuple_keys = [value_key(as_text(F.col(c), t)).alias(f"_t{j}") for j, (c, t) in enumerate(zip(C, text_types))]
-        T = [f"_t{j}" for j in range(len(C))]
-        lt = L.groupBy(*K, *G, *tuple_keys).agg(F.count(F.lit(1)).alias("_l"))
-        rt = R.groupBy(*K, *tuple_keys).agg(F.count(F.lit(1)).alias("_r"))
-        eqa = (
-            lt.join(rt, [*K, *T])
-            .groupBy(*K, *G)
-            .agg(F.sum(F.col("_l") * F.col("_r")).alias("_ea"))
-        )
-        out = out.alias("x").join(
-            eqa.alias("y"), _eq_all("x", "y", K, False) & _eq_all("x", "y", G, True), "left"
-        ).select("x.*", "y._ea")
-        any_diff = F.col("pairs") - F.coalesce(F.col("_ea"), F.lit(0))
-    else:
-        any_diff = F.lit(0)
-
-    return out.select(
-        *K,
-        *G,
-        F.col("pairs").cast("bigint").alias("pairs"),
-        *[(F.col("pairs") - F.coalesce(F.col(f"_e{j}"), F.lit(0))).cast("bigint").alias(f"_d{j}") for j in range(len(C))],
-        any_diff.cast("bigint").alias("any_diff"),
+def equal_form_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], form: Callable[[Column], Column]) -> DataFrame:
+    """Per compared column: pairs whose values differ but share a normal form.
+
+    ``form`` maps text to its normal form (for example trimmed and
+    lower-cased) and runs once per distinct value of a changed key.  Pairs
+    with a null value do not count.  Returns column_name and form_pairs, one
+    row per column with such a pair.
+    """
+    values = changed_values(equal_rows(left, right, keys, columns), keys, columns).where("_value is not null")
+    forms = (
+        values.withColumn("_form", form(F.col("_value")))
+        .groupBy(*_names("_k", keys), "_column", "_form")
+        .agg((F.sum("_l") * F.sum("_r") - F.sum(F.col("_l") * F.col("_r"))).alias("_pairs"))
     )
+    return forms.where("_pairs > 0").groupBy("_column").agg(_total(F.col("_pairs")).alias("form_pairs")).select(_column_name(columns), "form_pairs")
 
 
 def sampled_pair_counts(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    fraction: float,
-    seed: int,
-    *,
-    strategy: str = "auto",
-    light_limit: int = LIGHT_LIMIT,
-    hot_limit: int = HOT_LIMIT,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], fraction: float, seed: int
 ) -> DataFrame:
     """Counts over a Bernoulli sample of pairs: one row, ``_n`` and ``_d<j>``.
 
-    Every pair enters the sample independently with probability
-    ``fraction``.  Pairs of light keys are built and sampled one by one.  For
-    a heavy key the sample is drawn from its exact pair statistics instead:
-    the number of sampled pairs S is Binomial(P, fraction) for its P pairs,
-    and for each column the sampled differing pairs are
-    Hypergeometric(P, d, S) for its d differing pairs, which is how many of
-    S uniformly chosen pairs differ.  No pair of a heavy key is built.
+    Every pair enters the sample independently with probability ``fraction``.
+    The pairs are not built to be sampled: of P pairs the sample holds
+    Binomial(P, fraction), and of these a column's differing pairs are
+    Hypergeometric.  The draws go block by block over the numbered pairs,
+    each block with its own random stream, so any number of pairs is drawn in
+    the same way and the result depends on the seed alone.
     """
-    keys, columns = list(keys), list(columns)
-    K = [f"_k{i}" for i in range(len(keys))]
-    C = [f"_c{i}" for i in range(len(columns))]
-    ltypes = {f.name: f.dataType for f in left.schema.fields}
-    rtypes = {f.name: f.dataType for f in right.schema.fields}
-    L = left.select(
-        *[col(k).alias(K[i]) for i, k in enumerate(keys)],
-        *[comparable(col(c), ltypes[c]).alias(C[j]) for j, c in enumerate(columns)],
-    ).where(all_present(K))
-    R = right.select(
-        *[col(k).alias(K[i]) for i, k in enumerate(keys)],
-        *[comparable(col(c), rtypes[c]).alias(C[j]) for j, c in enumerate(columns)],
-    ).where(all_present(K))
-    if strategy == "auto":
-        strategy = "join" if _max_multiplicity(L, R, K) <= light_limit else "hybrid"
-    if strategy == "join":
-        return _sample_light(L, R, K, C, fraction, seed)
-    L_light, L_heavy, R_light, R_heavy = route_by_multiplicity(L, R, K, light_limit, hot_limit)
-    light = _sample_light(L_light, R_light, K, C, fraction, seed)
-    stats = _fold(L_heavy, R_heavy, K, C, [], [ltypes[c] for c in columns]).select("pairs", *[f"_d{j}" for j in range(len(C))])
-    heavy = stats.mapInPandas(_draw_samples(len(C), fraction, seed), schema=light.schema)
-    sums = light.unionByName(heavy)
-    return sums.agg(*[F.sum(c).cast("bigint").alias(c) for c in sums.columns])
-
-
-def _sample_light(L: DataFrame, R: DataFrame, K, C, fraction: float, seed: int) -> DataFrame:
-    lsel = L.select(*K, *[F.col(c).alias("l" + c) for c in C])
-    rsel = R.select(*K, *[F.col(c).alias("r" + c) for c in C])
-    pairs = lsel.join(rsel, K).where(F.rand(seed) < F.lit(fraction))
-    return pairs.agg(
-        F.count(F.lit(1)).cast("bigint").alias("_n"),
-        *[F.coalesce(F.sum(differs(F.col("l" + c), F.col("r" + c))), F.lit(0)).cast("bigint").alias(f"_d{j}") for j, c in enumerate(C)],
+    differing = [f"{c}_diff" for c in columns]
+    totals = pair_stats(left, right, keys, columns, by=[])
+    blocks = totals.select("pairs", *[col(d).alias(f"_d{j}") for j, d in enumerate(differing)]).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("pairs") / SAMPLING_BLOCK)))
     )
+    schema = ", ".join(f"{n} bigint" for n in ["_n", *_names("_d", columns)])
+    drawn = blocks.mapInPandas(_draw(len(columns), fraction, seed), schema)
+    return drawn.agg(*[_total(F.col(c)).alias(c) for c in drawn.columns])
 
 
-def _draw_samples(ncols: int, fraction: float, seed: int):
-    def draw(batches):
+def _draw(n_columns: int, fraction: float, seed: int) -> Callable:
+    def run(batches: Iterator) -> Iterator:
         import numpy as np
         import pandas as pd
-        from pyspark import TaskContext
-
-        for i, pdf in enumerate(batches):
-            rng = np.random.default_rng([seed, TaskContext.get().partitionId(), i])
-            pairs = pdf["pairs"].to_numpy(dtype=np.int64)
-            sampled = rng.binomial(pairs, fraction)
-            out = {"_n": [int(sampled.sum())]}
-            # numpy draws hypergeometric samples from populations below 10**9;
-            # larger ones use the normal approximation, rounded and clipped.
-            big = pairs >= 10**9
-            small_pairs = np.where(big, 1, pairs)
-            for j in range(ncols):
-                good = pdf[f"_d{j}"].to_numpy(dtype=np.int64)
-                exact = rng.hypergeometric(np.where(big, 0, good), small_pairs - np.where(big, 0, good), np.where(big, 0, sampled))
-                share = good / np.maximum(pairs, 1)
-                spread = np.sqrt(sampled * share * (1 - share) * (pairs - sampled) / np.maximum(pairs - 1, 1))
-                approx = np.clip(np.rint(sampled * share + spread * rng.standard_normal(len(pdf))), 0, np.minimum(good, sampled))
-                out[f"_d{j}"] = [int(np.where(big, approx, exact).sum())]
-            yield pd.DataFrame(out)
-
-    return draw
-
-
-def first_differing_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    per_column: int = 5,
-    *,
-    strategy: str = "auto",
-    light_limit: int = LIGHT_LIMIT,
-    hot_limit: int = HOT_LIMIT,
-) -> DataFrame:
+
+        for batch in batches:
+            drawn = []
+            for row in batch.itertuples(index=False, name=None):
+                pairs, *differing, block = row
+                rng = np.random.default_rng([seed, block])
+                before = block * SAMPLING_BLOCK
+                size = min(pairs - before, SAMPLING_BLOCK)
+                sampled = rng.binomial(size, fraction)
+                # Numbered per column with its differing pairs first.
+                here = [min(max(d - before, 0), size) for d in differing]
+                drawn.append([sampled, *[rng.hypergeometric(d, size - d, sampled) for d in here]])
+            yield pd.DataFrame(drawn, columns=["_n", *[f"_d{j}" for j in range(n_columns)]])
+
+    return run
+
+
+def first_differing_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], per_column: int = 5) -> DataFrame:
     """Per column, the first ``per_column`` differing pairs in key order.
 
     Order: key columns, then left value, then right value (as text),
     ascending with nulls first.  Output: column_name, example_rank, the key
     columns, left_value, right_value.
 
-    Light keys pair row to row.  For a heavy key only its k+1 smallest
-    distinct values per side can reach the first k differing pairs: at most
-    one left value has no differing partner (when every right value equals
-    it), and each left value equals at most one right value.  Those values
-    (found with a per-task top-k before the shuffle) are combined, each
-    combination repeated as often as its pairs occur but at most k times.
+    Only a key's k+1 smallest distinct values per side can reach its first k
+    differing pairs: each left value equals at most one right value, and at
+    most one left value differs from none.  Those values are combined, each
+    combination as often as its pairs occur but at most k times.
     """
-    keys, columns = list(keys), list(columns)
-    k = per_column
-    K = [f"_k{i}" for i in range(len(keys))]
-    ltypes = {f.name: f.dataType for f in left.schema.fields}
-    rtypes = {f.name: f.dataType for f in right.schema.fields}
-    L = left.select(*[col(x).alias(K[i]) for i, x in enumerate(keys)], *[as_text(col(c), ltypes[c]).alias(c) for c in columns]).where(all_present(K))
-    R = right.select(*[col(x).alias(K[i]) for i, x in enumerate(keys)], *[as_text(col(c), rtypes[c]).alias(c) for c in columns]).where(all_present(K))
-    if strategy == "auto":
-        strategy = "join" if _max_multiplicity(L, R, K) <= light_limit else "hybrid"
-    if strategy == "join":
-        candidates = _differing_cells(L, R, K, columns)
-    else:
-        L_light, L_heavy, R_light, R_heavy = route_by_multiplicity(L, R, K, light_limit, hot_limit)
-        candidates = _differing_cells(L_light, R_light, K, columns).unionByName(
-            _heavy_first_cells(L_heavy, R_heavy, K, columns, k)
-        )
-    order = [F.col(x).asc_nulls_first() for x in K] + [F.col("left_value").asc_nulls_first(), F.col("right_value").asc_nulls_first()]
-    ranked = candidates.withColumn("example_rank", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)))
+    K, k = _names("_k", keys), per_column
+    values = changed_values(equal_rows(left, right, keys, columns), keys, columns)
+
+    def smallest(count: str, name: str) -> DataFrame:
+        order = Window.partitionBy(*K, "_column").orderBy(F.col("_value").asc_nulls_first())
+        ranked = values.where(F.col(count) > 0).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k + 1)
+        return ranked.select(*K, "_column", F.col("_value").alias(name), F.col(count).alias(name + "_rows"))
+
+    differing = smallest("_l", "left_value").join(smallest("_r", "right_value"), [*K, "_column"]).where("not left_value <=> right_value")
+    copies = F.least(F.col("left_value_rows") * F.col("right_value_rows"), F.lit(k)).cast("int")
+    candidates = differing.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    order = [F.col(n).asc_nulls_first() for n in [*K, "left_value", "right_value"]]
+    ranked = candidates.withColumn("example_rank", F.row_number().over(Window.partitionBy("_column").orderBy(*order)))
     return ranked.where(F.col("example_rank") <= k).select(
-        "column_name", "example_rank", *[F.col(x).alias(keys[i]) for i, x in enumerate(K)], "left_value", "right_value"
-    )
-
-
-def _differing_cells(L: DataFrame, R: DataFrame, K, columns) -> DataFrame:
-    lsel = L.select(*K, *[col(c).alias("l_" + c) for c in columns])
-    rsel = R.select(*K, *[col(c).alias("r_" + c) for c in columns])
-    cells = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col("l_" + c).alias("left_value"), F.col("r_" + c).alias("right_value")) for c in columns]
+        _column_name(columns), "example_rank", *[F.col(n).alias(key) for n, key in zip(K, keys)], "left_value", "right_value"
     )
-    return lsel.join(rsel, K).select(*K, F.inline(cells)).where(~F.col("left_value").eqNullSafe(F.col("right_value")))
-
-
-def _heavy_first_cells(L: DataFrame, R: DataFrame, K, columns, k: int) -> DataFrame:
-    def smallest(df: DataFrame, side: str) -> DataFrame:
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("_v")) for c in columns])
-        counts = df.select(*K, F.inline(cells)).groupBy(*K, "column_name", "_v").agg(F.count(F.lit(1)).alias("_n"))
-        w = Window.partitionBy(*K, "column_name").orderBy(F.col("_v").asc_nulls_first())
-        top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
-        return top.select(*K, "column_name", F.col("_v").alias(side), F.col("_n").alias(side + "_n"))
-
-    combos = smallest(L, "left_value").join(smallest(R, "right_value"), [*K, "column_name"])
-    combos = combos.where(~F.col("left_value").eqNullSafe(F.col("right_value")))
-    copies = F.least(F.col("left_value_n") * F.col("right_value_n"), F.lit(k))
-    return combos.select(
-        *K, "column_name", "left_value", "right_value", F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("_copy")
-    ).drop("_copy")

@@ -57,11 +57,16 @@ def changed_columns_by_job(spark: SparkSession, folder: str) -> DataFrame:
 def diff_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per origin event day (date part of EventDate): matched and differing pairs."""
     comp = sent_comparison(spark, folder)
-    stats = comp.key_stats(left_groups={"event_day": F.to_date(F.try_to_timestamp(F.substring(col("EventDate"), 1, 10), F.lit("MM/dd/yyyy")))}, by=[])
-    return stats.groupBy("event_day").agg(
-        F.sum("pairs").cast("bigint").alias("matched_pairs"),
-        F.sum("any_diff").cast("bigint").alias("differing_pairs"),
+    stats = pairstats.pair_counts_by_left_value(
+        comp.left,
+        comp.right,
+        comp.keys,
+        comp.columns,
+        "EventDate",
+        lambda text: F.to_date(F.try_to_timestamp(F.substring(text, 1, 10), F.lit("MM/dd/yyyy"))),
+        "event_day",
     )
+    return stats.withColumnsRenamed({"pairs": "matched_pairs", "any_diff": "differing_pairs"})
 
 
 def presence_by_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,12 +153,12 @@ def diff_examples(spark: SparkSession, folder: str, per_column: int = 5) -> Data
     """For each differing column, its first differing pairs in key order.
 
     Spark keeps only the first few rows per column in every task before
-    the shuffle, so no column's differences gather in one place; heavy keys
-    contribute only the few value combinations that can come first (see
+    the shuffle, so no column's differences gather in one place; each key
+    contributes only the few value combinations that can come first (see
     :func:`reconcile.operators.pairstats.first_differing_pairs`).
     """
     comp = sent_comparison(spark, folder)
-    return pairstats.first_differing_pairs(comp.left, comp.right, comp.keys, comp.columns, per_column, strategy=comp.route())
+    return pairstats.first_differing_pairs(comp.left, comp.right, comp.keys, comp.columns, per_column)
 
 
 def cosmetic_diff_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,13 +173,12 @@ def split_cosmetic(spark: SparkSession, comp: Comparison) -> DataFrame:
     removed, Unicode is NFC and text is lower-cased.  Differing pairs come
     from per-key pair statistics; cosmetic pairs from
     :func:`reconcile.operators.pairstats.equal_form_pairs`, which applies the
-    normaliser to differing cells of light keys and to distinct values of
-    heavy keys only.
+    normaliser to distinct values of changed keys only.
     """
     diffs = comp.diff_counts()
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c + "_diff").alias("diff_pairs")) for c in comp.columns])
     per_column = diffs.select(F.inline(cells))
-    cosmetic = pairstats.equal_form_pairs(comp.left, comp.right, comp.keys, comp.columns, cosmetic_form, strategy=comp.route())
+    cosmetic = pairstats.equal_form_pairs(comp.left, comp.right, comp.keys, comp.columns, cosmetic_form)
     return (
         _columns_grid(spark, comp.columns)
         .join(per_column, "column_name", "left")
@@ -241,8 +245,7 @@ def approx_changed_key_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct send keys with a value difference.
 
     Per-key pair statistics already hold one row per matched key, so the
-    count is exact and costs one aggregate, with no pair ever built for a
-    heavy key.
+    count is exact and costs one aggregate, with no pair ever built.
     """
     stats = sent_comparison(spark, folder).key_stats()
     return stats.agg(count_true(F.col("any_diff") > 0).cast("double").alias("changed_keys_estimate"))
@@ -267,12 +270,11 @@ def sampled_diff_rates(
 ) -> DataFrame:
     """Per column difference rate over a Bernoulli sample of matched pairs.
 
-    Heavy keys draw their share of the sample from exact pair statistics,
-    so no pair of a heavy key is built; see
+    The sample's counts are drawn from pair statistics, so no pair is built; see
     :func:`reconcile.operators.pairstats.sampled_pair_counts`.
     """
     comp = sent_comparison(spark, folder)
-    agg = pairstats.sampled_pair_counts(comp.left, comp.right, comp.keys, comp.columns, fraction, seed, strategy=comp.route())
+    agg = pairstats.sampled_pair_counts(comp.left, comp.right, comp.keys, comp.columns, fraction, seed)
     cells = F.array(
         *[
             F.struct(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reconcile import Comparison, SchemaError
 from reconcile.operators import pairstats
@@ -55,18 +56,33 @@ def test_edge_distinct_removes_whole_row_repeats(spark):
     assert Comparison(left, right, ["k"], distinct=True).matched().count() == 13
 
 
-@pytest.mark.parametrize("light_limit,hot_limit", [(0, 10_000), (1, 2), (1, 0), (2, 10_000)])
-def test_hybrid_route_equals_join_route(spark, folder, light_limit, hot_limit):
+def any_diff(comp):
+    """Every pair with its flags and whether any is set: the plain way to count differences."""
+    flags = comp.flags()
+    return flags.withColumn("any_diff", F.greatest(*[F.col(c + "_diff") for c in comp.columns]))
+
+
+def test_pair_counts_equal_counts_over_built_pairs(spark, folder):
     origin, staging = sent_tables(spark, folder)
-    cols = [c for c in origin.columns if c not in SEND_KEY]
-    groups = {"day": F.substring("EventDate", 1, 10)}
-    want = pairstats.pair_stats(origin, staging, SEND_KEY, cols, left_groups=groups, strategy="join")
-    got = pairstats.pair_stats(
-        origin, staging, SEND_KEY, cols, left_groups=groups, strategy="hybrid", light_limit=light_limit, hot_limit=hot_limit
-    )
+    comp = Comparison(origin, staging, SEND_KEY)
+    counts = [F.count("*")] + [F.sum(c).cast("bigint") for c in [*[c + "_diff" for c in comp.columns], "any_diff"]]
+    pairs = any_diff(comp)
+    assert sorted(rows_of(comp.key_stats()), key=repr) == sorted(rows_of(pairs.groupBy(*SEND_KEY).agg(*counts)), key=repr)
+    assert sorted(rows_of(comp.key_stats(by=["JobID"])), key=repr) == sorted(rows_of(pairs.groupBy("JobID").agg(*counts)), key=repr)
+    assert rows_of(comp.key_stats(by=[])) == rows_of(pairs.agg(*counts))
+
+
+def test_pair_counts_by_left_value(edge):
+    got = pairstats.pair_counts_by_left_value(edge.left, edge.right, ["k"], ["v"], "v", F.upper, "form")
+    want = edge.side_by_side().groupBy(F.upper("left_v")).agg(F.count("*"), F.sum("v_diff").cast("bigint"))
     assert sorted(rows_of(got), key=repr) == sorted(rows_of(want), key=repr)
-    totals = pairstats.pair_stats(origin, staging, SEND_KEY, cols, by=[], strategy="hybrid", light_limit=light_limit)
-    assert rows_of(totals) == rows_of(want.agg(*[F.sum(c).cast("bigint") for c in want.columns if c not in SEND_KEY + ["day"]]))
+
+
+@pytest.mark.parametrize("copies", [1, 40])
+def test_numbers_of_different_types_compare_by_value(spark, copies):
+    left = spark.createDataFrame([(1, 5)] * copies + [(2, 6)], "k int, v int")
+    right = spark.createDataFrame([(1, 5.0)] * 3 + [(2, 6.5)], "k int, v double")
+    assert sorted(rows_of(Comparison(left, right, ["k"]).key_stats())) == [(1, 3 * copies, 0, 0), (2, 1, 1, 1)]
 
 
 def test_hot_key_with_a_third_of_the_rows(spark):
@@ -75,7 +91,7 @@ def test_hot_key_with_a_third_of_the_rows(spark):
     cold = [(f"k{i}", str(i % 3)) for i in range(600)]
     left = spark.createDataFrame(hot + cold, "k string, v string")
     right = spark.createDataFrame(hot[::-1] + cold[:500] + [("k1", "x")], "k string, v string")
-    got = pairstats.pair_stats(left, right, ["k"], ["v"], strategy="auto")
+    got = pairstats.pair_stats(left, right, ["k"], ["v"])
     by_key = {r[0]: (r[1], r[2]) for r in rows_of(got)}
     same = sum(1 for a in hot for b in hot if a[1] == b[1])
     assert by_key["hot"] == (300 * 300, 300 * 300 - same)
@@ -114,33 +130,25 @@ def test_typed_values_compare_natively(spark):
     assert rows_of(comp.diff_counts()) == [(0, 0, 0)]
 
 
-@pytest.mark.parametrize("strategy,light_limit", [("join", 32), ("hybrid", 0), ("hybrid", 1)])
-def test_equal_form_pairs_routes_agree(spark, odd_folder, strategy, light_limit):
+def test_equal_form_pairs_equal_counts_over_built_pairs(spark, odd_folder):
     from reconcile.functions.text import cosmetic_form
 
-    origin, staging = sent_tables(spark, odd_folder)
-    cols = [c for c in origin.columns if c not in SEND_KEY]
-    want = {r[0]: r[1] for r in rows_of(pairstats.equal_form_pairs(origin, staging, SEND_KEY, cols, cosmetic_form, strategy="join"))}
-    got = pairstats.equal_form_pairs(
-        origin, staging, SEND_KEY, cols, cosmetic_form, strategy=strategy, light_limit=light_limit, hot_limit=3
-    )
-    assert {r[0]: r[1] for r in rows_of(got) if r[1]} == want
+    comp = Comparison(*sent_tables(spark, odd_folder), SEND_KEY)
+    same = comp.column_diffs().where(cosmetic_form(F.col("left_value")) == cosmetic_form(F.col("right_value")))
+    got = pairstats.equal_form_pairs(comp.left, comp.right, SEND_KEY, comp.columns, cosmetic_form)
+    assert sorted(rows_of(got)) == sorted(rows_of(same.groupBy("column_name").count()))
 
 
-@pytest.mark.parametrize("strategy,light_limit", [("join", 32), ("hybrid", 0), ("hybrid", 1)])
-def test_sampled_counts_within_bounds_on_every_route(spark, folder, strategy, light_limit):
+@pytest.mark.parametrize("block", [500_000_000, 1000])
+def test_sampled_counts_within_bounds(spark, folder, block, monkeypatch):
     import math
 
-    origin, staging = sent_tables(spark, folder)
-    cols = [c for c in origin.columns if c not in SEND_KEY]
-    exact = rows_of(pairstats.pair_stats(origin, staging, SEND_KEY, cols, by=[], strategy="join"))[0]
-    pairs, diffs = exact[0], exact[1:-1]
-    got = rows_of(
-        pairstats.sampled_pair_counts(origin, staging, SEND_KEY, cols, 0.1, 7, strategy=strategy, light_limit=light_limit)
-    )[0]
-    n = got[0]
+    monkeypatch.setattr(pairstats, "SAMPLING_BLOCK", block)
+    comp = Comparison(*sent_tables(spark, folder), SEND_KEY)
+    pairs, *diffs, _ = rows_of(comp.key_stats(by=[]))[0]
+    n, *sampled = rows_of(pairstats.sampled_pair_counts(comp.left, comp.right, SEND_KEY, comp.columns, 0.1, 7))[0]
     assert abs(n - 0.1 * pairs) <= 4 * math.sqrt(0.09 * pairs) + 1
-    for d, s in zip(diffs, got[1:]):
+    for d, s in zip(diffs, sampled):
         p = d / pairs
         assert abs(s / n - p) <= 4 * math.sqrt(p * (1 - p) / (0.1 * pairs)) + 0.01
 
@@ -151,24 +159,20 @@ def test_edge_realignment_over_differing_pairs(edge):
         edge.realigned_counts(basis="other")
 
 
-@pytest.mark.parametrize("light_limit,hot_limit", [(0, 10_000), (1, 2)])
-def test_first_differing_pairs_routes_agree(spark, odd_folder, light_limit, hot_limit):
-    origin, staging = sent_tables(spark, odd_folder)
-    cols = [c for c in origin.columns if c not in SEND_KEY]
-    want = rows_of(pairstats.first_differing_pairs(origin, staging, SEND_KEY, cols, 5, strategy="join"))
-    got = rows_of(
-        pairstats.first_differing_pairs(
-            origin, staging, SEND_KEY, cols, 5, strategy="hybrid", light_limit=light_limit, hot_limit=hot_limit
-        )
-    )
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+def test_first_differing_pairs_equal_the_first_built_pairs(spark, odd_folder):
+    comp = Comparison(*sent_tables(spark, odd_folder), SEND_KEY)
+    order = [F.col(c).asc_nulls_first() for c in [*SEND_KEY, "left_value", "right_value"]]
+    ranked = comp.column_diffs().withColumn("example_rank", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)))
+    want = ranked.where("example_rank <= 5").select("column_name", "example_rank", *SEND_KEY, "left_value", "right_value")
+    got = pairstats.first_differing_pairs(comp.left, comp.right, SEND_KEY, comp.columns, 5)
+    assert sorted(rows_of(got), key=repr) == sorted(rows_of(want), key=repr)
 
 
 def test_first_differing_pairs_of_a_hot_key(spark):
     # Made-up hot key: many repeated values, one value present on both sides.
     left = spark.createDataFrame([("h", str(i % 4)) for i in range(400)], "k string, v string")
     right = spark.createDataFrame([("h", "0")] * 300 + [("h", "5")] * 2, "k string, v string")
-    got = rows_of(pairstats.first_differing_pairs(left, right, ["k"], ["v"], 5, strategy="hybrid", light_limit=1))
+    got = rows_of(pairstats.first_differing_pairs(left, right, ["k"], ["v"], 5))
     assert [(r[1], r[3], r[4]) for r in got] == [(1, "0", "5"), (2, "0", "5"), (3, "0", "5"), (4, "0", "5"), (5, "0", "5")]
 
 

@@ -21,7 +21,7 @@ def physical_plan(df) -> str:
 
 def test_difference_plans_have_one_join_and_no_python(spark, folder):
     origin, staging = sent_tables(spark, folder)
-    comp = Comparison(origin, staging, SEND_KEY, strategy="join")
+    comp = Comparison(origin, staging, SEND_KEY)
     for df in (comp.diff_counts(), comp.column_diffs(), comp.diff_counts_by_key()):
         plan = physical_plan(df)
         assert len(JOINS.findall(plan)) == 1, plan

@@ -48,9 +48,8 @@ def test_pair_statistics_and_realignment_equal_brute_force(spark, left, right):
     schema = "k string, v1 string, v2 string"
     ldf, rdf = spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)
     want = brute_pairs(left, right)
-    for strategy, light in (("join", 32), ("hybrid", 1), ("hybrid", 0)):
-        got = pairstats.pair_stats(ldf, rdf, ["k"], ["v1", "v2"], strategy=strategy, light_limit=light, hot_limit=1)
-        assert {r[0]: tuple(r[1:]) for r in rows_of(got)} == want
+    got = pairstats.pair_stats(ldf, rdf, ["k"], ["v1", "v2"])
+    assert {r[0]: tuple(r[1:]) for r in rows_of(got)} == want
     comp = Comparison(ldf, rdf, ["k"])
     assert rows_of(comp.realigned_counts())[0] == brute_realigned(left, right)
     one_sided = Counter(rows_of(comp.left_only())) + Counter(rows_of(comp.right_only()))

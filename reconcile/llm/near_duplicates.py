@@ -37,16 +37,20 @@ def _text_shingles(block: Block, size: int) -> Iterator[np.ndarray]:
         yield shingles(own, min(size, len(own))) if len(own) else own
 
 
-def order_minhash(values: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN) -> np.ndarray:
-    """One number per draw, equal for texts that drew the same shingles in the same order."""
+def _told_apart(values: np.ndarray) -> np.ndarray:
+    """Shingle values mixed with their occurrence numbers, so that a first occurrence looks alike in all texts."""
     order = np.argsort(values, kind="stable")
     ranked = values[order]
     fresh = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-    if not fresh.all():
-        place = np.arange(len(values))
-        occurrence = np.empty(len(values), dtype=np.uint64)
-        occurrence[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
-        values = mix(values + occurrence * np.uint64(0x9E3779B97F4A7C15))
+    place = np.arange(len(values))
+    occurrence = np.empty(len(values), dtype=np.uint64)
+    occurrence[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
+    return mix(values + occurrence * np.uint64(0x9E3779B97F4A7C15))
+
+
+def order_minhash(values: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN) -> np.ndarray:
+    """One number per draw, equal for texts that drew the same shingles in the same order."""
+    values = _told_apart(values)
     drawn = min(drawn, len(values))
     out = np.empty(draws, dtype=np.uint64)
     for k in range(draws):

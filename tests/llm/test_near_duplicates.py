@@ -91,3 +91,11 @@ def test_odd_rows(spark):
     got = sorted(near_duplicates(docs).collect(), key=str)
     assert [tuple(r) for r in got] == [(1, 1, 2), (2, 1, 2), (None, None, 1), (None, None, 1)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_text_repeats_a_line(spark):
+    words = [f"w{i}" for i in range(120)]
+    once, twice = " ".join(words), " ".join(words[:60] + words[50:60] + words[60:])
+    docs = spark.createDataFrame([(1, once), (2, twice)], "doc_id long, text string")
+    assert brute_force([(1, once), (2, twice)]) == {1: 1, 2: 1}
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {1: 1, 2: 1}

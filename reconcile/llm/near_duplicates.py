@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +49,21 @@ def _told_apart(values: np.ndarray) -> np.ndarray:
     return mix(values + occurrence * np.uint64(0x9E3779B97F4A7C15))
 
 
-def order_minhash(values: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN) -> np.ndarray:
-    """One number per draw, equal for texts that drew the same shingles in the same order."""
+def order_minhash(values: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN, similarity: float = SIMILARITY) -> np.ndarray:
+    """One number per draw, equal for texts that drew the same shingles in the same order.
+
+    Similar texts that have at most ``drawn`` shingles in common always share
+    a number: each lists every choice of so few shingles that is large enough.
+    """
+    least = max(1, math.ceil(similarity * len(values) - 1e-9))
+    few = [
+        shingles(_told_apart(values[list(kept)]), size)[0]
+        for size in range(least, min(drawn, len(values)) + 1)
+        for kept in combinations(range(len(values)), size)
+    ]
+    if len(values) <= drawn:
+        return mix(np.unique(np.array(few, dtype=np.uint64)))
     values = _told_apart(values)
-    drawn = min(drawn, len(values))
     out = np.empty(draws, dtype=np.uint64)
     for k in range(draws):
         keyed = (values ^ np.uint64((k + 1) * 0x5851F42D4C957F2D % (1 << 64))) * np.uint64(0xDA942042E4DD58B5)
@@ -59,7 +71,7 @@ def order_minhash(values: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN) ->
         keyed *= np.uint64(0xBF58476D1CE4E5B9)
         chosen = np.sort(np.argpartition(keyed, drawn - 1)[:drawn])
         out[k] = shingles(values[chosen], drawn)[0] + np.uint64(k)
-    return mix(out)
+    return mix(np.unique(np.concatenate((out, np.array(few, dtype=np.uint64))))) if few else mix(out)
 
 
 def banded_matches(a: np.ndarray, b: np.ndarray, low: int, high: int) -> int:
@@ -116,7 +128,7 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     return banded_matches(a, b, missing - len(b), len(a) - missing) >= missing
 
 
-def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, drawn: int = DRAWN) -> DataFrame:
+def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, drawn: int = DRAWN, similarity: float = SIMILARITY) -> DataFrame:
     """Per document: two hashes of its words in order, and its draws; null without words."""
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -132,7 +144,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, dra
                 place = mix(np.arange(len(values), dtype=np.uint64))
                 same = tuple(int((mix(values + np.uint64(s)) * (place | np.uint64(1))).sum().view(np.int64)) for s in (1, 2))
                 if same not in known:
-                    known[same] = order_minhash(values, draws, drawn).view(np.int64)
+                    known[same] = order_minhash(values, draws, drawn, similarity).view(np.int64)
                 keys.append(known[same])
                 content.append(list(same))
         return pa.RecordBatch.from_arrays(
@@ -204,7 +216,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
     an id count as one document and are returned once.
     """
     docs = texts(docs)
-    sketched = materialized(sketches(docs, shingle_words), "sketches")
+    sketched = materialized(sketches(docs, shingle_words, similarity=similarity), "sketches")
     copies = materialized(
         sketched.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("class_id"), F.first("draws").alias("draws")),
         "copies",

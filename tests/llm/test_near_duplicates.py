@@ -99,3 +99,16 @@ def test_one_text_repeats_a_line(spark):
     docs = spark.createDataFrame([(1, once), (2, twice)], "doc_id long, text string")
     assert brute_force([(1, once), (2, twice)]) == {1: 1, 2: 1}
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {1: 1, 2: 1}
+
+
+def test_short_texts_with_one_word_more(spark):
+    rows = []
+    for n in (8, 9):
+        for k in range(20):
+            words = [f"w{n}-{k}-{i}" for i in range(n)]
+            rows += [" ".join(words), " ".join([*words, "more"] if k % 2 else ["more", *words])]
+    rows += ["a b a b a b a b", "b a b a b a b a b"]
+    rows = list(enumerate(rows))
+    assert all(i // 2 * 2 == c for i, c in brute_force(rows).items())
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == brute_force(rows)

@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconcile.llm.frames import map_batches, materialized, texts
@@ -26,7 +26,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 DRAWS = 24
 DRAWN = 5
-ROUNDS = 3
+LEADER_ROUNDS = 3
+PARITY_WORDS = 8
+#: What the second text of a pair calls its columns.
+OTHER = {"doc_id": "leader", "class_id": "leader_class", "size": "other_size", "parity": "other_parity"}
 
 
 def _text_shingles(block: Block, size: int) -> Iterator[np.ndarray]:
@@ -128,32 +131,53 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     return banded_matches(a, b, missing - len(b), len(a) - missing) >= missing
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of 64 * ``PARITY_WORDS`` bits.
+
+    Two texts differ in at most as many bits as they have unpaired shingles.
+    """
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_align(similarity: float) -> Column:
+    """False only for pairs that ``aligned`` would refuse, by their numbers of shingles and parities."""
+    a, b = F.col("size"), F.col("other_size")
+    differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_WORDS)), F.lit(0))
+    return (F.least(a, b) >= similarity * F.greatest(a, b) - 1e-6) & ((1 + similarity) * differing <= (1 - similarity) * (a + b) + 1e-6)
+
+
 def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, drawn: int = DRAWN, similarity: float = SIMILARITY) -> DataFrame:
-    """Per document: two hashes of its words in order, and its draws; null without words."""
+    """Per document: two hashes of its words in order, its draws, number of shingles and parities; null without words."""
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys: list[np.ndarray | None] = []
         content: list[list[int] | None] = []
-        known: dict[tuple[int, int], np.ndarray] = {}
+        sizes: list[int | None] = []
+        parity: list[np.ndarray | None] = []
+        known: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         for block in blocks(batch.column("text")):
             for values in _text_shingles(block, size):
                 if not len(values):
-                    keys.append(None)
-                    content.append(None)
+                    for column in (keys, content, sizes, parity):
+                        column.append(None)
                     continue
                 place = mix(np.arange(len(values), dtype=np.uint64))
                 same = tuple(int((mix(values + np.uint64(s)) * (place | np.uint64(1))).sum().view(np.int64)) for s in (1, 2))
                 if same not in known:
-                    known[same] = order_minhash(values, draws, drawn, similarity).view(np.int64)
-                keys.append(known[same])
+                    known[same] = order_minhash(values, draws, drawn, similarity).view(np.int64), parities(values)
+                keys.append(known[same][0])
+                parity.append(known[same][1])
+                sizes.append(len(values))
                 content.append(list(same))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(content, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-            names=["doc_id", "content", "draws"],
+            [batch.column("doc_id"), *(pa.array(c, pa.list_(pa.int64())) for c in (content, keys, parity)), pa.array(sizes, pa.int64())],
+            names=["doc_id", "content", "draws", "parity", "size"],
         )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs, scan, f"doc_id {id_type}, content array<long>, draws array<long>")
+    return map_batches(docs, scan, f"doc_id {id_type}, content array<long>, draws array<long>, parity array<long>, size long")
 
 
 def _verified(pairs: DataFrame, words: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -207,9 +231,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
     Documents with the same words in the same order are always in one class.
     Others are linked if their word shingles align to at least ``similarity``
     (paired shingles over all shingles of both).  Each group of texts with an
-    equal draw is compared with one leader, so the work grows with the rows
-    and not with the pairs; where a group still spans several classes, other
-    leaders follow for ``ROUNDS`` rounds.
+    equal draw is first compared with one leader after another, which joins
+    most of its near copies at little cost.  Then all texts of a group that
+    are still in different classes are compared with each other, so every
+    similar pair with an equal draw ends in one class.  Pairs whose sizes or
+    parities rule out the similarity need no alignment.
 
     A document without words, null texts included, is a class of its own, and
     so is a row without an id (class_id null, class_size 1).  Rows that repeat
@@ -218,31 +244,32 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
     docs = texts(docs)
     sketched = materialized(sketches(docs, shingle_words, similarity=similarity), "sketches")
     copies = materialized(
-        sketched.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("class_id"), F.first("draws").alias("draws")),
+        sketched.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("class_id"), *(F.first(c).alias(c) for c in ("draws", "parity", "size"))),
         "copies",
     )
-    draws = copies.select(F.col("class_id").alias("doc_id"), F.explode("draws").alias("draw"))
+    draws = copies.select(F.col("class_id").alias("doc_id"), "parity", "size", F.explode("draws").alias("draw"))
     groups = draws.groupBy("draw").agg(F.count("*").alias("n")).where("n > 1").select("draw")
-    members = materialized(draws.join(groups, "draw").distinct(), "members")
+    members = materialized(draws.join(groups, "draw"), "members")
     words = materialized(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "member-texts")
     links = None
     classes = members.select("doc_id", F.col("doc_id").alias("class_id")).distinct()
-    for turn in range(ROUNDS):
+    for turn in range(LEADER_ROUNDS + 1):
         placed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        leaders = placed.groupBy("draw").agg(
-            F.min_by(F.struct(F.col("doc_id").alias("leader"), F.col("class_id").alias("leader_class")), F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id")).alias("l")
-        )
-        pairs = (
-            placed.join(leaders.select("draw", "l.*"), "draw")
-            .where("class_id != leader_class")
-            .select("doc_id", "leader")
-            .distinct()
-        )
-        found = materialized(_verified(pairs, words, shingle_words, similarity), "verified")
-        if not found.limit(1).count():
-            break
-        links = found if links is None else links.unionByName(found)
-        classes = connected(links)
+        leader = F.struct(*(F.col(c).alias(name) for c, name in OTHER.items()))
+        leaders = placed.groupBy("draw").agg(F.min_by(leader, F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id")).alias("l")).select("draw", "l.*")
+        if turn < LEADER_ROUNDS:
+            pairs = placed.join(leaders, (placed["draw"] == leaders["draw"]) & (F.col("class_id") != F.col("leader_class")) & _may_align(similarity))
+        else:
+            # Of two texts in different classes, one at least is outside the leader's class.
+            main = leaders.select("draw", F.col("leader_class").alias("main"))
+            strays = placed.join(main, "draw").where("class_id != main")
+            others = placed.select(F.col("draw").alias("other_draw"), leader.alias("l")).select("other_draw", "l.*")
+            once = (F.col("leader_class") == F.col("main")) | (F.col("doc_id") < F.col("leader"))
+            pairs = strays.join(others, (F.col("draw") == F.col("other_draw")) & (F.col("class_id") != F.col("leader_class")) & once & _may_align(similarity))
+        found = materialized(_verified(pairs.select("doc_id", "leader").distinct(), words, shingle_words, similarity), "verified")
+        if found.limit(1).count():
+            links = found if links is None else links.unionByName(found)
+            classes = connected(links)
     near = classes.select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("joined"))
     joined = (
         sketched.where("doc_id is not null")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from reconcile.llm.near_duplicates import aligned, banded_matches, near_duplicates
+from reconcile.llm.near_duplicates import aligned, banded_matches, near_duplicates, parities
 
 
 def longest_common(a, b):
@@ -112,3 +112,45 @@ def test_short_texts_with_one_word_more(spark):
     assert all(i // 2 * 2 == c for i, c in brute_force(rows).items())
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == brute_force(rows)
+
+
+def form_letters():
+    """120 pairs of similar texts; texts of different pairs are a little too far apart."""
+    rng = random.Random(23)
+    form = [f"w{i}" for i in range(200)]
+
+    def edited(words, places):
+        return [f"x{rng.randrange(10**9)}" if i in places else w for i, w in enumerate(words)]
+
+    out = []
+    for _ in range(120):
+        places = rng.sample(range(10, 190, 6), 5)
+        first = edited(form, places[:1])
+        out += [edited(first, places[1:3]), edited(first, places[3:])]
+    return [(i, " ".join(t)) for i, t in enumerate(out)]
+
+
+def test_every_pair_with_an_equal_draw_is_compared(spark):
+    rows = form_letters()
+    numbers = {w: k for k, w in enumerate(sorted({s for _, t in rows for s in shingle_list(t)}))}
+    lists = [np.array([numbers[s] for s in shingle_list(t)], np.uint64) for _, t in rows]
+    similar = [(i, j) for j in range(len(rows)) for i in range(j) if aligned(lists[i], lists[j])]
+    assert {(i, i + 1) for i in range(0, len(rows), 2)} <= set(similar)
+    want = list(range(len(rows)))
+    for _ in rows:
+        before = list(want)
+        for i, j in similar:
+            want[i] = want[j] = min(want[i], want[j])
+        if want == before:
+            break
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == dict(enumerate(want))
+
+
+def test_parities_differ_in_no_more_bits_than_unpaired_shingles():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        a = rng.integers(0, 1 << 60, rng.integers(1, 900)).astype(np.uint64)
+        b = np.concatenate((a[rng.random(len(a)) < 0.8], rng.integers(0, 1 << 60, 9).astype(np.uint64)))
+        bits = sum(int(x).bit_count() for x in (parities(a) ^ parities(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))

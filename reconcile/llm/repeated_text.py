@@ -71,7 +71,7 @@ def _runs(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _window_runs(docs: DataFrame, length: int) -> DataFrame:
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, starts, sizes, buckets, contexts, loops = [], [], [], [], [], []
-        for block in blocks(batch.column(1)):
+        for block in blocks(batch.column("text")):
             first, last, bucket, loop = _runs(block, length)
             row = np.searchsorted(block.offsets, first, side="right") - 1
             rows.append(row + block.first)
@@ -84,18 +84,18 @@ def _window_runs(docs: DataFrame, length: int) -> DataFrame:
             rows = starts = sizes = buckets = contexts = loops = [np.zeros(0, np.int64)]
         return pa.RecordBatch.from_arrays(
             [
-                batch.column(0).take(pa.array(np.concatenate(rows))),
+                *(batch.column(c).take(pa.array(np.concatenate(rows))) for c in ("doc_id", "nameless")),
                 pa.array(np.concatenate(starts).astype(np.int64)),
                 pa.array(np.concatenate(sizes).astype(np.int32)),
                 pa.array(np.concatenate(buckets).view(np.int64)),
                 pa.array(np.concatenate(contexts).view(np.int64)),
                 pa.array(np.concatenate(loops).astype(np.int32)),
             ],
-            names=["doc_id", "start", "windows", "bucket", "context", "loops"],
+            names=["doc_id", "nameless", "start", "windows", "bucket", "context", "loops"],
         )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs, scan, f"doc_id {id_type}, start long, windows int, bucket long, context long, loops int")
+    return map_batches(docs, scan, f"doc_id {id_type}, nameless string, start long, windows int, bucket long, context long, loops int")
 
 
 def refine(pieces: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
@@ -194,24 +194,28 @@ def repeated_spans(docs: DataFrame, length: int = 200, in_place: int = REFINED_I
 
     ``docs`` has doc_id and text.  Spans of a text may overlap.  A bucket with
     more than ``in_place`` different surroundings is counted window by window
-    over many tasks instead of being refined in one.
+    over many tasks instead of being refined in one.  Rows without an id are
+    told apart by a hash of their text.
     """
+    docs = docs.select("doc_id", "text", F.when(F.col("doc_id").isNull(), F.sha2(F.col("text").cast("binary"), 256)).alias("nameless"))
     runs = materialized(_window_runs(docs, length), "window-runs")
     met_again = runs.groupBy("bucket").agg(F.sum(F.col("loops") + 1).alias("n")).where("n > 1").select("bucket")
     runs = materialized(runs.join(met_again, "bucket", "left_semi"), "shared-runs")
     contexts = materialized(
         runs.groupBy("bucket", "context")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows", "loops")).alias("one")),
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "nameless", "start", "windows", "loops")).alias("one")),
         "window-contexts",
     )
     shared = runs.join(contexts.where("copies > 1").select("bucket", "context"), ["bucket", "context"], "left_semi")
     whole = shared.select("doc_id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
     kinds = contexts.groupBy("bucket").agg(F.sum(F.col("one.loops") + 1).alias("kinds")).where("kinds > 1")
     wanted = contexts.join(kinds, "bucket").select("bucket", "copies", "kinds", "one.*")
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "bucket", "copies", "kinds")).alias("places"))
+    places = wanted.groupBy("doc_id", "nameless").agg(F.collect_list(F.struct("start", "windows", "bucket", "copies", "kinds")).alias("places"))
     cut = F.col("text").cast("binary")
+    named = docs.join(places.drop("nameless"), "doc_id").select("doc_id", "text", "places")
+    unnamed = docs.where("doc_id is null").join(places.where("doc_id is null").drop("doc_id"), "nameless").select("doc_id", "text", "places")
     pieces = (
-        docs.join(places, "doc_id")
+        named.unionByName(unnamed)
         .select("doc_id", "text", F.explode("places").alias("p"))
         .select("doc_id", "p.*", F.substring(cut, (F.col("p.start") + 1).cast("int"), F.col("p.windows") + (length - 1)).alias("bytes"))
         .drop("windows")

@@ -44,3 +44,18 @@ def test_equals_brute_force(spark, length, in_place):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("in_place", [10_000, 1])
+def test_rows_without_an_id_count_as_occurrences(spark, in_place):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7)))
+    passage, other = (" ".join(word() for _ in range(60)) for _ in range(2))
+    around = lambda text: f"{' '.join(word() for _ in range(20))} {text} {' '.join(word() for _ in range(20))}"
+    texts = [around(passage), around(other), around(word()), around(passage), around(other), around(other)]
+    ids = [1, 2, 3, None, None, None]
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string").repartition(2)
+    got = {r[0]: tuple(r[1:]) for r in digest(without_repeats(docs, 200, in_place)).collect() if r[0] is not None}
+    want = brute_force(list(enumerate(texts, 1)), 200)
+    assert want[1][1] >= 200 and want[2][1] >= 200
+    assert got == {i: want[i] for i in (1, 2, 3)}

@@ -5,8 +5,8 @@ numbers in their usual forms.  The random field reads the stretches of words
 that hold digits or an @.  It scores whole candidate spans of a few words by
 their features (shape, groups of digits, checksums) and picks the best
 division of a stretch into spans and plain words with one pass of dynamic
-programming.  It learns from pattern matches in a sample of the corpus, from
-other spellings of these and from everyday numbers.
+programming.  It learns from pattern matches of the whole corpus, some of each
+kind, from other spellings of these and from everyday numbers.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconcile.llm.frames import map_batches, texts
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 2_000
+#: Different pattern matches of each kind that the random field learns from.
+EXAMPLES = 500
 SPAN_WORDS = 5
 WORD_CHARS = 80
 PASSES = 12
@@ -201,20 +202,16 @@ def _everyday_number(rng: random.Random) -> str:
     ])
 
 
-def fit(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> SpanModel:
-    """Learn from at most ``sample_documents`` documents with pattern matches, drawn by a hash of their texts."""
+def fit(docs: DataFrame, examples_per_kind: int = EXAMPLES) -> SpanModel:
+    """Learn from the pattern matches in all documents: of each kind at most ``examples_per_kind`` different ones, drawn by hash."""
 
-    def lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out: list[list] = [[], []]
-        for text in batch.column("text").to_pylist():
-            for start, kind, end in pattern_spans(text):
-                if end - start <= WORD_CHARS:
-                    out[0].append(kind)
-                    out[1].append(text[start:end])
-        return pa.RecordBatch.from_arrays([pa.array(out[0], pa.int32()), pa.array(out[1], pa.string())], names=["kind", "span"])
-
-    marked = texts(docs).where(F.col("text").rlike("@[A-Za-z0-9-]+[.]|[0-9]{3}")).orderBy(F.xxhash64("text"), "doc_id").select("text")
-    matches = map_batches(marked.limit(sample_documents), lines, "kind int, span string").distinct().orderBy("kind", "span").collect()
+    def matched(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = {(kind, text[start:end]) for text in batch.column("text").to_pylist() for start, kind, end in pattern_spans(text) if end - start <= WORD_CHARS}
+        return pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()), pa.array([s for _, s in found], pa.string())], names=["kind", "span"])
+
+    different = map_batches(texts(docs).select("text"), matched, "kind int, span string").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("span"), "span"))
+    matches = different.withColumn("place", place).where(F.col("place") <= examples_per_kind).orderBy("kind", "span").collect()
     rng = random.Random(0)
     examples = []
     for row in matches:

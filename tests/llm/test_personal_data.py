@@ -47,3 +47,10 @@ def test_model_adds_other_spellings_and_no_plain_numbers(spark):
     assert got[2].spans == got[4].spans == got[None].spans == got[5].spans == ""
     assert got[1].n_phone == 0
     assert find(docs.limit(0)).count() == 0
+
+
+def test_model_learns_from_rare_matches(spark):
+    docs = spark.createDataFrame(made_up_documents(), "doc_id long, text string, spans string").select("doc_id", "text")
+    plain = spark.range(1000, 201_000).selectExpr("id as doc_id", "concat('order ', id, ' is on its way') as text")
+    new = spark.createDataFrame([(1, "call (415) 555-0134 now")], docs.schema)
+    assert [r.spans for r in digest(find(new, fit(plain.union(docs)))).collect()] == ["phone:5:19"]

@@ -41,6 +41,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _MARKED = re.compile(r"[0-9@]\S*")
+_PART = re.compile(r"[^\s\"',:;=&/|<>{}\[\]]+")
+_NUMBER = r"[+(]{0,2}[0-9](?:[-.()+]{0,2}[0-9])*\)?"
+_NUMBERS = re.compile(_NUMBER)
+_ADDRESSES_AND_NUMBERS = re.compile(rf"[\w.%+-]{{1,64}}+@[\w.-]+|{_NUMBER}")
 
 Span = tuple[int, int, int]
 
@@ -80,28 +84,33 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def _pieces(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The numbers and addresses in a long word, such as JSON, a URL or a sentence in a script without spaces."""
+    for part in _PART.finditer(text, start, end):
+        for m in (_ADDRESSES_AND_NUMBERS if "@" in part[0] else _NUMBERS).finditer(text, *part.span()):
+            yield m.start(), m.end() - (m[0][-1] == ")" and "(" not in m[0])
+
+
 def stretches(text: str) -> list[list[tuple[int, int]]]:
-    """Neighbouring words with a digit or an @, as (start, end) without outer punctuation; overlong words end a stretch."""
+    """Neighbouring words with a digit or an @, as (start, end) without outer punctuation; overlong words are cut into pieces."""
     found: list[list[tuple[int, int]]] = []
     reach = -2
     for m in _MARKED.finditer(text):
         start, least = m.start(), max(reach, m.start() - WORD_CHARS, 0)
         while start > least and not text[start - 1].isspace():
             start -= 1
-        end = m.end()
-        if end - start > WORD_CHARS:
-            reach = -2
-            continue
-        near = found and 0 <= start - reach <= 1
-        reach = end
-        while end > start and text[end - 1] in ".,;:!?\"'>]}":
-            end -= 1
-        while start < end and text[start] in "\"'<[{":
-            start += 1
-        if near:
-            found[-1].append((start, end))
-        else:
-            found.append([(start, end)])
+        whole = m.end() - start <= WORD_CHARS
+        for start, end in [(start, m.end())] if whole else _pieces(text, start, m.end()):
+            near = found and start == reach + 1 and text[reach].isspace()
+            reach = end
+            while end > start and text[end - 1] in ".,;:!?\"'>]}":
+                end -= 1
+            while start < end and text[start] in "\"'<[{":
+                start += 1
+            if near:
+                found[-1].append((start, end))
+            else:
+                found.append([(start, end)])
     return found
 
 

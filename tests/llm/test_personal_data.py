@@ -54,3 +54,20 @@ def test_model_learns_from_rare_matches(spark):
     plain = spark.range(1000, 201_000).selectExpr("id as doc_id", "concat('order ', id, ' is on its way') as text")
     new = spark.createDataFrame([(1, "call (415) 555-0134 now")], docs.schema)
     assert [r.spans for r in digest(find(new, fit(plain.union(docs)))).collect()] == ["phone:5:19"]
+
+
+def test_long_words_are_searched_in_pieces(spark):
+    docs = spark.createDataFrame(made_up_documents(), "doc_id long, text string, spans string")
+    # Made-up records; the numbers belong to nobody.
+    filler = '"note":"' + "nothing-to-see-" * 8 + '"'
+    long = [
+        f'{{{filler},"phone":"415-555-0199",{filler}}}',
+        f'{{{filler},"phone":"(415) 555-0134",{filler}}}',
+        "https://example.com/find?" + "page=next&" * 10 + "call=415-555-0199&sort=up",
+        "今天天气很好" * 15 + "请致电415-555-0199联系我们" + "谢谢" * 9,
+    ]
+    new = spark.createDataFrame([(i, t, "x") for i, t in enumerate(long)], docs.schema)
+    got = {r.doc_id: r.spans for r in digest(find(new, fit(docs))).collect()}
+    for i, text in enumerate(long):
+        number = "(415) 555-0134" if i == 1 else "415-555-0199"
+        assert got[i] == f"phone:{text.index(number)}:{text.index(number) + len(number)}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconcile.llm import near_duplicates as near
-from reconcile.llm import contamination, conversations, packing, personal_data, quality, repeated_text, secret_scan, token_count, toxicity
+from reconcile.llm import contamination, conversations, packing, page_text, personal_data, quality, repeated_text, secret_scan, token_count, toxicity
 from reconcile.llm.frames import read
 
 
@@ -56,7 +56,6 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(read(spark, folder, "documents"))
 
 
-
 def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Render every logged conversation that no longer one continues."""
     return conversations.render(conversations.maximal(read(spark, folder, "conversations")))
@@ -65,3 +64,8 @@ def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Find personal data in every document."""
     return personal_data.digest(personal_data.find(read(spark, folder, "documents")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return page_text.extract(read(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")

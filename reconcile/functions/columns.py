@@ -87,6 +87,21 @@ def value_key(text: Column) -> Column:
     return F.concat(F.when(text.isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(text, F.lit("")))
 
 
+def row_digest(values: Sequence[tuple[Column, T.DataType]]) -> Column:
+    """32 bytes that are equal for rows whose values are all null-safely equal, and for no others in practice.
+
+    Each text goes in with its length and nulls with a mark of their own, so
+    no two rows run together into the same bytes.
+    """
+
+    def part(column: Column, dtype: T.DataType) -> Column:
+        # Local time text would repeat when clocks are set back.
+        text = F.unix_micros(column).cast("string") if isinstance(dtype, T.TimestampType) else as_text(column, dtype)
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(F.lit(""), *[part(*v) for v in values]), 256))
+
+
 def count_true(condition: Column) -> Column:
     """Number of rows where ``condition`` holds, as a non-null bigint."""
     return F.coalesce(F.sum(F.when(condition, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")

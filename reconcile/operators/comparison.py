@@ -33,6 +33,8 @@ from reconcile.operators.tables import max_rows_per_key
 
 RESERVED = {"side", "position", "column_name", "left_value", "right_value", "is_diff", "pairs", "any_diff"}
 
+TOTALS = ["left_rows", "right_rows", "matched_pairs", "left_only_rows", "right_only_rows", "differing_pairs", "changed_keys", "unmatched_keys"]
+
 
 class Comparison:
     """Two tables, their key and the columns to compare.
@@ -244,6 +246,14 @@ class Comparison:
         """
         return pairstats.pair_stats(self.left, self.right, self.keys, self.columns, by=by)
 
+    def key_pairs(self) -> DataFrame:
+        """Per shared key: ``pairs`` and ``any_diff`` alone, which takes no join."""
+        return pairstats.key_pairs(self.left, self.right, self.keys, self.columns)
+
+    def value_rewrites(self) -> DataFrame:
+        """Which left value turns into which other right value, and how consistently."""
+        return pairstats.value_rewrites(self.left, self.right, self.keys, self.columns)
+
     def diff_counts(self) -> DataFrame:
         """One row: ``<c>_diff`` = number of pairs differing in c (0 when none)."""
         if not self.columns:
@@ -270,11 +280,11 @@ class Comparison:
 
     def changed_keys(self) -> DataFrame:
         """Distinct keys with at least one pair differing in some column."""
-        return self.key_stats().where(F.col("any_diff") > 0).select(*[col(k) for k in self.keys])
+        return self.key_pairs().where(F.col("any_diff") > 0).select(*[col(k) for k in self.keys])
 
     def clean_keys(self) -> DataFrame:
         """Distinct matched keys none of whose pairs differs."""
-        return self.key_stats().where(F.col("any_diff") == 0).select(*[col(k) for k in self.keys])
+        return self.key_pairs().where(F.col("any_diff") == 0).select(*[col(k) for k in self.keys])
 
     def wide_diff(self) -> DataFrame:
         """Differing pairs as one wide table.
@@ -458,21 +468,12 @@ class Comparison:
         left_rows, right_rows, matched_pairs, left_only_rows, right_only_rows,
         differing_pairs, changed_keys and unmatched_keys.
         """
-        stats = self.key_stats().agg(
+        stats = self.key_pairs().agg(
             F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("matched_pairs"),
             F.coalesce(F.sum("any_diff"), F.lit(0)).cast("bigint").alias("differing_pairs"),
             count_true(F.col("any_diff") > 0).alias("changed_keys"),
         )
-        return _one_row(self.presence_counts(), stats).select(
-            "left_rows",
-            "right_rows",
-            "matched_pairs",
-            "left_only_rows",
-            "right_only_rows",
-            "differing_pairs",
-            "changed_keys",
-            "unmatched_keys",
-        )
+        return _one_row(self.presence_counts(), stats).select(*TOTALS)
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ value here, because null equals null).  The same holds for whole rows.
 Every key takes the same plan, however often it repeats:
 
 1. ``equal_rows`` folds both tables in one aggregate into one row per key and
-   distinct row content, with its count on each side;
+   distinct row content, with its count on each side.  A digest stands for the
+   content, so whole rows are not shuffled;
 2. from these, one aggregate per key gives the pairs and how many differ;
-3. only keys with a difference are unfolded into single values
-   (``changed_values``).  Two copies of one table agree on most keys, so this
-   part is small.
+3. only the rows of keys with a difference are read again and unfolded into
+   single values (``changed_values``).  Two copies of one table agree on most
+   keys, so this part is small.
 
 All aggregates combine before they shuffle.  Steps 1 and 3 shuffle by content
 as well as key, so a key that holds a third of all rows spreads over many tasks.
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reconcile.functions.columns import all_present, as_text, col, comparable
+from reconcile.functions.columns import all_present, as_text, col, comparable, row_digest, value_key
 
 SAMPLING_BLOCK = 500_000_000
 
@@ -43,22 +44,33 @@ def _total(column: Column) -> Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
 
 
-def equal_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key and distinct content: ``_k<i>``, ``_c<j>`` and its rows on each side, ``_l`` and ``_r``.
+def _side(df: DataFrame, keys: Sequence[str], columns: Sequence[str], l: int, r: int) -> DataFrame:
+    """The rows with a full key: ``_k<i>``, ``_c<j>`` and how often they count for either side, ``_l`` and ``_r``."""
+    return df.where(all_present(keys)).select(
+        *[col(k).alias(n) for k, n in zip(keys, _names("_k", keys))],
+        *[comparable(col(c), df.schema[c].dataType).alias(n) for c, n in zip(columns, _names("_c", columns))],
+        F.lit(l).cast("bigint").alias("_l"),
+        F.lit(r).cast("bigint").alias("_r"),
+    )
 
-    Rows with a null key part never pair and are left out.
-    """
 
-    def side(df: DataFrame, l: int, r: int) -> DataFrame:
-        return df.where(all_present(keys)).select(
-            *[col(k).alias(n) for k, n in zip(keys, _names("_k", keys))],
-            *[comparable(col(c), df.schema[c].dataType).alias(n) for c, n in zip(columns, _names("_c", columns))],
-            F.lit(l).cast("bigint").alias("_l"),
-            F.lit(r).cast("bigint").alias("_r"),
-        )
+def _rows(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return _side(left, keys, columns, 1, 0).unionByName(_side(right, keys, columns, 0, 1))
+
+
+def _sums() -> list[Column]:
+    return [F.sum("_l").alias("_l"), F.sum("_r").alias("_r")]
+
 
-    both = side(left, 1, 0).unionByName(side(right, 0, 1))
-    return both.groupBy(*_names("_k", keys), *_names("_c", columns)).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+def equal_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """One row per key and distinct content: ``_k<i>``, ``_content``, its rows on each side, ``_l`` and ``_r``.
+
+    Rows with a null key part never pair and are left out.  The ``kept``
+    columns stay readable, as ``_c<j>``.
+    """
+    rows = _rows(left, right, keys, columns)
+    content = row_digest([(F.col(c), rows.schema[c].dataType) for c in _names("_c", columns)])
+    return rows.groupBy(*_names("_k", keys), content.alias("_content"), *[f"_c{list(columns).index(c)}" for c in kept]).agg(*_sums())
 
 
 def _per_key(rows: DataFrame, K: Sequence[str]) -> DataFrame:
@@ -68,16 +80,32 @@ def _per_key(rows: DataFrame, K: Sequence[str]) -> DataFrame:
     return sums.where(pairs > 0).select(*K, pairs.alias("pairs"), (pairs - F.col("_same")).alias("any_diff"))
 
 
-def changed_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The values of keys with a difference: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``."""
+def key_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The key columns, ``pairs`` and ``any_diff`` of every key on both sides, without a join."""
     K = _names("_k", keys)
-    changed = _per_key(rows, K).where("any_diff > 0").select(*K)
+    return _per_key(equal_rows(left, right, keys, columns), K).withColumnsRenamed(dict(zip(K, keys)))
+
+
+def _values(rows: DataFrame, K: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Rows unfolded into single values and counted: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``.
+
+    The key is grouped as one struct.  Spark then doesn't take the rows for
+    grouped already after a join on the key, and deals them by value too.
+    """
     cells = F.array(
         *[F.struct(F.lit(j).alias("_column"), as_text(F.col(c), rows.schema[c].dataType).alias("_value")) for j, c in enumerate(_names("_c", columns))]
     )
-    # An inner join: Catalyst would move a semi join below the fold of equal rows.
-    unfolded = rows.join(changed, K).select(*K, "_l", "_r", F.inline(cells))
-    return unfolded.groupBy(*K, "_column", "_value").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    key = [F.struct(*K).alias("_key")] if K else []
+    single = rows.select(*key, "_l", "_r", F.inline(cells))
+    counted = single.groupBy(*(["_key"] if K else []), "_column", "_value").agg(*_sums())
+    return counted.select(*(["_key.*"] if K else []), "_column", "_value", "_l", "_r")
+
+
+def changed_values(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The values of keys with a difference: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``."""
+    K = _names("_k", keys)
+    changed = _per_key(equal_rows(left, right, keys, columns), K).where("any_diff > 0").select(*K)
+    return _values(_rows(left, right, keys, columns).join(changed, K), K, columns)
 
 
 def _column_name(columns: Sequence[str]) -> Column:
@@ -103,7 +131,7 @@ def pair_stats(
         # A column's equal pairs come off the pairs of the changed keys.
         equal = F.col("_l") * F.col("_r")
         parts = parts.unionByName(
-            changed_values(rows, keys, columns)
+            changed_values(left, right, keys, columns)
             .where("_l > 0 and _r > 0")
             .select(
                 *B,
@@ -124,7 +152,7 @@ def pair_counts_by_left_value(
 ) -> DataFrame:
     """Pairs per ``form`` of the left row's value in a compared column: ``name``, ``pairs``, ``any_diff``."""
     K = _names("_k", keys)
-    rows = equal_rows(left, right, keys, columns)
+    rows = equal_rows(left, right, keys, columns, kept=[column])
     value = F.when(F.col("_l") > 0, form(F.col(f"_c{list(columns).index(column)}")))
     folded = rows.groupBy(*K, value.alias(name)).agg(
         F.sum("_l").alias("_m"), F.sum("_r").alias("_n"), F.sum(F.col("_l") * F.col("_r")).alias("_same")
@@ -142,7 +170,7 @@ def equal_form_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], col
     with a null value do not count.  Returns column_name and form_pairs, one
     row per column with such a pair.
     """
-    values = changed_values(equal_rows(left, right, keys, columns), keys, columns).where("_value is not null")
+    values = changed_values(left, right, keys, columns).where("_value is not null")
     forms = (
         values.withColumn("_form", form(F.col("_value")))
         .groupBy(*_names("_k", keys), "_column", "_form")
@@ -151,6 +179,33 @@ def equal_form_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], col
     return forms.where("_pairs > 0").groupBy("_column").agg(_total(F.col("_pairs")).alias("form_pairs")).select(_column_name(columns), "form_pairs")
 
 
+def value_rewrites(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Which left value meets which other right value, and how often.
+
+    Columns: column_name, left_value, right_value, ``pairs`` (those with just
+    these two values) and ``left_pairs`` (all pairs with that left value in
+    the column, equal ones too).  Null is a value of its own.  Values combine
+    once per key however many rows hold them, so no pair of rows is built.
+    """
+    K = _names("_k", keys)
+    values = changed_values(left, right, keys, columns)
+    before = values.where("_l > 0").select(*K, "_column", F.col("_value").alias("left_value"), "_l")
+    after = values.where("_r > 0").select(*K, "_column", F.col("_value").alias("right_value"), "_r")
+    changes = (
+        before.join(after, [*K, "_column"])
+        .where("not left_value <=> right_value")
+        .groupBy("_column", "left_value", "right_value")
+        .agg(_total(F.col("_l") * F.col("_r")).alias("pairs"))
+        .withColumn("_known", value_key(F.col("left_value")))
+    )
+    # A left row forms as many pairs as its key has rows on the right.
+    partners = right.where(all_present(keys)).groupBy(*[col(k).alias(n) for k, n in zip(keys, K)]).agg(F.count("*").alias("_partners"))
+    met = _side(left, keys, columns, 1, 0).join(partners, K).withColumn("_l", F.col("_partners"))
+    totals = _values(met, [], columns)
+    known = totals.select("_column", value_key(F.col("_value")).alias("_known"), F.col("_l").alias("left_pairs"))
+    return changes.join(known, ["_column", "_known"]).select(_column_name(columns), "left_value", "right_value", "pairs", "left_pairs")
+
+
 def sampled_pair_counts(
     left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], fraction: float, seed: int
 ) -> DataFrame:
@@ -207,7 +262,7 @@ def first_differing_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]
     combination as often as its pairs occur but at most k times.
     """
     K, k = _names("_k", keys), per_column
-    values = changed_values(equal_rows(left, right, keys, columns), keys, columns)
+    values = changed_values(left, right, keys, columns)
 
     def smallest(count: str, name: str) -> DataFrame:
         order = Window.partitionBy(*K, "_column").orderBy(F.col("_value").asc_nulls_first())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reconcile.operators import key_trial as trial
 from reconcile.operators.tables import key_count_diffs
 from reconcile.plans.comparison_sql import PairSQL
 from reconcile.plans.feeds import BOUNCE_ORIGIN, BOUNCE_RENAMES, BOUNCE_STAGING, SEND_KEY, bounce_comparison, bounce_tables
@@ -26,6 +27,15 @@ def reconcile_report(spark: SparkSession, folder: str) -> DataFrame:
     return publish_report(spark, bounce_comparison(spark, folder).report(), "bounce_report")
 
 
+#: Keys on which the bounce copies might be paired, from loose to strict.
+CANDIDATE_KEYS = [["SubscriberID"], SEND_KEY, [*SEND_KEY, "IsUnique"], [*SEND_KEY, "Domain", "IsUnique"]]
+
+
+def key_trial(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each candidate key pairs the bounce copies, to choose the one to reconcile on."""
+    return trial.key_trial(*bounce_tables(spark, folder), CANDIDATE_KEYS)
+
+
 def diff_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One row: differing bounce pairs per compared column."""
     return bounce_comparison(spark, folder).diff_counts()
@@ -142,3 +152,8 @@ BOUNCE_KEY_COUNT_AUDIT = _BOUNCE.key_count_audit()
 BOUNCE_DOUBLE_CHECK = _BOUNCE.double_check()
 BOUNCE_DIFF_EXPORT = _BOUNCE.diff_export()
 BOUNCE_REALIGNED_COMPARE = _BOUNCE.realigned()
+
+BOUNCE_KEY_TRIAL = "\nUNION ALL ".join(
+    f"SELECT * FROM ({PairSQL(f'(SELECT * RENAME ({_RENAMED}) FROM bounce_origin)', 'bounce_staging', k, [c for c in [*SEND_KEY, *BOUNCE_COMPARED] if c not in k], []).key_trial()})"
+    for k in CANDIDATE_KEYS
+)

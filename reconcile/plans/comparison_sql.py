@@ -145,3 +145,32 @@ class PairSQL:
             f"(SELECT count(*) FROM (SELECT DISTINCT {k} FROM (SELECT {ko} FROM o0 o WHERE NOT EXISTS (SELECT 1 FROM s0 s WHERE {self.on}) "
             f"UNION ALL SELECT {ks} FROM s0 s WHERE NOT EXISTS (SELECT 1 FROM o0 o WHERE {self.on})))) AS unmatched_keys"
         )
+
+    def value_rewrites(self) -> str:
+        parts = "\nUNION ALL ".join(
+            f"SELECT '{c}' AS column_name, o.{c} AS left_value, s.{c} AS right_value, count(*) AS pairs, "
+            f"CAST(sum(count(*)) OVER (PARTITION BY o.{c}) AS BIGINT) AS left_pairs {self.pairs} GROUP BY o.{c}, s.{c}"
+            for c in self.compared
+        )
+        return f"{self.with_} SELECT * FROM ({parts}) WHERE left_value IS DISTINCT FROM right_value"
+
+    def profiles(self) -> str:
+        one = lambda what, table, c: f"(SELECT {what.format(c=c)} FROM {table})"
+        parts = "\nUNION ALL ".join(
+            f"SELECT '{c}' AS column_name, {one('count(*) FILTER ({c} IS NULL)', 'o0', c)} AS left_nulls, {one('count(*) FILTER ({c} IS NULL)', 's0', c)} AS right_nulls, "
+            f"{one('count(DISTINCT {c})', 'o0', c)} AS left_distinct, {one('count(DISTINCT {c})', 's0', c)} AS right_distinct, "
+            f"(SELECT count(DISTINCT {c}) FROM o0 WHERE {c} IN (SELECT {c} FROM s0)) AS shared_distinct, "
+            f"{one('min({c})', 'o0', c)} AS left_min, {one('min({c})', 's0', c)} AS right_min, {one('max({c})', 'o0', c)} AS left_max, {one('max({c})', 's0', c)} AS right_max"
+            for c in [*self.key, *self.compared]
+        )
+        return f"{self.with_} {parts}"
+
+    def key_trial(self) -> str:
+        """Figures of this key; every other compared column counts for a difference."""
+        differs = " OR ".join(self._diff(c) for c in self.compared)
+        lone = lambda a, b: f"(SELECT count(*) FROM {a}0 {a} WHERE NOT EXISTS (SELECT 1 FROM {b}0 {b} WHERE {self.on}))"
+        return (
+            f"{self.with_} SELECT {self.key} AS key_columns, (SELECT count(*) {self.pairs}) AS matched_pairs, {lone('o', 's')} AS left_only_rows, "
+            f"{lone('s', 'o')} AS right_only_rows, (SELECT count(*) FROM (SELECT 1 {self.pairs} GROUP BY {', '.join('o.' + k for k in self.key)} HAVING count(*) > 1)) AS repeated_keys, "
+            f"(SELECT count(*) {self.pairs} WHERE {differs}) AS differing_pairs"
+        )

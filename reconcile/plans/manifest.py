@@ -10,21 +10,27 @@ dataset's comparison runs as its own distributed job.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcile.operators.comparison import Comparison
+from reconcile.operators.column_profiles import compare_profiles
+from reconcile.operators.comparison import TOTALS, Comparison
 from reconcile.operators.schema import SchemaError, align_schema, resolve_names
 from reconcile.session import run_folder
 from reconcile.sources.report_text import write_report_text
 from reconcile.sources.tables import as_text_columns, table_path
 
+T = TypeVar("T")
+
 MANIFEST = "feed_manifest"
-REPORT_SCHEMA = "position int, section string, metric string, value bigint, dataset string"
+REPORT_COLUMNS = "position int, section string, metric string, value bigint"
+REPORT_SCHEMA = f"{REPORT_COLUMNS}, dataset string"
 MANIFEST_COLUMNS = ["dataset", "origin_table", "staging_table", "key_columns", "origin_renames", "drop_columns"]
 
 
@@ -75,16 +81,19 @@ def _try_read(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
         return None
 
 
+def aligned_tables(spark: SparkSession, folder: str, spec: DatasetSpec) -> tuple[DataFrame, DataFrame]:
+    """A dataset's origin and staging tables: origin's columns renamed, then the listed ones dropped from both."""
+    origin = as_text_columns(spark.read.parquet(table_path(folder, spec.origin_table)))
+    staging = as_text_columns(spark.read.parquet(table_path(folder, spec.staging_table)))
+    return align_schema(origin, drop=spec.drop_columns, rename=spec.origin_renames), align_schema(staging, drop=spec.drop_columns)
+
+
 def comparison_for(spark: SparkSession, folder: str, spec: DatasetSpec) -> Comparison:
-    """Align a dataset's two tables and compare them on its key.
+    """Compare a dataset's aligned tables on its key, whose names resolve ignoring case.
 
-    Renames apply to origin, then drops to both tables where present; key
-    names resolve ignoring case.  An origin column missing from staging fails.
+    An origin column missing from staging fails.
     """
-    origin = as_text_columns(spark.read.parquet(table_path(folder, spec.origin_table)))
-    staging = as_text_columns(spark.read.parquet(table_path(folder, spec.staging_table)))
-    origin = align_schema(origin, drop=spec.drop_columns, rename=spec.origin_renames)
-    staging = align_schema(staging, drop=spec.drop_columns)
+    origin, staging = aligned_tables(spark, folder, spec)
     keys = resolve_names(spec.key_columns, origin.columns)
     resolve_names(keys, staging.columns)
     absent = [c for c in origin.columns if c not in staging.columns]
@@ -136,43 +145,52 @@ def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, check_name string, passed boolean, detail string")
 
 
-def _comparisons(spark: SparkSession, folder: str, specs: list[DatasetSpec]) -> Iterator[tuple[DatasetSpec, Comparison]]:
-    """The datasets that can be compared; each of the others is named in a warning.
+def _for_each(
+    spark: SparkSession, folder: str, specs: list[DatasetSpec], make: Callable[[SparkSession, str, DatasetSpec], T], errors: dict[str, str] | None = None
+) -> Iterator[tuple[DatasetSpec, T]]:
+    """What ``make`` returns for each dataset whose tables and columns are as the manifest says.
 
-    Fails only if no dataset can be compared.
+    Each of the others is named in a warning and, with its error, in ``errors``.
     """
-    failed = []
     for spec in specs:
         try:
-            comparison = comparison_for(spark, folder, spec)
+            made = make(spark, folder, spec)
         except (SchemaError, AnalysisException) as error:
-            failed.append(spec.dataset)
             warnings.warn(f"dataset {spec.dataset!r} is not reconciled: {error}", stacklevel=3)
+            if errors is not None:
+                errors[spec.dataset] = str(error)
         else:
-            yield spec, comparison
-    if specs and len(failed) == len(specs):
-        raise SchemaError("no dataset can be reconciled: " + ", ".join(failed))
+            yield spec, made
+
+
+def _per_dataset(spark: SparkSession, specs: list[DatasetSpec], frames: dict[str, DataFrame], schema: str) -> DataFrame:
+    """The frames of all datasets under each other with a dataset column; fails if none of several datasets has one."""
+    if specs and not frames:
+        raise SchemaError("no dataset can be reconciled: " + ", ".join(s.dataset for s in specs))
+    named = [frame.select(F.lit(name).alias("dataset"), "*") for name, frame in frames.items()]
+    return reduce(DataFrame.unionByName, named) if named else spark.createDataFrame([], f"dataset string, {schema}")
 
 
-def _dataset_report(spec: DatasetSpec, comparison: Comparison) -> DataFrame:
-    return comparison.report().select(F.lit(spec.dataset).alias("dataset"), "*")
+def _write_errors(spark: SparkSession, errors: dict[str, str], output: str) -> None:
+    """Replace the table of datasets that could not be reconciled, with why; empty if all could."""
+    spark.createDataFrame(sorted(errors.items()), "dataset string, error string").coalesce(1).write.mode("overwrite").parquet(f"{output}/errors")
 
 
-def reconcile_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Report rows of every manifest dataset, written as one combined table.
 
-    Also writes one report text file per dataset.  Returns the written table.
+    Below ``output`` (by default a new folder) lie ``table``, one report text
+    file per dataset in ``text``, and ``errors``, which names each dataset
+    that could not be reconciled and why.  Returns the written table.
     """
-    out = run_folder(spark, "manifest_reports")
-    found = list(_comparisons(spark, folder, read_manifest(spark, folder)))
-    reports = [_dataset_report(s, c) for s, c in found]
-    combined = reports[0]
-    for r in reports[1:]:
-        combined = combined.unionByName(r)
-    combined.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/table")
+    out = output or run_folder(spark, "manifest_reports")
+    specs, errors = read_manifest(spark, folder), {}
+    reports = {s.dataset: c.report() for s, c in _for_each(spark, folder, specs, comparison_for, errors)}
+    _write_errors(spark, errors, out)
+    _per_dataset(spark, specs, reports, REPORT_COLUMNS).write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/table")
     table = spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/table")
-    for s, _ in found:
-        write_report_text(table.where(F.col("dataset") == s.dataset), f"{out}/text/{s.dataset}")
+    for name in reports:
+        write_report_text(table.where(F.col("dataset") == name), f"{out}/text/{name}")
     return table.select("dataset", "position", "section", "metric", "value")
 
 
@@ -185,8 +203,10 @@ def run_manifest_restartable(
     and is overwritten as a whole, so a partial write from a stopped run is
     replaced.  A marker under ``output/done`` is written only after the
     dataset's report is committed; a restart skips datasets with a marker.
-    ``stop_after`` stops the run after that many datasets were finished in
-    this call (to exercise restarts).
+    A dataset that can't be reconciled is named with its error in
+    ``output/errors`` and tried again by a restart.  ``stop_after`` stops the
+    run after that many datasets were finished in this call (to exercise
+    restarts).
     """
     specs = read_manifest(spark, folder)
     done_path = f"{output}/done"
@@ -194,13 +214,16 @@ def run_manifest_restartable(
     existing = _try_read_parquet(spark, done_path)
     if existing is not None:
         finished = {r["dataset"] for r in existing.select("dataset").collect()}
-    ran = 0
-    for spec, comparison in _comparisons(spark, folder, [s for s in specs if s.dataset not in finished]):
+    ran, errors = 0, {}
+    for spec, comparison in _for_each(spark, folder, [s for s in specs if s.dataset not in finished], comparison_for, errors):
         if stop_after is not None and ran >= stop_after:
             raise ManifestStop(f"stopped before {spec.dataset}")
         comparison.report().write.mode("overwrite").parquet(f"{output}/reports/dataset={spec.dataset}")
         spark.createDataFrame([(spec.dataset,)], "dataset string").write.mode("append").parquet(done_path)
         ran += 1
+    _write_errors(spark, errors, output)
+    if not finished and not ran:
+        return _per_dataset(spark, specs, {}, REPORT_COLUMNS)
     table = spark.read.schema(REPORT_SCHEMA).parquet(f"{output}/reports")
     return table.select("dataset", "position", "section", "metric", "value")
 
@@ -227,14 +250,25 @@ def reconcile_manifest_with_restart(spark: SparkSession, folder: str) -> DataFra
 
 def scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One row of reconciliation totals per manifest dataset."""
-    frames = [
-        c.summary_totals().select(F.lit(s.dataset).alias("dataset"), "*")
-        for s, c in _comparisons(spark, folder, read_manifest(spark, folder))
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    specs = read_manifest(spark, folder)
+    totals = {s.dataset: c.summary_totals() for s, c in _for_each(spark, folder, specs, comparison_for)}
+    return _per_dataset(spark, specs, totals, ", ".join(f"{name} bigint" for name in TOTALS))
+
+
+def value_rewrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Which origin value the staging load turns into which other value, and how consistently, in every manifest dataset."""
+    specs = read_manifest(spark, folder)
+    rewrites = {s.dataset: c.value_rewrites() for s, c in _for_each(spark, folder, specs, comparison_for)}
+    return _per_dataset(spark, specs, rewrites, "column_name string, left_value string, right_value string, pairs bigint, left_pairs bigint")
+
+
+def profile_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct and extreme values of every column of every manifest dataset, origin (left) beside staging (right)."""
+    specs = read_manifest(spark, folder)
+    profiles = {s.dataset: compare_profiles(*tables) for s, tables in _for_each(spark, folder, specs, aligned_tables)}
+    figures = [f"{side}_{name} bigint" for name in ("nulls", "distinct") for side in ("left", "right")] + ["shared_distinct bigint"]
+    figures += [f"{side}_{name} string" for name in ("min", "max") for side in ("left", "right")]
+    return _per_dataset(spark, specs, profiles, ", ".join(["column_name string", *figures]))
 
 
 # Reference SQL for the three manifest datasets ---------------------------------
@@ -260,3 +294,7 @@ MANIFEST_RECONCILE = "\nUNION ALL ".join(
 FEED_RECONCILE_SCORECARD = "\nUNION ALL ".join(
     f"SELECT '{d}' AS dataset, * FROM ({p.with_} SELECT {p.scorecard_totals()})" for d, p in _reference_pairs().items()
 )
+
+FEED_VALUE_REWRITES = "\nUNION ALL ".join(f"SELECT '{d}' AS dataset, * FROM ({p.value_rewrites()})" for d, p in _reference_pairs().items())
+
+FEED_PROFILE_COMPARE = "\nUNION ALL ".join(f"SELECT '{d}' AS dataset, * FROM ({p.profiles()})" for d, p in _reference_pairs().items())

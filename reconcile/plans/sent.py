@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconcile.operators.changes import row_changes
 from reconcile.operators.ordering import change_flags
 from reconcile.operators.tables import key_count_diffs, key_counts, union_all
 from reconcile.plans.feeds import SEND_KEY, STAGING_LOAD_COLUMNS, sent_comparison, sent_tables
@@ -159,6 +160,11 @@ def diff_export(spark: SparkSession, folder: str, output: str | None = None) ->
     return read_diffs(spark, out, SEND_KEY)
 
 
+def staging_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The row changes that turn the staging extract into the origin extract, to repair a load without repeating it."""
+    return row_changes(*sent_tables(spark, folder))
+
+
 def diff_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One row: differing pairs per compared column."""
     return sent_comparison(spark, folder).diff_counts()

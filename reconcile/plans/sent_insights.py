@@ -39,7 +39,7 @@ def _columns_grid(spark: SparkSession, columns: list[str]) -> DataFrame:
 
 def diff_counts_by_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per send job: matched pairs and pairs with any value difference."""
-    stats = sent_comparison(spark, folder).key_stats(by=["JobID"])
+    stats = sent_comparison(spark, folder).key_pairs()
     return stats.groupBy("JobID").agg(
         F.sum("pairs").cast("bigint").alias("matched_pairs"),
         F.sum("any_diff").cast("bigint").alias("differing_pairs"),
@@ -247,7 +247,7 @@ def approx_changed_key_count(spark: SparkSession, folder: str) -> DataFrame:
     Per-key pair statistics already hold one row per matched key, so the
     count is exact and costs one aggregate, with no pair ever built.
     """
-    stats = sent_comparison(spark, folder).key_stats()
+    stats = sent_comparison(spark, folder).key_pairs()
     return stats.agg(count_true(F.col("any_diff") > 0).cast("double").alias("changed_keys_estimate"))
 
 

@@ -322,3 +322,9 @@ def _sent_pair():
 
 SENT_DIFF_COUNTS = _sent_pair().diff_counts()
 SENT_RECONCILE_TOTALS = _sent_pair().totals()
+
+_ALL = ", ".join(ORIGIN_COLUMNS)
+SENT_STAGING_REPAIR = (
+    "SELECT CASE WHEN sum(n) > 0 THEN 'insert' ELSE 'delete' END AS action, CAST(abs(sum(n)) AS BIGINT) AS copies, "
+    f"{_ALL} FROM (SELECT {_ALL}, 1 AS n FROM sent_origin UNION ALL SELECT {_ALL}, -1 FROM sent_staging) GROUP BY {_ALL} HAVING sum(n) <> 0"
+)

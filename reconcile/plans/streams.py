@@ -45,6 +45,16 @@ def sent_staging_stream_right_only(
     return rs.stream_right_only(origin, stream, SEND_KEY, output or f"{out}/rows", checkpoint or f"{out}/checkpoint")
 
 
+def sent_stream_changed_keys(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Send keys with a differing pair, listed as soon as a staging row shows the difference."""
+    origin, staging = sent_tables(spark, folder)
+    out = run_folder(spark, "sent_stream_changed_keys")
+    stream = _stream_of(spark, folder, SENT_STAGING, staging.schema)
+    return rs.stream_changed_keys(origin, stream, SEND_KEY, _sent_columns(origin), output or f"{out}/keys", checkpoint or f"{out}/checkpoint")
+
+
 def sent_stream_presence_by_job(
     spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

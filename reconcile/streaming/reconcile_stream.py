@@ -17,9 +17,10 @@ bucketed on exactly the join columns, so a micro-batch join shuffles only
 the micro-batch; values join on a non-null encoding (a null flag followed by
 the text) so that null matches null through plain equality.
 
-Outputs are published per micro-batch by overwriting a table with the full
-current result, so replaying a batch after a restart writes the same rows
-again; appended row outputs use the exactly-once file sink.
+Every micro-batch publishes the full current result as a version of its own
+below the output folder, so readers (``published``) always find a complete
+one, and replaying a batch after a restart writes the same version again.
+Appended row outputs use the exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
-from reconcile.functions.columns import all_present, as_text, col, count_true, value_key
+from reconcile.functions.columns import all_present, as_text, col, count_true, row_digest, value_key
 
 _RIGHT_ROWS = -2
 _PAIRS = -1
@@ -71,19 +73,31 @@ def origin_folds(origin: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return per_key, per_value
 
 
-def _bucketed(df: DataFrame, folder: str, on: Sequence[str], names: list[str]) -> DataFrame:
-    """Write a static table bucketed on ``on`` in a fresh folder and read it back.
+class StaticTables:
+    """Tables that a run writes for its micro-batches to join, and deletes when it ends.
 
-    The table is registered in the session catalog under a fresh name, so
-    joins on exactly ``on`` read it without a shuffle; the name is dropped
-    from the catalog when the run ends (the files stay in the run's folder).
+    Each is bucketed on the columns it is joined on, so a micro-batch join
+    shuffles only the micro-batch.  They live in a database of their own below
+    ``folder``; dropping it deletes the files too.
     """
-    spark = df.sparkSession
-    name = "reconcile_static_" + uuid.uuid4().hex[:16]
-    names.append(name)
-    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    df.write.bucketBy(buckets, *on).sortBy(*on).option("path", f"{folder}/{name}").saveAsTable(name)
-    return spark.table(name)
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.database = spark, "reconcile_run_" + uuid.uuid4().hex[:16]
+        spark.sql(f"CREATE DATABASE {self.database} LOCATION '{folder}/{self.database}'")
+        self.count = 0
+
+    def bucketed(self, df: DataFrame, on: Sequence[str]) -> DataFrame:
+        self.count += 1
+        name = f"{self.database}.side_{self.count}"
+        buckets = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")))
+        df.write.bucketBy(buckets, *on).sortBy(*on).saveAsTable(name)
+        return self.spark.table(name)
+
+    def __enter__(self) -> StaticTables:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
 
 
 def running_totals(
@@ -91,22 +105,19 @@ def running_totals(
     stream: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
-    static_dir: str | None = None,
-    tables: list[str] | None = None,
+    static: StaticTables | None = None,
 ) -> DataFrame:
     """Streaming aggregate: one row per metric index with its running value.
 
     Index -2 counts staging rows, -1 counts pairs, j >= 0 counts pairs
-    differing in the j-th compared column.  With ``static_dir`` the origin
-    folds are written there first, bucketed on their join columns, and read
-    back as the static side; their catalog names are added to ``tables``.
+    differing in the j-th compared column.  With ``static`` the origin folds
+    are written there first and read back as the static side.
     """
     keys = list(keys)
     per_key, per_value = origin_folds(origin, keys, columns)
-    if static_dir is not None:
-        names = tables if tables is not None else []
-        per_key = _bucketed(per_key, static_dir, keys, names)
-        per_value = _bucketed(per_value, static_dir, [*keys, "_ci", "_vk"], names)
+    if static is not None:
+        per_key = static.bucketed(per_key, keys)
+        per_value = static.bucketed(per_value, [*keys, "_ci", "_vk"])
     stypes = {f.name: f.dataType for f in stream.schema.fields}
     s = stream.select(*[col(k) for k in keys], *[col(c) for c in columns]).join(per_key, keys, "left")
     cells = F.array(
@@ -138,17 +149,21 @@ def _report_shape(left_rows: int, columns: Sequence[str]) -> Callable[[SparkSess
     return shape
 
 
-def _publish(batch: DataFrame, output: str) -> None:
-    batch.write.mode("overwrite").parquet(output)
+def _publish(current: DataFrame, output: str, batch_id: int) -> None:
+    """Write the current result as one file of a new version; a replayed batch replaces its own."""
+    current.coalesce(1).write.mode("overwrite").parquet(f"{output}/version={batch_id}")
+
 
+def published(spark: SparkSession, output: str) -> DataFrame:
+    """The newest complete result below ``output``."""
+    versions = spark.read.parquet(output)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
-def _finish(spark: SparkSession, query, tables: list[str]) -> None:
-    """Wait for the run to end, then drop the catalog names of its static tables."""
-    try:
-        query.awaitTermination()
-    finally:
-        for name in tables:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+def _run(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream from its checkpoint until the available input is consumed."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def run_totals_stream(
@@ -165,27 +180,20 @@ def run_totals_stream(
 
     After every micro-batch the current totals (one value per compared
     column plus two, a bound set by the schema) are read in full and
-    ``shape`` turns them into the published table, which replaces
-    ``output``.  Reading them in full also makes every state partition
-    commit.  ``on_batch`` runs after each publication with the batch id.
+    ``shape`` turns them into the newest published version.  Reading them in
+    full also makes every state partition commit.  ``on_batch`` runs after
+    each publication with the batch id.
     """
-    tables: list[str] = []
-    totals = running_totals(origin, stream, keys, columns, static_dir=checkpoint + "_origin", tables=tables)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         values = {r["_ci"]: r["_value"] for r in batch.collect()}
-        _publish(shape(batch.sparkSession, values), output)
+        _publish(shape(batch.sparkSession, values), output, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
-    q = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _finish(stream.sparkSession, q, tables)
+    with StaticTables(stream.sparkSession, checkpoint + "_origin") as static:
+        totals = running_totals(origin, stream, keys, columns, static)
+        _run(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def stream_report(
@@ -200,7 +208,7 @@ def stream_report(
     """Keep the summary report current while staging rows stream in."""
     left_rows = origin.count()
     run_totals_stream(origin, stream, keys, columns, _report_shape(left_rows, columns), output, checkpoint, on_batch)
-    return stream.sparkSession.read.parquet(output)
+    return published(stream.sparkSession, output)
 
 
 def _diff_counts_shape(columns: Sequence[str]) -> Callable[[SparkSession, dict], DataFrame]:
@@ -222,7 +230,7 @@ def stream_diff_counts(
 ) -> DataFrame:
     """Keep one row of per-column differing pair counts current."""
     run_totals_stream(origin, stream, keys, columns, _diff_counts_shape(columns), output, checkpoint, on_batch)
-    return stream.sparkSession.read.parquet(output)
+    return published(stream.sparkSession, output)
 
 
 def _diff_pairs_shape(columns: Sequence[str]) -> Callable[[SparkSession, dict], DataFrame]:
@@ -244,13 +252,11 @@ def stream_diff_pairs(
 ) -> DataFrame:
     """Per compared column (column_name, diff_pairs), kept current."""
     run_totals_stream(origin, stream, keys, columns, _diff_pairs_shape(columns), output, checkpoint, on_batch)
-    return stream.sparkSession.read.parquet(output)
+    return published(stream.sparkSession, output)
 
 
-def _origin_keys(origin: DataFrame, keys: Sequence[str], static_dir: str, tables: list[str]) -> DataFrame:
-    """Distinct origin keys, written once per run, bucketed on the key."""
-    known = origin.where(all_present(keys)).select(*[col(k) for k in keys]).distinct().withColumn("_known", F.lit(True))
-    return _bucketed(known, static_dir, list(keys), tables)
+def _origin_keys(origin: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return origin.where(all_present(keys)).select(*[col(k) for k in keys]).distinct().withColumn("_known", F.lit(True))
 
 
 def stream_right_only(
@@ -261,21 +267,12 @@ def stream_right_only(
     Uses the file sink, whose commit log makes appends exactly-once across
     restarts.
     """
-    cols = stream.columns
-    tables: list[str] = []
-    rows = stream.join(_origin_keys(origin, keys, checkpoint + "_origin", tables), list(keys), "left").where(F.col("_known").isNull()).select(
-        *[col(c) for c in cols]
-    )
-    q = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _finish(stream.sparkSession, q, tables)
-    return stream.sparkSession.read.parquet(output).select(*[col(c) for c in cols])
+    cols = [col(c) for c in stream.columns]
+    with StaticTables(stream.sparkSession, checkpoint + "_origin") as static:
+        known = static.bucketed(_origin_keys(origin, keys), keys)
+        rows = stream.join(known, list(keys), "left").where(F.col("_known").isNull()).select(*cols)
+        _run(rows.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
+    return stream.sparkSession.read.parquet(output).select(*cols)
 
 
 def stream_presence_by_group(
@@ -288,24 +285,42 @@ def stream_presence_by_group(
     on_batch: BatchHook | None = None,
 ) -> DataFrame:
     """Per group value: staging rows arrived and those without an origin partner."""
-    tables: list[str] = []
-    counts = (
-        stream.join(_origin_keys(origin, keys, checkpoint + "_origin", tables), list(keys), "left")
-        .groupBy(col(group))
-        .agg(F.count(F.lit(1)).alias("right_rows"), count_true(F.col("_known").isNull()).alias("right_only_rows"))
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _publish(batch, output)
+        _publish(batch, output, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
-    q = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _finish(stream.sparkSession, q, tables)
-    return stream.sparkSession.read.parquet(output)
+    with StaticTables(stream.sparkSession, checkpoint + "_origin") as static:
+        counts = (
+            stream.join(static.bucketed(_origin_keys(origin, keys), keys), list(keys), "left")
+            .groupBy(col(group))
+            .agg(F.count(F.lit(1)).alias("right_rows"), count_true(F.col("_known").isNull()).alias("right_only_rows"))
+        )
+        _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return published(stream.sparkSession, output)
+
+
+def stream_changed_keys(
+    origin: DataFrame, stream: DataFrame, keys: Sequence[str], columns: Sequence[str], output: str, checkpoint: str
+) -> DataFrame:
+    """Keep the set of keys that have a differing pair; each is appended once, in the micro-batch that shows it.
+
+    A staging row differs from one of its origin rows unless all origin rows
+    of its key have its content.  So origin is folded to the smallest and
+    largest content digest of each key, and each staging row is judged on its
+    own, in any order.  The keys listed so far are the stream's state.  The
+    file sink's commit log keeps a stop and restart from losing or repeating
+    any.  Rows with a null key part never pair and leave the stream first.
+    """
+    names = [col(k) for k in keys]
+
+    def contents(df: DataFrame) -> DataFrame:
+        return df.where(all_present(keys)).select(*names, row_digest([(col(c), df.schema[c].dataType) for c in columns]).alias("_content"))
+
+    with StaticTables(stream.sparkSession, checkpoint + "_origin") as static:
+        folded = contents(origin).groupBy(*names).agg(F.min("_content").alias("_low"), F.max("_content").alias("_high"))
+        judged = contents(stream).join(static.bucketed(folded, keys), list(keys))
+        changed = judged.where("_low != _content or _high != _content").select(*names).dropDuplicates(list(keys))
+        _run(changed.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
+    return stream.sparkSession.read.schema(changed.schema).parquet(output)

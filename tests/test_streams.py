@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from reconcile.operators.comparison import Comparison
 from reconcile.plans import bounce, sent, streams
 from reconcile.plans.feeds import SEND_KEY, sent_tables
 from reconcile.session import run_folder
@@ -54,6 +55,7 @@ def test_many_batches_with_stops_equal_batch(spark, request, which):
     def stop_at(n):
         def hook(batch_id):
             seen.append(batch_id)
+            assert rs.published(spark, f"{run}/out").count() == 3 + len(columns)
             if batch_id >= n:
                 raise Stop()
         return hook
@@ -100,3 +102,31 @@ def test_presence_by_job_across_waves(spark, folder):
     )
     batch = sent_insights.presence_by_job(spark, folder).where(F.col("right_rows") > 0)
     assert _sorted(got) == _sorted(batch.select("JobID", "right_rows", "right_only_rows"))
+
+
+@pytest.mark.parametrize("which", ["folder", "odd_folder"])
+def test_changed_keys_across_waves_and_stops(spark, request, which):
+    run = run_folder(spark, "stream-keys")
+    origin, staging = sent_tables(spark, request.getfixturevalue(which))
+    columns = [c for c in origin.columns if c not in SEND_KEY]
+    # The test delivers the staging rows as three waves of files and tries to stop the stream within each.
+    for k, wave in enumerate(staging.randomSplit([0.4, 0.4, 0.2], seed=9)):
+        wave.repartition(3).write.mode("append").parquet(f"{run}/source")
+        stream = rs.staging_stream(spark, f"{run}/source", staging.schema, max_files_per_trigger=1)
+        if k == 1:
+            broken = F.when(F.col("ListID").isNotNull(), F.raise_error(F.lit("stop")).cast("string"))
+            with pytest.raises(StreamingQueryException):
+                rs.stream_changed_keys(origin, stream.withColumn("ListID", broken), SEND_KEY, columns, f"{run}/out", f"{run}/ckpt")
+        got = rs.stream_changed_keys(origin, stream, SEND_KEY, columns, f"{run}/out", f"{run}/ckpt")
+        so_far = Comparison(origin, spark.read.schema(staging.schema).parquet(f"{run}/source"), SEND_KEY).changed_keys()
+        assert _sorted(got) == _sorted(so_far) != []
+    assert not spark.sql("SHOW DATABASES LIKE 'reconcile_run_*'").count()
+
+
+def test_changed_keys_without_input(spark, folder):
+    origin, staging = sent_tables(spark, folder)
+    run = run_folder(spark, "stream-no-keys")
+    staging.limit(0).write.parquet(f"{run}/source")
+    stream = rs.staging_stream(spark, f"{run}/source", staging.schema)
+    assert rs.stream_changed_keys(origin, stream, SEND_KEY, ["Domain"], f"{run}/out", f"{run}/ckpt").count() == 0
+

@@ -63,25 +63,28 @@ def segments(hits: list[tuple[int, float]], drift: float = DRIFT) -> list[float]
     """Scores of all maximal scoring segments, in linear time.
 
     ``hits`` has the positions and scores of scoring words; every word also
-    costs ``drift``.
+    costs ``drift``.  Each segment is kept with its left and right sum and the
+    nearest earlier segment that has a lower left sum, so no search passes a
+    segment twice.
     """
-    found: list[tuple[float, float]] = []
+    found: list[tuple[float, float, int]] = []
     gained = 0.0
     for at, score in hits:
         left, right = gained - drift * at, gained + score - drift * (at + 1)
         gained += score
         if right <= left:
             continue
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][0] >= left:
-                k -= 1
+                k = found[k][2]
             if k < 0 or found[k][1] >= right:
-                found.append((left, right))
+                found.append((left, right, k))
                 break
-            left = found[k][0]
+            left, _, before = found[k]
             del found[k:]
-    return [right - left for left, right in found]
+            k = before
+    return [right - left for left, right, _ in found]
 
 
 @dataclass
@@ -122,12 +125,17 @@ class ToxicityModel:
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """One of each group of exact or near copies; else words that they share by chance would look telling."""
-    drawn = sketches(labelled, draws=COPY_DRAWS, drawn=1).select("doc_id", *(F.col("draws")[k].alias(f"draw_{k}") for k in range(COPY_DRAWS)))
-    kept = labelled.join(drawn.where("draw_0 is not null").dropDuplicates(["doc_id"]), "doc_id")
+    """One of each group of exact or near copies, the one with the smallest id; else words that they share by chance would look telling.
+
+    Short texts have fewer draws than ``COPY_DRAWS`` and repeat theirs.  Texts
+    without words are left out.
+    """
+    one_each = labelled.groupBy("doc_id").agg(F.min(F.struct("text", "toxic")).alias("row")).select("doc_id", "row.*")
+    draw = lambda k: F.col("draws")[F.lit(k) % F.size("draws")].alias(f"draw_{k}")
+    kept = sketches(one_each, draws=COPY_DRAWS, drawn=1, listed=1).where("draws is not null").select("doc_id", *map(draw, range(COPY_DRAWS)))
     for k in range(COPY_DRAWS):
-        kept = kept.dropDuplicates([f"draw_{k}"])
-    return kept
+        kept = kept.groupBy(f"draw_{k}").agg(F.min_by(F.struct(*kept.columns), "doc_id").alias("row")).select("row.*")
+    return one_each.join(kept.select("doc_id"), "doc_id", "left_semi")
 
 
 def _token_counts(sample: DataFrame) -> DataFrame:
@@ -185,25 +193,25 @@ def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUM
     counts = _token_counts(sample).collect()
     model = ToxicityModel({r["token"]: log_odds(r["toxic"], r["clean"], n_toxic, n_clean) for r in counts})
 
-    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, scores = [], []
-        for text in batch.column("text").to_pylist():
-            n, hits = model.hits(text)
-            words.append(n)
-            scores.append(segments(hits))
+    def chance(batch: pa.RecordBatch) -> pa.RecordBatch:
+        measured = [model.hits(text) for text in batch.column("text").to_pylist()]
+        found = [segments(hits) for _, hits in measured]
         return pa.RecordBatch.from_arrays(
-            [batch.column("toxic"), pa.array(words, pa.int64()), pa.array(scores, pa.list_(pa.float64()))], names=["toxic", "n", "segments"]
+            [pa.array([n for n, _ in measured], pa.int64()), pa.array(map(len, found), pa.int64()), pa.array(map(sum, found), pa.float64())],
+            names=["words", "segments", "total"],
         )
 
-    rows = map_batches(sample, measure, "toxic int, n long, segments array<double>").collect()
-    chance = np.array([s for r in rows if not r["toxic"] for s in r["segments"]] or [0.0])
     # Over clean text, the number of segments beyond a score s is density * n * exp(-rate * s).
-    model.rate = float(min(2.0, 1 / max(chance.mean(), 1e-3)))
-    model.density = float((len(chance) + 1) / max(1, sum(r["n"] for r in rows if not r["toxic"])))
-    spread = [
-        sum(max(0.0, model.rate * s - math.log(max(1.0, model.density * r["n"]))) for s in r["segments"]) for r in rows
-    ]
-    model.slope, model.offset = _logistic(np.log1p(np.array(spread)), np.array([r["toxic"] for r in rows], dtype=float))
+    clean = map_batches(sample.where("toxic = 0"), chance, "words long, segments long, total double").agg(F.sum("words"), F.sum("segments"), F.sum("total")).first()
+    model.rate = min(2.0, max(1, clean[1]) / max(clean[2], 1e-3))
+    model.density = (clean[1] + 1) / max(1, clean[0])
+
+    def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
+        evidence = [model.evidence(text) for text in batch.column("text").to_pylist()]
+        return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(evidence, pa.float64())], names=["toxic", "evidence"])
+
+    rows = np.array(map_batches(sample, weigh, "toxic int, evidence double").collect(), dtype=float)
+    model.slope, model.offset = _logistic(np.log1p(rows[:, 1]), rows[:, 0])
     return model
 
 

@@ -1,6 +1,7 @@
 """Segment search against brute force, and accuracy on documents the model did not learn from."""
 
 import random
+import time
 
 import pytest
 
@@ -28,6 +29,27 @@ def test_segments_equal_definition():
         assert segments(sorted(hits.items()), 0.5) == pytest.approx(brute_force(values))
 
 
+def test_many_segments_take_linear_time():
+    falling = [(3 * i, 1.0) for i in range(300_000)]
+    started = time.perf_counter()
+    assert len(segments(falling, 0.5)) == 300_000
+    assert time.perf_counter() - started < 5
+
+
+def test_short_long_and_repeated_labelled_texts(spark):
+    # Made-up texts; the second word stands for an insult.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(3))
+    rows = [(i, " ".join([*(word() for _ in range(i % 9)), *["nastyword"] * (i % 2)])) for i in range(90)]
+    rows += [(500, "nastyword " * 200_000), (501, " ".join(word() for _ in range(200_000))), (500, "x"), (502, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 500, F.col("doc_id") % 2).otherwise(F.lit(501) - F.col("doc_id")).alias("toxic"))
+    model = fit(docs, labels)
+    assert model == fit(docs.orderBy(F.desc("doc_id")), labels)
+    got = {(r.doc_id, r.predicted) for r in score(docs, model).where("doc_id in (7, 8, 500, 501)").collect()}
+    assert {(7, 1), (8, 0), (500, 1), (501, 0)} <= got
+
+
 def test_held_out_accuracy(spark):
     folder = data_dir("sf0.1")
     scored = queries.toxicity_scores(spark, folder)

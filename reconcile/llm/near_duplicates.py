@@ -4,8 +4,9 @@ Order MinHash draws, for each of several hash functions, the few smallest of
 a text's word shingles and keeps them in text order.  Two texts agree on such
 a draw about as often as they align, so moved passages count less than with
 plain MinHash.  A shingle that recurs is told apart by its occurrence number.
-Texts that agree on a draw are aligned word by word before they are linked,
-and linked texts form classes.
+Texts that agree on a draw are aligned before they are linked, and linked
+texts form classes.  The alignment pairs single words: a changed word costs
+one word, not all the shingles it is in.
 """
 
 from __future__ import annotations
@@ -25,46 +26,56 @@ from reconcile.llm.rolling import Block, blocks, mix, shingles
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 DRAWS = 24
-DRAWN = 5
+DRAWN = 3
+LISTED = 5
+OCCURRENCES = 2
 LEADER_ROUNDS = 3
 PARITY_WORDS = 8
 #: What the second text of a pair calls its columns.
 OTHER = {"doc_id": "leader", "class_id": "leader_class", "size": "other_size", "parity": "other_parity"}
 
 
-def _text_shingles(block: Block, size: int) -> Iterator[np.ndarray]:
-    """The word shingles of each text; a shorter text is one shingle, a text without words has none."""
+def _text_words(block: Block) -> Iterator[np.ndarray]:
+    """The word hashes of each text."""
     starts, ends, first = block.words()
     words = block.hashes(starts, ends)
     for i in range(len(first) - 1):
-        own = words[first[i] : first[i + 1]]
-        yield shingles(own, min(size, len(own))) if len(own) else own
+        yield words[first[i] : first[i + 1]]
 
 
-def _told_apart(values: np.ndarray) -> np.ndarray:
-    """Shingle values mixed with their occurrence numbers, so that a first occurrence looks alike in all texts."""
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    """How often each value occurred before in the text."""
     order = np.argsort(values, kind="stable")
     ranked = values[order]
     fresh = np.concatenate(([True], ranked[1:] != ranked[:-1]))
     place = np.arange(len(values))
     occurrence = np.empty(len(values), dtype=np.uint64)
     occurrence[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
-    return mix(values + occurrence * np.uint64(0x9E3779B97F4A7C15))
+    return occurrence
+
+
+def _told_apart(values: np.ndarray) -> np.ndarray:
+    """Shingle values mixed with their occurrence numbers, so that a first occurrence looks alike in all texts."""
+    return mix(values + _occurrences(values) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def order_minhash(values: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN, similarity: float = SIMILARITY) -> np.ndarray:
+def order_minhash(values: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN, similarity: float = SIMILARITY, listed: int = LISTED) -> np.ndarray:
     """One number per draw, equal for texts that drew the same shingles in the same order.
 
-    Similar texts that have at most ``drawn`` shingles in common always share
-    a number: each lists every choice of so few shingles that is large enough.
+    Texts with similar shingles of which they have at most ``listed`` in common
+    always share a number: each lists every choice of so few that is large enough.
+    A phrase repeated over and over would fill the draws of all texts that
+    have it, so only the first ``OCCURRENCES`` of each shingle are drawn from.
     """
+    if len(values) > listed:
+        values = values[_occurrences(values) < OCCURRENCES]
     least = max(1, math.ceil(similarity * len(values) - 1e-9))
     few = [
         shingles(_told_apart(values[list(kept)]), size)[0]
-        for size in range(least, min(drawn, len(values)) + 1)
+        for size in range(least, min(listed, len(values)) + 1)
         for kept in combinations(range(len(values)), size)
     ]
-    if len(values) <= drawn:
+    if len(values) <= max(listed, drawn):
         return mix(np.unique(np.array(few, dtype=np.uint64)))
     values = _told_apart(values)
     out = np.empty(draws, dtype=np.uint64)
@@ -112,7 +123,7 @@ def banded_matches(a: np.ndarray, b: np.ndarray, low: int, high: int) -> int:
 
 
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
-    """Whether the shingles that pair up in order are at least ``similarity`` of all shingles of both texts."""
+    """Whether the words that pair up in order are at least ``similarity`` of all words of both texts."""
     needed = math.ceil(similarity * (len(a) + len(b)) / (1 + similarity) - 1e-9)
     if min(len(a), len(b)) < max(needed, 1):
         return False
@@ -132,9 +143,9 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
 
 
 def parities(values: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each of 64 * ``PARITY_WORDS`` bits.
+    """Whether an odd number of words falls on each of 64 * ``PARITY_WORDS`` bits.
 
-    Two texts differ in at most as many bits as they have unpaired shingles.
+    Two texts differ in at most as many bits as they have unpaired words.
     """
     bits = 64 * PARITY_WORDS
     odd = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
@@ -142,14 +153,19 @@ def parities(values: np.ndarray) -> np.ndarray:
 
 
 def _may_align(similarity: float) -> Column:
-    """False only for pairs that ``aligned`` would refuse, by their numbers of shingles and parities."""
+    """False only for pairs that ``aligned`` would refuse, by their numbers of words and parities."""
     a, b = F.col("size"), F.col("other_size")
     differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_WORDS)), F.lit(0))
     return (F.least(a, b) >= similarity * F.greatest(a, b) - 1e-6) & ((1 + similarity) * differing <= (1 - similarity) * (a + b) + 1e-6)
 
 
-def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, drawn: int = DRAWN, similarity: float = SIMILARITY) -> DataFrame:
-    """Per document: two hashes of its words in order, its draws, number of shingles and parities; null without words."""
+def sketches(
+    docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, drawn: int = DRAWN, similarity: float = SIMILARITY, listed: int = LISTED
+) -> DataFrame:
+    """Per document: two hashes of its words in order, its draws of shingles, number of words and parities; null without words.
+
+    A text of fewer than ``size`` words is one shingle.
+    """
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys: list[np.ndarray | None] = []
@@ -158,7 +174,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, dra
         parity: list[np.ndarray | None] = []
         known: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         for block in blocks(batch.column("text")):
-            for values in _text_shingles(block, size):
+            for values in _text_words(block):
                 if not len(values):
                     for column in (keys, content, sizes, parity):
                         column.append(None)
@@ -166,7 +182,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, dra
                 place = mix(np.arange(len(values), dtype=np.uint64))
                 same = tuple(int((mix(values + np.uint64(s)) * (place | np.uint64(1))).sum().view(np.int64)) for s in (1, 2))
                 if same not in known:
-                    known[same] = order_minhash(values, draws, drawn, similarity).view(np.int64), parities(values)
+                    known[same] = order_minhash(shingles(values, min(size, len(values))), draws, drawn, similarity, listed).view(np.int64), parities(values)
                 keys.append(known[same][0])
                 parity.append(known[same][1])
                 sizes.append(len(values))
@@ -180,7 +196,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, draws: int = DRAWS, dra
     return map_batches(docs, scan, f"doc_id {id_type}, content array<long>, draws array<long>, parity array<long>, size long")
 
 
-def _verified(pairs: DataFrame, words: DataFrame, size: int, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """The pairs (doc_id, leader) whose texts align well enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +204,12 @@ def _verified(pairs: DataFrame, words: DataFrame, size: int, similarity: float)
         for batch in batches:
             good = []
             texts_b = batch.column("leader_text")
-            values = (v for block in blocks(batch.column("text")) for v in _text_shingles(block, size))
+            values = (v for block in blocks(batch.column("text")) for v in _text_words(block))
             for i, own in enumerate(values):
                 other = texts_b[i].as_py()
                 if other != leader_text:
                     leader_text = other
-                    leader = next(_text_shingles(next(blocks(pa.array([other]))), size))
+                    leader = next(_text_words(next(blocks(pa.array([other])))))
                 good.append(aligned(own, leader, similarity))
             yield batch.select(["doc_id", "leader"]).filter(pa.array(good, pa.bool_()))
 
@@ -229,8 +245,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
     """The class of near copies of each document: doc_id, class_id (the smallest id in it), class_size.
 
     Documents with the same words in the same order are always in one class.
-    Others are linked if their word shingles align to at least ``similarity``
-    (paired shingles over all shingles of both).  Each group of texts with an
+    Others are linked if they have an equal draw and their words align to at
+    least ``similarity`` (paired words over all words of both).  Each group of texts with an
     equal draw is first compared with one leader after another, which joins
     most of its near copies at little cost.  Then all texts of a group that
     are still in different classes are compared with each other, so every
@@ -266,7 +282,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
             others = placed.select(F.col("draw").alias("other_draw"), leader.alias("l")).select("other_draw", "l.*")
             once = (F.col("leader_class") == F.col("main")) | (F.col("doc_id") < F.col("leader"))
             pairs = strays.join(others, (F.col("draw") == F.col("other_draw")) & (F.col("class_id") != F.col("leader_class")) & once & _may_align(similarity))
-        found = materialized(_verified(pairs.select("doc_id", "leader").distinct(), words, shingle_words, similarity), "verified")
+        found = materialized(_verified(pairs.select("doc_id", "leader").distinct(), words, similarity), "verified")
         if found.limit(1).count():
             links = found if links is None else links.unionByName(found)
             classes = connected(links)

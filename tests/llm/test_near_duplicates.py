@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reconcile.llm.near_duplicates import aligned, banded_matches, near_duplicates, parities
+from reconcile.llm.near_duplicates import aligned, banded_matches, near_duplicates, parities, sketches
 
 
 def longest_common(a, b):
@@ -39,11 +40,6 @@ def test_long_alignment_settles_its_column():
     assert banded_matches(a, b, -100, 100) == len(b)
 
 
-def shingle_list(text, size=5):
-    words = text.split()
-    return [tuple(words[i : i + size]) for i in range(len(words) - size + 1)] or ([tuple(words)] if words else [])
-
-
 def brute_force(rows, similarity=0.8):
     parent = {i: i for i, _ in rows}
 
@@ -52,7 +48,7 @@ def brute_force(rows, similarity=0.8):
             i = parent[i]
         return i
 
-    lists = [(i, shingle_list(t or "")) for i, t in rows]
+    lists = [(i, (t or "").split()) for i, t in rows]
     for k, (i, a) in enumerate(lists):
         for j, b in lists[:k]:
             if a and b:
@@ -119,21 +115,20 @@ def form_letters():
     rng = random.Random(23)
     form = [f"w{i}" for i in range(200)]
 
-    def edited(words, places):
-        return [f"x{rng.randrange(10**9)}" if i in places else w for i, w in enumerate(words)]
+    def edited(words, first, size):
+        return [*words[:first], *(f"x{rng.randrange(10**9)}" for _ in range(size)), *words[first + size :]]
 
     out = []
     for _ in range(120):
-        places = rng.sample(range(10, 190, 6), 5)
-        first = edited(form, places[:1])
-        out += [edited(first, places[1:3]), edited(first, places[3:])]
+        shared = edited(form, rng.randrange(60), 20)
+        out += [edited(shared, 90, 4), edited(shared, 150, 4)]
     return [(i, " ".join(t)) for i, t in enumerate(out)]
 
 
 def test_every_pair_with_an_equal_draw_is_compared(spark):
     rows = form_letters()
-    numbers = {w: k for k, w in enumerate(sorted({s for _, t in rows for s in shingle_list(t)}))}
-    lists = [np.array([numbers[s] for s in shingle_list(t)], np.uint64) for _, t in rows]
+    numbers = {w: k for k, w in enumerate(sorted({w for _, t in rows for w in t.split()}))}
+    lists = [np.array([numbers[w] for w in t.split()], np.uint64) for _, t in rows]
     similar = [(i, j) for j in range(len(rows)) for i in range(j) if aligned(lists[i], lists[j])]
     assert {(i, i + 1) for i in range(0, len(rows), 2)} <= set(similar)
     want = list(range(len(rows)))
@@ -147,10 +142,32 @@ def test_every_pair_with_an_equal_draw_is_compared(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == dict(enumerate(want))
 
 
-def test_parities_differ_in_no_more_bits_than_unpaired_shingles():
+def test_parities_differ_in_no_more_bits_than_unpaired_words():
     rng = np.random.default_rng(2)
     for _ in range(200):
         a = rng.integers(0, 1 << 60, rng.integers(1, 900)).astype(np.uint64)
         b = np.concatenate((a[rng.random(len(a)) < 0.8], rng.integers(0, 1 << 60, 9).astype(np.uint64)))
         bits = sum(int(x).bit_count() for x in (parities(a) ^ parities(b)).view(np.uint64))
         assert bits <= len(np.setxor1d(a, b))
+
+
+def test_edited_copies_are_found(spark):
+    rng = random.Random(29)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    rows = []
+    for k in range(600):
+        text = [word() for _ in range(rng.randint(30, 300))]
+        share = rng.choice([0.01, 0.04, 0.07])
+        copy = [w if rng.random() > share else rng.choice([word(), f"{w} {word()}", ""]) for w in text]
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(copy))]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = sum(got[2 * k] == got[2 * k + 1] for k in range(600))
+    assert found >= 0.95 * 600 and all(c // 2 == i // 2 for i, c in got.items())
+
+
+def test_a_phrase_repeated_at_length_links_nothing(spark):
+    rng = random.Random(31)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    rows = [(k, " ".join([*(word() for _ in range(80)), *["is on here"] * rng.randint(20, 30)])) for k in range(300)]
+    drawn = sketches(spark.createDataFrame(rows, "doc_id long, text string")).select(F.explode("draws").alias("draw"))
+    assert drawn.groupBy("draw").count().where("count > 1").count() < 5

@@ -18,11 +18,14 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,13 +37,18 @@ CLASSES = 32
 PATTERN_DOCUMENTS = 4
 GROUP_ROWS = 200_000
 _REMEMBERED = 600_000
-_ODD_SPACE = set("\x1c\x1d\x1e\x1f")
+_BLOCK_BYTES = 1 << 24
+#: Separators that the tokenizer does not split at, and marks that may join the letter before them: such texts are tokenized whole.
+_ODD = r"[\x1c-\x1f]|\p{M}"
+#: Full stops and commas after a word; after other signs they would belong to those.
+_CLOSING = r"([0-9a-zß-öø-ÿ])([.,]+)(\s|$)"
 
 
 class WordTokenizer:
     """Token ids of texts, for vocabularies that never join words across white space.
 
-    Each worker tokenizes a word once and remembers the ids as bytes.
+    Each worker tokenizes a word once and keeps the ids of all words in one
+    array, so the ids of many texts are looked up together.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,37 +56,45 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def _learn(self, fresh: set[str]) -> None:
-        """Remember the ids of new words; a word of letters with full stops or commas after it is made from its parts."""
-        parts = {}
-        for word in fresh:
-            core = word.rstrip(".,")
-            if core.isalpha():
-                parts[word] = (core.lower() if core.isascii() else core, word[len(core) :])
-            else:
-                parts[word] = (word, "")
-        unknown = list({p for both in parts.values() for p in both if p}.difference(self.known))
-        made = dict(zip(unknown, self._encode(unknown), strict=True))
-        made[""] = b""
-        for word, both in parts.items():
-            self.known[word] = b"".join(made[p] if p in made else self.known[p] for p in both)
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
-        if not _ODD_SPACE.isdisjoint(text):
-            return self._encode([text])[0]
-        words = text.split()
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        fresh = set(words).difference(self.known)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {"": 0}
+        self.ids = np.zeros(0, dtype="<u4")
+        self.bounds = np.zeros(2, dtype=np.int64)
+
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _learn(self, fresh: list[str]) -> None:
+        ids = self._encode(fresh)
+        self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh)), strict=True))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), "<u4")))
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text starts, with a final total.
+
+        Full stops and commas are cut off, and A-Z are lower-cased, so that
+        fewer words are different; the ids stay the same.
+        """
+        lists = pc.utf8_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), _CLOSING, r"\1 \2\3"))
+        words = lists.flatten().dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.places) > _REMEMBERED:
+            self._forget()
+        fresh = [word for word in different if word not in self.places]
         if fresh:
             self._learn(fresh)
-        return b"".join(map(self.known.__getitem__, words))
+        places = np.fromiter(map(self.places.__getitem__, different), np.int64, len(different))[words.indices.to_numpy()]
+        starts, sizes = self.bounds[places], self.bounds[places + 1] - self.bounds[places]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+        return ids, ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+
+    def whole(self, text: str) -> np.ndarray:
+        """The ids of a text given to the tokenizer as it is."""
+        return np.array(self._encode([text])[0], dtype="<u4")
 
 
 @lru_cache(maxsize=2)
@@ -87,6 +103,21 @@ def tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _token_ids(texts: pa.Array, encode: WordTokenizer) -> Iterator[np.ndarray]:
+    """The ids of each text, worked out for some megabytes of texts at a time."""
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    odd = pc.match_substring_regex(texts, _ODD).to_numpy(zero_copy_only=False)
+    first = 0
+    while first < len(texts):
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + _BLOCK_BYTES, side="right")))
+        part = texts.slice(first, last - first)
+        ids, starts = encode(part)
+        for k in range(len(part)):
+            yield encode.whole(part[k].as_py()) if odd[first + k] else ids[starts[k] : starts[k + 1]]
+        first = last
+
+
 def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
     """The token sequences to pack: doc_id, piece, start, length and ids_crc32.
 
@@ -95,17 +126,16 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end: int
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode = tokenizer(vocabulary)
-        closing = np.array([end], dtype="<u4").tobytes()
+        closing = np.array([end], dtype="<u4")
         rows, numbers, starts, lengths, sums = [], [], [], [], []
-        for row, text in enumerate(batch.column("text")):
-            ids = encode(text.as_py()) + closing
-            for number, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at : at + 4 * capacity]
+        for row, own in enumerate(_token_ids(batch.column("text"), tokenizer(vocabulary))):
+            ids = np.concatenate((own, closing))
+            for number, at in enumerate(range(0, len(ids), capacity)):
+                part = ids[at : at + capacity]
                 rows.append(row)
                 numbers.append(number)
-                starts.append(at // 4)
-                lengths.append(len(part) // 4)
+                starts.append(at)
+                lengths.append(len(part))
                 sums.append(zlib.crc32(part))
         return pa.RecordBatch.from_arrays(
             [

@@ -10,7 +10,7 @@ import pytest
 from reconcile.llm.packing import CAPACITY, non_negative_least_squares, pack, pieces, plan
 from reconcile.llm.token_count import count_tokens
 
-ALPHABET = ["a", "B", "th", "ing", "é", "é", "Σ", "ß", "12", "3", "'s", "'LL", "n't", ".", "--", "🙂", "漢字", " ", "  ", "   ", "\n", "\n\n", "\t", "\r\n", "\x85", "\xa0", " ", "\x1d", "\u2003", "\u2028", "\u3000", "<|endoftext|>", "<|endof", "\x00"]
+ALPHABET = ["a", "B", "th", "ing", "é", "é", "Σ", "İ", "क़", "h", "\u0331", "×", "ß", "12", "3", "'s", "'LL", "n't", ".", ".,", "--", "🙂", "漢字", " ", "  ", "   ", "\n", "\n\n", "\t", "\r\n", "\x85", "\xa0", " ", "\x1d", "\u2003", "\u2028", "\u3000", "<|endoftext|>", "<|endof", "\x00"]
 
 
 def made_up_texts(n=700):

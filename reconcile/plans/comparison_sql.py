@@ -146,6 +146,13 @@ class PairSQL:
             f"UNION ALL SELECT {ks} FROM s0 s WHERE NOT EXISTS (SELECT 1 FROM o0 o WHERE {self.on})))) AS unmatched_keys"
         )
 
+    def listed_diffs(self) -> str:
+        keys = ", ".join(f"o.{k}" for k in self.key)
+        parts = "\nUNION ALL ".join(
+            f"SELECT [{keys}] AS key_values, '{c}' AS column_name, o.{c} AS left_value, s.{c} AS right_value {self.pairs} WHERE {self._diff(c)}" for c in self.compared
+        )
+        return f"{self.with_} {parts}"
+
     def value_rewrites(self) -> str:
         parts = "\nUNION ALL ".join(
             f"SELECT '{c}' AS column_name, o.{c} AS left_value, s.{c} AS right_value, count(*) AS pairs, "

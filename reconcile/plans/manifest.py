@@ -19,10 +19,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconcile.functions.columns import col
 from reconcile.operators.column_profiles import compare_profiles
 from reconcile.operators.comparison import TOTALS, Comparison
 from reconcile.operators.schema import SchemaError, align_schema, resolve_names
 from reconcile.session import run_folder
+from reconcile.sources.delimited import DELIMITER, export_diffs, read_diffs
 from reconcile.sources.report_text import write_report_text
 from reconcile.sources.tables import as_text_columns, table_path
 
@@ -255,6 +257,28 @@ def scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return _per_dataset(spark, specs, totals, ", ".join(f"{name} bigint" for name in TOTALS))
 
 
+def diff_export(
+    spark: SparkSession, folder: str, output: str | None = None, mode: str = "overwrite", header: bool = True, delimiter: str = DELIMITER
+) -> DataFrame:
+    """Write every value difference of every dataset as delimited files below ``output`` and return what they hold.
+
+    There is one directory per dataset and differing column.  The parts of a
+    pair's key go into one field, as a JSON list in the manifest's order.  By
+    default the files lie in a new folder.
+    """
+    out = output or run_folder(spark, "manifest_diffs")
+    specs = read_manifest(spark, folder)
+    diffs = {
+        s.dataset: c.column_diffs().select(F.to_json(F.array(*[col(k) for k in c.keys])).alias("key_values"), "column_name", "left_value", "right_value")
+        for s, c in _for_each(spark, folder, specs, comparison_for)
+    }
+    rows = _per_dataset(spark, specs, diffs, "key_values string, column_name string, left_value string, right_value string")
+    places = ("dataset", "column_name")
+    export_diffs(rows, out, mode=mode, delimiter=delimiter, header=header, partition_by=places)
+    back = read_diffs(spark, out, ["key_values"], delimiter, header, places)
+    return back.withColumn("key_values", F.from_json("key_values", "array<string>"))
+
+
 def value_rewrites(spark: SparkSession, folder: str) -> DataFrame:
     """Which origin value the staging load turns into which other value, and how consistently, in every manifest dataset."""
     specs = read_manifest(spark, folder)
@@ -298,3 +322,5 @@ FEED_RECONCILE_SCORECARD = "\nUNION ALL ".join(
 FEED_VALUE_REWRITES = "\nUNION ALL ".join(f"SELECT '{d}' AS dataset, * FROM ({p.value_rewrites()})" for d, p in _reference_pairs().items())
 
 FEED_PROFILE_COMPARE = "\nUNION ALL ".join(f"SELECT '{d}' AS dataset, * FROM ({p.profiles()})" for d, p in _reference_pairs().items())
+
+MANIFEST_DIFF_EXPORT = "\nUNION ALL ".join(f"SELECT '{d}' AS dataset, * FROM ({p.listed_diffs()})" for d, p in _reference_pairs().items())

@@ -5,8 +5,9 @@ null and splits values at line breaks.  The options below keep every value:
 
 * leading and trailing white space is written as is;
 * null is written as an unquoted empty field and '' as a quoted empty field
-  (``""``); on read an unquoted empty field maps to a private marker that is
-  then turned into null, so the two never meet;
+  (``""``); on read an unquoted empty field maps to a mark that is then turned
+  into null.  A value that starts with the mark is written with one more in
+  front, so no value reads as null;
 * values holding the delimiter, quotes or line breaks are quoted, quotes are
   doubled, and reading in multi-line mode keeps such values whole.
 
@@ -26,7 +27,7 @@ from reconcile.functions.columns import col
 from reconcile.operators.schema import SchemaError
 
 DELIMITER = "|"
-# Never written by the writer; only an unquoted empty field reads as it.
+# Never written alone; only an unquoted empty field reads as it.
 _NULL_MARKER = "\u0000"
 
 
@@ -63,15 +64,18 @@ def write_delimited(
     files: int | None = None,
     mode: str = "overwrite",
     delimiter: str = DELIMITER,
+    header: bool = True,
 ) -> None:
-    """Write a table as delimited text with a header, losslessly.
+    """Write a table of text columns as delimited text, losslessly.
 
     ``files`` forces a file count per output directory (``1`` gives one
     file, written by one task); by default every task writes its own file.
     """
     if files is not None:
         df = df.repartition(files, *[col(c) for c in partition_by]) if partition_by else df.repartition(files)
-    writer = df.write.mode(mode).options(**write_options(delimiter))
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name not in partition_by]
+    marked = {c: F.when(col(c).startswith(_NULL_MARKER), F.concat(F.lit(_NULL_MARKER), col(c))).otherwise(col(c)) for c in texts}
+    writer = df.select(*[marked.get(c, col(c)).alias(c) for c in df.columns]).write.mode(mode).options(**write_options(delimiter, header))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -83,9 +87,13 @@ def read_delimited(
     schema: T.StructType | str,
     multi_line: bool = True,
     delimiter: str = DELIMITER,
+    header: bool = True,
 ) -> DataFrame:
     """Read files written by :func:`write_delimited` with a known schema."""
-    return spark.read.schema(schema).options(**read_options(delimiter, multi_line=multi_line)).csv(path)
+    df = spark.read.schema(schema).options(**read_options(delimiter, header, multi_line)).csv(path)
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    plain = {c: F.when(col(c).startswith(_NULL_MARKER), F.substring(col(c), 2, 2**31 - 1)).otherwise(col(c)) for c in texts}
+    return df.select(*[plain.get(c, col(c)).alias(c) for c in df.columns])
 
 
 def csv_scan(
@@ -106,23 +114,39 @@ def csv_scan(
     return reader.csv(path)
 
 
-def export_diffs(diffs: DataFrame, path: str, files: int | None = None) -> None:
+def export_diffs(
+    diffs: DataFrame,
+    path: str,
+    files: int | None = None,
+    mode: str = "overwrite",
+    delimiter: str = DELIMITER,
+    header: bool = True,
+    partition_by: Sequence[str] = ("column_name",),
+) -> None:
     """Write per-column differences, one directory per differing column.
 
     ``diffs`` is a long table with a ``column_name`` column.  Directories
-    are named ``column_name=<column>``; columns without a difference get no
-    directory, and a previous export at ``path`` is replaced.
+    are named ``column_name=<column>``, below those of other columns that
+    ``partition_by`` names first; columns without a difference get no
+    directory.  With the mode ``overwrite`` a previous export at ``path`` is
+    replaced as a whole; ``append``, ``ignore`` and ``error`` work as for any
+    Spark table.
     """
-    write_delimited(diffs, path, partition_by=["column_name"], files=files)
+    write_delimited(diffs, path, partition_by, files, mode, delimiter, header)
 
 
-def read_diffs(spark: SparkSession, path: str, key_columns: Sequence[str]) -> DataFrame:
+def read_diffs(
+    spark: SparkSession,
+    path: str,
+    key_columns: Sequence[str],
+    delimiter: str = DELIMITER,
+    header: bool = True,
+    partition_by: Sequence[str] = ("column_name",),
+) -> DataFrame:
     """Read an export of :func:`export_diffs` back as the long table."""
-    fields = [T.StructField(k, T.StringType()) for k in key_columns]
-    fields += [T.StructField("left_value", T.StringType()), T.StructField("right_value", T.StringType())]
-    fields += [T.StructField("column_name", T.StringType())]
-    df = read_delimited(spark, path, T.StructType(fields))
-    return df.select(*[col(k) for k in key_columns], "column_name", "left_value", "right_value")
+    names = [*key_columns, "left_value", "right_value", *partition_by]
+    df = read_delimited(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]), delimiter=delimiter, header=header)
+    return df.select(*[col(c) for c in [*partition_by[:-1], *key_columns]], "column_name", "left_value", "right_value")
 
 
 _CORRUPT = "_malformed_line"

@@ -16,6 +16,7 @@ from reconcile.plans.feeds import sent_tables
 from tests.conftest import assert_same, duck, rows_of
 
 JOBS = {
+    "diff_export": (manifest.diff_export, manifest.MANIFEST_DIFF_EXPORT),
     "staging_repair": (sent.staging_repair, sent_sql.SENT_STAGING_REPAIR),
     "value_rewrites": (manifest.value_rewrites, manifest.FEED_VALUE_REWRITES),
     "profile_compare": (manifest.profile_compare, manifest.FEED_PROFILE_COMPARE),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from reconcile.operators.schema import SchemaError
 from reconcile.session import run_folder
@@ -63,6 +66,27 @@ def test_export_round_trip_and_directories(spark):
     assert sorted(d for d in os.listdir(run) if d.startswith("column_name=")) == ["column_name=a", "column_name=b"]
 
 
+@pytest.mark.parametrize(("delimiter", "header"), [("|", True), (",", False), ("\t", True), (";", False), (" ", True)])
+def test_every_value_reads_back(spark, delimiter, header):
+    # Made-up values with awkward characters on purpose.
+    values = [None, "", " ", "\0", "\0\0", "\0a", "a\0", '"', '""', "a,b", "a|b", "a;b", "a\tb", "a b ", "x\n\ny", "x\r\ny", "#", "\\", '\\"', "left_value", "null"]
+    rows = [(a, "c", a, b) for a in values[1:] for b in values]
+    run = run_folder(spark, "export-values")
+    export_diffs(spark.createDataFrame(rows, "key string, column_name string, left_value string, right_value string"), run, 2, "overwrite", delimiter, header)
+    assert Counter(rows_of(read_diffs(spark, run, ["key"], delimiter, header))) == Counter(rows)
+
+
+def test_save_modes(spark):
+    run = run_folder(spark, "export-modes")
+    diffs = lambda column: spark.createDataFrame([("k", column, "x", "y")], "key string, column_name string, left_value string, right_value string")
+    columns = lambda: sorted(r.column_name for r in read_diffs(spark, run, ["key"]).collect())
+    for mode, column, want in [("error", "a", ["a"]), ("append", "b", ["a", "b"]), ("ignore", "c", ["a", "b"]), ("overwrite", "d", ["d"])]:
+        export_diffs(diffs(column), run, mode=mode)
+        assert columns() == want
+    with pytest.raises(AnalysisException):
+        export_diffs(diffs("e"), run, mode="error")
+
+
 def test_report_text_layout(spark):
     from reconcile.sources.report_text import BANNER, RULE, write_report_text
 

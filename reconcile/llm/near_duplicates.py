@@ -54,9 +54,9 @@ def _occurrences(values: np.ndarray) -> np.ndarray:
     return occurrence
 
 
-def _told_apart(values: np.ndarray) -> np.ndarray:
+def _told_apart(values: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
     """Shingle values mixed with their occurrence numbers, so that a first occurrence looks alike in all texts."""
-    return mix(values + _occurrences(values) * np.uint64(0x9E3779B97F4A7C15))
+    return mix(values + occurrences * np.uint64(0x9E3779B97F4A7C15))
 
 
 def order_minhash(values: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN, similarity: float = SIMILARITY, listed: int = LISTED) -> np.ndarray:
@@ -67,17 +67,19 @@ def order_minhash(values: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN, si
     A phrase repeated over and over would fill the draws of all texts that
     have it, so only the first ``OCCURRENCES`` of each shingle are drawn from.
     """
+    occurrences = _occurrences(values)
     if len(values) > listed:
-        values = values[_occurrences(values) < OCCURRENCES]
+        early = occurrences < OCCURRENCES
+        values, occurrences = values[early], occurrences[early]
     least = max(1, math.ceil(similarity * len(values) - 1e-9))
     few = [
-        shingles(_told_apart(values[list(kept)]), size)[0]
+        shingles(_told_apart(values[list(kept)], _occurrences(values[list(kept)])), size)[0]
         for size in range(least, min(listed, len(values)) + 1)
         for kept in combinations(range(len(values)), size)
     ]
     if len(values) <= max(listed, drawn):
         return mix(np.unique(np.array(few, dtype=np.uint64)))
-    values = _told_apart(values)
+    values = _told_apart(values, occurrences)
     out = np.empty(draws, dtype=np.uint64)
     for k in range(draws):
         keyed = (values ^ np.uint64((k + 1) * 0x5851F42D4C957F2D % (1 << 64))) * np.uint64(0xDA942042E4DD58B5)

@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reconcile.functions.columns import all_present, as_text, col, comparable, count_true, differs
-from reconcile.operators import pairstats, realign
-from reconcile.operators.ordering import global_positions, lag_match_flag, lag_values
+from reconcile.operators import ordering, pairstats, realign
 from reconcile.operators.schema import SchemaError, check_comparable, with_common_types
 from reconcile.operators.tables import max_rows_per_key
 
@@ -348,16 +347,6 @@ class Comparison:
             out = out.unionByName(p)
         return out
 
-    def _positioned_pairs(self) -> DataFrame:
-        lp, rp = self.left_prefix, self.right_prefix
-        order = [col(k).asc_nulls_first() for k in self.keys]
-        order += [col(lp + c).asc_nulls_first() for c in self.columns]
-        order += [col(rp + c).asc_nulls_first() for c in self.columns]
-        return global_positions(self.matched(), order)
-
-    def _lag_flag(self, c: str, prev: Column) -> Column:
-        return lag_match_flag(col(self.right_prefix + c), prev, col(self.left_prefix + c))
-
     def lag_match_flags(self, offset: int = 1) -> DataFrame:
         """Per pair: ``<c>_lag_diff``, 0 when the right value equals the left
         value ``offset`` pairs earlier (or both current values are null).
@@ -365,64 +354,32 @@ class Comparison:
         Pairs are ordered by key, then left values, then right values,
         ascending with nulls first.
         """
-        lp = self.left_prefix
-        lagged = lag_values(self._positioned_pairs(), [lp + c for c in self.columns], offset)
-        return lagged.select(
-            *[col(k) for k in self.keys],
-            *[self._lag_flag(c, col("_prev_" + lp + c)).alias(c + "_lag_diff") for c in self.columns],
-        )
+        return ordering.lag_match_flags(self.left, self.right, self.keys, self.columns, offset)
+
+    def _lag_mismatches(self, offsets: Sequence[int]) -> DataFrame:
+        """One row: ``<offset>_<j>``, the lag mismatches of column j, counted without building pairs."""
+        excess = ordering.lag_corrections(self.left, self.right, self.keys, self.columns, offsets)
+        both = _one_row(self.diff_counts(), excess)
+        return both.select(*[(col(c + "_diff") + col(f"{n}_{j}")).alias(f"{n}_{j}") for n in offsets for j, c in enumerate(self.columns)])
 
     def lag_match_counts(self, offset: int = 1) -> DataFrame:
         """One row: ``<c>_lag_diff`` summed over all pairs."""
-        flags = self.lag_match_flags(offset)
-        return flags.agg(
-            *[F.coalesce(F.sum(col(c + "_lag_diff")), F.lit(0)).cast("bigint").alias(c + "_lag_diff") for c in self.columns]
-        )
+        counts = self._lag_mismatches([offset])
+        return counts.select(*[col(f"{offset}_{j}").alias(c + "_lag_diff") for j, c in enumerate(self.columns)])
 
     def shift_search(self, offsets: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
         """Lag mismatches per column for several offsets, marking the best.
 
         Output: column_name, offset, mismatches, is_best (smallest count of
-        the column, ties to the smallest offset).  All offsets share one
-        numbering of the pairs and one join.
+        the column, ties to the smallest offset).
         """
-        lp, rp = self.left_prefix, self.right_prefix
-        pos = self._positioned_pairs()
-        offs = F.array(*[F.lit(int(n)) for n in offsets])
-        prev = pos.select(F.explode(offs).alias("_off"), "_pos", *[col(lp + c) for c in self.columns]).select(
-            (F.col("_pos") + F.col("_off")).alias("_pos"),
-            "_off",
-            *[col(lp + c).alias("_prev_" + c) for c in self.columns],
-        )
-        joined = pos.join(prev, "_pos")
-        scored = joined.groupBy("_off").agg(
-            *[F.sum(self._lag_flag(c, F.col("_prev_" + c))).alias(c) for c in self.columns]
-        )
-        # Pairs with no predecessor at an offset: only the first few pairs.
-        head = pos.where(F.col("_pos") < max(offsets)).select(F.explode(offs).alias("_off"), "*").where(
-            F.col("_pos") < F.col("_off")
-        )
-        lonely = head.groupBy("_off").agg(
-            *[
-                F.sum(F.when(col(lp + c).isNull() & col(rp + c).isNull(), 0).otherwise(1)).alias(c)
-                for c in self.columns
-            ]
-        )
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("_m")) for c in self.columns])
-        sums = (
-            scored.unionByName(lonely)
-            .select("_off", F.inline(cells))
-            .groupBy("column_name", "_off")
-            .agg(F.sum("_m").alias("_m"))
-        )
-        grid = self.left.sparkSession.createDataFrame(
-            [(c, int(n)) for c in self.columns for n in offsets], "column_name string, _off int"
-        )
-        out = F.broadcast(grid).join(sums, ["column_name", "_off"], "left").select(
-            "column_name", F.col("_off").cast("int").alias("offset"), F.coalesce("_m", F.lit(0)).cast("bigint").alias("mismatches")
-        )
+        cells = [
+            F.struct(F.lit(c).alias("column_name"), F.lit(int(n)).alias("offset"), col(f"{n}_{j}").alias("mismatches"))
+            for j, c in enumerate(self.columns)
+            for n in offsets
+        ]
         best = Window.partitionBy("column_name").orderBy("mismatches", "offset")
-        return out.withColumn("is_best", F.row_number().over(best) == 1)
+        return self._lag_mismatches(offsets).select(F.inline(F.array(*cells))).withColumn("is_best", F.row_number().over(best) == 1)
 
     def report(self) -> DataFrame:
         """Summary table: position, section, metric, value.

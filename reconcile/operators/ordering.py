@@ -1,22 +1,15 @@
-"""Order-based checks over a global row order, without a single-task window.
-
-A window with no partition sends every row to one task.  Instead, rows get
-a global position in three distributed steps:
-
-1. range-partition on the sort key and sort within each partition, so
-   partition i holds the i-th slice of the order;
-2. count rows per partition (a table with one row per partition, so its
-   size is bounded by the partition count) and turn the counts into
-   starting offsets;
-3. position = offset of the row's partition + its rank inside the partition.
-
-The numbered rows are checkpointed to the shared checkpoint folder, which
-fixes the order once and cuts the lineage before the self-joins below.
-Looking n rows back is then an equi-join on ``position - n``, which spreads
-evenly because positions are unique.
-
-Rows that tie on the whole sort key are interchangeable for every result
-here, because the sort key holds every column the results read.
+"""Checks that compare a row with the one some places before it in a global order.
+
+Equal rows are folded first and stand for as many places as they have copies.
+So only distinct rows are sorted, and a row that repeats without end takes one
+place in the sort.
+
+Matched pairs are not sorted either.  In their order (key, left values, right
+values) all pairs of one left row form a run.  Inside a run the earlier left
+value is the current one, so there a pair fails to match exactly where its own
+two values differ.  Only the first ``offset`` pairs of each run look back into
+the runs before it (``_runs``), and these pairs hold the key's smallest right
+rows (``_smallest``).
 """
 
 from __future__ import annotations
@@ -27,46 +20,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reconcile.functions.columns import col, equal_text
+from reconcile.functions.columns import all_present, col, differs, equal_text
 from reconcile.session import shared_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+COPIES = 10_000  # one folded row stands for at most so many copies, so that tasks share the rest
+
+
+def _named(prefix: str, columns: Sequence[str]) -> list[str]:
+    return [f"{prefix}{i}" for i in range(len(columns))]
+
+
+def _folded(df: DataFrame, names: dict[str, str], count: str) -> DataFrame:
+    """Equal rows as one row with their number; ``names`` maps columns to their new names."""
+    return df.groupBy(*[col(c).alias(n) for c, n in names.items()]).agg(F.count("*").alias(count))
+
 
+def _in_blocks(df: DataFrame, count: str, depth: int) -> DataFrame:
+    """Deal the copies that a row stands for into blocks; ``_block`` is the number of copies before."""
+    size = F.lit(max(COPIES, depth)).cast("bigint")
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1, size)
+    return df.withColumn("_block", F.explode(starts)).withColumn(count, F.least(F.col(count) - F.col("_block"), size))
 
-def _partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
 
+def _copies(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
 
-def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
-    """Add ``_pos``: the 0-based position of each row in the given order."""
+
+def with_earlier(df: DataFrame, order: Sequence[str], values: Sequence[str], length: str, depth: int) -> DataFrame:
+    """Add ``_earlier``: the values at the ``depth`` places before each row, nearest first, fewer at the start.
+
+    Rows sort by the ``order`` columns, nulls first, and each takes as many
+    places as its ``length`` says.  The sorted slices are checkpointed, which
+    fixes the order.  A window runs inside each slice; what it lacks at the
+    start of a slice comes from the last ``depth`` rows of the slices before,
+    a table of at most ``depth`` rows a slice.
+    """
     shared_root(df.sparkSession)  # checkpoints go to the shared folder
-    n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ids = ranged.withColumn("_id", F.monotonically_increasing_id())
-    ids = ids.withColumn("_part", F.shiftright(F.col("_id"), _LOCAL_BITS)).withColumn(
-        "_local", F.col("_id") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
-    )
-    fixed = ids.checkpoint(eager=True)
-    counts = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a window over it runs in one small task.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
-    ).select("_part", F.coalesce("_start", F.lit(0)).alias("_start"))
-    return (
-        fixed.join(F.broadcast(offsets), "_part")
-        .withColumn("_pos", F.col("_start") + F.col("_local"))
-        .drop("_id", "_part", "_local", "_start")
-    )
+    slices = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    ranged = df.repartitionByRange(slices, *keys).sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id())
+    fixed = ranged.withColumn("_slice", F.shiftright("_id", _LOCAL_BITS)).checkpoint(eager=True)
 
+    place = F.struct(F.struct(*values).alias("values"), F.least(F.col(length), F.lit(depth)).cast("int").alias("places"))
+    ends = fixed.groupBy("_slice").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
+    last = fixed.join(F.broadcast(ends), "_slice").where(F.col("_id") > F.col("_last") - depth)
+    before = F.collect_list(place).over(Window.orderBy("_id").rowsBetween(-depth, -1))
+    carried = last.select("_slice", "_id", "_first", "_last", before.alias("_carried"))
+    carried = carried.where(F.col("_id") == F.greatest("_first", F.col("_last") - (depth - 1))).select("_slice", "_carried")
+
+    inside = F.collect_list(place).over(Window.partitionBy("_slice").orderBy("_id").rowsBetween(-depth, -1))
+    rows = fixed.withColumn("_inside", inside).join(F.broadcast(carried), "_slice")
+    nearest = F.slice(F.reverse(F.concat("_carried", "_inside")), 1, depth)
+    places = F.flatten(F.transform(nearest, lambda r: F.array_repeat(r["values"], r["places"])))
+    return rows.select(*df.columns, F.slice(places, 1, depth).alias("_earlier"))
 
-def lag_values(positioned: DataFrame, values: Sequence[str], offset: int) -> DataFrame:
-    """Add ``_prev_<v>``: the value of v ``offset`` rows earlier (null before the start)."""
-    prev = positioned.select(
-        (F.col("_pos") + F.lit(offset)).alias("_pos"), *[col(v).alias("_prev_" + v) for v in values]
-    )
-    return positioned.join(prev, "_pos", "left")
+
+def _earlier(place: Column, offset: int, value: str) -> Column:
+    """The value ``offset`` places before the row's copy number ``place``, for copies below ``offset``; null before the start."""
+    return F.get(F.col("_earlier"), (F.lit(offset - 1) - place).cast("int"))[value]
 
 
 def lag_match_flag(right_now: Column, left_prev: Column, left_now: Column) -> Column:
@@ -79,22 +91,93 @@ def lag_match_flag(right_now: Column, left_prev: Column, left_now: Column) -> Co
     return F.when(ok, F.lit(0)).otherwise(F.lit(1))
 
 
-def lag_change_flag(now: Column, prev: Column) -> Column:
-    """0 when the value equals the earlier value or is null; else 1."""
-    ok = equal_text(now, prev) | now.isNull()
-    return F.when(ok, F.lit(0)).otherwise(F.lit(1))
-
-
 def change_flags(df: DataFrame, keys: Sequence[str], columns: Sequence[str], offset: int = 1) -> DataFrame:
     """Within one table, flag values that differ from the value ``offset`` rows earlier.
 
     Rows are ordered by the keys, then the other columns, all ascending with
-    nulls first.  Output: the keys and ``<c>_changed`` per column.
+    nulls first.  A null is never a change.  Output: the keys and
+    ``<c>_changed`` per column.
+    """
+    _check_offsets([offset])
+    K, C = _named("_k", keys), _named("_c", columns)
+    rows = _in_blocks(_folded(df, dict(zip([*keys, *columns], K + C)), "_n"), "_n", offset)
+    copies = with_earlier(rows, [*K, *C, "_block"], C, "_n", offset).withColumn("_place", _copies("_n"))
+
+    def flag(c: str) -> Column:
+        same = (F.col("_place") >= offset) | equal_text(F.col(c), _earlier(F.col("_place"), offset, c))
+        return F.when(same | F.col(c).isNull(), F.lit(0)).otherwise(F.lit(1))
+
+    return copies.select(*[F.col(n).alias(k) for n, k in zip(K, keys)], *[flag(n).alias(c + "_changed") for n, c in zip(C, columns)])
+
+
+def _check_offsets(offsets: Sequence[int]) -> None:
+    if not offsets or min(offsets) < 1:
+        raise ValueError("offsets count from 1")
+
+
+def _runs(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], depth: int) -> DataFrame:
+    """Distinct left rows with partners: ``_k<i>``, ``_a<j>``, their copies ``_l`` and ``_earlier``, the left values of the pairs before."""
+    K, A = _named("_k", keys), _named("_a", columns)
+    partners = _folded(right.where(all_present(keys)), dict(zip(keys, K)), "_partners")
+    rows = _in_blocks(_folded(left.where(all_present(keys)), dict(zip([*keys, *columns], K + A)), "_l"), "_l", depth)
+    runs = rows.join(partners, K).withColumn("_pairs", F.col("_l") * F.col("_partners"))
+    return with_earlier(runs, [*K, *A, "_block"], A, "_pairs", depth).drop("_block", "_partners", "_pairs")
+
+
+def _right_rows(right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Distinct right rows with a full key: ``_k<i>``, ``_b<j>`` and their copies ``_r``."""
+    return _folded(right.where(all_present(keys)), dict(zip([*keys, *columns], _named("_k", keys) + _named("_b", columns))), "_r")
+
+
+def _smallest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], depth: int) -> DataFrame:
+    """Each key's first right rows, with ``_start``, the number of its rows before them, below ``depth``.
+
+    Spark keeps the first ``depth`` rows of a key in each task before it
+    shuffles them, so a key with many rows does not fill one task.
     """
-    order = [col(c).asc_nulls_first() for c in list(keys) + list(columns)]
-    pos = global_positions(df.select(*[col(c) for c in list(keys) + list(columns)]), order)
-    lagged = lag_values(pos, columns, offset)
-    return lagged.select(
-        *[col(k) for k in keys],
-        *[lag_change_flag(col(c), F.col("_prev_" + c)).alias(c + "_changed") for c in columns],
+    order = Window.partitionBy(*_named("_k", keys)).orderBy(*[F.col(c).asc_nulls_first() for c in [*_named("_k", keys), *_named("_b", columns)]])
+    first = rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= depth).drop("_rank")
+    end = F.sum("_r").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return first.withColumn("_start", end - F.col("_r")).where(F.col("_start") < depth)
+
+
+def lag_match_flags(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], offset: int = 1) -> DataFrame:
+    """Per matched pair: the key and ``<c>_lag_diff``, see :func:`lag_match_flag`."""
+    _check_offsets([offset])
+    K, A, B = _named("_k", keys), _named("_a", columns), _named("_b", columns)
+    rows = _right_rows(right, keys, columns)
+    first = _smallest(rows, keys, columns, offset).withColumn("_r", F.lit(0).cast("bigint"))
+    placed = rows.withColumn("_start", F.lit(None).cast("bigint")).unionByName(first)
+    placed = _in_blocks(placed.groupBy(*K, *B).agg(F.sum("_r").alias("_r"), F.max("_start").alias("_start")), "_r", offset)
+    pairs = _runs(left, right, keys, columns, offset).join(placed, K).withColumn("_i", _copies("_l")).withColumn("_j", _copies("_r"))
+    # Null where the row is none of the key's first, hence beyond the offset.
+    pairs = pairs.withColumn("_place", F.col("_l") * (F.col("_start") + F.col("_block")) + F.col("_i") * F.col("_r") + F.col("_j"))
+
+    def flag(a: str, b: str) -> Column:
+        first_pairs = lag_match_flag(F.col(b), _earlier(F.col("_place"), offset, a), F.col(a))
+        return F.when(F.col("_place") < offset, first_pairs).otherwise(differs(F.col(a), F.col(b)))
+
+    return pairs.select(
+        *[F.col(n).alias(k) for n, k in zip(K, keys)], *[flag(a, b).alias(c + "_lag_diff") for a, b, c in zip(A, B, columns)]
     )
+
+
+def lag_corrections(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], offsets: Sequence[int]) -> DataFrame:
+    """One row: ``<offset>_<j>``, by how much column j's lag mismatches exceed its differing pairs.
+
+    Only the first pairs of each run can tell the two apart, so at most
+    ``max(offsets)`` pairs per distinct left row are looked at.
+    """
+    _check_offsets(offsets)
+    depth = max(offsets)
+    first = _smallest(_right_rows(right, keys, columns), keys, columns, depth)
+    runs = _runs(left, right, keys, columns, depth).join(first, _named("_k", keys)).where(F.col("_l") * F.col("_start") < depth)
+    end = F.least(F.col("_l") * (F.col("_start") + F.col("_r")), F.lit(depth))
+    pairs = runs.withColumn("_place", F.explode(F.sequence(F.col("_l") * F.col("_start"), end - 1)))
+
+    def excess(offset: int, j: int) -> Column:
+        a, b = F.col(f"_a{j}"), F.col(f"_b{j}")
+        change = lag_match_flag(b, _earlier(F.col("_place"), offset, f"_a{j}"), a) - differs(a, b)
+        return F.coalesce(F.sum(F.when(F.col("_place") < offset, change)), F.lit(0)).cast("bigint").alias(f"{offset}_{j}")
+
+    return pairs.agg(*[excess(n, j) for n in offsets for j in range(len(columns))])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reconcile.functions.columns import all_present, as_text, col, comparable, count_true, differs
-from reconcile.operators import ordering, pairstats, realign
+from reconcile.operators import causes, ordering, pairstats, realign
 from reconcile.operators.schema import SchemaError, check_comparable, with_common_types
 from reconcile.operators.tables import max_rows_per_key
 
@@ -253,6 +253,10 @@ class Comparison:
         """Which left value turns into which other right value, and how consistently."""
         return pairstats.value_rewrites(self.left, self.right, self.keys, self.columns)
 
+    def difference_causes(self) -> DataFrame:
+        """Per column and cause, the differing pairs; see :mod:`reconcile.operators.causes`."""
+        return causes.difference_causes(self.left, self.right, self.keys, self.columns)
+
     def diff_counts(self) -> DataFrame:
         """One row: ``<c>_diff`` = number of pairs differing in c (0 when none)."""
         if not self.columns:

@@ -286,6 +286,13 @@ def value_rewrites(spark: SparkSession, folder: str) -> DataFrame:
     return _per_dataset(spark, specs, rewrites, "column_name string, left_value string, right_value string, pairs bigint, left_pairs bigint")
 
 
+def diff_triage(spark: SparkSession, folder: str) -> DataFrame:
+    """A cause for every value difference of every manifest dataset, to tell real changes from the rest."""
+    specs = read_manifest(spark, folder)
+    found = {s.dataset: c.difference_causes() for s, c in _for_each(spark, folder, specs, comparison_for)}
+    return _per_dataset(spark, specs, found, "column_name string, cause string, pairs bigint")
+
+
 def profile_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct and extreme values of every column of every manifest dataset, origin (left) beside staging (right)."""
     specs = read_manifest(spark, folder)

@@ -15,6 +15,8 @@ from reconcile.functions.columns import all_present, blank, col, count_true, eve
 from reconcile.functions.text import cosmetic_form
 from reconcile.operators import estimates, pairstats
 from reconcile.operators.comparison import Comparison
+from reconcile.operators.drivers import difference_drivers
+from reconcile.operators.passes import match_in_passes
 from reconcile.operators.tables import counts_by_key_across, rows_per_key
 from reconcile.plans.feeds import (
     BOUNCE_ORIGIN,
@@ -46,6 +48,22 @@ def diff_counts_by_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def diff_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each differing column, the job, account, domain, day or other origin value where its differences concentrate."""
+    comp = sent_comparison(spark, folder)
+    traits = {c: F.substring_index(c, " ", 1) if c == "EventDate" else col(c) for c in comp.left_input.columns}
+    return difference_drivers(comp.left, comp.right, comp.keys, comp.columns, traits)
+
+
+#: From the send key to looser keys, for rows whose key is damaged.
+FALLBACK_KEYS = [SEND_KEY, ["SubscriberID", "BatchID", "JobID"], ["SubscriberID", "JobID"]]
+
+
+def fallback_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs found in passes over ever looser keys, and the rows that none of them pairs."""
+    return match_in_passes(*sent_tables(spark, folder), FALLBACK_KEYS)
+
+
 def changed_columns_by_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per send job and compared column with differing pairs: how many differ."""
     comp = sent_comparison(spark, folder)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reconcile.llm.frames import map_batches
+from reconcile.llm.frames import map_batches, materialized
 from reconcile.llm.rolling import Block, blocks, mix, shingles
 
 COMMON_WORDS = 40
@@ -112,19 +112,21 @@ def references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.nd
         return pa.RecordBatch.from_arrays([pa.array(out[0], pa.string()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int64())], names=["lang", "key", "n"])
 
     totals = map_batches(_with_language(docs), count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    totals = materialized(totals, "language-totals")
     is_class = F.col("key").between(0, CHARACTER_CLASSES - 1)
-    place = F.row_number().over(Window.partitionBy("lang", is_class).orderBy(F.desc("n"), "key"))
-    sums = F.sum("n").over(Window.partitionBy("lang", is_class))
-    rows = totals.withColumn("place", place).withColumn("total", sums).where((F.col("place") <= COMMON_WORDS) | is_class).collect()
+    words = totals.where(~is_class)
+    # Each task keeps only its own first words of a language before they meet in one place.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+    first = words.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).collect()
+    classes = {(r["lang"], r["key"]): r["n"] for r in totals.where(is_class).collect()}
     found = {}
-    for language in {r["lang"] for r in rows}:
-        classes = {r["key"]: r["n"] for r in rows if r["lang"] == language and 0 <= r["key"] < CHARACTER_CLASSES}
-        common = sorted((r["key"], r["n"], r["total"]) for r in rows if r["lang"] == language and not 0 <= r["key"] < CHARACTER_CLASSES)
-        if not common or common[0][2] < REFERENCE_WORDS:
+    for language, total in words.groupBy("lang").agg(F.sum("n")).collect():
+        if total < REFERENCE_WORDS:
             continue
-        shares = np.array([n for _, n, _ in common], dtype=float) / common[0][2]
-        characters = np.array([classes.get(c, 0) for c in range(CHARACTER_CLASSES)], dtype=float)
-        found[language] = (characters / characters.sum(), np.array([k for k, *_ in common], dtype=np.int64), np.append(shares, 1 - shares.sum()))
+        common = sorted((r["key"], r["n"]) for r in first if r["lang"] == language)
+        shares = np.array([n for _, n in common], dtype=float) / total
+        characters = np.array([classes.get((language, c), 0) for c in range(CHARACTER_CLASSES)], dtype=float)
+        found[language] = (characters / characters.sum(), np.array([k for k, _ in common], dtype=np.int64), np.append(shares, 1 - shares.sum()))
     return found
 
 

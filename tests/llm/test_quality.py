@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from reconcile.llm.quality import jensen_shannon, judge
+from reconcile.llm.quality import COMMON_WORDS, jensen_shannon, judge, references
 
 
 def brute_force(text):
@@ -44,3 +44,16 @@ def test_junk_strays_and_prose_stays(spark):
     junk = [" ".join(word() + "$$%" for _ in range(300)), " ".join("".join(rng.choice("etaoinshr") for _ in range(6)) for _ in range(300))]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + junk)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in judge(docs).where("not kept").collect()} == {60, 61}
+
+
+def test_references_hold_the_common_words_of_each_language(spark):
+    rng = random.Random(15)
+    rows = [(i, " ".join(f"w{min(rng.randrange(400), rng.randrange(400))}" for _ in range(200)), rng.choice(["en", "de"])) for i in range(300)]
+    rows.append((900, "too few words", "fr"))
+    found = references(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5))
+    assert set(found) == {"en", "de"}
+    for language, (characters, common, shares) in found.items():
+        words = Counter(w for _, t, own in rows if own == language for w in t.split())
+        top = [n / words.total() for _, n in words.most_common(COMMON_WORDS)]
+        assert len(common) == COMMON_WORDS and np.allclose(sorted(shares[:-1], reverse=True), top)
+        assert np.isclose(shares.sum(), 1) and np.isclose(characters.sum(), 1)

@@ -18,7 +18,7 @@ from tests.conftest import assert_same, duck, rows_of
 
 SCHEMA = "k string, a string, b string"
 # Made-up texts that are cut, blanked, or differ in case, white space or composition.
-TEXTS = [None, "", " ", "x", "X ", "xy", "xyz", "café", "café", " xy", "z"]
+TEXTS = [None, "", " ", "x", "X ", "xy", "xyz", "caf\u00e9", "cafe\u0301", " xy", "z"]
 
 
 def made_up_rows(seed: int, n: int) -> list[tuple]:

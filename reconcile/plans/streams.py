@@ -1,7 +1,8 @@
 """Streaming reconciliation jobs: the staging copy arrives as a stream.
 
-The staging table's files are read by a file stream source, so new files
-dropped next to it are picked up by the next run from the same checkpoint.
+The staging table, one Parquet file or a folder of them, is read by a file
+stream source, so new files dropped into the folder are picked up by the next
+run from the same checkpoint.
 Each job takes the folders for its output and its checkpoint and returns the
 final written result; run again with the same two, it resumes.  By default
 both lie in a fresh folder below the session's shared checkpoint folder.
@@ -13,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reconcile.plans.feeds import BOUNCE_STAGING, SEND_KEY, SENT_STAGING, bounce_tables, sent_tables
 from reconcile.session import run_folder
+from reconcile.sources.tables import table_path
 from reconcile.streaming import reconcile_stream as rs
 
 
 def _stream_of(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    """The table's Parquet file(s) in ``folder`` as a file stream."""
-    return rs.staging_stream(spark, folder, schema, file_glob=f"{table}.parquet")
+    """The table in ``folder`` as a file stream, whether it is one Parquet file or a folder of them.
+
+    A stream source takes a single file only by a pattern; this one matches nothing but the table.
+    """
+    return rs.staging_stream(spark, table_path(folder, f"{{{table}}}"), schema, base_path=folder)
 
 
 def _sent_columns(origin: DataFrame) -> list[str]:

@@ -47,13 +47,20 @@ def staging_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    base_path: str | None = None,
 ) -> DataFrame:
-    """A Parquet file source over ``folder``, optionally only files matching ``file_glob``."""
+    """A Parquet file source over ``folder``, optionally only files matching ``file_glob``.
+
+    When ``folder`` is a pattern, ``base_path`` says below which folder the
+    names of subfolders hold column values.
+    """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if base_path:
+        reader = reader.option("basePath", base_path)
     return reader.load(folder)
 
 

@@ -130,3 +130,15 @@ def test_changed_keys_without_input(spark, folder):
     stream = rs.staging_stream(spark, f"{run}/source", staging.schema)
     assert rs.stream_changed_keys(origin, stream, SEND_KEY, ["Domain"], f"{run}/out", f"{run}/ckpt").count() == 0
 
+
+@pytest.mark.parametrize("partitioned", [[], ["JobID"]])
+def test_staging_table_of_several_files(spark, folder, partitioned):
+    run = run_folder(spark, "stream-parts")
+    origin, staging = (t.limit(3000) for t in sent_tables(spark, folder))
+    origin.write.parquet(f"{run}/sent_origin.parquet")
+    staging.repartition(3).write.partitionBy(*partitioned).parquet(f"{run}/sent_staging.parquet")
+    bounce_origin, bounce_staging = (spark.read.parquet(f"{folder}/bounce_{side}.parquet") for side in ("origin", "staging"))
+    bounce_origin.write.parquet(f"{run}/bounce_origin.parquet")
+    bounce_staging.repartition(3).write.parquet(f"{run}/bounce_staging.parquet")
+    assert _sorted(streams.sent_stream_changed_keys(spark, run)) == _sorted(sent.changed_keys(spark, run))
+    assert _sorted(streams.bounce_staging_stream_diff_counts(spark, run)) == _sorted(bounce.diff_counts(spark, run))

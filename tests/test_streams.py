@@ -141,5 +141,6 @@ def test_staging_table_of_several_files(spark, folder, partitioned):
     bounce_origin.write.parquet(f"{run}/bounce_origin.parquet")
     bounce_staging.repartition(3).write.parquet(f"{run}/bounce_staging.parquet")
     assert _sorted(streams.sent_staging_stream_report(spark, run)) == _sorted(sent.reconcile_report(spark, run))
+    assert _sorted(streams.sent_staging_stream_right_only(spark, run)) == _sorted(sent.right_only_rows(spark, run))
     assert _sorted(streams.sent_stream_changed_keys(spark, run)) == _sorted(sent.changed_keys(spark, run))
     assert _sorted(streams.bounce_staging_stream_diff_counts(spark, run)) == _sorted(bounce.diff_counts(spark, run))

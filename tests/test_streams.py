@@ -143,4 +143,5 @@ def test_staging_table_of_several_files(spark, folder, partitioned):
     assert _sorted(streams.sent_staging_stream_report(spark, run)) == _sorted(sent.reconcile_report(spark, run))
     assert _sorted(streams.sent_staging_stream_right_only(spark, run)) == _sorted(sent.right_only_rows(spark, run))
     assert _sorted(streams.sent_stream_changed_keys(spark, run)) == _sorted(sent.changed_keys(spark, run))
+    assert sum(r["right_rows"] for r in streams.sent_stream_presence_by_job(spark, run).collect()) == staging.count()
     assert _sorted(streams.bounce_staging_stream_diff_counts(spark, run)) == _sorted(bounce.diff_counts(spark, run))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from itertools import combinations
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from reconcile.operators.profile import minimal_keys
 from reconcile.plans import profiles
+from reconcile.session import shared_root
 from tests.conftest import duck
 
 
@@ -31,3 +35,21 @@ def test_key_discovery_equals_brute_force(spark, request, which):
         want |= _brute(folder, t)
     got = {(r[0], tuple(r[1])) for r in profiles.feed_key_discovery(spark, folder).collect()}
     assert got == want
+
+
+def test_keys_of_a_long_table_take_little_disk(spark):
+    note = F.concat(F.lit("a long note that many rows share, number "), F.col("id") % 3)
+    rows = spark.range(20_000).select(
+        (F.col("id") % 200).alias("seat"),
+        F.floor(F.col("id") / 200).alias("row"),
+        F.when(F.col("id") > 3, F.col("id")).alias("ticket"),
+        *[note.alias(f"note{i}") for i in range(6)],
+    )
+    folder = Path(shared_root(spark).removeprefix("file:"))
+
+    def used():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before, text = used(), rows.select(F.sum(F.length(F.concat(*rows.columns[3:])))).first()[0]
+    assert sorted(minimal_keys(rows, 2)) == [["seat", "row"], ["seat", "ticket"]]
+    assert used() - before < text / 4

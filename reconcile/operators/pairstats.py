@@ -101,11 +101,16 @@ def _values(rows: DataFrame, K: Sequence[str], columns: Sequence[str]) -> DataFr
     return counted.select(*(["_key.*"] if K else []), "_column", "_value", "_l", "_r")
 
 
-def changed_values(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The values of keys with a difference: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``."""
+def changed_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The rows of keys with a difference: ``_k<i>``, ``_c<j>`` and the side, as 1 and 0 in ``_l`` and ``_r``."""
     K = _names("_k", keys)
     changed = _per_key(equal_rows(left, right, keys, columns), K).where("any_diff > 0").select(*K)
-    return _values(_rows(left, right, keys, columns).join(changed, K), K, columns)
+    return _rows(left, right, keys, columns).join(changed, K)
+
+
+def changed_values(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The values of keys with a difference: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``."""
+    return _values(changed_rows(left, right, keys, columns), _names("_k", keys), columns)
 
 
 def _column_name(columns: Sequence[str]) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reconcile.functions.columns import all_present, as_text, col, comparable, differs, value_key
+from reconcile.operators.pairstats import changed_rows
 from reconcile.operators.prefix import segmented_prefix
 from reconcile.operators.tables import max_rows_per_key
 
@@ -38,8 +39,8 @@ def _small_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> boo
     return max_rows_per_key([left, right], keys) <= SINGLE_TASK_ROWS
 
 
-def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Key, column_name, value (as text) and ``_order``, one row per cell.
+def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """Key, the ``kept`` columns, column_name, value (as text) and ``_order``, one row per cell.
 
     ``_order`` sorts like the native values.  Text columns sort on the value
     itself; with other types it is a struct of a null flag (nulls last) and
@@ -71,7 +72,7 @@ def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFra
             for j, c in enumerate(columns)
         ]
     )
-    return df.where(all_present(keys)).select(*[col(k) for k in keys], F.inline(cells))
+    return df.where(all_present(keys)).select(*[col(k) for k in keys], *kept, F.inline(cells))
 
 
 def realigned_pairs(
@@ -110,8 +111,11 @@ def realigned_counts_by_column(
 ) -> DataFrame:
     """Per column: differing positions after realignment (column_name, diff_count, _order).
 
-    Works on value counts instead of rows: each side is folded to
-    (key, column, value, count) with map-side combining, so repeated values
+    The rows of a key without a differing pair all hold the same values, so
+    only keys with one are realigned; two copies of one table have few.
+
+    Works on value counts instead of rows: both sides are folded to
+    (key, column, value, counts) with map-side combining, so repeated values
     never travel one by one.  In sorted order each value occupies a run of
     positions on each side; the runs of one value overlap only below both
     sides' counts, so the equal positions of a (key, column) are the summed
@@ -122,21 +126,14 @@ def realigned_counts_by_column(
     """
     keys = list(keys)
     kc = [col(k) for k in keys]
-    lf = _long(left, keys, columns).groupBy(*kc, "column_name", value_key(F.col("value")).alias("_vk")).agg(
-        F.first("_order").alias("_lo"), F.count(F.lit(1)).alias("_l")
-    )
-    rf = _long(right, keys, columns).groupBy(*kc, "column_name", value_key(F.col("value")).alias("_vk")).agg(
-        F.first("_order").alias("_ro"), F.count(F.lit(1)).alias("_r")
-    )
-    # Plain equality on the encoded value keeps the aggregates' partitioning.
-    runs = lf.join(rf, [*keys, "column_name", "_vk"], "full").select(
-        *[col(k) for k in keys],
-        "column_name",
-        F.coalesce(F.col("_lo"), F.col("_ro")).alias("_order"),
-        F.coalesce(F.col("_l"), F.lit(0)).alias("_l"),
-        F.coalesce(F.col("_r"), F.lit(0)).alias("_r"),
-    )
     small = _small_groups(left, right, keys) if small_groups is None else small_groups
+    names = {f"_k{i}": k for i, k in enumerate(keys)} | {f"_c{j}": c for j, c in enumerate(columns)}
+    cells = _long(changed_rows(left, right, keys, columns).withColumnsRenamed(names), keys, columns, ["_l", "_r"])
+    # A heavy key's rows joined in one task; grouped by the key as one struct, they are dealt by value too.
+    group = kc if small else [F.struct(*kc).alias("_key")]
+    runs = cells.groupBy(*group, "column_name", value_key(F.col("value")).alias("_vk")).agg(
+        F.first("_order").alias("_order"), F.sum("_l").alias("_l"), F.sum("_r").alias("_r")
+    ).select(*(kc if small else ["_key.*"]), "column_name", "_order", "_l", "_r")
     runs = segmented_prefix(
         runs, keys + ["column_name"], [F.col("_order").asc_nulls_last()], ["_l", "_r"], small_groups=small
     )

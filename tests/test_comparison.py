@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reconcile import Comparison, SchemaError
-from reconcile.operators import pairstats
+from reconcile.operators import pairstats, realign
 from reconcile.plans.feeds import SEND_KEY, sent_tables
 from tests.conftest import rows_of
 
@@ -50,6 +50,18 @@ def test_edge_realignment_clears_repeat_effects(edge):
     assert flagged == [(2, 1), (4, 1), (7, 2)]
 
 
+def test_only_keys_with_a_difference_are_realigned(edge, monkeypatch):
+    folded, number = [], realign.segmented_prefix
+
+    def noted(df, *args, **options):
+        folded.append(df)
+        return number(df, *args, **options)
+
+    monkeypatch.setattr(realign, "segmented_prefix", noted)
+    assert rows_of(edge.realigned_counts()) == [(3,)]
+    assert {r["k"] for r in folded[0].collect()} == {2, 4, 5, 7}
+
+
 def test_edge_distinct_removes_whole_row_repeats(spark):
     left = spark.createDataFrame(EDGE_LEFT, "k int, v string")
     right = spark.createDataFrame(EDGE_RIGHT, "k int, v string")

@@ -62,6 +62,14 @@ def test_only_keys_with_a_difference_are_realigned(edge, monkeypatch):
     assert {r["k"] for r in folded[0].collect()} == {2, 4, 5, 7}
 
 
+def test_pair_and_realigned_counts_of_heavy_keys(edge):
+    # Both ways to number a key's values give the count that stands beside the seven differing pairs.
+    for small in (True, False):
+        counts = realign.realigned_counts_by_column(edge.left, edge.right, ["k"], ["v"], small_groups=small)
+        assert rows_of(counts.select("column_name", "diff_count")) == [("v", 3)]
+    assert rows_of(edge.diff_counts()) == [(7,)]
+
+
 def test_edge_distinct_removes_whole_row_repeats(spark):
     left = spark.createDataFrame(EDGE_LEFT, "k int, v string")
     right = spark.createDataFrame(EDGE_RIGHT, "k int, v string")

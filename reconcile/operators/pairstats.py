@@ -21,6 +21,10 @@ Every key takes the same plan, however often it repeats:
 
 All aggregates combine before they shuffle.  Steps 1 and 3 shuffle by content
 as well as key, so a key that holds a third of all rows spreads over many tasks.
+Only keys with few pairs are unfolded where their rows already lie.
+
+Rows of other keys stay out of the shuffle of step 3: a broadcast bitmap of
+hashed keys tells for most rows that their key is not wanted (``_may_be_in``).
 """
 
 from __future__ import annotations
@@ -32,8 +36,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reconcile.functions.columns import all_present, as_text, col, comparable, row_digest, value_key
+from reconcile.session import shared_root
 
 SAMPLING_BLOCK = 500_000_000
+FILTER_BITS = 1 << 26  # of the bitmap of keys: at most a million broadcast rows of 64 bits
+LIGHT_PAIRS = 100_000  # one task may unfold all rows of a key with so many pairs
 
 
 def _names(prefix: str, columns: Sequence[str]) -> list[str]:
@@ -73,9 +80,14 @@ def equal_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], columns:
     return rows.groupBy(*_names("_k", keys), content.alias("_content"), *[f"_c{list(columns).index(c)}" for c in kept]).agg(*_sums())
 
 
+def _key_sums(rows: DataFrame, K: Sequence[str]) -> DataFrame:
+    """Per key: its rows on each side, ``_m`` and ``_n``, and its pairs of equal rows, ``_same``."""
+    return rows.groupBy(*K).agg(F.sum("_l").alias("_m"), F.sum("_r").alias("_n"), F.sum(F.col("_l") * F.col("_r")).alias("_same"))
+
+
 def _per_key(rows: DataFrame, K: Sequence[str]) -> DataFrame:
     """Per key on both sides: ``pairs`` and ``any_diff``, the pairs that differ somewhere."""
-    sums = rows.groupBy(*K).agg(F.sum("_l").alias("_m"), F.sum("_r").alias("_n"), F.sum(F.col("_l") * F.col("_r")).alias("_same"))
+    sums = _key_sums(rows, K)
     pairs = F.col("_m") * F.col("_n")
     return sums.where(pairs > 0).select(*K, pairs.alias("pairs"), (pairs - F.col("_same")).alias("any_diff"))
 
@@ -86,15 +98,81 @@ def key_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: S
     return _per_key(equal_rows(left, right, keys, columns), K).withColumnsRenamed(dict(zip(K, keys)))
 
 
-def _values(rows: DataFrame, K: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _may_be_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str], K: Sequence[str]) -> tuple[DataFrame, Column]:
+    """``rows`` and a condition on them: false only if the row's key (``keys``) is not among the ``listed`` ones (``K``).
+
+    The condition depends on the key alone, so it never parts the rows of a key.
+    """
+
+    def bit(names: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*[col(n) for n in names]), F.lit(FILTER_BITS).cast("bigint"))
+
+    mask = F.bit_or(F.expr("shiftleft(1L, cast(_bit % 64 as int))")).alias("_mask")
+    words = listed.select(bit(K).alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word")).agg(mask)
+    known = rows.withColumn("_bit", bit(keys)).withColumn("_word", F.shiftright("_bit", 6)).join(F.broadcast(words), "_word", "left")
+    return known, F.coalesce(F.getbit("_mask", (F.col("_bit") % 64).cast("int")) == 1, F.lit(False))
+
+
+def split_alike(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], keep: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Left rows whose only partner equals them and has no other partner, then the other rows of both tables.
+
+    Each holds the keys and ``columns`` of rows with a full key.  All rows of a
+    key are in the first table or all in the other two, where some keys of the
+    first kind may be as well.  Two copies of one table agree on most keys, and
+    what the right table holds for these need not be read again.  ``keep``
+    checkpoints the keys that part the tables, for use in several Spark jobs.
+    """
+    K = _names("_k", keys)
+    sums = _key_sums(equal_rows(left, right, keys, columns), K)
+    others = sums.where("_m > 0 and not (_m = 1 and _n = 1 and _same = 1)").select(*K)
+    if keep:
+        shared_root(left.sparkSession)  # checkpoints go to the shared folder
+        others = others.checkpoint(eager=True)
+    names = [col(c) for c in [*keys, *columns]]
+    before, among = _may_be_in(left.where(all_present(keys)).select(*names), others, keys, K)
+    after, among_right = _may_be_in(right.where(all_present(keys)).select(*names), others, keys, K)
+    return before.where(~among).select(*names), before.where(among).select(*names), after.where(among_right).select(*names)
+
+
+def with_partners(rows: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``_partners`` to rows of the left table (key in ``_k<i>``), such that it adds up to the pairs that they form.
+
+    Each row counts once where it lies.  Only rows of keys with no or several
+    right rows are joined with their number, and come again with what is missing.
+    """
+    K = _names("_k", keys)
+    counts = _key_sums(equal_rows(left, right, keys, columns), K)
+    uneven = counts.where("_m > 0 and _n != 1 and _same >= 0").select(*K, (F.col("_n") - 1).alias("_more"))
+    more = only_keys(rows, uneven, K).join(uneven, K).select(*rows.columns, F.col("_more").alias("_partners"))
+    return rows.withColumn("_partners", F.lit(1).cast("bigint")).unionByName(more)
+
+
+def changed_partners(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The keys with a difference, ``_k<i>``, and how many right rows each has, ``_partners``."""
+    K = _names("_k", keys)
+    return _key_sums(equal_rows(left, right, keys, columns), K).where("_m * _n > _same").select(*K, F.col("_n").alias("_partners"))
+
+
+def only_keys(rows: DataFrame, listed: DataFrame, K: Sequence[str]) -> DataFrame:
+    """Leave out most rows whose key is not among the ``listed`` ones, before a join that leaves out the rest."""
+    known, among = _may_be_in(rows, listed, K, K)
+    return known.where(among).select(*rows.columns)
+
+
+def _values(rows: DataFrame, K: Sequence[str], columns: Sequence[str], in_place: bool = False) -> DataFrame:
     """Rows unfolded into single values and counted: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``.
 
     The key is grouped as one struct.  Spark then doesn't take the rows for
     grouped already after a join on the key, and deals them by value too.
+    With ``in_place`` they stay where the join put them.
     """
     cells = F.array(
         *[F.struct(F.lit(j).alias("_column"), as_text(F.col(c), rows.schema[c].dataType).alias("_value")) for j, c in enumerate(_names("_c", columns))]
     )
+    if in_place:
+        return rows.select(*K, "_l", "_r", F.inline(cells)).groupBy(*K, "_column", "_value").agg(*_sums())
     key = [F.struct(*K).alias("_key")] if K else []
     single = rows.select(*key, "_l", "_r", F.inline(cells))
     counted = single.groupBy(*(["_key"] if K else []), "_column", "_value").agg(*_sums())
@@ -102,15 +180,18 @@ def _values(rows: DataFrame, K: Sequence[str], columns: Sequence[str]) -> DataFr
 
 
 def changed_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The rows of keys with a difference: ``_k<i>``, ``_c<j>`` and the side, as 1 and 0 in ``_l`` and ``_r``."""
+    """The rows of keys with a difference: ``_k<i>``, ``_c<j>``, the side, as 1 and 0 in ``_l`` and ``_r``, and the key's ``pairs``."""
     K = _names("_k", keys)
-    changed = _per_key(equal_rows(left, right, keys, columns), K).where("any_diff > 0").select(*K)
-    return _rows(left, right, keys, columns).join(changed, K)
+    changed = _per_key(equal_rows(left, right, keys, columns), K).where("any_diff > 0").select(*K, "pairs")
+    rows = _rows(left, right, keys, columns)
+    return only_keys(rows, changed, K).join(changed, K)
 
 
 def changed_values(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The values of keys with a difference: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``."""
-    return _values(changed_rows(left, right, keys, columns), _names("_k", keys), columns)
+    rows, K = changed_rows(left, right, keys, columns), _names("_k", keys)
+    light = F.col("pairs") <= LIGHT_PAIRS
+    return _values(rows.where(light), K, columns, in_place=True).unionByName(_values(rows.where(~light), K, columns))
 
 
 def _column_name(columns: Sequence[str]) -> Column:
@@ -204,8 +285,7 @@ def value_rewrites(left: DataFrame, right: DataFrame, keys: Sequence[str], colum
         .withColumn("_known", value_key(F.col("left_value")))
     )
     # A left row forms as many pairs as its key has rows on the right.
-    partners = right.where(all_present(keys)).groupBy(*[col(k).alias(n) for k, n in zip(keys, K)]).agg(F.count("*").alias("_partners"))
-    met = _side(left, keys, columns, 1, 0).join(partners, K).withColumn("_l", F.col("_partners"))
+    met = with_partners(_side(left, keys, columns, 1, 0), left, right, keys, columns).withColumn("_l", F.col("_partners"))
     totals = _values(met, [], columns)
     known = totals.select("_column", value_key(F.col("_value")).alias("_known"), F.col("_l").alias("left_pairs"))
     return changes.join(known, ["_column", "_known"]).select(_column_name(columns), "left_value", "right_value", "pairs", "left_pairs")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reconcile.functions.columns import all_present, as_text, col, comparable, differs, value_key
-from reconcile.operators.pairstats import changed_rows
+from reconcile.operators.pairstats import changed_rows, split_alike
 from reconcile.operators.prefix import segmented_prefix
 from reconcile.operators.tables import max_rows_per_key
 
@@ -82,22 +82,32 @@ def realigned_pairs(
 
     Output: key columns, column_name, position (from 1), left_value,
     right_value, is_diff.  Positions run up to the smaller side's count.
-    Values are numbered within (key, column); when a key has more rows than
-    one task should sort, by a range-partitioned running count spread over
-    many tasks.  The pairing join then meets unique (key, column, position)
-    rows.
+    A key with one row on each side, both equal, is listed from its left row.
+    The other keys' values are numbered within (key, column).  The rows of a
+    key meet in one task for that, unless a key has more than one task should
+    sort: then a range-partitioned running count spreads over many tasks, and
+    a join pairs the unique (key, column, position) rows.
     """
     keys = list(keys)
+    kc = [col(k) for k in keys]
     group = keys + ["column_name"]
     order = [F.col("_order").asc_nulls_last()]
     small = _small_groups(left, right, keys) if small_groups is None else small_groups
-    lp = segmented_prefix(_long(left, keys, columns), group, order, small_groups=small)
-    rp = segmented_prefix(_long(right, keys, columns), group, order, small_groups=small)
-    lp = lp.drop("_order").withColumnRenamed("value", "left_value")
-    rp = rp.drop("_order").withColumnRenamed("value", "right_value")
-    joined = lp.join(rp, [*keys, "column_name", "_before"])
-    return joined.select(
-        *[col(k) for k in keys],
+    alike, left, right = split_alike(left, right, keys, columns)
+    first = F.lit(0).cast("bigint").alias("_before")
+    same = _long(alike, keys, columns).select(*kc, "column_name", first, F.col("value").alias("left_value"), F.col("value").alias("right_value"))
+    if small:
+        both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False))).repartition(*kc)
+        placed = segmented_prefix(_long(both, keys, columns, ["_left"]), [*group, "_left"], order, small_groups=True)
+        sides = [F.max(F.when(side, F.struct("value"))).alias(name) for side, name in ((F.col("_left"), "_a"), (~F.col("_left"), "_b"))]
+        met = placed.groupBy(*kc, "column_name", "_before").agg(*sides).where("_a is not null and _b is not null")
+        joined = met.select(*kc, "column_name", "_before", F.col("_a.value").alias("left_value"), F.col("_b.value").alias("right_value"))
+    else:
+        lp = segmented_prefix(_long(left, keys, columns), group, order).drop("_order").withColumnRenamed("value", "left_value")
+        rp = segmented_prefix(_long(right, keys, columns), group, order).drop("_order").withColumnRenamed("value", "right_value")
+        joined = lp.join(rp, [*keys, "column_name", "_before"]).select(*kc, "column_name", "_before", "left_value", "right_value")
+    return joined.unionByName(same).select(
+        *kc,
         "column_name",
         (F.col("_before") + 1).cast("int").alias("position"),
         "left_value",

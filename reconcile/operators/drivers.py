@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconcile.functions.columns import all_present, as_text, col, value_key
-from reconcile.operators.pairstats import changed_values
-from reconcile.operators.tables import rows_per_key
+from reconcile.operators.pairstats import changed_partners, changed_values, only_keys, with_partners
 
 
 def difference_drivers(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], traits: Mapping[str, Column]) -> DataFrame:
@@ -23,20 +22,21 @@ def difference_drivers(left: DataFrame, right: DataFrame, keys: Sequence[str], c
     differing_pairs (d), excess.
 
     No pair is built.  A left row forms as many pairs as its key has right
-    rows, and all of them differ but those with the same value.
+    rows, and all of them differ but those with the same value.  Only rows of
+    keys with a difference are unfolded into single values.
     """
     K = [f"_k{i}" for i in range(len(keys))]
-    partners = rows_per_key(right, keys, "_partners").select(*[col(k).alias(n) for k, n in zip(keys, K)], "_partners")
+    partners = changed_partners(left, right, keys, columns)
     cells = F.array(*[F.struct(F.lit(name).alias("trait"), value.alias("trait_value")) for name, value in traits.items()])
     values = F.array(*[F.struct(F.lit(j).alias("_column"), value_key(as_text(col(c), left.schema[c].dataType)).alias("_known")) for j, c in enumerate(columns)])
     rows = left.where(all_present(keys)).select(*[col(k).alias(n) for k, n in zip(keys, K)], cells.alias("_traits"), values.alias("_values"))
 
-    met = rows.join(partners, K).select("_partners", F.inline("_traits"))
-    pairs = met.groupBy("trait", "trait_value").agg(F.sum("_partners").alias("pairs"))
+    met = with_partners(rows.select(*K, "_traits"), left, right, keys, columns).select("_partners", F.inline("_traits"))
+    pairs = met.groupBy("trait", "trait_value").agg(F.sum("_partners").alias("pairs")).where("pairs > 0")
 
     missed = changed_values(left, right, keys, columns).where("_l > 0").join(partners, K).where("_partners > _r")
     missed = missed.select(*K, "_column", value_key(F.col("_value")).alias("_known"), (F.col("_partners") - F.col("_r")).alias("_missed"))
-    differing = rows.select(*K, "_traits", F.inline("_values")).join(missed, [*K, "_column", "_known"])
+    differing = only_keys(rows, partners, K).select(*K, "_traits", F.inline("_values")).join(missed, [*K, "_column", "_known"])
     differing = differing.select("_column", "_missed", F.inline("_traits")).groupBy("_column", "trait", "trait_value").agg(F.sum("_missed").alias("differing_pairs"))
 
     # Totals have one row per trait, or per column and trait.

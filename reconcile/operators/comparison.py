@@ -362,8 +362,11 @@ class Comparison:
 
     def _lag_mismatches(self, offsets: Sequence[int]) -> DataFrame:
         """One row: ``<offset>_<j>``, the lag mismatches of column j, counted without building pairs."""
-        excess = ordering.lag_corrections(self.left, self.right, self.keys, self.columns, offsets)
-        both = _one_row(self.diff_counts(), excess)
+        alike, left, right = pairstats.split_alike(self.left, self.right, self.keys, self.columns, keep=True)
+        excess = ordering.lag_corrections(alike, left, right, self.keys, self.columns, offsets)
+        # Pairs of the first table don't differ.
+        differing = pairstats.pair_stats(left, right, self.keys, self.columns, by=[]).drop("pairs", "any_diff")
+        both = _one_row(differing, excess)
         return both.select(*[(col(c + "_diff") + col(f"{n}_{j}")).alias(f"{n}_{j}") for n in offsets for j, c in enumerate(self.columns)])
 
     def lag_match_counts(self, offset: int = 1) -> DataFrame:

@@ -9,7 +9,8 @@ values) all pairs of one left row form a run.  Inside a run the earlier left
 value is the current one, so there a pair fails to match exactly where its own
 two values differ.  Only the first ``offset`` pairs of each run look back into
 the runs before it (``_runs``), and these pairs hold the key's smallest right
-rows (``_smallest``).
+rows (``_smallest``).  Where a key has one row on each side and both are equal,
+the left row tells its pair, so the right one is not read again.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reconcile.functions.columns import all_present, col, differs, equal_text
+from reconcile.operators.pairstats import split_alike
 from reconcile.session import shared_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -115,13 +117,29 @@ def _check_offsets(offsets: Sequence[int]) -> None:
         raise ValueError("offsets count from 1")
 
 
-def _runs(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], depth: int) -> DataFrame:
-    """Distinct left rows with partners: ``_k<i>``, ``_a<j>``, their copies ``_l`` and ``_earlier``, the left values of the pairs before."""
+def _runs(alike: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], depth: int) -> DataFrame:
+    """Distinct left rows with partners: ``_k<i>``, ``_a<j>``, their copies ``_l`` and ``_earlier``, the left values of the pairs before.
+
+    ``_alike`` marks the rows of ``alike``, which have one partner each, equal to them.
+    """
     K, A = _named("_k", keys), _named("_a", columns)
     partners = _folded(right.where(all_present(keys)), dict(zip(keys, K)), "_partners")
     rows = _in_blocks(_folded(left.where(all_present(keys)), dict(zip([*keys, *columns], K + A)), "_l"), "_l", depth)
-    runs = rows.join(partners, K).withColumn("_pairs", F.col("_l") * F.col("_partners"))
-    return with_earlier(runs, [*K, *A, "_block"], A, "_pairs", depth).drop("_block", "_partners", "_pairs")
+    runs = rows.join(partners, K).withColumn("_pairs", F.col("_l") * F.col("_partners")).drop("_partners")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    single = alike.select(*[col(c).alias(n) for c, n in zip([*keys, *columns], K + A)], one.alias("_l"), none.alias("_block"), one.alias("_pairs"))
+    every = runs.withColumn("_alike", F.lit(False)).unionByName(single.withColumn("_alike", F.lit(True)))
+    return with_earlier(every, [*K, *A, "_block"], A, "_pairs", depth).drop("_block", "_pairs")
+
+
+def _own_pairs(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The pairs of the rows marked ``_alike``, each in the first place of its run.
+
+    The condition reads ``_l`` as the other rows' join does; when both need
+    the same columns, Spark shuffles the runs only once.
+    """
+    same = [F.col(a).alias(b) for a, b in zip(_named("_a", columns), _named("_b", columns))]
+    return runs.where(F.col("_alike") & (F.col("_l") == 1)).select("*", *same, F.lit(0).cast("bigint").alias("_place"))
 
 
 def _right_rows(right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -145,13 +163,17 @@ def lag_match_flags(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
     """Per matched pair: the key and ``<c>_lag_diff``, see :func:`lag_match_flag`."""
     _check_offsets([offset])
     K, A, B = _named("_k", keys), _named("_a", columns), _named("_b", columns)
+    alike, left, right = split_alike(left, right, keys, columns, keep=True)
     rows = _right_rows(right, keys, columns)
     first = _smallest(rows, keys, columns, offset).withColumn("_r", F.lit(0).cast("bigint"))
     placed = rows.withColumn("_start", F.lit(None).cast("bigint")).unionByName(first)
     placed = _in_blocks(placed.groupBy(*K, *B).agg(F.sum("_r").alias("_r"), F.max("_start").alias("_start")), "_r", offset)
-    pairs = _runs(left, right, keys, columns, offset).join(placed, K).withColumn("_i", _copies("_l")).withColumn("_j", _copies("_r"))
+    runs = _runs(alike, left, right, keys, columns, offset)
+    pairs = runs.where("not _alike").join(placed, K).withColumn("_i", _copies("_l")).withColumn("_j", _copies("_r"))
     # Null where the row is none of the key's first, hence beyond the offset.
     pairs = pairs.withColumn("_place", F.col("_l") * (F.col("_start") + F.col("_block")) + F.col("_i") * F.col("_r") + F.col("_j"))
+    own = _own_pairs(runs, columns)
+    pairs = pairs.select(*own.columns).unionByName(own)
 
     def flag(a: str, b: str) -> Column:
         first_pairs = lag_match_flag(F.col(b), _earlier(F.col("_place"), offset, a), F.col(a))
@@ -162,18 +184,24 @@ def lag_match_flags(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
     )
 
 
-def lag_corrections(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], offsets: Sequence[int]) -> DataFrame:
+def lag_corrections(
+    alike: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], offsets: Sequence[int]
+) -> DataFrame:
     """One row: ``<offset>_<j>``, by how much column j's lag mismatches exceed its differing pairs.
 
+    The tables are those of :func:`reconcile.operators.pairstats.split_alike`.
+
     Only the first pairs of each run can tell the two apart, so at most
     ``max(offsets)`` pairs per distinct left row are looked at.
     """
     _check_offsets(offsets)
     depth = max(offsets)
     first = _smallest(_right_rows(right, keys, columns), keys, columns, depth)
-    runs = _runs(left, right, keys, columns, depth).join(first, _named("_k", keys)).where(F.col("_l") * F.col("_start") < depth)
+    runs = _runs(alike, left, right, keys, columns, depth)
+    met = runs.where("not _alike").join(first, _named("_k", keys)).where(F.col("_l") * F.col("_start") < depth)
     end = F.least(F.col("_l") * (F.col("_start") + F.col("_r")), F.lit(depth))
-    pairs = runs.withColumn("_place", F.explode(F.sequence(F.col("_l") * F.col("_start"), end - 1)))
+    own = _own_pairs(runs, columns)
+    pairs = met.withColumn("_place", F.explode(F.sequence(F.col("_l") * F.col("_start"), end - 1))).select(*own.columns).unionByName(own)
 
     def excess(offset: int, j: int) -> Column:
         a, b = F.col(f"_a{j}"), F.col(f"_b{j}")

@@ -3,10 +3,12 @@
 Pair counts are additive over staging rows.  A staging row with key k meets
 the m(k) origin rows of its key, so it adds m(k) pairs, and for column c it
 adds m(k) - l(k, c, v) differing pairs, where l counts the origin rows of k
-whose value in c equals the row's value v (null equals null).  Origin is
-folded once into (key -> m) and (key, column, value -> l) tables; every
-micro-batch joins its rows to them (stream-static joins) and a streaming
-aggregate keeps the running totals in checkpointed state.  Rows may arrive
+whose value in c equals the row's value v (null equals null).  Most keys have
+one origin row, or equal ones, so origin is folded to one row per key with m
+and these values.  Only keys whose origin rows differ take a second table,
+(key, column, value -> l).  Every micro-batch joins its rows to both
+(stream-static joins) and a streaming aggregate keeps the running totals in
+checkpointed state.  Rows may arrive
 in any order, split in any way, and late rows count whenever they arrive.
 
 The static side of a stream-static join is evaluated again for every
@@ -28,12 +30,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from reconcile.functions.columns import all_present, as_text, col, count_true, row_digest, value_key
+from reconcile.operators.pairstats import only_keys
 
 _RIGHT_ROWS = -2
 _PAIRS = -1
@@ -64,20 +67,31 @@ def staging_stream(
     return reader.load(folder)
 
 
-def origin_folds(origin: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(key -> _m) and (key, _ci, _vk -> _l) over origin rows with a full key."""
-    types = {f.name: f.dataType for f in origin.schema.fields}
-    present = origin.where(all_present(keys))
-    per_key = present.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_m"))
-    cells = F.array(
-        *[F.struct(F.lit(j).alias("_ci"), value_key(as_text(col(c), types[c])).alias("_vk")) for j, c in enumerate(columns)]
-    )
-    per_value = (
-        present.select(*[col(k) for k in keys], F.inline(cells))
-        .groupBy(*[col(k) for k in keys], "_ci", "_vk")
-        .agg(F.count(F.lit(1)).alias("_l"))
-    )
-    return per_key, per_value
+def _texts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The keys and the compared values as text, ``_t<j>``."""
+    return df.select(*[col(k) for k in keys], *[as_text(col(c), df.schema[c].dataType).alias(f"_t{j}") for j, c in enumerate(columns)])
+
+
+def _cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """One row per compared value: the keys, ``kept``, the column's position ``_ci`` and the value's encoding ``_vk``."""
+    cells = F.array(*[F.struct(F.lit(j).alias("_ci"), value_key(F.col(f"_t{j}")).alias("_vk")) for j in range(len(columns))])
+    return rows.select(*[col(k) for k in keys], *kept, F.inline(cells))
+
+
+def origin_keys(origin: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each full key with its origin rows, ``_m``, whether these are all equal, ``_alike``, and if so their values, ``_o<j>``."""
+    row = F.struct(F.lit(0).alias("_"), *[F.col(f"_t{j}") for j in range(len(columns))])
+    rows = _texts(origin.where(all_present(keys)), keys, columns)
+    folded = rows.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_m"), F.min(row).alias("_low"), F.max(row).alias("_high"))
+    alike = F.col("_low").eqNullSafe(F.col("_high"))
+    values = [F.when(alike, F.col("_low")[f"_t{j}"]).alias(f"_o{j}") for j in range(len(columns))]
+    return folded.select(*[col(k) for k in keys], "_m", alike.alias("_alike"), *values)
+
+
+def origin_values(origin: DataFrame, mixed: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """How many origin rows of a key hold a value, ``_l``, by key, ``_ci`` and ``_vk``, for at least the ``mixed`` keys."""
+    rows = only_keys(_texts(origin.where(all_present(keys)), keys, columns), mixed, keys)
+    return _cells(rows, keys, columns).groupBy(*[col(k) for k in keys], "_ci", "_vk").agg(F.count(F.lit(1)).alias("_l"))
 
 
 class StaticTables:
@@ -121,29 +135,25 @@ def running_totals(
     are written there first and read back as the static side.
     """
     keys = list(keys)
-    per_key, per_value = origin_folds(origin, keys, columns)
+    per_key = origin_keys(origin, keys, columns)
     if static is not None:
         per_key = static.bucketed(per_key, keys)
+    mixed = per_key.where("not _alike").select(*[col(k) for k in keys], "_m")
+    per_value = origin_values(origin, mixed, keys, columns)
+    if static is not None:
         per_value = static.bucketed(per_value, [*keys, "_ci", "_vk"])
-    stypes = {f.name: f.dataType for f in stream.schema.fields}
-    s = stream.select(*[col(k) for k in keys], *[col(c) for c in columns]).join(per_key, keys, "left")
-    cells = F.array(
-        F.struct(F.lit(_RIGHT_ROWS).alias("_ci"), F.lit(None).cast("string").alias("_vk")),
-        F.struct(F.lit(_PAIRS).alias("_ci"), F.lit(None).cast("string").alias("_vk")),
-        *[
-            F.struct(F.lit(j).alias("_ci"), value_key(as_text(col(c), stypes[c])).alias("_vk"))
-            for j, c in enumerate(columns)
-        ],
-    )
-    exploded = s.select(*[col(k) for k in keys], "_m", F.inline(cells))
-    joined = exploded.join(per_value, [*keys, "_ci", "_vk"], "left")
-    m = F.coalesce(F.col("_m"), F.lit(0))
-    contribution = (
-        F.when(F.col("_ci") == _RIGHT_ROWS, F.lit(1))
-        .when(F.col("_ci") == _PAIRS, m)
-        .otherwise(m - F.coalesce(F.col("_l"), F.lit(0)))
-    )
-    return joined.groupBy("_ci").agg(F.sum(contribution).cast("bigint").alias("_value"))
+
+    def cell(index: int, value: Column) -> Column:
+        return F.struct(F.lit(index).alias("_ci"), value.cast("bigint").alias("_value"))
+
+    rows, m = _texts(stream, keys, columns), F.coalesce(F.col("_m"), F.lit(0))
+    unequal = [F.when(F.col("_alike") & ~F.col(f"_t{j}").eqNullSafe(F.col(f"_o{j}")), m).otherwise(0) for j in range(len(columns))]
+    cells = F.array(cell(_RIGHT_ROWS, F.lit(1)), cell(_PAIRS, m), *[cell(j, n) for j, n in enumerate(unequal)])
+    counted = rows.join(per_key, keys, "left").select(F.inline(cells))
+    # Rows that meet differing origin rows are compared value by value.
+    single = _cells(only_keys(rows, mixed, keys).join(mixed, keys), keys, columns, ["_m"])
+    missed = single.join(per_value, [*keys, "_ci", "_vk"], "left").select("_ci", (F.col("_m") - F.coalesce("_l", F.lit(0))).alias("_value"))
+    return counted.unionByName(missed).groupBy("_ci").agg(F.sum("_value").cast("bigint").alias("_value"))
 
 
 def _report_shape(left_rows: int, columns: Sequence[str]) -> Callable[[SparkSession, dict], DataFrame]:

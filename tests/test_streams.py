@@ -145,3 +145,13 @@ def test_staging_table_of_several_files(spark, folder, partitioned):
     assert _sorted(streams.sent_stream_changed_keys(spark, run)) == _sorted(sent.changed_keys(spark, run))
     assert sum(r["right_rows"] for r in streams.sent_stream_presence_by_job(spark, run).collect()) == staging.count()
     assert _sorted(streams.bounce_staging_stream_diff_counts(spark, run)) == _sorted(bounce.diff_counts(spark, run))
+
+
+def test_only_keys_with_differing_origin_rows_are_kept_by_value(spark):
+    # Made-up rows: a single one, equal ones, differing ones and a null key.
+    rows = [("1", "x", None), ("2", "x", None), ("2", "x", None), ("3", "x", "y"), ("3", "x", None), (None, "x", "y")]
+    origin = spark.createDataFrame(rows, "k string, a string, b string")
+    per_key = rs.origin_keys(origin, ["k"], ["a", "b"])
+    assert _sorted(per_key) == [("1", 1, True, "x", None), ("2", 2, True, "x", None), ("3", 2, False, None, None)]
+    per_value = rs.origin_values(origin, per_key.where("not _alike"), ["k"], ["a", "b"])
+    assert _sorted(per_value) == [("3", 0, "1x", 2), ("3", 1, "0", 1), ("3", 1, "1y", 1)]

@@ -15,9 +15,10 @@ Every key takes the same plan, however often it repeats:
    distinct row content, with its count on each side.  A digest stands for the
    content, so whole rows are not shuffled;
 2. from these, one aggregate per key gives the pairs and how many differ;
-3. only the rows of keys with a difference are read again and unfolded into
-   single values (``changed_values``).  Two copies of one table agree on most
-   keys, so this part is small.
+3. only the rows of keys with a difference are read again, and only the columns
+   that vary within their key are unfolded into single values
+   (``changed_values``).  Two copies of one table agree on most keys and values,
+   so this part is small.
 
 All aggregates combine before they shuffle.  Steps 1 and 3 shuffle by content
 as well as key, so a key that holds a third of all rows spreads over many tasks.
@@ -25,6 +26,8 @@ Only keys with few pairs are unfolded where their rows already lie.
 
 Rows of other keys stay out of the shuffle of step 3: a broadcast bitmap of
 hashed keys tells for most rows that their key is not wanted (``_may_be_in``).
+``split_alike`` finds the keys on which two tables agree from hashes alone, so
+what compares two copies in several steps can leave these keys out first.
 """
 
 from __future__ import annotations
@@ -98,21 +101,48 @@ def key_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: S
     return _per_key(equal_rows(left, right, keys, columns), K).withColumnsRenamed(dict(zip(K, keys)))
 
 
-def _may_be_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str], K: Sequence[str]) -> tuple[DataFrame, Column]:
-    """``rows`` and a condition on them: false only if the row's key (``keys``) is not among the ``listed`` ones (``K``).
+def _hashed(names: Sequence[str]) -> Column:
+    return F.xxhash64(*[col(n) for n in names])
 
-    The condition depends on the key alone, so it never parts the rows of a key.
-    """
 
-    def bit(names: Sequence[str]) -> Column:
-        return F.pmod(F.xxhash64(*[col(n) for n in names]), F.lit(FILTER_BITS).cast("bigint"))
+def _bit(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(FILTER_BITS).cast("bigint"))
+
 
+def _bitmap(hashes: DataFrame) -> DataFrame:
+    """The keys whose hashes are in ``_hash`` as a bitmap: ``_word`` and its 64 bits, ``_mask``."""
     mask = F.bit_or(F.expr("shiftleft(1L, cast(_bit % 64 as int))")).alias("_mask")
-    words = listed.select(bit(K).alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word")).agg(mask)
-    known = rows.withColumn("_bit", bit(keys)).withColumn("_word", F.shiftright("_bit", 6)).join(F.broadcast(words), "_word", "left")
+    return hashes.select(_bit(F.col("_hash")).alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word")).agg(mask)
+
+
+def _marked(rows: DataFrame, bitmap: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """``rows`` and a condition on them: whether the bit of the row's key is set.
+
+    The condition depends on the key alone, so it never parts the rows of a key.
+    """
+    known = rows.withColumn("_bit", _bit(_hashed(keys))).withColumn("_word", F.shiftright("_bit", 6)).join(F.broadcast(bitmap), "_word", "left")
     return known, F.coalesce(F.getbit("_mask", (F.col("_bit") % 64).cast("int")) == 1, F.lit(False))
 
 
+def _may_be_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str], K: Sequence[str]) -> tuple[DataFrame, Column]:
+    """``rows`` and a condition on them: false only if the row's key (``keys``) is not among the ``listed`` ones (``K``)."""
+    return _marked(rows, _bitmap(listed.select(_hashed(K).alias("_hash"))), keys)
+
+
+def _unlike(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Hashes of the left table's keys, ``_hash``, without keys that have one row on each side, both equal.
+
+    Only numbers are shuffled: two equal rows cancel out in the 128 bits that
+    stand for their key and content.
+    """
+    K = _names("_k", keys)
+    rows = _rows(left, right, keys, columns)
+    whole = row_digest([(F.col(c), rows.schema[c].dataType) for c in [*K, *_names("_c", columns)]])
+    hashed = rows.select(_hashed(K).alias("_hash"), "_l", "_r", whole.alias("_whole"))
+    rest = [F.bit_xor(F.xxhash64(F.lit(i), "_whole")).alias(f"_rest{i}") for i in range(2)]
+    return hashed.groupBy("_hash").agg(*_sums(), *rest).where("_l > 0 and not (_l = 1 and _r = 1 and _rest0 = 0 and _rest1 = 0)").select("_hash")
+
+
 def split_alike(
     left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], keep: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -122,17 +152,15 @@ def split_alike(
     key are in the first table or all in the other two, where some keys of the
     first kind may be as well.  Two copies of one table agree on most keys, and
     what the right table holds for these need not be read again.  ``keep``
-    checkpoints the keys that part the tables, for use in several Spark jobs.
+    checkpoints the bitmap that parts the tables, for use in several steps.
     """
-    K = _names("_k", keys)
-    sums = _key_sums(equal_rows(left, right, keys, columns), K)
-    others = sums.where("_m > 0 and not (_m = 1 and _n = 1 and _same = 1)").select(*K)
+    others = _bitmap(_unlike(left, right, keys, columns))
     if keep:
         shared_root(left.sparkSession)  # checkpoints go to the shared folder
         others = others.checkpoint(eager=True)
     names = [col(c) for c in [*keys, *columns]]
-    before, among = _may_be_in(left.where(all_present(keys)).select(*names), others, keys, K)
-    after, among_right = _may_be_in(right.where(all_present(keys)).select(*names), others, keys, K)
+    before, among = _marked(left.where(all_present(keys)).select(*names), others, keys)
+    after, among_right = _marked(right.where(all_present(keys)).select(*names), others, keys)
     return before.where(~among).select(*names), before.where(among).select(*names), after.where(among_right).select(*names)
 
 
@@ -161,37 +189,57 @@ def only_keys(rows: DataFrame, listed: DataFrame, K: Sequence[str]) -> DataFrame
     return known.where(among).select(*rows.columns)
 
 
-def _values(rows: DataFrame, K: Sequence[str], columns: Sequence[str], in_place: bool = False) -> DataFrame:
-    """Rows unfolded into single values and counted: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``.
+def _values(rows: DataFrame, K: Sequence[str], columns: Sequence[str], kept: Sequence[str] = (), in_place: bool = False) -> DataFrame:
+    """Rows unfolded into single values and counted: ``_k<i>``, ``kept``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``.
 
-    The key is grouped as one struct.  Spark then doesn't take the rows for
-    grouped already after a join on the key, and deals them by value too.
-    With ``in_place`` they stay where the join put them.
+    The ``kept`` columns have one value per key.  The key is grouped as one
+    struct.  Spark then doesn't take the rows for grouped already after a join
+    on the key, and deals them by value too.  With ``in_place`` they stay where
+    the join put them, and columns that don't vary within the key are left out.
     """
     cells = F.array(
         *[F.struct(F.lit(j).alias("_column"), as_text(F.col(c), rows.schema[c].dataType).alias("_value")) for j, c in enumerate(_names("_c", columns))]
     )
     if in_place:
-        return rows.select(*K, "_l", "_r", F.inline(cells)).groupBy(*K, "_column", "_value").agg(*_sums())
-    key = [F.struct(*K).alias("_key")] if K else []
+        varied = with_varied(rows, K, _names("_c", columns))
+        single = varied.select(*K, *kept, "_l", "_r", "_varied", F.inline(cells)).where(F.get("_varied", F.col("_column")))
+        return single.groupBy(*K, *kept, "_column", "_value").agg(*_sums())
+    key = [F.struct(*K, *kept).alias("_key")] if K else []
     single = rows.select(*key, "_l", "_r", F.inline(cells))
     counted = single.groupBy(*(["_key"] if K else []), "_column", "_value").agg(*_sums())
     return counted.select(*(["_key.*"] if K else []), "_column", "_value", "_l", "_r")
 
 
+def with_varied(rows: DataFrame, K: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``_varied``: for each of the ``columns``, whether the rows of the key hold more than one value there."""
+    same_key = Window.partitionBy(*K)
+
+    def varied(c: str) -> Column:
+        text = as_text(F.col(c), rows.schema[c].dataType)
+        filled = F.count(text).over(same_key)
+        return ((filled > 0) & (filled < F.count(F.lit(1)).over(same_key))) | F.coalesce(F.min(text).over(same_key) != F.max(text).over(same_key), F.lit(False))
+
+    return rows.withColumn("_varied", F.array(*[varied(c) for c in columns]))
+
+
 def changed_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The rows of keys with a difference: ``_k<i>``, ``_c<j>``, the side, as 1 and 0 in ``_l`` and ``_r``, and the key's ``pairs``."""
+    """The rows of keys with a difference: ``_k<i>``, ``_c<j>``, the side, as 1 and 0 in ``_l`` and ``_r``, the key's ``pairs`` and right rows, ``_n``."""
     K = _names("_k", keys)
-    changed = _per_key(equal_rows(left, right, keys, columns), K).where("any_diff > 0").select(*K, "pairs")
+    changed = _key_sums(equal_rows(left, right, keys, columns), K).where("_m * _n > _same").select(*K, (F.col("_m") * F.col("_n")).alias("pairs"), "_n")
     rows = _rows(left, right, keys, columns)
     return only_keys(rows, changed, K).join(changed, K)
 
 
 def changed_values(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The values of keys with a difference: ``_k<i>``, ``_column`` (its position), ``_value`` as text, ``_l``, ``_r``."""
+    """The values that differ from another row's of their key, for keys with a difference.
+
+    Columns: ``_k<i>``, ``_n`` (the key's right rows), ``_column`` (its
+    position), ``_value`` as text, ``_l``, ``_r``.  A left value's differing
+    pairs are ``_l * (_n - _r)``.
+    """
     rows, K = changed_rows(left, right, keys, columns), _names("_k", keys)
     light = F.col("pairs") <= LIGHT_PAIRS
-    return _values(rows.where(light), K, columns, in_place=True).unionByName(_values(rows.where(~light), K, columns))
+    return _values(rows.where(light), K, columns, ["_n"], in_place=True).unionByName(_values(rows.where(~light), K, columns, ["_n"]))
 
 
 def _column_name(columns: Sequence[str]) -> Column:
@@ -211,19 +259,17 @@ def pair_stats(
     B = K if by is None else [K[keys.index(b)] for b in by]
     rows = equal_rows(left, right, keys, columns)
     zero = F.lit(0).cast("bigint")
-    changed_pairs = F.when(F.col("any_diff") > 0, F.col("pairs")).otherwise(zero)
-    parts = _per_key(rows, K).select(*B, "pairs", "any_diff", *[changed_pairs.alias(f"_d{j}") for j in range(len(columns))])
+    parts = _per_key(rows, K).select(*B, "pairs", "any_diff", *[zero.alias(f"_d{j}") for j in range(len(columns))])
     if columns:
-        # A column's equal pairs come off the pairs of the changed keys.
-        equal = F.col("_l") * F.col("_r")
+        differing = F.col("_l") * (F.col("_n") - F.col("_r"))
         parts = parts.unionByName(
             changed_values(left, right, keys, columns)
-            .where("_l > 0 and _r > 0")
+            .where("_l > 0")
             .select(
                 *B,
                 zero.alias("pairs"),
                 zero.alias("any_diff"),
-                *[F.when(F.col("_column") == j, -equal).otherwise(zero).alias(f"_d{j}") for j in range(len(columns))],
+                *[F.when(F.col("_column") == j, differing).otherwise(zero).alias(f"_d{j}") for j in range(len(columns))],
             )
         )
     return parts.groupBy(*B).agg(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reconcile.functions.columns import all_present, as_text, col, comparable, differs, value_key
-from reconcile.operators.pairstats import changed_rows, split_alike
+from reconcile.operators.pairstats import changed_rows, split_alike, with_varied
 from reconcile.operators.prefix import segmented_prefix
 from reconcile.operators.tables import max_rows_per_key
 
@@ -138,7 +138,14 @@ def realigned_counts_by_column(
     kc = [col(k) for k in keys]
     small = _small_groups(left, right, keys) if small_groups is None else small_groups
     names = {f"_k{i}": k for i, k in enumerate(keys)} | {f"_c{j}": c for j, c in enumerate(columns)}
-    cells = _long(changed_rows(left, right, keys, columns).withColumnsRenamed(names), keys, columns, ["_l", "_r"])
+    rows = changed_rows(left, right, keys, columns)
+    if small:
+        # A column in which all rows of a key agree has no difference to count.
+        rows = with_varied(rows, [f"_k{i}" for i in range(len(keys))], [f"_c{j}" for j in range(len(columns))]).withColumnsRenamed(names)
+        place = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name")) - 1
+        cells = _long(rows, keys, columns, ["_l", "_r", "_varied"]).where(F.get("_varied", place.cast("int")))
+    else:
+        cells = _long(rows.withColumnsRenamed(names), keys, columns, ["_l", "_r"])
     # A heavy key's rows joined in one task; grouped by the key as one struct, they are dealt by value too.
     group = kc if small else [F.struct(*kc).alias("_key")]
     runs = cells.groupBy(*group, "column_name", value_key(F.col("value")).alias("_vk")).agg(

@@ -187,7 +187,7 @@ def double_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_key_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise difference counts beside the counts that survive realignment."""
-    comp = sent_comparison(spark, folder)
+    comp = sent_comparison(spark, folder).without_alike()
     pair = comp.diff_counts()
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c + "_diff").alias("pair_diffs")) for c in comp.columns])
     pairs_long = pair.select(F.inline(cells))

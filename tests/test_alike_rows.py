@@ -47,3 +47,18 @@ def test_same_result_when_keys_share_bits_or_are_heavy(tables, monkeypatch, job,
 def test_realigned_lists_agreeing_keys(tables):
     got = _rows(Comparison(*tables, ["k"]).realigned().where("k in ('1', '3')"))
     assert got == [("1", "a", 1, "x", "x", 0), ("1", "b", 1, None, None, 0), ("3", "a", 1, "p", "p", 0), ("3", "b", 1, "q", "q", 0)]
+
+
+def test_only_columns_that_vary_within_a_key_are_unfolded(tables):
+    values = pairstats.changed_values(*tables, ["k"], ["a", "b"]).select("_k0", "_column", "_value", "_l", "_r")
+    assert _rows(values) == [
+        ("2", 1, "y", 1, 0), ("2", 1, "z", 0, 1), ("6", 1, "", 1, 0), ("6", 1, None, 0, 1), ("7", 0, "m", 1, 1), ("7", 0, "o", 0, 1)
+    ]
+
+
+def test_differences_remain_without_agreeing_keys(tables):
+    comp = Comparison(*tables, ["k"])
+    rest = comp.without_alike()
+    assert "1" not in {r["k"] for r in rest.left.collect() + rest.right.collect()}
+    for job in ("diff_counts", "realigned_counts", "difference_causes"):
+        assert _rows(getattr(rest, job)()) == _rows(getattr(comp, job)())

@@ -264,7 +264,8 @@ class Comparison:
 
     def difference_causes(self) -> DataFrame:
         """Per column and cause, the differing pairs; see :mod:`reconcile.operators.causes`."""
-        return causes.difference_causes(self.left, self.right, self.keys, self.columns)
+        rest = self.without_alike()
+        return causes.difference_causes(rest.left, rest.right, self.keys, self.columns)
 
     def diff_counts(self) -> DataFrame:
         """One row: ``<c>_diff`` = number of pairs differing in c (0 when none)."""

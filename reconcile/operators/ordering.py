@@ -15,10 +15,13 @@ the left row tells its pair, so the right one is not read again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 from pyspark.sql.window import Window
 
 from reconcile.functions.columns import all_present, col, differs, equal_text
@@ -49,14 +52,38 @@ def _copies(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
 
 
+def _nearest(values: Sequence[str], length: str, depth: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds to the batches of a sorted slice the values at up to ``depth`` places before each row, nearest first."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            rows = batch.select(values).to_struct_array()
+            known = rows if kept is None else pa.concat_arrays([kept, rows])
+            old = len(known) - len(rows)
+            taken = np.minimum(batch.column(length).to_numpy(), depth)
+            places = np.concatenate((np.arange(old), old + np.repeat(np.arange(len(rows)), taken)))
+            before = old + np.cumsum(taken) - taken
+            sizes = np.minimum(before, depth)
+            ends = np.cumsum(sizes)
+            back = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
+            found = known.take(pa.array(places[np.repeat(before, sizes) - 1 - back]))
+            inside = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), found)
+            kept = known.take(pa.array(places[-depth:]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, inside], names=[*batch.schema.names, "_inside"])
+
+    return add
+
+
 def with_earlier(df: DataFrame, order: Sequence[str], values: Sequence[str], length: str, depth: int) -> DataFrame:
     """Add ``_earlier``: the values at the ``depth`` places before each row, nearest first, fewer at the start.
 
     Rows sort by the ``order`` columns, nulls first, and each takes as many
     places as its ``length`` says.  The sorted slices are checkpointed, which
-    fixes the order.  A window runs inside each slice; what it lacks at the
-    start of a slice comes from the last ``depth`` rows of the slices before,
-    a table of at most ``depth`` rows a slice.
+    fixes the order.  Each slice is then read once from front to back where it
+    lies; a window would shuffle all rows again.  What is missing at the start
+    of a slice comes from the last ``depth`` rows of the slices before, a table
+    of at most ``depth`` rows a slice.
     """
     shared_root(df.sparkSession)  # checkpoints go to the shared folder
     slices = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -67,15 +94,16 @@ def with_earlier(df: DataFrame, order: Sequence[str], values: Sequence[str], len
     place = F.struct(F.struct(*values).alias("values"), F.least(F.col(length), F.lit(depth)).cast("int").alias("places"))
     ends = fixed.groupBy("_slice").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
     last = fixed.join(F.broadcast(ends), "_slice").where(F.col("_id") > F.col("_last") - depth)
-    before = F.collect_list(place).over(Window.orderBy("_id").rowsBetween(-depth, -1))
-    carried = last.select("_slice", "_id", "_first", "_last", before.alias("_carried"))
+    before = F.reverse(F.collect_list(place).over(Window.orderBy("_id").rowsBetween(-depth, -1)))
+    places = F.flatten(F.transform(before, lambda r: F.array_repeat(r["values"], r["places"])))
+    carried = last.select("_slice", "_id", "_first", "_last", places.alias("_carried"))
     carried = carried.where(F.col("_id") == F.greatest("_first", F.col("_last") - (depth - 1))).select("_slice", "_carried")
 
-    inside = F.collect_list(place).over(Window.partitionBy("_slice").orderBy("_id").rowsBetween(-depth, -1))
-    rows = fixed.withColumn("_inside", inside).join(F.broadcast(carried), "_slice")
-    nearest = F.slice(F.reverse(F.concat("_carried", "_inside")), 1, depth)
-    places = F.flatten(F.transform(nearest, lambda r: F.array_repeat(r["values"], r["places"])))
-    return rows.select(*df.columns, F.slice(places, 1, depth).alias("_earlier"))
+    sorted_rows = fixed.select(*df.columns, "_slice")
+    nearest = ArrayType(StructType([StructField(c, df.schema[c].dataType) for c in values]))
+    schema = StructType([*sorted_rows.schema.fields, StructField("_inside", nearest)])
+    rows = sorted_rows.mapInArrow(_nearest(values, length, depth), schema).join(F.broadcast(carried), "_slice")
+    return rows.select(*df.columns, F.slice(F.concat("_inside", "_carried"), 1, depth).alias("_earlier"))
 
 
 def _earlier(place: Column, offset: int, value: str) -> Column:
@@ -133,13 +161,9 @@ def _runs(alike: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[st
 
 
 def _own_pairs(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The pairs of the rows marked ``_alike``, each in the first place of its run.
-
-    The condition reads ``_l`` as the other rows' join does; when both need
-    the same columns, Spark shuffles the runs only once.
-    """
+    """The pairs of the rows marked ``_alike``, each in the first place of its run."""
     same = [F.col(a).alias(b) for a, b in zip(_named("_a", columns), _named("_b", columns))]
-    return runs.where(F.col("_alike") & (F.col("_l") == 1)).select("*", *same, F.lit(0).cast("bigint").alias("_place"))
+    return runs.where("_alike").select("*", *same, F.lit(0).cast("bigint").alias("_place"))
 
 
 def _right_rows(right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

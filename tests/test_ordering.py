@@ -60,6 +60,23 @@ def test_changes_equal_sorted_rows(spark, monkeypatch, offset):
     assert Counter(rows_of(got)) == Counter(want)
 
 
+def test_earlier_values_need_no_second_shuffle(spark, monkeypatch):
+    """Also where a slice comes in many batches."""
+    monkeypatch.setattr(ordering, "COPIES", 2)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        df = spark.createDataFrame([(i, i % 3 + 1) for i in range(40)], "v int, n bigint")
+        got = ordering.with_earlier(df, ["v"], ["v"], "n", 4)
+        found = {r["v"]: [e["v"] for e in r["_earlier"]] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    places = [i for i in range(40) for _ in range(i % 3 + 1)]
+    assert found == {i: places[: places.index(i)][::-1][:4] for i in range(40)}
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "_slice" in plan and plan.count("Window") == 1  # over the few last rows of each slice
+
+
 def test_offsets_count_from_one(spark):
     df = spark.createDataFrame(made_up_rows(6, 3), SCHEMA)
     with pytest.raises(ValueError, match="from 1"):

@@ -37,7 +37,8 @@ CLASSES = 32
 PATTERN_DOCUMENTS = 4
 GROUP_ROWS = 200_000
 _REMEMBERED = 600_000
-_BLOCK_BYTES = 1 << 24
+#: Texts tokenized together; their words and ids take many times as much memory, which a worker keeps for later tasks.
+_BLOCK_BYTES = 1 << 21
 #: Separators that the tokenizer does not split at, and marks that may join the letter before them: such texts are tokenized whole.
 _ODD = r"[\x1c-\x1f]|\p{M}"
 #: Full stops and commas after a word; after other signs they would belong to those.
@@ -104,7 +105,7 @@ def tokenizer(path: str) -> WordTokenizer:
 
 
 def _token_ids(texts: pa.Array, encode: WordTokenizer) -> Iterator[np.ndarray]:
-    """The ids of each text, worked out for some megabytes of texts at a time."""
+    """The ids of each text, worked out for about two megabytes of texts at a time."""
     sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     odd = pc.match_substring_regex(texts, _ODD).to_numpy(zero_copy_only=False)
     first = 0

@@ -5,9 +5,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reconcile.llm.packing import CAPACITY, non_negative_least_squares, pack, pieces, plan
+from reconcile.llm.packing import CAPACITY, _token_ids, non_negative_least_squares, pack, pieces, plan
 from reconcile.llm.token_count import count_tokens
 
 ALPHABET = ["a", "B", "th", "ing", "é", "é", "Σ", "İ", "क़", "h", "\u0331", "×", "ß", "12", "3", "'s", "'LL", "n't", ".", ".,", "--", "🙂", "漢字", " ", "  ", "   ", "\n", "\n\n", "\t", "\r\n", "\x85", "\xa0", " ", "\x1d", "\u2003", "\u2028", "\u3000", "<|endoftext|>", "<|endof", "\x00"]
@@ -59,6 +60,17 @@ def test_packing_round_trip(spark):
         assert reach <= CAPACITY
 
 
+def test_texts_are_tokenized_in_small_parts():
+    sizes = []
+
+    def encode(part):
+        sizes.append(sum(len(t) for t in part.to_pylist()))
+        return np.zeros(0, "<u4"), np.zeros(len(part) + 1, dtype=np.int64)
+
+    assert len(list(_token_ids(pa.array(["word " * 20_000] * 100), encode))) == 100
+    assert sum(sizes) == 10_000_000 and max(sizes) <= 1 << 21
+
+
 def test_plan_is_tight():
     rng = np.random.default_rng(3)
     lengths = np.minimum(4096, rng.lognormal(6.4, 1.1, 60_000).astype(int) + 1)

lineitem_migration_report: fold both tables once for all counts

Symptom: lineitem_migration_report read and hashed every row of both tables twice to count pairs and to find changed keys.
Evidence: Two stages of the plan each read 1,200,000 rows and shuffled the same 54 MB. The bitmap's remainder may be null for Spark, so a null check went into one of the two folds and they no longer matched.
Fix: The place in the bitmap comes from a mask, which is never null, and all counts use the same sums per key, so Spark reuses both shuffles. Other counts of differences share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2269 -> 1951 s, shuffle 9.86 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.70 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 1283 -> 1283 MB; at 6 GB of input CPU 11527 -> 9355 s, shuffle 66.09 -> 41.04 GB, spill 1.12 -> 1.10 GB, read 36.88 -> 25.41 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 1552 -> 1552 MB; with hot keys, at 1 GB of input CPU 1636 -> 1658 s, shuffle 9.67 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.63 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 1216 -> 1216 MB.

@@ -42,7 +42,7 @@ from reconcile.functions.columns import all_present, as_text, col, comparable, r
 from reconcile.session import shared_root
 
 SAMPLING_BLOCK = 500_000_000
-FILTER_BITS = 1 << 26  # of the bitmap of keys: at most a million broadcast rows of 64 bits
+FILTER_BITS = 1 << 26  # of the bitmap of keys, a power of two: at most a million broadcast rows of 64 bits
 LIGHT_PAIRS = 100_000  # one task may unfold all rows of a key with so many pairs
 
 
@@ -89,10 +89,14 @@ def _key_sums(rows: DataFrame, K: Sequence[str]) -> DataFrame:
 
 
 def _per_key(rows: DataFrame, K: Sequence[str]) -> DataFrame:
-    """Per key on both sides: ``pairs`` and ``any_diff``, the pairs that differ somewhere."""
+    """Per key on both sides: ``pairs`` and ``any_diff``, the pairs that differ somewhere.
+
+    ``_same`` is read even where only ``pairs`` is wanted.  The sums are then
+    those that find the changed keys, and Spark computes them once for both.
+    """
     sums = _key_sums(rows, K)
     pairs = F.col("_m") * F.col("_n")
-    return sums.where(pairs > 0).select(*K, pairs.alias("pairs"), (pairs - F.col("_same")).alias("any_diff"))
+    return sums.where((pairs > 0) & (F.col("_same") >= 0)).select(*K, pairs.alias("pairs"), (pairs - F.col("_same")).alias("any_diff"))
 
 
 def key_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -106,7 +110,12 @@ def _hashed(names: Sequence[str]) -> Column:
 
 
 def _bit(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(FILTER_BITS).cast("bigint"))
+    """The place of a key in the bitmap.
+
+    A mask is never null.  With a remainder, which could be, Spark adds a null
+    check to the fold that the bitmap comes from and computes that fold again.
+    """
+    return hashed.bitwiseAND(F.lit(FILTER_BITS - 1).cast("bigint"))
 
 
 def _bitmap(hashes: DataFrame) -> DataFrame:

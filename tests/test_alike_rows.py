@@ -44,6 +44,11 @@ def test_same_result_when_keys_share_bits_or_are_heavy(tables, monkeypatch, job,
     assert usual and _rows(getattr(Comparison(*tables, ["k"]), job)()) == usual
 
 
+def test_report_with_null_repeated_and_one_sided_keys(tables):
+    got = {r["metric"]: r["value"] for r in Comparison(*tables, ["k"]).report().collect()}
+    assert got == {"left_rows": 8, "right_rows": 8, "matched_pairs": 7, "a": 1, "b": 2}
+
+
 def test_realigned_lists_agreeing_keys(tables):
     got = _rows(Comparison(*tables, ["k"]).realigned().where("k in ('1', '3')"))
     assert got == [("1", "a", 1, "x", "x", 0), ("1", "b", 1, None, None, 0), ("3", "a", 1, "p", "p", 0), ("3", "b", 1, "q", "q", 0)]

@@ -139,6 +139,9 @@ def running_totals(
     if static is not None:
         per_key = static.bucketed(per_key, keys)
     mixed = per_key.where("not _alike").select(*[col(k) for k in keys], "_m")
+    if static is not None:
+        # Few keys are mixed, and each micro-batch looks for them twice.
+        mixed = static.bucketed(mixed, keys)
     per_value = origin_values(origin, mixed, keys, columns)
     if static is not None:
         per_value = static.bucketed(per_value, [*keys, "_ci", "_vk"])

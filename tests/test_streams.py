@@ -155,3 +155,22 @@ def test_only_keys_with_differing_origin_rows_are_kept_by_value(spark):
     assert _sorted(per_key) == [("1", 1, True, "x", None), ("2", 2, True, "x", None), ("3", 2, False, None, None)]
     per_value = rs.origin_values(origin, per_key.where("not _alike"), ["k"], ["a", "b"])
     assert _sorted(per_value) == [("3", 0, "1x", 2), ("3", 1, "0", 1), ("3", 1, "1y", 1)]
+
+
+def test_a_batch_reads_the_table_of_keys_once(spark, folder):
+    origin, staging = sent_tables(spark, folder)
+    columns = [c for c in origin.columns if c not in SEND_KEY]
+    with rs.StaticTables(spark, run_folder(spark, "stream-reads")) as static:
+        plan = rs.running_totals(origin, staging, SEND_KEY, columns, static)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("side_1[") == 1, plan
+        keys = spark.table(f"{static.database}.side_1")
+        assert spark.table(f"{static.database}.side_2").count() == keys.where("not _alike").count() > 0
+
+
+def test_batches_with_and_without_mixed_keys_count_alike(spark):
+    # Made-up rows: null and repeated keys, null and empty values.
+    origin = spark.createDataFrame([("1", "x"), ("2", "x"), ("2", None), ("3", ""), (None, "x")], "k string, a string")
+    staging = spark.createDataFrame([("1", None), ("2", None), ("2", "y"), ("3", ""), ("4", "x"), (None, "x")], "k string, a string")
+    for rows, want in ((origin, {-2: 6, -1: 6, 0: 4}), (origin.where("a = 'x'"), {-2: 6, -1: 3, 0: 3}), (origin.limit(0), {-2: 6, -1: 0, 0: 0})):
+        with rs.StaticTables(spark, run_folder(spark, "stream-mixed")) as static:
+            assert dict(rows_of(rs.running_totals(rows, staging, ["k"], ["a"], static))) == want

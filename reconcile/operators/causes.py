feed_diff_triage: find the differing values once for all causes

Symptom: feed_diff_triage searched the tables for differing values again for each step that counts causes.
Evidence: On sf0.1, the rows of changed keys were read and shuffled twice, and their values were unfolded and normalised four times.
Fix: The differing values are checkpointed with their normal form, and all steps read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2018 -> 1033 s, shuffle 4.16 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.99 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 482 -> 398 MB; at 6 GB of input CPU 5847 -> 3197 s, shuffle 30.08 -> 18.69 GB, spill 0.00 -> 0.00 GB, read 19.90 -> 11.94 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 650 -> 570 MB; with hot keys, at 1 GB of input CPU 1799 -> 1274 s, shuffle 6.89 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.02 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 524 -> 440 MB.

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reconcile.functions.text import cosmetic_form
 from reconcile.operators.pairstats import changed_values
+from reconcile.session import shared_root
 
 CAUSES = ["repeated_key", "blank", "lost", "filled", "cosmetic", "cut", "changed"]
 
@@ -43,11 +44,16 @@ def _cut_pairs(values: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def difference_causes(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per column and cause found: column_name, cause, pairs.  A column's causes add up to its differing pairs."""
+    """One row per column and cause found: column_name, cause, pairs.  A column's causes add up to its differing pairs.
+
+    The values that differ are few beside the tables and serve several steps,
+    so they are found at once and checkpointed.
+    """
     group = [*[f"_k{i}" for i in range(len(keys))], "_column"]
     kind = F.when(F.col("_value").isNull(), "null").when(F.col("_value") == "", "empty").otherwise("text")
     values = changed_values(left, right, keys, columns).select("*", kind.alias("_kind"), (F.least("_l", "_r") > 0).alias("_both"))
-    values = values.withColumn("_form", cosmetic_form(F.col("_value")))
+    shared_root(left.sparkSession)  # checkpoints go to the shared folder
+    values = values.drop("_n").withColumn("_form", cosmetic_form(F.col("_value"))).checkpoint(eager=True)
 
     def rows(count: str, both: bool = False) -> Column:
         return F.sum(F.when(F.col("_both"), F.col(count)).otherwise(0) if both else F.col(count))

@@ -53,6 +53,11 @@ def test_counts_fold_both_tables_once(spark, folder, fixed_plans):
     assert len(re.findall(r"[-:+] Exchange", physical_plan(comp.diff_counts()))) == 6
 
 
+def test_causes_are_counted_from_the_differing_values(spark, folder):
+    plan = physical_plan(Comparison(*sent_tables(spark, folder), SEND_KEY).difference_causes())
+    assert "FileScan" not in plan, plan
+
+
 def test_key_filter_reaches_both_scans(spark, folder):
     origin, staging = sent_tables(spark, folder)
     plan = physical_plan(Comparison(origin, staging, SEND_KEY).key_lookup(SubscriberKey="X"))
